@@ -37,24 +37,25 @@ def build_session(master: str = "local[*]", app: str = "emulsion", shuffle_parti
 
 
 def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and intermediate tables.
 
-    On a cluster the setting must point at storage every executor can reach.  Only when
-    it is unset (local runs and tests) is ``fallback`` used and recorded in the session.
+    This is ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
+    On a cluster it must be storage every executor can reach.  Only when neither is set
+    (local runs and tests) is ``fallback`` installed as the checkpoint folder.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    current = sc._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return current.get()
     if fallback is None:
         raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
-    spark.conf.set("spark.checkpoint.dir", fallback)
-    spark.sparkContext.setCheckpointDir(fallback)
-    return fallback
+    sc.setCheckpointDir(fallback)
+    return sc._jsc.sc().getCheckpointDir().get()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job's intermediate output."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    return os.path.join(root, f"{name}-{uuid.uuid4().hex}")
+    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")

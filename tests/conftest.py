@@ -4,7 +4,7 @@ import tempfile
 
 import pytest
 
-from emulsion.session import build_session
+from emulsion.session import build_session, checkpoint_root
 
 
 def data_root(sf: str = "0.01") -> str:
@@ -15,10 +15,7 @@ def data_root(sf: str = "0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "emulsion-tests", shuffle_partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="emulsion-ckpt-", dir="/tmp")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session, fallback=tempfile.mkdtemp(prefix="emulsion-ckpt-", dir="/tmp"))
     yield session
     session.stop()
 
