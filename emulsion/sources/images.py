@@ -194,11 +194,15 @@ def map_pixels(df, step: Callable | None, out_schema: str, extra_cols: tuple[str
         in_fields = {f.name: f.dataType.simpleString() for f in df.schema.fields}
         schema += ", " + ", ".join(f"{c} {in_fields[c]}" for c in extras)
 
+    names = [f.split(" ")[0] for f in _fields(schema)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                rec = {"path": row.path, "error": None}
+                # every output field starts as None so that set-aside rows carry nulls
+                rec = dict.fromkeys(names)
+                rec["path"] = row.path
                 for c in extras:
                     rec[c] = getattr(row, c)
                 try:
@@ -215,7 +219,7 @@ def map_pixels(df, step: Callable | None, out_schema: str, extra_cols: tuple[str
                         continue
                     rec.update(res)
                 out.append(rec)
-            yield pd.DataFrame(out, columns=[f.split(" ")[0] for f in _fields(schema)])
+            yield pd.DataFrame(out, columns=names, dtype=object)
 
     cols = ["path", "content", *extras]
     return df.select(*cols).mapInPandas(run, schema)
