@@ -79,7 +79,7 @@ _GOOD_SQL = "(http_status BETWEEN 200 AND 299 AND error IS NULL AND html IS NOT
 INGEST_PAGE_SNAPSHOTS_SQL = f"""WITH r AS (
   SELECT url, fetched_at, http_status, html, {_GOOD_SQL} AS good,
          row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, {_GOOD_SQL} DESC,
-                            coalesce(length(html), -1) DESC, html DESC NULLS LAST) AS rn
+                            coalesce(length(html), -1) DESC, sha256(html) DESC NULLS LAST) AS rn
   FROM page_snapshots)
 SELECT url, fetched_at, http_status, html FROM r WHERE rn = 1 AND good"""
 

@@ -15,6 +15,7 @@ the Python stage, as ``array<struct<tag, attrs map>>`` in document order; everyt
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator, Sequence
 from html.parser import HTMLParser
 
@@ -37,19 +38,24 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     """Each URL's latest fetch, with a ``good`` flag.
 
     The latest fetch has the greatest ``fetched_at``; at equal times a good fetch wins over
-    a bad one, then the longer body (the body itself breaks any remaining tie, so exact
+    a bad one, then the longer body, then the greater SHA-256 digest of the body (so exact
     repeats collapse and the choice never depends on row order).  ``max_by`` is reduced
     map-side, so a URL fetched many times sends one row per task to the shuffle.
     """
     rows = snapshots.select("url", "fetched_at", "http_status", "html", "error",
                             good_fetch().alias("good"))
     order = F.struct(F.col("fetched_at"), F.col("good"), F.coalesce(F.length("html"), F.lit(-1)),
-                     F.col("html"), F.col("http_status"), F.col("error"))
+                     F.sha2("html", 256), F.col("http_status"), F.col("error"))
     value = F.struct("fetched_at", "http_status", "html", "error", "good")
     return (rows.groupBy("url").agg(F.max_by(value, order).alias("s"))
             .select("url", "s.fetched_at", "s.http_status", "s.html", "s.error", "s.good"))
 
 
+def body_digest(html: str) -> str:
+    """Hex SHA-256 of a page body, the last tie-break between fetches (as ``sha2(html, 256)``)."""
+    return hashlib.sha256(html.encode("utf-8")).hexdigest()
+
+
 class _TagReader(HTMLParser):
     def __init__(self, wanted: frozenset[str]):
         super().__init__(convert_charrefs=True)

@@ -48,11 +48,25 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path, fs = _fs_path(spark, path)
+    return fs.exists(jvm_path)
+
+
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` names a single file (not a folder) on any Hadoop file system."""
+    jvm_path, fs = _fs_path(spark, path)
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet table that may not exist yet; a missing table is an empty typed frame."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 

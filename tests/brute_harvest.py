@@ -5,6 +5,7 @@ It loads the tables whole with DuckDB, so it is only meant for the small test fo
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 from html.parser import HTMLParser
@@ -58,7 +59,9 @@ def good(s) -> bool:
 def latest(snaps):
     best = {}
     for s in snaps:
-        key = (s["fetched_at"], good(s), len(s["html"]) if s["html"] is not None else -1, s["html"] or "")
+        body = s["html"]
+        key = (s["fetched_at"], good(s), len(body) if body is not None else -1,
+               hashlib.sha256(body.encode()).hexdigest() if body is not None else "")
         if s["url"] not in best or key > best[s["url"]][0]:
             best[s["url"]] = (key, s)
     return {u: v[1] for u, v in best.items()}
