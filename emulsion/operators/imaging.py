@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.operators import sampling
+from emulsion.session import ship_package
 from emulsion.sources.images import DecodeError, decode, map_pixels
 
 # ----------------------------------------------------------------------------------------
@@ -216,6 +217,7 @@ def decodable(files: DataFrame) -> DataFrame:
                 except DecodeError:
                     ok.append(False)
             yield pd.DataFrame({"path": pdf["path"], "ok": ok})
+    ship_package(files.sparkSession)
     return files.select("path", "content").mapInPandas(run, "path string, ok boolean").where("ok").select("path")
 
 

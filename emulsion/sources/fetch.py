@@ -29,6 +29,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emulsion.session import ship_package
+
 Fetcher = Callable[[str], tuple]
 
 FETCH_FIELDS = "fetched_at timestamp, http_status int, body binary, error string"
@@ -87,6 +89,7 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
                 out.append(row)
             yield pd.DataFrame(out, columns=[*keep, "fetched_at", "http_status", "body", "error"])
 
+    ship_package(urls.sparkSession)
     return ordered.mapInPandas(run, schema)
 
 

@@ -16,6 +16,8 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from emulsion.session import ship_package
+
 WRITE_MODES = {"append": "append", "replace": "overwrite", "fail": "errorifexists"}
 
 
@@ -87,6 +89,7 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
                 out.append(rec)
             yield pd.DataFrame(out, columns=["path", "bytes", "outcome", "error"])
 
+    ship_package(df.sparkSession)
     return df.select(path_col, content_col).mapInPandas(
         run, "path string, bytes long, outcome string, error string")
 
@@ -111,5 +114,6 @@ def copy_files(plan: DataFrame, root: str, source_col: str = "source_path", targ
                 out.append(rec)
             yield pd.DataFrame(out, columns=["source_path", "target_path", "outcome", "error"])
 
+    ship_package(plan.sparkSession)
     return plan.select(source_col, target_col).mapInPandas(
         run, "source_path string, target_path string, outcome string, error string")

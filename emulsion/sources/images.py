@@ -17,6 +17,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 
+from emulsion.session import ship_package
+
 PNG_MAGIC = b"\x89PNG\r\n\x1a\n"
 # PNG colour type -> samples per pixel (0 grey, 2 RGB, 4 grey+alpha, 6 RGBA)
 PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
@@ -222,6 +224,7 @@ def map_pixels(df, step: Callable | None, out_schema: str, extra_cols: tuple[str
             yield pd.DataFrame(out, columns=names, dtype=object)
 
     cols = ["path", "content", *extras]
+    ship_package(df.sparkSession)
     return df.select(*cols).mapInPandas(run, schema)
 
 

@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emulsion.session import ship_package
+
 TAGS_TYPE = "array<struct<tag:string,attrs:map<string,string>>>"
 # the tags the catalogue jobs read: links on listing pages, metadata and asset links on items
 DEFAULT_TAGS = ("a", "meta", "link")
@@ -103,6 +105,7 @@ def with_tags(pages: DataFrame, html_col: str = "html", wanted: Sequence[str] =
             out["tags"] = [read_tags(h, wanted) for h in pdf[html_col]]
             yield out
 
+    ship_package(pages.sparkSession)
     return pages.select(*keep, html_col).mapInPandas(run, schema)
 
 

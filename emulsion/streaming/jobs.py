@@ -29,6 +29,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from emulsion.functions.medium import classify
 from emulsion.operators import harvest as hv
 from emulsion.operators.ledger import daily_activity
+from emulsion.session import ship_package
 from emulsion.sources.pages import body_digest, good_fetch
 from emulsion.sources.tables import SCHEMAS, path_is_file
 
@@ -157,6 +158,7 @@ def item_records(spark: SparkSession, snapshots_path: str, changes_path: str, ch
                  processing_time: str | None = None) -> StreamingQuery:
     """Keep one record per item page current from its newest fetch; read with
     ``current_state(..., ["page_url"])`` and keep ``is_record`` rows."""
+    ship_package(spark)
     snaps = read_stream(spark, snapshots_path, SCHEMAS["page_snapshots"], max_files_per_trigger)
     rows = snaps.select("url", "fetched_at", "http_status", "html", "error", good_fetch().alias("good"))
     rows = rows.where(hv.item_page_profile(F.col("url"), profiles).isNotNull())
