@@ -42,19 +42,28 @@ def rules_column(normalised: Column, rules: Sequence[tuple[str, str, str]]) -> C
 
     ``contains`` is a plain substring test, ``equals`` an exact comparison.  No match and a
     null text both give UNDEFINED.
+
+    The text is bound once through a lambda (``transform`` over a one-element array), so
+    the rule chain refers to a variable.  Written as a plain CASE over the normalising
+    expression, the optimizer would copy that expression into every branch wherever it
+    pushes a filter on the class below the projection, and each row would run the
+    normalising regular expressions once per rule.
     """
-    expr = None
-    for test, pattern, target in rules:
-        if test == "contains":
-            cond = F.instr(normalised, F.lit(pattern)) > 0
-        elif test == "equals":
-            cond = normalised == F.lit(pattern)
-        else:
-            raise ValueError(f"unknown rule test {test!r}")
-        expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-    if expr is None:
-        return F.lit(UNDEFINED)
-    return F.when(normalised.isNull(), F.lit(UNDEFINED)).otherwise(expr.otherwise(F.lit(UNDEFINED)))
+    def chain(text: Column) -> Column:
+        expr = None
+        for test, pattern, target in rules:
+            if test == "contains":
+                cond = F.instr(text, F.lit(pattern)) > 0
+            elif test == "equals":
+                cond = text == F.lit(pattern)
+            else:
+                raise ValueError(f"unknown rule test {test!r}")
+            expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
+        if expr is None:
+            return F.lit(UNDEFINED)
+        return F.when(text.isNull(), F.lit(UNDEFINED)).otherwise(expr.otherwise(F.lit(UNDEFINED)))
+
+    return F.get(F.transform(F.array(normalised), chain), 0)
 
 
 def collect_rules(rules: DataFrame, limit: int = INLINE_RULE_LIMIT) -> list[tuple[str, str, str]] | None:
