@@ -41,8 +41,14 @@ def validate_features(features: DataFrame, classes: DataFrame, size: int = FEATU
     return valid, bad
 
 
-def _vectors(df: DataFrame) -> DataFrame:
-    return df.withColumn("vec", array_to_vector(F.col("features").cast("array<double>")))
+def _vectors(df: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
+    """Model input vectors.  A vector of another length becomes zeros of the right length:
+    the optimizer may evaluate the model before a validity filter that drops such rows
+    (conjuncts of combined filters have no fixed order), and the model must not fail on
+    them."""
+    arr = F.col("features").cast("array<double>")
+    safe = F.when(F.size(arr) == size, arr).otherwise(F.array_repeat(F.lit(0.0), size))
+    return df.withColumn("vec", array_to_vector(safe))
 
 
 def fit_multiclass(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4) -> PipelineModel:
@@ -67,7 +73,7 @@ def binary_rows(valid: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, rows: DataFrame, n_classes: int | None = None) -> DataFrame:
     """Rows with ``probs`` (class probabilities by index) and ``pred_idx``."""
-    out = model.transform(_vectors(rows))
+    out = model.transform(_vectors(rows, model.stages[-1].numFeatures))
     probs = vector_to_array("probability")
     if n_classes is not None:
         probs = F.when(F.size(probs) >= n_classes, F.slice(probs, 1, n_classes)).otherwise(
