@@ -1,11 +1,14 @@
-import math
 import os
 import tempfile
 
 import pytest
 
+from oracle import assert_same, duck_rows, spark_rows
+
 from emulsion.session import build_session, checkpoint_root
 
+__all__ = ["assert_same", "duck_rows", "spark_rows", "data_root"]
+
 
 def data_root(sf: str = "0.01") -> str:
     base = os.environ["TEST_DATA_DIR"]
@@ -28,51 +31,3 @@ def root():
 @pytest.fixture(scope="session")
 def small_root():
     return data_root("0.001")
-
-
-def _norm_value(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm_value(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.replace(tzinfo=None)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, repr(type(x)), x if not isinstance(x, tuple) else repr(x)) for x in row)
-
-
-def duck_rows(root: str, sql: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for f in os.listdir(root):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, [tuple(_norm_value(v) for v in r) for r in cur.fetchall()]
-
-
-def spark_rows(df):
-    return df.columns, [tuple(_norm_value(v) for v in r) for r in df.collect()]
-
-
-def assert_same(df, root: str, sql: str):
-    s_cols, s_rows = spark_rows(df)
-    d_cols, d_rows = duck_rows(root, sql)
-    assert s_cols == d_cols, (s_cols, d_cols)
-    assert len(s_rows) == len(d_rows), (len(s_rows), len(d_rows))
-    s_sorted = sorted(s_rows, key=_key)
-    d_sorted = sorted(d_rows, key=_key)
-    for a, b in zip(s_sorted, d_sorted):
-        assert a == b, (a, b)
