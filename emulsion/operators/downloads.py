@@ -78,16 +78,26 @@ def distinct_assets(images: DataFrame, log: DataFrame, rules: DataFrame, classes
     return owners.join(blocking_urls(log, retry_failed), "url", "left_anti")
 
 
-def download_quota(owners: DataFrame, n: int = DEFAULT_QUOTA) -> DataFrame:
+QUOTA_BUCKETS = 64
+
+
+def download_quota(owners: DataFrame, n: int = DEFAULT_QUOTA, buckets: int = QUOTA_BUCKETS) -> DataFrame:
     """At most ``n`` owners per class, ranked by (source, id, url).
 
-    ``rank <= n`` over a per-class window lets Spark insert a partial group limit before
-    the shuffle (for n up to spark.sql.optimizer.windowGroupLimitThreshold), so each map
-    task forwards at most n rows per class and a dominant class costs no extra shuffle.
+    There are only a handful of classes, and one of them may hold most rows, so ranking a
+    whole class in one window would put it in one task.  Owners are first ranked within
+    (class, hash bucket of the URL) and cut at ``n``: a class's first ``n`` owners are
+    among its buckets' first ``n``, so the cut is exact.  The per-class ranking then sees
+    at most ``buckets * n`` rows per class.  Both windows also get Spark's partial group
+    limit before their shuffle when ``n`` is below spark.sql.optimizer.windowGroupLimitThreshold.
     """
-    w = Window.partitionBy("class").orderBy("source", "id", "url")
-    return (owners.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") <= n))
+    order = ("source", "id", "url")
+    bucketed = owners.withColumn("__b", F.pmod(F.xxhash64("url"), F.lit(buckets)))
+    inner = Window.partitionBy("class", "__b").orderBy(*order)
+    head = (bucketed.withColumn("__r", F.row_number().over(inner)).where(F.col("__r") <= n)
+            .drop("__b", "__r"))
+    outer = Window.partitionBy("class").orderBy(*order)
+    return head.withColumn("rank", F.row_number().over(outer).cast("int")).where(F.col("rank") <= n)
 
 
 def asset_paths(allowed: DataFrame) -> DataFrame:

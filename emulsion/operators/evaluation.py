@@ -85,18 +85,20 @@ def named_predictions(outputs: DataFrame, classes: DataFrame) -> DataFrame:
 def topk_share(outputs: DataFrame) -> DataFrame:
     """Each reported percentage as a share of the top-k total, with the running pie offset.
 
-    Computed on the ranked array of each row, so the running sum needs no window.
+    Computed on each row's ranked array, so the running sum needs no window and no shuffle.
+    Each intermediate array is its own projected column: written as one nested expression,
+    every lambda would re-expand the arrays it refers to and recompute them per element.
     """
-    r = _ranked_arrays(outputs)
-    pcts = F.transform("top", lambda t: percent(t["prob"]))
-    total = F.aggregate(pcts, F.lit(0.0), lambda acc, x: acc + x)
-    shares = F.transform(pcts, lambda x: F.when(total != 0, x / total))
-    offsets = F.transform(shares, lambda s, i: F.aggregate(F.slice(shares, 1, i), F.lit(0.0), lambda acc, x: acc + x))
-    z = r.select("image_id", "model", F.arrays_zip(shares.alias("share"), offsets.alias("offset")).alias("z"))
-    e = z.select("image_id", "model", F.posexplode("z").alias("pos", "s"))
-    off = F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(F.col("s.offset"))
-    return e.select("image_id", "model", (F.col("pos") + 1).cast("int").alias("rank"),
-                    F.col("s.share").alias("share"), off.alias("offset"))
+    r = _ranked_arrays(outputs).select("image_id", "model",
+                                       F.transform("top", lambda t: percent(t["prob"])).alias("pcts"))
+    r = r.select("image_id", "model", "pcts",
+                 F.aggregate("pcts", F.lit(0.0), lambda acc, x: acc + x).alias("total"))
+    r = r.select("image_id", "model",
+                 F.transform("pcts", lambda x: F.when(F.col("total") != 0, x / F.col("total"))).alias("shares"))
+    e = r.select("image_id", "model", "shares", F.posexplode("shares").alias("pos", "share"))
+    offset = F.aggregate(F.slice("shares", 1, F.col("pos")), F.lit(0.0), lambda acc, x: acc + x)
+    return e.select("image_id", "model", (F.col("pos") + 1).cast("int").alias("rank"), "share",
+                    F.when(F.col("pos") == 0, F.lit(0.0)).otherwise(offset).alias("offset"))
 
 
 # ----------------------------------------------------------------------------------------

@@ -19,7 +19,7 @@ def seeded_hash(seed: int, *cols: str) -> F.Column:
 
 
 def hash_positions(df: DataFrame, key: str, seed: int, group_cols: tuple[str, ...] = (),
-                   bits: int = 12, extra: tuple[str, ...] = ()) -> DataFrame:
+                   bits: int = 16, extra: tuple[str, ...] = ()) -> DataFrame:
     """Add ``pos`` (0-based rank by seeded hash within the groups) and ``group_n``.
 
     ``extra`` columns also feed the hash (for example an epoch).
@@ -41,20 +41,20 @@ def hash_positions(df: DataFrame, key: str, seed: int, group_cols: tuple[str, ..
     return joined.withColumn("pos", (F.col("__off") + F.col("__r")).cast("long")).drop("__h", "__b", "__r", "__off")
 
 
-def exact_split(df: DataFrame, key: str, seed: int, share: float, bits: int = 12) -> DataFrame:
+def exact_split(df: DataFrame, key: str, seed: int, share: float, bits: int = 16) -> DataFrame:
     """Mark exactly round(share * n) rows as held out (``held_out`` true), chosen by seeded hash."""
     pos = hash_positions(df, key, seed, bits=bits)
     target = F.round(F.col("group_n") * F.lit(share))
     return pos.withColumn("held_out", F.col("pos") < target).drop("pos", "group_n")
 
 
-def batches(df: DataFrame, key: str, seed: int, batch_size: int = 32, bits: int = 12) -> DataFrame:
+def batches(df: DataFrame, key: str, seed: int, batch_size: int = 32, bits: int = 16) -> DataFrame:
     """Seeded shuffle cut into batches: every batch holds ``batch_size`` rows but the last."""
     pos = hash_positions(df, key, seed, bits=bits)
     return pos.withColumn("batch", F.floor(F.col("pos") / batch_size).cast("int")).drop("pos", "group_n")
 
 
-def balanced_sample(df: DataFrame, key: str, label: str, seed: int, bits: int = 12) -> DataFrame:
+def balanced_sample(df: DataFrame, key: str, label: str, seed: int, bits: int = 16) -> DataFrame:
     """Exactly m rows of every label, m being the smallest label count; chosen by seeded hash."""
     pos = hash_positions(df, key, seed, group_cols=(label,), bits=bits)
     m = df.groupBy(label).count().select(F.min("count")).scalar()

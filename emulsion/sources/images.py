@@ -29,41 +29,50 @@ class DecodeError(ValueError):
 
 
 def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
+    """Undo PNG row filters.  None and Up are array operations; Sub is a running sum per
+    channel (addition modulo 256 is associative); Average and Paeth depend on the byte
+    just decoded, so they run over plain integers one byte at a time."""
     stride = width * bpp
     if len(raw) < height * (stride + 1):
         raise DecodeError("truncated")
     rows = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
     out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int32)
+    prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        ftype = rows[y, 0]
-        line = rows[y, 1:].astype(np.int32)
+        ftype = int(rows[y, 0])
+        line = rows[y, 1:]
         if ftype == 0:
-            cur = line
+            cur = line.copy()
         elif ftype == 2:
-            cur = (line + prev) & 0xFF
-        elif ftype in (1, 3, 4):
-            cur = np.empty(stride, dtype=np.int32)
-            for x in range(stride):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                if ftype == 1:
-                    pred = a
-                elif ftype == 3:
-                    pred = (a + b) >> 1
-                else:
-                    c = prev[x - bpp] if x >= bpp else 0
-                    p = a + b - c
-                    pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                    pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (line[x] + pred) & 0xFF
+            cur = line + prev
+        elif ftype == 1:
+            pixels = line.reshape(width, bpp).astype(np.uint64)
+            cur = (np.cumsum(pixels, axis=0) % 256).astype(np.uint8).reshape(stride)
+        elif ftype in (3, 4):
+            cur = _unfilter_sequential(line.tolist(), prev.tolist(), bpp, ftype)
         else:
             raise DecodeError("bad_filter")
         out[y] = cur
-        prev = cur
+        prev = out[y]
     return out
 
 
+def _unfilter_sequential(line: list[int], prev: list[int], bpp: int, ftype: int) -> np.ndarray:
+    cur = [0] * len(line)
+    for x, v in enumerate(line):
+        a = cur[x - bpp] if x >= bpp else 0
+        b = prev[x]
+        if ftype == 3:
+            pred = (a + b) >> 1
+        else:
+            c = prev[x - bpp] if x >= bpp else 0
+            p = a + b - c
+            pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+            pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
+        cur[x] = (v + pred) & 0xFF
+    return np.asarray(cur, dtype=np.uint8)
+
+
 def decode_png(data: bytes) -> tuple[int, int, np.ndarray]:
     pos = 8
     width = height = None
