@@ -187,3 +187,51 @@ class Harvest:
                 isrc[link] = (sid, source)
         out |= {(u, "item", s) for u, (_, s) in isrc.items() if ("image process", u) not in self.logged}
         return out
+
+    def item_pages(self):
+        return {u: s for u, s in self.latest.items() if any(u.startswith(p) for p in ITEM_PREFIXES)}
+
+    def formats(self):
+        out = set()
+        for u, s in self.item_pages().items():
+            if good(s):
+                d = self.details(u)
+                out.add((u, tuple(d["formats"]), d["medium"], d["asset"]))
+        return out
+
+    def effective(self):
+        hints = {s["search_id"]: self.hint(s["prefix"]) for s in self.searches}
+        out = set()
+        for link, (sid, page, url, source) in self.claimed().items():
+            d = self.details(self.item_url(link, source))
+            if d is None or not d["good"]:
+                continue
+            h = hints[sid]
+            out.add((link, h, d["medium"], h if h is not None else d["medium"]))
+        return out
+
+    def log_rows(self, date_text):
+        out = set()
+        for url, kind, source in self.work_list():
+            if kind == "item":
+                d = self.details(self.item_url(url, source))
+                if d is not None:
+                    out.add((source, "image process", "SUCCESS" if self.reason(d) is None else "FAILURE", url, date_text))
+            else:
+                s = self.latest.get(url)
+                if s is not None and good(s):
+                    out.add((source, "page process", "SUCCESS", url, date_text))
+        return out
+
+    def site_records(self):
+        sources = {"https://www.northgate-library.example/pictures/item/": "NorthgateLibraryCrawler",
+                   "https://collection.harbour-museum.example/objects/": "HarbourMuseumCrawler",
+                   "https://archive.valley-history.example/record/": "ValleyArchiveCrawler",
+                   "https://coastal-gallery.example/objects/": "CoastalGalleryCrawler"}
+        out = set()
+        for u in self.item_pages():
+            d = self.details(u)
+            if d is not None and self.reason(d) is None:
+                src = next(v for k, v in sources.items() if u.startswith(k))
+                out.add((u, src, d["id"], d["asset"], d["medium"]))
+        return out

@@ -59,6 +59,22 @@ def test_work_list(spark, case):
     assert rows(harvest.resume_harvest(spark, root)) == h.work_list()
 
 
+def test_item_pages_and_mediums(spark, case):
+    root, h = case
+    formats = {(r["url"], tuple(r["formats"]), r["medium"]) for r in harvest.extract_formats(spark, root).collect()}
+    assert formats == {(u, f, m) for u, f, m, _ in h.formats()}
+    assets = {tuple(r) for r in harvest.extract_asset_url(spark, root).collect()}
+    assert assets == {(u, a) for u, _, _, a in h.formats()}
+    assert rows(harvest.effective_medium(spark, root)) == h.effective()
+    assert rows(harvest.site_profiles(spark, root)) == h.site_records()
+
+
+def test_log_rows_of_a_run(spark, case):
+    root, h = case
+    got = rows(harvest.log_outcomes(spark, root, run_ts="2025-07-01 08:09:10"))
+    assert got == h.log_rows("01/07/2025 08:09:10")
+
+
 def test_sql_stated_queries(spark):
     root = data_root("0.01")
     assert_same(harvest.page_frontier(spark, root), root, harvest.PAGE_FRONTIER_SQL)
