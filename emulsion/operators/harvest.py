@@ -155,18 +155,19 @@ def unprocessed_links(claimed: DataFrame, log: DataFrame) -> DataFrame:
 # Item pages
 
 
-def item_details(latest: DataFrame, item_urls: DataFrame,
-                 profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
-    """For each wanted item URL with a fetch: good flag, id, medium formats and asset URL.
-
-    ``item_urls`` has a ``item_url`` column.  Only good latest fetches of wanted URLs reach
-    the tag stage; formats and asset URL are read from one parse.
+def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
+    """Read item pages in one tag stage.
+
+    ``fetched`` has ``item_url``, ``good`` and ``html`` (null for a missing fetch) plus any
+    columns to carry along; bodies of bad fetches are not parsed.  Returns the same columns
+    without the body, plus ``id``, ``formats``, ``page_medium``, ``asset_url`` and
+    ``has_asset``.  Carrying the caller's columns through the Python stage means each item
+    page is joined and parsed once, with no second join back to the caller's rows.
     """
-    wanted = item_urls.select(F.col("item_url").alias("url")).distinct()
-    fetched = latest.join(wanted, "url", "left_semi")
-    good = fetched.where("good").select("url", "html")
-    tagged = pages.with_tags(good, wanted=("meta", "link"))
-    source = item_page_profile(F.col("url"), profiles)
+    cols = [c for c in fetched.columns if c != "html"]
+    body = F.when(F.col("good"), F.col("html"))
+    tagged = pages.with_tags(fetched.withColumn("html", body), wanted=("meta", "link"), keep=cols)
+    source = item_page_profile(F.col("item_url"), profiles)
     meta_name = profile_value(profiles, source, "meta_name")
     link_type = profile_value(profiles, source, "link_type")
     formats = F.transform(
@@ -177,13 +178,22 @@ def item_details(latest: DataFrame, item_urls: DataFrame,
         F.filter("tags", lambda t: (t["tag"] == "link")
                  & F.coalesce(pages.attr(t, "type") == link_type, F.lit(False))),
         lambda t: pages.attr(t, "href"))
-    parsed = tagged.select("url", formats.alias("formats"), asset_links.alias("asset_links"))
-    out = fetched.select(F.col("url"), "good").join(parsed, "url", "left")
-    return out.select(F.col("url").alias("item_url"), "good", item_id(F.col("url")).alias("id"),
-                      "formats", F.array_join(F.coalesce("formats", F.array().cast("array<string>")), ",")
-                      .alias("page_medium"),
-                      F.get("asset_links", 0).alias("asset_url"),
-                      (F.coalesce(F.size("asset_links"), F.lit(0)) > 0).alias("has_asset"))
+    parsed = tagged.select(*cols, formats.alias("formats"), asset_links.alias("asset_links"))
+    return parsed.select(*cols, item_id(F.col("item_url")).alias("id"), "formats",
+                         F.array_join(F.coalesce("formats", F.array().cast("array<string>")), ",")
+                         .alias("page_medium"),
+                         F.get("asset_links", 0).alias("asset_url"),
+                         (F.coalesce(F.size("asset_links"), F.lit(0)) > 0).alias("has_asset"))
+
+
+def item_details(items: DataFrame, latest: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PROFILES,
+                 keep_unfetched: bool = False) -> DataFrame:
+    """``items`` (with ``item_url``) joined to each page's latest fetch and read once:
+    good flag, id, medium formats and asset URL.  Items without a fetch are dropped, or kept
+    with null details when ``keep_unfetched``."""
+    fetched = latest.select(F.col("url").alias("item_url"), "good", "html")
+    joined = items.join(fetched, "item_url", "left" if keep_unfetched else "inner")
+    return parse_items(joined, profiles)
 
 
 def item_reason() -> Column:
@@ -200,13 +210,11 @@ def with_item_urls(links: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_P
 def item_outcomes(unprocessed: DataFrame, latest: DataFrame,
                   profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """Per unprocessed link whose item page has a fetch: status and reason."""
-    links = with_item_urls(unprocessed, profiles)
-    details = item_details(latest, links, profiles)
-    joined = links.join(details, "item_url")
+    details = item_details(with_item_urls(unprocessed, profiles), latest, profiles)
     reason = item_reason()
-    return joined.select("link", "search_id", "page", "source", "item_url",
-                         F.when(reason.isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
-                         reason.alias("reason"), "id", "asset_url", "page_medium")
+    return details.select("link", "search_id", "page", "source", "item_url",
+                          F.when(reason.isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
+                          reason.alias("reason"), "id", "asset_url", "page_medium")
 
 
 def item_records(unprocessed: DataFrame, latest: DataFrame, hints: DataFrame,
@@ -224,27 +232,29 @@ def item_records(unprocessed: DataFrame, latest: DataFrame, hints: DataFrame,
 def effective_mediums(claimed: DataFrame, latest: DataFrame, hints: DataFrame,
                       profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """Per claimed link with a good item fetch: hint, the page's medium text and the result."""
-    links = with_item_urls(claimed, profiles)
-    details = item_details(latest, links, profiles).where("good")
-    joined = links.join(details, "item_url").join(hints, "search_id", "left")
+    details = item_details(with_item_urls(claimed, profiles), latest, profiles).where("good")
+    joined = details.join(hints, "search_id", "left")
     return joined.select("link", "hint", "page_medium",
                          F.coalesce(F.col("hint"), F.col("page_medium")).alias("medium"))
 
 
 def page_outcomes(frontier: DataFrame, latest: DataFrame, claimed: DataFrame, log: DataFrame,
                   profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
-    """Per good listing page: links claimed, skipped, succeeded, failed and not yet fetched."""
+    """Per good listing page: links claimed, skipped, succeeded, failed and not yet fetched.
+
+    Links already logged are counted as skipped and their pages are not read."""
     listing = listing_pages(frontier, latest).select("search_id", "page")
     done = logged(log, IMAGE_PROCESS).distinct().select(F.col("url").alias("link"), F.lit(True).alias("skipped"))
     links = with_item_urls(claimed, profiles).join(done, "link", "left")
-    todo = links.where(F.col("skipped").isNull())
-    details = item_details(latest, todo, profiles)
-    state = (links.join(details, "item_url", "left")
-             .select("search_id", "page", "link",
-                     F.when(F.col("skipped"), F.lit("skipped"))
-                     .when(F.col("good").isNull(), F.lit("unfetched"))
-                     .when(item_reason().isNull(), F.lit("success"))
-                     .otherwise(F.lit("failure")).alias("state")))
+    fetched = latest.select(F.col("url").alias("item_url"), "good", "html")
+    joined = (links.join(fetched, "item_url", "left")
+              .withColumn("html", F.when(F.col("skipped").isNull(), F.col("html"))))
+    details = parse_items(joined.select("search_id", "page", "link", "item_url", "skipped", "good", "html"), profiles)
+    state = details.select("search_id", "page",
+                           F.when(F.col("skipped"), F.lit("skipped"))
+                           .when(F.col("good").isNull(), F.lit("unfetched"))
+                           .when(item_reason().isNull(), F.lit("success"))
+                           .otherwise(F.lit("failure")).alias("state"))
     counts = state.groupBy("search_id", "page").agg(
         F.count(F.lit(1)).alias("links"),
         F.count_if(F.col("state") == "skipped").alias("skipped"),
@@ -281,8 +291,7 @@ def run_log_rows(work: DataFrame, latest: DataFrame, run_ts: str,
     a 'page process' SUCCESS row per work-list listing page with a good fetch."""
     date = format_log_time(F.lit(run_ts).cast("timestamp_ntz"))
     items = with_item_urls(work.where(F.col("kind") == "item").withColumnRenamed("url", "link"), profiles)
-    details = item_details(latest, items, profiles)
-    item_rows = items.join(details, "item_url").select(
+    item_rows = item_details(items, latest, profiles).select(
         "source", F.lit(IMAGE_PROCESS).alias("action"),
         F.when(item_reason().isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
         F.col("link").alias("url"), date.alias("date"))
@@ -296,10 +305,9 @@ def run_log_rows(work: DataFrame, latest: DataFrame, run_ts: str,
 def site_records(latest: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """Records straight from stored item pages by site profile, no searches or hints:
     (page_url, source, id, url, medium) for each good item page with an id and asset link."""
-    items = latest.select(F.col("url").alias("item_url"), item_page_profile(F.col("url"), profiles).alias("source"))
-    items = items.where(F.col("source").isNotNull())
-    details = item_details(latest, items, profiles)
-    rows = items.join(details, "item_url")
-    return rows.where(item_reason().isNull()).select(
+    source = item_page_profile(F.col("url"), profiles)
+    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "html")
+    details = parse_items(items.where(F.col("source").isNotNull()), profiles)
+    return details.where(item_reason().isNull()).select(
         F.col("item_url").alias("page_url"), "source", "id", F.col("asset_url").alias("url"),
         F.col("page_medium").alias("medium"))

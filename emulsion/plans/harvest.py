@@ -115,9 +115,9 @@ def unprocessed_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _item_pages(h: _Harvest) -> DataFrame:
-    items = h.latest.where("good").select(F.col("url").alias("item_url"))
+    items = h.latest.where("good").select(F.col("url").alias("item_url"), "good", "html")
     items = items.where(hv.item_page_profile(F.col("item_url"), hv.DEFAULT_PROFILES).isNotNull())
-    return hv.item_details(h.latest, items).where("good")
+    return hv.parse_items(items)
 
 
 def extract_formats(spark: SparkSession, root: str) -> DataFrame:

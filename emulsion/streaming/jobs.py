@@ -49,16 +49,9 @@ def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: i
 
 def _append_changes(out_path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if prepare is None:
-            rows = batch
-        else:
-            # the preparation reads the batch more than once; compute it once
-            batch = batch.persist()
-            rows = prepare(batch)
+        rows = prepare(batch) if prepare is not None else batch
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
          .write.mode("append").partitionBy(BATCH_COL).parquet(out_path))
-        if prepare is not None:
-            batch.unpersist()
     return write
 
 
@@ -142,14 +135,13 @@ def _newest_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 
 def _records_of(latest: DataFrame, profiles: Sequence[hv.SiteProfile]) -> DataFrame:
     """Per changed URL: its record fields, null when its newest fetch gives no record."""
-    items = latest.select(F.col("url").alias("item_url"), hv.item_page_profile(F.col("url"), profiles).alias("source"))
-    items = items.where(F.col("source").isNotNull())
-    details = hv.item_details(latest, items, profiles)
-    rows = items.join(details, "item_url")
+    source = hv.item_page_profile(F.col("url"), profiles)
+    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "html")
+    details = hv.parse_items(items.where(F.col("source").isNotNull()), profiles)
     ok = hv.item_reason().isNull()
-    return rows.select(F.col("item_url").alias("page_url"), ok.alias("is_record"),
-                       F.when(ok, F.col("source")).alias("source"), F.when(ok, F.col("id")).alias("id"),
-                       F.when(ok, F.col("asset_url")).alias("url"), F.when(ok, F.col("page_medium")).alias("medium"))
+    return details.select(F.col("item_url").alias("page_url"), ok.alias("is_record"),
+                          F.when(ok, F.col("source")).alias("source"), F.when(ok, F.col("id")).alias("id"),
+                          F.when(ok, F.col("asset_url")).alias("url"), F.when(ok, F.col("page_medium")).alias("medium"))
 
 
 def item_records(spark: SparkSession, snapshots_path: str, changes_path: str, checkpoint: str,

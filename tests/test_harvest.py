@@ -110,7 +110,7 @@ def test_item_details_on_made_up_pages(spark):
     ]
     latest = latest_snapshots(spark.createDataFrame(snaps, SCHEMAS["page_snapshots"]))
     wanted = latest.select(latest.url.alias("item_url"))
-    got = {r["item_url"]: r for r in hv.item_details(latest, wanted).collect()}
+    got = {r["item_url"]: r for r in hv.item_details(wanted, latest).collect()}
     first = got[base + "0012"]
     assert first["id"] == "0012" and first["formats"] == ["Salt print", ""]
     assert first["page_medium"] == "Salt print," and first["asset_url"] == "https://x.example/m.tif"
