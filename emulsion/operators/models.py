@@ -1,8 +1,7 @@
 """Training data checks and linear classifiers on frozen image features (MLlib).
 
-The reference trains one dense layer (sigmoid or softmax) on pooled backbone features.
-The same model family and loss are fitted here with MLlib's distributed
-LogisticRegression; its solver replaces Adam and early stopping.
+The classifiers are one dense layer (sigmoid or softmax) with cross-entropy loss on pooled
+backbone features, fitted with MLlib's distributed LogisticRegression.
 """
 
 from __future__ import annotations

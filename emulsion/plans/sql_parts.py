@@ -1,4 +1,4 @@
-"""Shared DuckDB fragments for the reference SQL that tests compare the jobs with.
+"""Shared DuckDB fragments for the SQL statements that the tests compare the jobs with.
 
 The fragments restate the same rules independently of the Spark code: normalisation with
 RE2 patterns, rule matching as a conditional join taking the lowest rule_pos.

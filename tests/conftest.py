@@ -3,7 +3,7 @@ import tempfile
 
 import pytest
 
-from oracle import assert_same, duck_rows, spark_rows
+from sqlcheck import assert_same, duck_rows, spark_rows
 
 from emulsion.session import build_session, checkpoint_root
 

@@ -1,4 +1,4 @@
-"""Comparing a job's rows with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a job's rows with SQL run by DuckDB over the same Parquet tables."""
 
 import math
 import os
