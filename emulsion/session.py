@@ -44,8 +44,10 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     This is ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
-    On a cluster it must be storage every executor can reach.  Only when neither is set
-    (local runs and tests) is ``fallback`` installed as the checkpoint folder.
+    On a cluster it must be storage every executor can reach.  Only when neither is set is
+    a folder of our own installed: ``fallback`` when given (tests), else a fresh temporary
+    folder for a ``local`` master (one machine, so its disk is shared by all tasks), else a
+    folder under the SQL warehouse directory, which a cluster keeps on shared storage.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -55,7 +57,11 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     if current.isDefined():
         return current.get()
     if fallback is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass a shared folder as fallback")
+        if sc.master.startswith("local"):
+            fallback = tempfile.mkdtemp(prefix="emulsion-checkpoints-")
+        else:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            fallback = warehouse.rstrip("/") + "/emulsion-checkpoints"
     sc.setCheckpointDir(fallback)
     return sc._jsc.sc().getCheckpointDir().get()
 
