@@ -7,11 +7,15 @@ tables (registered as views under their names); the tests compare the two.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emulsion.operators import mapping
 from emulsion.plans.sql_parts import classified_cte, norm_sql
-from emulsion.sources.tables import Tables
+from emulsion.session import scratch_path
+from emulsion.sources.files import read_upserted, save_table, upsert_table
+from emulsion.sources.tables import SCHEMAS, Tables
 
 
 def scan_images(spark: SparkSession, root: str) -> DataFrame:
@@ -121,10 +125,15 @@ FROM images i JOIN classified k ON i.medium IS NOT DISTINCT FROM k.medium
 JOIN classes c ON c.class = k.class"""
 
 
-def standardise_mediums(spark: SparkSession, root: str) -> DataFrame:
-    """The mediums table: one (source, id, new_medium) per image row."""
+def standardise_mediums(spark: SparkSession, root: str, mediums_path: str | None = None) -> DataFrame:
+    """Classify every image row and replace the mediums table whole with the result
+    (an empty catalogue writes an empty typed table).  Returns the table as written.
+
+    ``mediums_path`` defaults to a fresh folder under the session's checkpoint folder."""
     t = Tables(spark, root)
-    return mapping.standardise_mediums(t.images, t.medium_rules)
+    path = mediums_path or os.path.join(scratch_path(spark, "mediums"), "mediums.parquet")
+    save_table(mapping.standardise_mediums(t.images, t.medium_rules), path, "replace")
+    return spark.read.schema(SCHEMAS["mediums"]).parquet(path)
 
 
 STANDARDISE_MEDIUMS_SQL = f"""WITH {classified_cte('images', 'medium')}
@@ -157,10 +166,27 @@ SELECT k.medium AS old_medium, coalesce(o.target, k.class) AS new_medium,
 FROM classified k LEFT JOIN rv_ok o ON k.norm = o.norm"""
 
 
-def apply_reviewed_mappings(spark: SparkSession, root: str) -> DataFrame:
-    """Reviewers' decisions merged over the rule-based classes, per (source, id, medium)."""
+MEDIUM_KEYS = ["source", "id", "medium"]
+
+
+def apply_reviewed_mappings(spark: SparkSession, root: str, mediums_path: str | None = None) -> DataFrame:
+    """Reviewers' decisions merged over the rule-based classes, upserted into the keyed
+    mediums table by (source, id, medium); returns the table's current rows.  Reviews with
+    an unknown target are set aside (``quarantined_reviews``) and leave the rules in force.
+
+    ``mediums_path`` defaults to a fresh folder under the session's checkpoint folder."""
+    t = Tables(spark, root)
+    path = mediums_path or os.path.join(scratch_path(spark, "reviewed-mediums"), "mediums.parquet")
+    merged = mapping.apply_reviewed_mappings(t.images, t.medium_rules, t.medium_overrides, t.classes)
+    upsert_table(merged, path, MEDIUM_KEYS)
+    return read_upserted(spark, path, MEDIUM_KEYS).select("source", "id", "medium", "new_medium", "origin")
+
+
+def quarantined_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Winning reviews whose target is not a class, REMOVE or UNDEFINED."""
     t = Tables(spark, root)
-    return mapping.apply_reviewed_mappings(t.images, t.medium_rules, t.medium_overrides, t.classes)
+    _, bad = mapping.review_decisions(t.medium_overrides, t.classes)
+    return bad
 
 
 APPLY_REVIEWED_MAPPINGS_SQL = f"""WITH cr AS ({CUSTOM_RULES_SQL}),

@@ -117,3 +117,39 @@ def copy_files(plan: DataFrame, root: str, source_col: str = "source_path", targ
     ship_package(plan.sparkSession)
     return plan.select(source_col, target_col).mapInPandas(
         run, "source_path string, target_path string, outcome string, error string")
+
+
+VERSION_COL = "version"
+
+
+def upsert_table(updates: DataFrame, path: str, keys: list[str]) -> int:
+    """Upsert ``updates`` into the keyed table at ``path`` without rewriting it.
+
+    The table is append-only: each upsert adds its rows with the next ``version`` number,
+    and ``read_upserted`` keeps the newest row per key.  Nothing already written is
+    deleted or rewritten, so an upsert that dies midway leaves the table as it was (the
+    partial version is ignored until its write completes).  Returns the version written.
+    """
+    from pyspark.sql import functions as F
+
+    from emulsion.sources.tables import path_exists
+
+    spark = updates.sparkSession
+    current = 0
+    if path_exists(spark, path):
+        current = spark.read.parquet(path).agg(F.max(VERSION_COL)).first()[0] or 0
+    version = int(current) + 1
+    updates.select(*updates.columns, F.lit(version).cast("long").alias(VERSION_COL)) \
+        .write.mode("append").partitionBy(VERSION_COL).parquet(path)
+    return version
+
+
+def read_upserted(spark, path: str, keys: list[str]) -> DataFrame:
+    """The current rows of an upserted table: per key, the row of the newest version."""
+    from pyspark.sql import functions as F
+
+    table = spark.read.parquet(path)
+    cols = [c for c in table.columns if c != VERSION_COL]
+    rest = [c for c in cols if c not in keys]
+    newest = table.groupBy(*keys).agg(F.max_by(F.struct(*rest), VERSION_COL).alias("v"))
+    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in rest]).select(*cols)

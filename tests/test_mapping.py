@@ -140,3 +140,31 @@ def test_empty_images_give_empty_typed_results(spark, rules):
     out = mapping.standardise_mediums(empty, rules)
     assert out.count() == 0 and out.columns == ["source", "id", "new_medium"]
     assert mapping.scan_images(empty).count() == 0
+
+
+def test_mediums_table_replace_and_upsert(spark, rules):
+    import os
+
+    from emulsion.session import scratch_path
+    from emulsion.sources.files import read_upserted, upsert_table
+
+    root = data_root("0.01")
+    folder = scratch_path(spark, "t-mediums")
+    path = os.path.join(folder, "mediums.parquet")
+    first = catalogue.standardise_mediums(spark, root, path)
+    assert first.count() == Tables(spark, root).images.count()
+    empty = spark.createDataFrame([], SCHEMAS["images"])
+    empty_path = os.path.join(folder, "empty.parquet")
+    from emulsion.sources.files import save_table
+    save_table(mapping.standardise_mediums(empty, rules), empty_path, "replace")
+    assert spark.read.parquet(empty_path).count() == 0
+    keys = ["source", "id", "medium"]
+    table = os.path.join(folder, "keyed.parquet")
+    rows1 = [("S", "1", "a", "DOP", "rule"), ("S", "2", "b", "POP", "rule")]
+    rows2 = [("S", "2", "b", "CYANOTYPE", "review"), ("T", "1", None, "UNDEFINED", "rule")]
+    schema = "source string, id string, medium string, new_medium string, origin string"
+    assert upsert_table(spark.createDataFrame(rows1, schema), table, keys) == 1
+    assert upsert_table(spark.createDataFrame(rows2, schema), table, keys) == 2
+    got = {tuple(r) for r in read_upserted(spark, table, keys).collect()}
+    assert got == {("S", "1", "a", "DOP", "rule"), ("S", "2", "b", "CYANOTYPE", "review"),
+                   ("T", "1", None, "UNDEFINED", "rule")}
