@@ -38,6 +38,19 @@ def class_dictionary(classes: DataFrame) -> DataFrame:
     return classes.select("class_idx", "class_name")
 
 
+def read_class_names(spark, path: str) -> DataFrame:
+    """(class_idx, class_name) from a text file with one display name per line, the first
+    line being index 0.  Only an empty piece after the final newline is dropped, so a file
+    without a trailing newline keeps its last class."""
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("class_idx", "class_name"))
+    last = F.max("class_idx").over(Window.partitionBy(F.lit(1)))
+    return (lines.withColumn("__last", last)
+            .where(~((F.col("class_idx") == F.col("__last")) & (F.col("class_name") == "")))
+            .select(F.col("class_idx").cast("int").alias("class_idx"),
+                    F.regexp_replace("class_name", "\r$", "").alias("class_name")))
+
+
 def distinct_outputs(outputs: DataFrame, model: str | None = None) -> DataFrame:
     df = outputs if model is None else outputs.where(F.col("model") == model)
     return df.distinct()

@@ -53,9 +53,11 @@ def test_share_example(spark):
     assert rows == [(1, 0.5, 0.0), (2, 0.375, 0.5), (3, 0.125, 0.875)]
 
 
-def test_percent_rounds_half_up():
+def test_percent_rounds_half_up(spark):
     from emulsion.functions.scores import percent
-    assert percent is not None
+    df = spark.createDataFrame([(0.123456,), (0.00125,), (0.5,), (1.0,), (0.0,)], "p double")
+    got = [r["pct"] for r in df.select(percent("p").alias("pct")).collect()]
+    assert got == [12.35, 0.13, 50.0, 100.0, 0.0]
 
 
 def test_binary_probabilities_and_names(spark, classes):
@@ -71,3 +73,14 @@ def test_recall_covers_every_class(spark):
     out = ev.class_recall(t.model_outputs, t.features, t.classes)
     assert out.count() == 9
     assert out.where(F.col("n") == 0).where(F.col("recall").isNotNull()).count() == 0
+
+
+def test_class_names_file_keeps_last_line(spark, tmp_path):
+    # made-up class-name files, with and without a final newline
+    with_newline = tmp_path / "a.txt"
+    with_newline.write_text("Albumen Print\nCyanotype\n")
+    without = tmp_path / "b.txt"
+    without.write_text("Albumen Print\r\nCyanotype")
+    for path in (with_newline, without):
+        rows = sorted(tuple(r) for r in ev.read_class_names(spark, str(path)).collect())
+        assert rows == [(0, "Albumen Print"), (1, "Cyanotype")]
