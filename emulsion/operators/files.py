@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.operators.evaluation import class_table
+from emulsion.functions.medium import class_names
 
 MIN_UPLOAD_BYTES = 1048576
 UPLOAD_TYPES = ("jpg", "jpeg", "png")
@@ -52,9 +52,7 @@ def scan_labelled_images(files: DataFrame) -> DataFrame:
 
 def downloaded_files(files: DataFrame, classes: DataFrame) -> DataFrame:
     """IMAGES/DOWNLOAD/CLASS/NAME paths of configured classes, with class, name and config_pos."""
-    table = class_table(classes)
-    positions = {r["class"]: r["config_pos"] for r in classes.select("class", "config_pos").collect()} \
-        if len(table) else {}
+    positions = dict(class_names(classes))
     pos_map = F.create_map(*[x for c, p in positions.items() for x in (F.lit(c), F.lit(p))])
     p = _parts()
     keep = ((F.size(p) == 4) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "DOWNLOAD")
