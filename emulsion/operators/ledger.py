@@ -72,3 +72,23 @@ def log_rows(source, action: str, status, url, run_ts) -> list:
 
 def empty_log(spark) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS["action_log"])
+
+
+def harvest_progress(images: DataFrame, log: DataFrame) -> DataFrame:
+    """Per crawler: records held, distinct catalogue IDs, item pages processed or failed
+    (an item counts as failed only when none of its attempts succeeded) and listing pages
+    done.  Crawlers appear when they have records or crawl log rows; download rows (logged
+    without a crawler) are left out."""
+    crawl = log.where(F.col("action").isin(PAGE_PROCESS, IMAGE_PROCESS) & F.col("url").isNotNull())
+    per_url = (crawl.groupBy("source", "action", "url")
+               .agg(F.max((F.col("status") == SUCCESS).cast("int")).alias("ok")))
+    log_counts = per_url.groupBy("source").agg(
+        F.count_if((F.col("action") == IMAGE_PROCESS) & (F.col("ok") == 1)).alias("items_ok"),
+        F.count_if((F.col("action") == IMAGE_PROCESS) & (F.col("ok") == 0)).alias("items_failed"),
+        F.count_if(F.col("action") == PAGE_PROCESS).alias("pages_done"))
+    held = images.groupBy("source").agg(F.count(F.lit(1)).alias("records"),
+                                        F.countDistinct("id").alias("distinct_ids"))
+    out = held.join(log_counts, "source", "full")
+    zero = F.lit(0).cast("bigint")
+    return out.select("source", *[F.coalesce(F.col(c).cast("bigint"), zero).alias(c)
+                                  for c in ("records", "distinct_ids", "items_ok", "items_failed", "pages_done")])

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emulsion.operators import mapping
 from emulsion.plans.sql_parts import classified_cte, norm_sql
@@ -236,3 +237,19 @@ def approx_top_mediums(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_assets(spark: SparkSession, root: str) -> DataFrame:
     """Approximate number of distinct asset URLs per source."""
     return mapping.approx_distinct_assets(Tables(spark, root).images)
+
+
+def review_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per class after reviews: catalogue keys (source, id, medium), how many take their
+    class from a reviewer, and that share."""
+    t = Tables(spark, root)
+    merged = mapping.apply_reviewed_mappings(t.images, t.medium_rules, t.medium_overrides, t.classes)
+    return (merged.groupBy("new_medium")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("origin") == "review").alias("from_review"))
+            .select("new_medium", "n", "from_review", (F.col("from_review") / F.col("n")).alias("review_share")))
+
+
+REVIEW_COVERAGE_SQL = f"""WITH a AS ({APPLY_REVIEWED_MAPPINGS_SQL})
+SELECT new_medium, count(*)::BIGINT AS n, count(*) FILTER (WHERE origin = 'review')::BIGINT AS from_review,
+       count(*) FILTER (WHERE origin = 'review') / count(*) AS review_share
+FROM a GROUP BY new_medium"""

@@ -49,3 +49,25 @@ def logged_urls(spark: SparkSession, root: str) -> DataFrame:
 
 LOGGED_URLS_SQL = """SELECT DISTINCT url, action FROM action_log
 WHERE action IN ('page process', 'image process') AND url IN (SELECT url FROM page_snapshots)"""
+
+
+def harvest_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Per crawler: records held, item pages processed or failed, listing pages done."""
+    t = Tables(spark, root)
+    return ledger.harvest_progress(t.images, t.action_log)
+
+
+HARVEST_PROGRESS_SQL = """WITH u AS (
+  SELECT source, action, url, max(CASE WHEN status = 'SUCCESS' THEN 1 ELSE 0 END) AS ok
+  FROM action_log WHERE action IN ('page process', 'image process') AND url IS NOT NULL GROUP BY ALL),
+l AS (
+  SELECT source,
+         count(*) FILTER (WHERE action = 'image process' AND ok = 1) AS items_ok,
+         count(*) FILTER (WHERE action = 'image process' AND ok = 0) AS items_failed,
+         count(*) FILTER (WHERE action = 'page process') AS pages_done
+  FROM u GROUP BY source),
+h AS (SELECT source, count(*) AS records, count(DISTINCT id) AS distinct_ids FROM images GROUP BY source)
+SELECT coalesce(h.source, l.source) AS source, coalesce(h.records, 0)::BIGINT AS records,
+       coalesce(h.distinct_ids, 0)::BIGINT AS distinct_ids, coalesce(l.items_ok, 0)::BIGINT AS items_ok,
+       coalesce(l.items_failed, 0)::BIGINT AS items_failed, coalesce(l.pages_done, 0)::BIGINT AS pages_done
+FROM h FULL JOIN l ON h.source = l.source"""
