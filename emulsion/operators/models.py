@@ -19,6 +19,9 @@ from emulsion.operators.evaluation import BINARY_NEGATIVE, BINARY_POSITIVE, clas
 
 FEATURE_SIZE = 32
 MAX_PASSES = 150
+# Stop once the loss changes by less than this fraction between passes: the counterpart of
+# early stopping on a training-loss delta, and far fewer distributed passes than 1e-6.
+TOLERANCE = 1e-4
 
 
 def validate_features(features: DataFrame, classes: DataFrame, size: int = FEATURE_SIZE
@@ -50,18 +53,20 @@ def _vectors(df: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
     return df.withColumn("vec", array_to_vector(safe))
 
 
-def fit_multiclass(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4) -> PipelineModel:
+def fit_multiclass(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4,
+                   tol: float = TOLERANCE) -> PipelineModel:
     """Softmax regression on (features, class_idx)."""
     lr = LogisticRegression(featuresCol="vec", labelCol="label_idx", family="multinomial",
-                            maxIter=max_iter, regParam=reg, tol=1e-6)
+                            maxIter=max_iter, regParam=reg, tol=tol)
     data = _vectors(train).withColumn("label_idx", F.col("class_idx").cast("double"))
     return PipelineModel(stages=[Pipeline(stages=[lr]).fit(data).stages[0]])
 
 
-def fit_binary(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4) -> PipelineModel:
+def fit_binary(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4,
+               tol: float = TOLERANCE) -> PipelineModel:
     """Sigmoid regression separating the positive (salted paper) from the negative class."""
     lr = LogisticRegression(featuresCol="vec", labelCol="label_idx", family="binomial",
-                            maxIter=max_iter, regParam=reg, tol=1e-6)
+                            maxIter=max_iter, regParam=reg, tol=tol)
     data = _vectors(train).withColumn("label_idx", (F.col("label") == BINARY_POSITIVE).cast("double"))
     return PipelineModel(stages=[Pipeline(stages=[lr]).fit(data).stages[0]])
 
