@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.functions.logtime import format_log_time, parse_log_time, parse_log_time_ltz
-from emulsion.sources.tables import SCHEMAS
 
 PAGE_PROCESS = "page process"
 IMAGE_PROCESS = "image process"
@@ -70,9 +69,6 @@ def log_rows(source, action: str, status, url, run_ts) -> list:
             format_log_time(F.lit(run_ts).cast("timestamp_ntz")).alias("date")]
 
 
-def empty_log(spark) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS["action_log"])
-
 
 def harvest_progress(images: DataFrame, log: DataFrame) -> DataFrame:
     """Per crawler: records held, distinct catalogue IDs, item pages processed or failed

@@ -6,7 +6,6 @@ backbone features, fitted with MLlib's distributed LogisticRegression.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -87,17 +86,17 @@ def score(model: PipelineModel, rows: DataFrame, n_classes: int | None = None) -
 
 
 def save_model(model: PipelineModel, classes: DataFrame, path: str) -> None:
-    """Save the model and, beside it, the class index it predicts in."""
+    """Save the model and, beside it, the class index it predicts in and (for a model
+    fitted in this session) its loss per pass."""
     model.write().overwrite().save(os.path.join(path, "model"))
     index = classes.select("class_idx", "class", "class_name")
     index.write.mode("overwrite").parquet(os.path.join(path, "class_index"))
+    lr = model.stages[-1]
+    if lr.hasSummary:
+        history = [(i, float(v)) for i, v in enumerate(lr.summary.objectiveHistory)]
+        classes.sparkSession.createDataFrame(history, "pass int, loss double") \
+            .coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "loss_history"))
 
 
 def load_model(spark, path: str) -> tuple[PipelineModel, DataFrame]:
     return PipelineModel.load(os.path.join(path, "model")), spark.read.parquet(os.path.join(path, "class_index"))
-
-
-def training_summary(model: PipelineModel) -> str:
-    lr = model.stages[-1]
-    summary = lr.summary
-    return json.dumps({"iterations": summary.totalIterations, "objective": summary.objectiveHistory[-1]})

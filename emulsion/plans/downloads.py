@@ -140,12 +140,6 @@ FROM quota WHERE rank <= {DEFAULT_QUOTA}
   AND NOT (contains(source, '/') OR contains(source, '\\') OR contains(id, '/') OR contains(id, '\\'))"""
 
 
-def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
-    """Persist the manifest before any fetch, so retries and reruns fetch the same list."""
-    manifest.write.mode("errorifexists").parquet(path)
-    return manifest.sparkSession.read.parquet(path)
-
-
 def retry_queue(spark: SparkSession, root: str) -> DataFrame:
     """Assets whose every download failed, as a pending list that may be fetched again."""
     t = Tables(spark, root)

@@ -184,11 +184,6 @@ def decode(data: bytes | None) -> tuple[int, int, np.ndarray]:
 DECODED_SCHEMA = "path string, height int, width int, pixels binary, error string"
 
 
-def decode_frame(df, extra_cols: tuple[str, ...] = ()):
-    """(path, content, *extra) -> (path, height, width, pixels, error, *extra); one Python stage."""
-    return map_pixels(df, None, "", extra_cols)
-
-
 def map_pixels(df, step: Callable | None, out_schema: str, extra_cols: tuple[str, ...] = ()):
     """Decode each file and apply ``step(pixels, row) -> dict`` in the same Python stage.
 

@@ -41,11 +41,12 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one catalogue table with its declared schema."""
-    reader = spark.read
+    """Read one catalogue table with its declared schema.  A table that does not exist yet
+    (a first run has no log and no mediums) reads as an empty frame of its schema."""
+    path = table_path(root, name)
     if name in SCHEMAS:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+        return read_or_empty(spark, path, SCHEMAS[name])
+    return spark.read.parquet(path)
 
 
 def _fs_path(spark: SparkSession, path: str):

@@ -27,7 +27,3 @@ def spark():
 def root():
     return data_root("0.01")
 
-
-@pytest.fixture(scope="session")
-def small_root():
-    return data_root("0.001")

@@ -168,3 +168,9 @@ def test_mediums_table_replace_and_upsert(spark, rules):
     got = {tuple(r) for r in read_upserted(spark, table, keys).collect()}
     assert got == {("S", "1", "a", "DOP", "rule"), ("S", "2", "b", "CYANOTYPE", "review"),
                    ("T", "1", None, "UNDEFINED", "rule")}
+
+
+def test_missing_tables_read_as_empty(spark, tmp_path):
+    t = Tables(spark, str(tmp_path))
+    assert t.action_log.count() == 0 and t.action_log.columns == ["source", "action", "status", "url", "date"]
+    assert t.mediums.count() == 0
