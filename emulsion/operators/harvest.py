@@ -14,28 +14,48 @@ rows), so they become literal maps inside expressions instead of joins.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.functions.logtime import format_log_time
 from emulsion.functions.medium import class_names, hint_column
-from emulsion.functions.urls import item_id
 from emulsion.operators.ledger import FAILURE, IMAGE_PROCESS, PAGE_PROCESS, SUCCESS
 from emulsion.sources import pages
 
 
 @dataclass(frozen=True)
 class SiteProfile:
-    """How one catalogue's pages turn into records."""
+    """How one catalogue's pages turn into records.
+
+    Most catalogues need only the declarative fields.  A site whose item pages keep the
+    medium or the master image elsewhere supplies ``extractor``: a function from the page
+    body to ``(medium texts, master-image URL or None)``.  It runs in the same Python
+    stage as the tokenizer, and its answer is turned into tags, so every later step is
+    the same for all sites.
+    """
 
     source: str                 # crawler name stored in images.source and the log
     item_prefix: str            # an item link starts with this text (relative links allowed)
     base_url: str = ""          # prefixed to item links that start with '/'
     meta_name: str = "dc.format"  # meta tag whose content is the medium text
     link_type: str = "image/tif"  # type of the link tag holding the master-image URL
+    id_pattern: str = r"/([0-9]+)"  # the catalogue ID is the first group of the first match
+    extractor: Callable[[str], tuple[list[str], str | None]] | None = field(default=None, compare=False)
+
+    def tag_reader(self):
+        """The extractor as a tag reader: its texts as meta tags, its URL as a link tag."""
+        fn, meta_name, link_type = self.extractor, self.meta_name, self.link_type
+
+        def read(html: str) -> list:
+            texts, asset = fn(html)
+            tags = [{"tag": "meta", "attrs": {"name": meta_name, "content": t}} for t in texts]
+            if asset is not None:
+                tags.append({"tag": "link", "attrs": {"type": link_type, "href": asset}})
+            return tags
+        return read
 
 
 # The catalogues the default configuration harvests.
@@ -61,6 +81,17 @@ def item_page_url(link: Column, source: Column, profiles: Sequence[SiteProfile])
     return F.when(link.startswith("/"), F.concat(base, link)).otherwise(link)
 
 
+def profile_item_id(url: Column, source: Column, profiles: Sequence[SiteProfile]) -> Column:
+    """The catalogue ID by the site's own pattern: the first group of its first match, or
+    null when the URL has none."""
+    expr = None
+    for p in profiles:
+        cond = source == F.lit(p.source)
+        found = F.nullif(F.regexp_extract(url, p.id_pattern, 1), F.lit(""))
+        expr = F.when(cond, found) if expr is None else expr.when(cond, found)
+    return expr if expr is not None else F.lit(None).cast("string")
+
+
 def item_page_profile(url: Column, profiles: Sequence[SiteProfile]) -> Column:
     """The source whose absolute item prefix the URL starts with, else null."""
     expr = None
@@ -166,8 +197,13 @@ def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
     """
     cols = [c for c in fetched.columns if c != "html"]
     body = F.when(F.col("good"), F.col("html"))
-    tagged = pages.with_tags(fetched.withColumn("html", body), wanted=("meta", "link"), keep=cols)
+    readers = {p.source: p.tag_reader() for p in profiles if p.extractor is not None}
     source = item_page_profile(F.col("item_url"), profiles)
+    staged = fetched.withColumn("html", body)
+    if readers:
+        staged = staged.withColumn("__site", source)
+    tagged = pages.with_tags(staged, wanted=("meta", "link"), keep=cols,
+                             readers=readers, reader_col="__site" if readers else None)
     meta_name = profile_value(profiles, source, "meta_name")
     link_type = profile_value(profiles, source, "link_type")
     formats = F.transform(
@@ -179,7 +215,7 @@ def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
                  & F.coalesce(pages.attr(t, "type") == link_type, F.lit(False))),
         lambda t: pages.attr(t, "href"))
     parsed = tagged.select(*cols, formats.alias("formats"), asset_links.alias("asset_links"))
-    return parsed.select(*cols, item_id(F.col("item_url")).alias("id"), "formats",
+    return parsed.select(*cols, profile_item_id(F.col("item_url"), source, profiles).alias("id"), "formats",
                          F.array_join(F.coalesce("formats", F.array().cast("array<string>")), ",")
                          .alias("page_medium"),
                          F.get("asset_links", 0).alias("asset_url"),

@@ -87,8 +87,9 @@ SELECT url, fetched_at, http_status, html FROM r WHERE rn = 1 AND good"""
 def item_id(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue ID of each stored item-page URL: the first digit run after a slash."""
     snaps = Tables(spark, root).page_snapshots.select("url").distinct()
-    items = snaps.where(hv.item_page_profile(F.col("url"), hv.DEFAULT_PROFILES).isNotNull())
-    return items.select("url", hv.item_id(F.col("url")).alias("id"))
+    source = hv.item_page_profile(F.col("url"), hv.DEFAULT_PROFILES)
+    items = snaps.where(source.isNotNull())
+    return items.select("url", hv.profile_item_id(F.col("url"), source, hv.DEFAULT_PROFILES).alias("id"))
 
 
 _ITEM_PREFIXES = [p.base_url + p.item_prefix if p.item_prefix.startswith("/") else p.item_prefix

@@ -16,7 +16,7 @@ the Python stage, as ``array<struct<tag, attrs map>>`` in document order; everyt
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -87,10 +87,16 @@ def read_tags(html: str | None, wanted: Sequence[str] = DEFAULT_TAGS) -> list[di
     return reader.tags
 
 
+TagReader = Callable[[str], list]
+
+
 def with_tags(pages: DataFrame, html_col: str = "html", wanted: Sequence[str] = DEFAULT_TAGS,
-              keep: Sequence[str] = ("url",)) -> DataFrame:
+              keep: Sequence[str] = ("url",), readers: Mapping[str, TagReader] | None = None,
+              reader_col: str | None = None) -> DataFrame:
     """``keep`` columns plus ``tags`` (the wanted tags of ``html_col``); the body is dropped.
 
+    ``readers`` maps values of ``reader_col`` (a site name, say) to a function that reads
+    a body its own way and returns tags in the same shape; other rows use the tokenizer.
     Select and filter the pages before calling this: the Python stage is opaque to the
     optimizer, and only the columns passed in cross into Python.
     """
@@ -98,15 +104,24 @@ def with_tags(pages: DataFrame, html_col: str = "html", wanted: Sequence[str] =
     in_types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
     schema = ", ".join([f"{c} {in_types[c]}" for c in keep] + [f"tags {TAGS_TYPE}"])
     wanted = tuple(wanted)
+    readers = dict(readers or {})
+    extra = [reader_col] if readers and reader_col not in keep else []
+
+    def read(html, key):
+        fn = readers.get(key) if readers else None
+        if fn is None or html is None:
+            return read_tags(html, wanted)
+        return fn(html)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = pdf[keep].copy()
-            out["tags"] = [read_tags(h, wanted) for h in pdf[html_col]]
+            keys = pdf[reader_col] if readers else [None] * len(pdf)
+            out["tags"] = [read(h, k) for h, k in zip(pdf[html_col], keys)]
             yield out
 
     ship_package(pages.sparkSession)
-    return pages.select(*keep, html_col).mapInPandas(run, schema)
+    return pages.select(*keep, *extra, html_col).mapInPandas(run, schema)
 
 
 # ----------------------------------------------------------------------------------------

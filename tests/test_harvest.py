@@ -124,3 +124,30 @@ def test_log_outcomes_dates(spark):
     out = harvest.log_outcomes(spark, root, run_ts="2025-03-04 05:06:07").collect()
     assert out and all(r["date"] == "04/03/2025 05:06:07" for r in out)
     assert {r["action"] for r in out} <= {"image process", "page process"}
+
+
+def test_site_with_its_own_extractor(spark):
+    # a made-up catalogue whose item pages name the medium and the scan in plain text
+    import re
+
+    def extract(html):
+        medium = re.findall(r"Process: ([^<]+)<", html)
+        scan = re.search(r"Master: (\S+)<", html)
+        return medium, scan.group(1) if scan else None
+
+    site = hv.SiteProfile("HillsideCrawler", "https://hill.example/item/", id_pattern=r"item/(\w+)/",
+                          extractor=extract)
+    profiles = (*hv.DEFAULT_PROFILES, site)
+    ts = dt.datetime(2024, 1, 1)
+    snaps = spark.createDataFrame([
+        ("https://hill.example/item/ab12/", ts, 200, "<p>Process: Salt print</p><p>Master: https://hill.example/m.tif</p>", None),
+        ("https://hill.example/item/cd34/", ts, 200, "<p>Process: Cyanotype</p>", None),
+        ("https://archive.valley-history.example/record/7", ts, 200,
+         "<meta name='dc.format' content='Albumen print'><link type='image/tif' href='https://v.example/7.tif'>", None),
+    ], SCHEMAS["page_snapshots"])
+    got = {r["page_url"]: tuple(r)[1:] for r in hv.site_records(latest_snapshots(snaps), profiles).collect()}
+    assert got == {
+        "https://hill.example/item/ab12/": ("HillsideCrawler", "ab12", "https://hill.example/m.tif", "Salt print"),
+        "https://archive.valley-history.example/record/7": ("ValleyArchiveCrawler", "7", "https://v.example/7.tif",
+                                                            "Albumen print"),
+    }
