@@ -40,18 +40,19 @@ class SiteProfile:
     source: str                 # crawler name stored in images.source and the log
     item_prefix: str            # an item link starts with this text (relative links allowed)
     base_url: str = ""          # prefixed to item links that start with '/'
-    meta_name: str = "dc.format"  # meta tag whose content is the medium text
+    meta_name: str = "dc.format"  # meta tag that holds the medium text
+    meta_value: str = "content"   # attribute of that tag read as the text
     link_type: str = "image/tif"  # type of the link tag holding the master-image URL
     id_pattern: str = r"/([0-9]+)"  # the catalogue ID is the first group of the first match
     extractor: Callable[[str], tuple[list[str], str | None]] | None = field(default=None, compare=False)
 
     def tag_reader(self):
         """The extractor as a tag reader: its texts as meta tags, its URL as a link tag."""
-        fn, meta_name, link_type = self.extractor, self.meta_name, self.link_type
+        fn, meta_name, value_attr, link_type = self.extractor, self.meta_name, self.meta_value, self.link_type
 
         def read(html: str) -> list:
             texts, asset = fn(html)
-            tags = [{"tag": "meta", "attrs": {"name": meta_name, "content": t}} for t in texts]
+            tags = [{"tag": "meta", "attrs": {"name": meta_name, value_attr: t}} for t in texts]
             if asset is not None:
                 tags.append({"tag": "link", "attrs": {"type": link_type, "href": asset}})
             return tags
@@ -168,17 +169,23 @@ def claimed_links(links: DataFrame) -> DataFrame:
     return links.groupBy("link").agg(first).select("link", "c.search_id", "c.page", "c.listing_url", "c.source")
 
 
-def logged(log: DataFrame, action: str) -> DataFrame:
-    """URLs with at least one log row of ``action``, whatever the status."""
-    return log.where((F.col("action") == action) & F.col("url").isNotNull()).select("url")
+def logged(log: DataFrame, action: str, succeeded_only: bool = False) -> DataFrame:
+    """URLs with at least one log row of ``action``, whatever the status (or only with a
+    SUCCESS row when ``succeeded_only``)."""
+    rows = log.where((F.col("action") == action) & F.col("url").isNotNull())
+    if succeeded_only:
+        rows = rows.where(F.col("status") == SUCCESS)
+    return rows.select("url")
 
 
-def unprocessed_links(claimed: DataFrame, log: DataFrame) -> DataFrame:
+def unprocessed_links(claimed: DataFrame, log: DataFrame, retry_failed: bool = False) -> DataFrame:
     """Claimed links without an 'image process' log row for the link as written.
 
-    A left anti join: the log is never collected or broadcast, since it keeps growing.
+    By default a failed item is never tried again; ``retry_failed`` re-queues links none
+    of whose attempts succeeded.  A left anti join: the log is never collected or
+    broadcast, since it keeps growing.
     """
-    done = logged(log, IMAGE_PROCESS).withColumnRenamed("url", "link")
+    done = logged(log, IMAGE_PROCESS, succeeded_only=retry_failed).withColumnRenamed("url", "link")
     return claimed.join(done, "link", "left_anti")
 
 
@@ -205,11 +212,12 @@ def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
     tagged = pages.with_tags(staged, wanted=("meta", "link"), keep=cols,
                              readers=readers, reader_col="__site" if readers else None)
     meta_name = profile_value(profiles, source, "meta_name")
+    meta_value = profile_value(profiles, source, "meta_value")
     link_type = profile_value(profiles, source, "link_type")
     formats = F.transform(
         F.filter("tags", lambda t: (t["tag"] == "meta")
                  & F.coalesce(pages.attr(t, "name") == meta_name, F.lit(False))),
-        lambda t: F.coalesce(pages.attr(t, "content"), F.lit("")))
+        lambda t: F.coalesce(F.try_element_at(t["attrs"], meta_value), F.lit("")))
     asset_links = F.transform(
         F.filter("tags", lambda t: (t["tag"] == "link")
                  & F.coalesce(pages.attr(t, "type") == link_type, F.lit(False))),

@@ -149,6 +149,21 @@ def apply_reviewed_mappings(images: DataFrame, rules: DataFrame, overrides: Data
             .select("source", "id", "medium", "new_medium", "origin"))
 
 
+def apply_mapping(images: DataFrame, mapping_table: DataFrame, strict: bool = True) -> DataFrame:
+    """The mediums table from a supplied (old_medium, new_medium) mapping, such as a reviewed
+    proposal: one (source, id, new_medium) per image row, descriptions matched exactly
+    (null matches null).  A description the mapping lacks fails the job when ``strict``,
+    since the mapping is out of date; otherwise it becomes UNDEFINED.  The mapping holds one
+    row per distinct description, so the join is partitioned, never collected.
+    """
+    m = mapping_table.select(F.col("old_medium"), F.col("new_medium").alias("__new"), F.lit(True).alias("__hit"))
+    joined = images.join(m, images["medium"].eqNullSafe(m["old_medium"]), "left")
+    missing = F.concat(F.lit("no mapping for medium: "), F.coalesce(F.col("medium"), F.lit("<null>")))
+    fallback = F.raise_error(missing).cast("string") if strict else F.lit(UNDEFINED)
+    value = F.when(F.col("__hit").isNull(), fallback).otherwise(F.col("__new"))
+    return joined.select("source", "id", value.alias("new_medium"))
+
+
 def lookup_medium(keys: DataFrame, mediums: DataFrame) -> DataFrame:
     """The stored class of each (source, id) key: the smallest stored class, or null."""
     stored = mediums.groupBy("source", "id").agg(F.min("new_medium").alias("new_medium"))

@@ -151,3 +151,17 @@ def test_site_with_its_own_extractor(spark):
         "https://archive.valley-history.example/record/7": ("ValleyArchiveCrawler", "7", "https://v.example/7.tif",
                                                             "Albumen print"),
     }
+
+
+def test_retry_failed_requeues_items_without_success(spark):
+    log = spark.createDataFrame([
+        ("S", "image process", "FAILURE", "https://x.example/1", "01/01/2024 00:00:00"),
+        ("S", "image process", "FAILURE", "https://x.example/2", "01/01/2024 00:00:00"),
+        ("S", "image process", "SUCCESS", "https://x.example/2", "02/01/2024 00:00:00"),
+    ], SCHEMAS["action_log"])
+    claimed = spark.createDataFrame([(u, 1, 1, "l", "S") for u in
+                                     ("https://x.example/1", "https://x.example/2", "https://x.example/3")],
+                                    "link string, search_id long, page int, listing_url string, source string")
+    assert {r["link"] for r in hv.unprocessed_links(claimed, log).collect()} == {"https://x.example/3"}
+    assert {r["link"] for r in hv.unprocessed_links(claimed, log, retry_failed=True).collect()} == {
+        "https://x.example/1", "https://x.example/3"}

@@ -174,3 +174,15 @@ def test_missing_tables_read_as_empty(spark, tmp_path):
     t = Tables(spark, str(tmp_path))
     assert t.action_log.count() == 0 and t.action_log.columns == ["source", "action", "status", "url", "date"]
     assert t.mediums.count() == 0
+
+
+def test_apply_supplied_mapping(spark, rules):
+    images = images_of(spark, ["Albumen print", "Salt print", None])
+    proposal = mapping.proposed_mappings(images, rules)
+    out = {r["id"]: r["new_medium"] for r in mapping.apply_mapping(images, proposal).collect()}
+    assert out == {"0": "ALBUMEN_PRINT", "1": "SALTED_PAPER_PRINT", "2": "UNDEFINED"}
+    stale = proposal.where(F.col("old_medium") != "Salt print")
+    loose = {r["id"]: r["new_medium"] for r in mapping.apply_mapping(images, stale, strict=False).collect()}
+    assert loose["1"] == "UNDEFINED"
+    with pytest.raises(Exception, match="no mapping for medium"):
+        mapping.apply_mapping(images, stale).collect()
