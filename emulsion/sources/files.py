@@ -42,8 +42,12 @@ def list_files(spark, folder: str) -> DataFrame:
 
 
 def _filesystem(root: str):
+    """(pyarrow file system, path in it) for a plain path, a ``file:`` URI in any of its
+    forms, or a URI of another file system (hdfs://, s3://, ...)."""
     from pyarrow import fs
 
+    if root.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
     if "://" in root:
         return fs.FileSystem.from_uri(root)
     return fs.LocalFileSystem(), os.path.abspath(root)

@@ -143,3 +143,11 @@ def test_acquire_writes_logs_backs_up_and_resumes(spark):
     t2 = _with(t, action_log=t.action_log.unionByName(log))
     plan2, _ = dlops.plan_downloads(t2.images, t2.action_log, t2.medium_rules, t2.classes, n=5)
     assert plan2.join(plan, "url", "left_semi").count() == 0
+
+
+def test_file_uris_name_the_same_local_folder(spark):
+    root = scratch_path(spark, "t-uri")
+    df = spark.createDataFrame([("A/x.bin", bytearray(b"uri"))], "path string, content binary")
+    for form in (root, "file:" + root, "file://" + root):
+        assert write_files(df, form).first()["outcome"] == "written"
+    assert open(os.path.join(root, "A/x.bin"), "rb").read() == b"uri"
