@@ -65,10 +65,12 @@ def map_images(spark: SparkSession, root: str, fn=imaging.flip_horizontal) -> Da
 
 
 def extract_features(spark: SparkSession, root: str, backbone=None) -> DataFrame:
-    """Pooled backbone features for every decodable labelled image."""
+    """Pooled backbone features for every decodable stored image, with its split and label
+    when it sits in a labelled training folder (null otherwise)."""
     files = Tables(spark, root).image_files
-    labelled = fileops.labelled_files(files).join(files.select("path", "content"), "path")
-    return imaging.extract_features(labelled, backbone or imaging.grid_pool_backbone(), ("split", "label"))
+    labels = fileops.labelled_files(files.select("path"))
+    rows = files.select("path", "content").join(labels, "path", "left")
+    return imaging.extract_features(rows, backbone or imaging.grid_pool_backbone(), ("split", "label"))
 
 
 def box_crop(spark: SparkSession, root: str) -> DataFrame:
