@@ -16,6 +16,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emulsion.session import ship_package
 
@@ -247,3 +249,36 @@ def _fields(schema: str) -> list[str]:
     if cur.strip():
         parts.append(cur.strip())
     return parts
+
+
+# ----------------------------------------------------------------------------------------
+# Loose image files through Spark's image source
+
+IMAGE_FILE_SCHEMA = "path string, height int, width int, pixels binary, error string"
+
+
+def read_image_folder(spark, folder: str) -> DataFrame:
+    """Decode a folder tree of image files with Spark's ``image`` source (JPEG, PNG, TIFF,
+    BMP, GIF).  The source gives BGR or BGRA bytes (one channel for greyscale) and height
+    -1 for a file it cannot read; this returns row-major RGB in ``(path, height, width,
+    pixels, error)``, with ``error`` set and no pixels for unreadable files."""
+    images = (spark.read.format("image").option("dropInvalid", "false")
+              .option("recursiveFileLookup", "true").load(folder))
+    rows = images.select(F.col("image.origin").alias("path"), F.col("image.height").alias("height"),
+                         F.col("image.width").alias("width"), F.col("image.nChannels").alias("channels"),
+                         F.col("image.data").alias("data"))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, h, w, c, data in zip(pdf["path"], pdf["height"], pdf["width"], pdf["channels"], pdf["data"]):
+                if h is None or h < 0 or data is None or c not in (1, 3, 4):
+                    out.append((path, None, None, None, "unreadable"))
+                    continue
+                pix = np.frombuffer(bytes(data), dtype=np.uint8).reshape(int(h), int(w), int(c))
+                rgb = np.repeat(pix, 3, axis=2) if c == 1 else pix[:, :, 2::-1]
+                out.append((path, int(h), int(w), np.ascontiguousarray(rgb).tobytes(), None))
+            yield pd.DataFrame(out, columns=["path", "height", "width", "pixels", "error"], dtype=object)
+
+    ship_package(spark)
+    return rows.mapInPandas(run, IMAGE_FILE_SCHEMA)

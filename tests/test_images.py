@@ -164,3 +164,17 @@ def test_features_from_a_user_backbone(files):
     lab = files.withColumn("label", F.lit("x"))
     out = imaging.extract_features(lab, imaging.grid_pool_backbone(2), ("label",)).collect()
     assert len(out) == len(CASES) and all(len(r["features"]) == 12 for r in out)
+
+
+def test_image_folder_through_the_image_source(spark, tmp_path):
+    # made-up files: two PNG images (RGB and grey) and an HTML page saved as .png
+    from emulsion.sources.images import read_image_folder
+    rgb, grey = formula(6, 7, 3, 1), formula(5, 4, 1, 2)
+    (tmp_path / "a").mkdir()
+    (tmp_path / "a" / "rgb.png").write_bytes(png(rgb))
+    (tmp_path / "a" / "grey.png").write_bytes(png(grey))
+    (tmp_path / "a" / "bad.png").write_bytes(b"<html>no</html>")
+    got = {r["path"].rsplit("/", 1)[1]: r for r in read_image_folder(spark, str(tmp_path)).collect()}
+    assert bytes(got["rgb.png"]["pixels"]) == rgb.tobytes()
+    assert bytes(got["grey.png"]["pixels"]) == np.repeat(grey, 3, axis=2).tobytes()
+    assert got["bad.png"]["error"] == "unreadable" and got["bad.png"]["pixels"] is None
