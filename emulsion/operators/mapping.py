@@ -191,8 +191,13 @@ def image_key_conflicts(images: DataFrame) -> DataFrame:
 
 
 def approx_distinct_mediums(images: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of the distinct normalised descriptions (nulls not counted)."""
-    return images.select(F.approx_count_distinct(normalise_medium("medium"), rsd).cast("bigint").alias("n_distinct"))
+    """HyperLogLog++ estimate of the distinct normalised descriptions (nulls not counted).
+
+    Raw descriptions repeat heavily, so they are reduced to distinct values first (a
+    map-side hash aggregation) and only those are cleaned; the regexes never run per row.
+    """
+    raw = images.select("medium").where(F.col("medium").isNotNull()).distinct()
+    return raw.select(F.approx_count_distinct(normalise_medium("medium"), rsd).cast("bigint").alias("n_distinct"))
 
 
 def approx_distinct_assets(images: DataFrame, rsd: float = 0.01) -> DataFrame:
