@@ -15,7 +15,6 @@ the Python stage, as ``array<struct<tag, attrs map>>`` in document order; everyt
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from html.parser import HTMLParser
 
@@ -53,11 +52,6 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
             .select("url", "s.fetched_at", "s.http_status", "s.html", "s.error", "s.good"))
 
 
-def body_digest(html: str) -> str:
-    """Hex SHA-256 of a page body, the last tie-break between fetches (as ``sha2(html, 256)``)."""
-    return hashlib.sha256(html.encode("utf-8")).hexdigest()
-
-
 class _TagReader(HTMLParser):
     def __init__(self, wanted: frozenset[str]):
         super().__init__(convert_charrefs=True)

@@ -30,7 +30,7 @@ from emulsion.functions.medium import classify
 from emulsion.operators import harvest as hv
 from emulsion.operators.ledger import daily_activity
 from emulsion.session import ship_package
-from emulsion.sources.pages import body_digest, good_fetch
+from emulsion.sources.pages import good_fetch
 from emulsion.sources.tables import SCHEMAS, path_is_file
 
 BATCH_COL = "__batch"
@@ -105,32 +105,31 @@ def log_activity(spark: SparkSession, log_path: str, changes_path: str, checkpoi
 # ----------------------------------------------------------------------------------------
 # Item records from page fetches
 
-_LATEST_FIELDS = "url string, fetched_at timestamp, http_status int, html string, error string, good boolean"
+_LATEST_FIELDS = ("url string, fetched_at timestamp, http_status int, html string, error string, good boolean, "
+                  "fetched_us long, body_len long, digest string")
 _STATE_FIELDS = "fetched_us long, good boolean, body_len long, digest string"
-
-
-def _order_key(row) -> tuple:
-    """The ordering ``latest_snapshots`` uses: time, good before bad, longer body, digest."""
-    html = row["html"]
-    return (pd.Timestamp(row["fetched_at"]).value // 1000, bool(row["good"]),
-            -1 if html is None else len(html), "" if html is None else body_digest(html))
+_KEY = ["fetched_us", "good", "body_len", "digest"]
 
 
 def _newest_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit this URL's fetch only when it beats every fetch seen before it."""
+    """Emit this URL's fetch only when it beats every fetch seen before it.
+
+    The ordering key (time, good before bad, longer body, body digest) is computed natively
+    before this step, as in ``latest_snapshots``; here it is only compared.
+    """
     best, best_key = None, None
     for pdf in batches:
-        for row in pdf.to_dict("records"):
-            k = _order_key(row)
-            if best_key is None or k > best_key:
-                best, best_key = row, k
+        keys = list(zip(*(pdf[c].tolist() for c in _KEY)))
+        i = max(range(len(keys)), key=keys.__getitem__)
+        if best_key is None or keys[i] > best_key:
+            best, best_key = pdf.iloc[[i]], keys[i]
     if best is None:
         return
     if state.exists and best_key <= tuple(state.get):
         return
     # the state keeps the ordering key only, never the page body
     state.update(best_key)
-    yield pd.DataFrame([best])
+    yield best
 
 
 def _records_of(latest: DataFrame, profiles: Sequence[hv.SiteProfile]) -> DataFrame:
@@ -152,7 +151,10 @@ def item_records(spark: SparkSession, snapshots_path: str, changes_path: str, ch
     ``current_state(..., ["page_url"])`` and keep ``is_record`` rows."""
     ship_package(spark)
     snaps = read_stream(spark, snapshots_path, SCHEMAS["page_snapshots"], max_files_per_trigger)
-    rows = snaps.select("url", "fetched_at", "http_status", "html", "error", good_fetch().alias("good"))
+    rows = snaps.select("url", "fetched_at", "http_status", "html", "error", good_fetch().alias("good"),
+                        F.unix_micros("fetched_at").alias("fetched_us"),
+                        F.coalesce(F.length("html"), F.lit(-1)).cast("long").alias("body_len"),
+                        F.coalesce(F.sha2("html", 256), F.lit("")).alias("digest"))
     rows = rows.where(hv.item_page_profile(F.col("url"), profiles).isNotNull())
     newest = rows.groupBy("url").applyInPandasWithState(
         _newest_fetch, _LATEST_FIELDS, _STATE_FIELDS, "append", GroupStateTimeout.NoTimeout)
