@@ -64,8 +64,8 @@ def flip_horizontal(pix: np.ndarray) -> np.ndarray:
 
 def grid_pool_backbone(grid: int = 4) -> Callable[[np.ndarray], np.ndarray]:
     """A small deterministic stand-in backbone: rescale, then mean-pool each cell of a
-    grid x grid layout per channel (grid * grid * 3 features).  Any callable with the same
-    shape contract, or an ONNX model via ``onnx_backbone``, can be used instead."""
+    grid x grid layout per channel (grid * grid * 3 features).  Any callable taking and
+    returning arrays of the same shapes, or an ONNX model via ``onnx_backbone``, can be used instead."""
     def run(pix: np.ndarray) -> np.ndarray:
         x = rescale(pix)
         h, w = x.shape[:2]
