@@ -154,6 +154,7 @@ def test_site_with_its_own_extractor(spark):
 
 
 def test_retry_failed_requeues_items_without_success(spark):
+    # made-up log rows and links
     log = spark.createDataFrame([
         ("S", "image process", "FAILURE", "https://x.example/1", "01/01/2024 00:00:00"),
         ("S", "image process", "FAILURE", "https://x.example/2", "01/01/2024 00:00:00"),

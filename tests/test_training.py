@@ -14,6 +14,7 @@ from emulsion.sources.tables import SCHEMAS, Tables
 
 def test_validation_reasons(spark):
     classes = Tables(spark, data_root("0.01")).classes
+    # made-up feature rows, one per validation outcome
     good = [0.5] * 32
     rows = [(1, "TRAIN", "DOP", good), (2, None, "DOP", None), (3, "VAL", "DOP", good[:31]),
             (4, "VAL", "DOP", good[:31] + [float("nan")]), (5, "VAL", "dop", good),
@@ -48,6 +49,7 @@ def test_batches_hold_32_but_the_last(spark):
 
 
 def test_balanced_sample_exact(spark):
+    # made-up keys with two labels
     rows = [(i, "A" if i % 3 else "B") for i in range(100)]
     df = spark.createDataFrame(rows, "k long, label string")
     out = sampling.balanced_sample(df, "k", "label", seed=5).groupBy("label").count().collect()
