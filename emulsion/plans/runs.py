@@ -125,41 +125,52 @@ def harvest_run(t: Tables, out_root: str, run_ts: str = DEFAULT_RUN_TS, fetcher=
     """One resumable harvest run; returns the log rows it appended.
 
     Outputs under ``out_root``: ``work_list``, ``page_snapshots`` (this run's fetches),
-    ``images`` (new records) and ``action_log`` (new rows).  ``catalogue`` is the image
-    table records are checked against (default: ``t.images``).
+    ``images`` (new records) and ``action_log`` (new rows), plus the intermediate tables
+    ``latest_stored``, ``links`` and ``todo``.  ``catalogue`` is the image table records are
+    checked against (default: ``t.images``).
+
+    The stored fetches are reduced to one latest fetch per URL once, and listing pages are
+    parsed once per state of the pages; every later step reads those written tables, so a
+    lost executor costs one step and page bodies are not aggregated again.
     """
     spark = t.spark
     log = t.action_log
     catalogue = catalogue if catalogue is not None else t.images
-    stored = latest_snapshots(t.page_snapshots)
+
+    def at(name: str) -> str:
+        return os.path.join(out_root, f"{name}.parquet")
+
+    stored = _written(latest_snapshots(t.page_snapshots).select(*PAGE_COLUMNS), at("latest_stored"), "fail")
     frontier, _ = hv.page_frontier(t.searches)
     hints = hv.search_hints(t.searches, t.classes)
 
     # 1. the work list, written before anything is fetched
-    links = hv.listing_links(frontier, stored)
-    work = _written(hv.work_list(frontier, links, log), os.path.join(out_root, "work_list.parquet"), "fail")
+    links = hv.listing_links(frontier, latest_snapshots(stored))
+    work = _written(hv.work_list(frontier, links, log), at("work_list"), "fail")
 
     # 2. listing pages of the work list
-    listing = fetch_page_rows(work.where(F.col("kind") == "listing"), fetcher, stored, delay_s)
-    fetched_path = os.path.join(out_root, "page_snapshots.parquet")
-    save_table(listing, fetched_path, "append")
-
-    # 3. item links found on them, and the items of the work list
-    pages_now = latest_snapshots(t.page_snapshots.unionByName(spark.read.parquet(fetched_path)))
-    links_now = hv.listing_links(frontier, pages_now)
-    todo = hv.unprocessed_links(hv.claimed_links(links_now), log)
+    fetched_path = at("page_snapshots")
+    save_table(fetch_page_rows(work.where(F.col("kind") == "listing"), fetcher, stored, delay_s),
+               fetched_path, "append")
+
+    def pages_now() -> DataFrame:
+        return latest_snapshots(stored.unionByName(spark.read.parquet(fetched_path).select(*PAGE_COLUMNS)))
+
+    # 3. item links found on the listing pages, and the items to process
+    links_now = _written(hv.listing_links(frontier, pages_now()), at("links"), "fail")
+    todo = _written(hv.unprocessed_links(hv.claimed_links(links_now), log), at("todo"), "fail")
     items = hv.with_item_urls(todo).select(F.col("item_url").alias("url"))
     save_table(fetch_page_rows(items, fetcher, stored, delay_s), fetched_path, "append")
-    pages_now = latest_snapshots(t.page_snapshots.unionByName(spark.read.parquet(fetched_path)))
+    latest_now = pages_now()
 
     # 4. records, skipping (source, id, url) already in the catalogue
-    records = hv.item_records(todo, pages_now, hints).select("source", "id", "url", "medium")
+    records = hv.item_records(todo, latest_now, hints).select("source", "id", "url", "medium")
     new = records.join(catalogue.select("source", "id", "url"), ["source", "id", "url"], "left_anti")
-    save_table(new, os.path.join(out_root, "images.parquet"), "append")
+    save_table(new, at("images"), "append")
 
     # 5. item log rows, then page log rows
-    rows = hv.run_log_rows(hv.work_list(frontier, links_now, log), pages_now, run_ts)
-    log_path = os.path.join(out_root, "action_log.parquet")
+    rows = hv.run_log_rows(hv.work_list(frontier, links_now, log), latest_now, run_ts)
+    log_path = at("action_log")
     save_table(rows.where(F.col("action") != "page process"), log_path, "append")
     save_table(rows.where(F.col("action") == "page process"), log_path, "append")
     return spark.read.schema(SCHEMAS["action_log"]).parquet(log_path)
