@@ -226,3 +226,21 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     plan_b = fileops.backup_plan(listing.unionByName(existing), t.classes, BACKUP_FOLDER)
     _written(copy_files(plan_b, files_root), os.path.join(out_root, "backups.parquet"), "fail")
     return spark.read.schema(SCHEMAS["action_log"]).parquet(log_path)
+
+
+def download_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
+    """Per planned asset of the download run written under ``out_root``: its class, path
+    and outcome ('written', 'failed' with the reason, or 'not_attempted' when the run had
+    no answer for it), read back from the run's manifest, fetch and write tables."""
+    manifest = spark.read.parquet(os.path.join(out_root, "manifest.parquet"))
+    fetched = spark.read.parquet(os.path.join(out_root, "fetched.parquet")).select("url", "ok", "error")
+    writes = spark.read.parquet(os.path.join(out_root, "writes.parquet")).select(
+        F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"),
+        F.col("outcome").alias("write_outcome"), F.col("error").alias("write_error"))
+    rows = manifest.join(fetched, "url", "left").join(writes, "path", "left")
+    outcome = (F.when(F.col("ok").isNull(), F.lit("not_attempted"))
+               .when(F.col("write_outcome") == "written", F.lit("written"))
+               .otherwise(F.lit("failed")))
+    reason = F.when(F.col("ok") == F.lit(False), F.col("error")).otherwise(F.col("write_error"))
+    return rows.select("class", "rank", "source", "id", "url", "path", outcome.alias("outcome"),
+                       F.when(outcome == "failed", reason).alias("reason"))

@@ -140,6 +140,9 @@ def test_acquire_writes_logs_backs_up_and_resumes(spark):
         assert os.path.exists(path) == (r["rank"] % 2 == 1)
     backups = os.listdir(os.path.join(out, "files", "IMAGES", "BACKUP"))
     assert len(backups) == sum(1 for r in rows if r["status"] == "SUCCESS")
+    outcomes = {r["url"]: (r["outcome"], r["reason"]) for r in runs.download_outcomes(spark, out).collect()}
+    assert outcomes == {r["url"]: ("written", None) if r["status"] == "SUCCESS" else ("failed", "not_image")
+                        for r in rows}
     t2 = _with(t, action_log=t.action_log.unionByName(log))
     plan2, _ = dlops.plan_downloads(t2.images, t2.action_log, t2.medium_rules, t2.classes, n=5)
     assert plan2.join(plan, "url", "left_semi").count() == 0
