@@ -114,6 +114,9 @@ def replay_fetch(urls: DataFrame, stored: DataFrame, url_col: str = "url") -> Da
 
 # leading bytes of the image formats the pipeline stores: PNG, TIFF (both byte orders), JPEG
 IMAGE_MAGIC_HEX = ("89504E470D0A1A0A", "49492A00", "4D4D002A", "FFD8FF")
+# closing bytes of a complete file: the PNG end chunk and the JPEG end-of-image marker
+PNG_END_HEX = "0000000049454E44AE426082"
+JPEG_END_HEX = "FFD9"
 
 
 def looks_like_image(body: Column) -> Column:
@@ -122,14 +125,29 @@ def looks_like_image(body: Column) -> Column:
     return F.coalesce(F.greatest(*[head.startswith(m) for m in IMAGE_MAGIC_HEX]), F.lit(False))
 
 
+def looks_complete(body: Column) -> Column:
+    """False for a PNG without its end chunk or a JPEG without its end marker (a cut-off
+    transfer).  TIFF has no closing marker and is not judged here."""
+    head = F.hex(F.substring(body, 1, 8))
+    n = F.length(body)
+    tail12 = F.hex(F.substring(body, F.greatest(n - 11, F.lit(1)), 12))
+    tail2 = F.hex(F.substring(body, F.greatest(n - 1, F.lit(1)), 2))
+    return (F.when(head.startswith(IMAGE_MAGIC_HEX[0]), tail12 == PNG_END_HEX)
+            .when(head.startswith(IMAGE_MAGIC_HEX[3]), tail2 == JPEG_END_HEX)
+            .otherwise(F.lit(True)))
+
+
 def asset_outcome(fetched: DataFrame) -> DataFrame:
-    """Mark fetched assets: a 2xx status with an image body is a success; anything else is
-    a failure whose body is dropped, so error pages are never saved as images."""
-    ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False)) & F.col("error").isNull() \
-        & F.col("body").isNotNull() & looks_like_image(F.col("body"))
+    """Mark fetched assets: a 2xx status with a complete image body is a success; anything
+    else is a failure whose body is dropped, so error pages and cut-off transfers are never
+    saved as images."""
+    status_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
+    body = F.col("body")
+    ok = status_ok & F.col("error").isNull() & body.isNotNull() & looks_like_image(body) & looks_complete(body)
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-              .when(~F.coalesce(F.col("http_status").between(200, 299), F.lit(False)), F.lit("status"))
-              .when(F.col("body").isNull() | (F.length("body") == 0), F.lit("empty"))
-              .when(~looks_like_image(F.col("body")), F.lit("not_image")))
+              .when(~status_ok, F.lit("status"))
+              .when(body.isNull() | (F.length(body) == 0), F.lit("empty"))
+              .when(~looks_like_image(body), F.lit("not_image"))
+              .when(~looks_complete(body), F.lit("truncated")))
     return (fetched.withColumn("ok", ok).withColumn("error", F.when(~ok, reason))
-            .withColumn("body", F.when(ok, F.col("body"))))
+            .withColumn("body", F.when(ok, body)))

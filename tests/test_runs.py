@@ -54,12 +54,17 @@ def test_fetch_is_polite_per_host(spark):
 
 def test_asset_outcome_drops_error_bodies(spark):
     image = png(formula(4, 4))
+    # made-up bodies: an image, an error page, a failed request, an empty body, cut-off files
+    jpeg = b"\xff\xd8\xff\xe0" + b"\x00" * 20 + b"\xff\xd9"
     rows = [("u1", 200, bytearray(image), None), ("u2", 200, bytearray(b"<html>oops</html>"), None),
-            ("u3", 503, None, "http 503"), ("u4", 200, bytearray(b""), None)]
+            ("u3", 503, None, "http 503"), ("u4", 200, bytearray(b""), None),
+            ("u5", 200, bytearray(image[:-5]), None), ("u6", 200, bytearray(jpeg), None),
+            ("u7", 200, bytearray(jpeg[:-2]), None)]
     df = spark.createDataFrame(rows, "url string, http_status int, body binary, error string")
     got = {r["url"]: (r["ok"], r["error"], r["body"] is None) for r in fx.asset_outcome(df).collect()}
     assert got == {"u1": (True, None, False), "u2": (False, "not_image", True), "u3": (False, "http 503", True),
-                   "u4": (False, "empty", True)}
+                   "u4": (False, "empty", True), "u5": (False, "truncated", True), "u6": (True, None, False),
+                   "u7": (False, "truncated", True)}
 
 
 def test_write_and_copy_files(spark):
