@@ -205,6 +205,13 @@ def lookup_medium(spark: SparkSession, root: str) -> DataFrame:
     return mapping.lookup_medium(keys, mediums)
 
 
+LOOKUP_MEDIUM_SQL = f"""WITH {classified_cte('images', 'medium')},
+m AS (SELECT i.source, i.id, min(k.class) AS new_medium
+      FROM images i JOIN classified k ON i.medium IS NOT DISTINCT FROM k.medium GROUP BY i.source, i.id)
+SELECT keys.source, keys.id, m.new_medium
+FROM (SELECT DISTINCT source, id FROM images) keys LEFT JOIN m ON keys.source = m.source AND keys.id = m.id"""
+
+
 def id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Catalogue IDs used by more than one source."""
     return mapping.id_collisions(Tables(spark, root).images)

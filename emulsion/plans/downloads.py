@@ -146,3 +146,9 @@ def retry_queue(spark: SparkSession, root: str) -> DataFrame:
     return (downloads.pending_downloads(t.images, t.action_log, retry_failed=True)
             .join(downloads.retryable_urls(t.action_log), "url", "left_semi")
             .select("source", "id", "url", F.lit(True).alias("retry")))
+
+
+RETRY_QUEUE_SQL = """WITH f AS (
+  SELECT url FROM action_log WHERE action = 'download' AND url IS NOT NULL
+  GROUP BY url HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0)
+SELECT DISTINCT i.source, i.id, i.url, true AS retry FROM images i JOIN f ON i.url = f.url"""

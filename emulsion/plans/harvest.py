@@ -51,9 +51,14 @@ FROM (SELECT search_id, source, prefix, unnest(range(first_page, last_page + 1))
 
 
 def quarantined_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Searches set aside because a page bound is null."""
     return _Harvest(spark, root).bad_searches
 
 
+QUARANTINED_SEARCHES_SQL = """SELECT search_id, source, prefix, first_page, last_page, 'null_page_bound' AS reason
+FROM searches WHERE first_page IS NULL OR last_page IS NULL"""
+
+
 def url_medium_hint(spark: SparkSession, root: str) -> DataFrame:
     """The class each search prefix names, which overrides the medium of its items."""
     return _Harvest(spark, root).hints()
@@ -70,6 +75,7 @@ def ingest_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """URLs whose latest fetch is bad, with its status, error and time."""
     latest = latest_snapshots(Tables(spark, root).page_snapshots)
     return latest.where(~F.col("good")).select("url", "http_status", "error", "fetched_at")
 
@@ -83,6 +89,13 @@ INGEST_PAGE_SNAPSHOTS_SQL = f"""WITH r AS (
   FROM page_snapshots)
 SELECT url, fetched_at, http_status, html FROM r WHERE rn = 1 AND good"""
 
+QUARANTINED_SNAPSHOTS_SQL = f"""WITH r AS (
+  SELECT url, fetched_at, http_status, error, coalesce({_GOOD_SQL}, false) AS good,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, {_GOOD_SQL} DESC,
+                            coalesce(length(html), -1) DESC, sha256(html) DESC NULLS LAST) AS rn
+  FROM page_snapshots)
+SELECT url, http_status, error, fetched_at FROM r WHERE rn = 1 AND NOT good"""
+
 
 def item_id(spark: SparkSession, root: str) -> DataFrame:
     """The catalogue ID of each stored item-page URL: the first digit run after a slash."""

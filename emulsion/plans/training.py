@@ -23,11 +23,23 @@ def validate_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantined_features(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows failing validation, with the first failing check."""
     t = Tables(spark, root)
     _, bad = models.validate_features(t.features, t.classes)
     return bad
 
 
+QUARANTINED_FEATURES_SQL = """SELECT image_id, CASE
+    WHEN features IS NULL THEN 'null'
+    WHEN len(features) <> 32 THEN 'length'
+    WHEN len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0 THEN 'not_finite'
+    ELSE 'label' END AS reason
+FROM features
+WHERE features IS NULL OR len(features) <> 32
+   OR len(list_filter(features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) > 0
+   OR label IS NULL OR label NOT IN (SELECT class FROM classes)"""
+
+
 VALIDATE_FEATURES_SQL = """SELECT f.image_id, f.split, f.label, c.class_idx FROM features f JOIN classes c ON c.class = f.label
 WHERE f.features IS NOT NULL AND len(f.features) = 32
   AND len(list_filter(f.features, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0"""
