@@ -100,3 +100,23 @@ def backup_conflicts(files: DataFrame, classes: DataFrame) -> DataFrame:
                 .where(F.col("c1") == F.col("c2")).select("download_path", F.lit(True).alias("verified")))
     return (pairs.join(verified, "download_path", "left")
             .select("download_path", "backup_path", F.coalesce("verified", F.lit(False)).alias("same")))
+
+
+def scan_label_folders(spark, folder: str, splits: tuple[str, ...] = ("TRAIN", "VAL")) -> DataFrame:
+    """Image files under ``folder`` laid out as SPLIT/LABEL/FILE (SPLIT one of ``splits``) or,
+    for a data set not split in advance, LABEL/FILE.  Returns (path, split, label,
+    class_idx), split null for the second layout; class_idx numbers the label folders in
+    code point order.  Only paths are listed: the ``binaryFile`` source reads no bytes."""
+    from emulsion.sources.files import list_files
+
+    listed = list_files(spark, folder)
+    base = F.regexp_replace(F.lit(folder.rstrip("/")), "^file:/*", "/")
+    path = F.regexp_replace(F.col("path"), "^file:/*", "/")
+    parts = F.split(F.substring(path, F.length(base) + 2, 1 << 30), "/")
+    rows = listed.select(F.col("path"), parts.alias("p")).where(
+        ((F.size("p") == 3) & F.get("p", 0).isin(*splits)) | (F.size("p") == 2))
+    rows = rows.select("path", F.when(F.size("p") == 3, F.get("p", 0)).alias("split"),
+                       F.when(F.size("p") == 3, F.get("p", 1)).otherwise(F.get("p", 0)).alias("label"))
+    labels = rows.select("label").distinct()
+    idx = labels.select("label", (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("class_idx"))
+    return rows.join(idx, "label").select("path", "split", "label", "class_idx")

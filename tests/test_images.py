@@ -178,3 +178,21 @@ def test_image_folder_through_the_image_source(spark, tmp_path):
     assert bytes(got["rgb.png"]["pixels"]) == rgb.tobytes()
     assert bytes(got["grey.png"]["pixels"]) == np.repeat(grey, 3, axis=2).tobytes()
     assert got["bad.png"]["error"] == "unreadable" and got["bad.png"]["pixels"] is None
+
+
+def test_label_folders(spark, tmp_path):
+    # made-up folder trees: one split into TRAIN and VAL, one not split
+    from emulsion.operators.files import scan_label_folders
+    for rel in ("TRAIN/B/1.png", "TRAIN/A/2.png", "VAL/A/3.png", "TRAIN/A/deep/4.png", "OTHER/A/5.png"):
+        f = tmp_path / "split" / rel
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(b"x")
+    got = {(r["path"].rsplit("/split/", 1)[1], r["split"], r["label"], r["class_idx"])
+           for r in scan_label_folders(spark, str(tmp_path / "split")).collect()}
+    assert got == {("TRAIN/B/1.png", "TRAIN", "B", 1), ("TRAIN/A/2.png", "TRAIN", "A", 0), ("VAL/A/3.png", "VAL", "A", 0)}
+    for rel in ("ALBUMEN_PRINT/1.tif", "CYANOTYPE/2.tif"):
+        f = tmp_path / "flat" / rel
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(b"x")
+    flat = {(r["label"], r["split"], r["class_idx"]) for r in scan_label_folders(spark, "file://" + str(tmp_path / "flat")).collect()}
+    assert flat == {("ALBUMEN_PRINT", None, 0), ("CYANOTYPE", None, 1)}
