@@ -84,3 +84,11 @@ def test_class_names_file_keeps_last_line(spark, tmp_path):
     for path in (with_newline, without):
         rows = sorted(tuple(r) for r in ev.read_class_names(spark, str(path)).collect())
         assert rows == [(0, "Albumen Print"), (1, "Cyanotype")]
+
+
+def test_topk_and_argmax_trace(spark):
+    # a made-up five-class score row
+    df = spark.createDataFrame([([0.1, 0.3, 0.3, 0.05, 0.25],)], "probs array<double>")
+    from emulsion.functions.scores import argmax, topk
+    row = df.select(topk("probs", 3).alias("t"), argmax("probs").alias("a")).first()
+    assert [t["class_idx"] for t in row["t"]] == [1, 2, 4] and row["a"] == 1

@@ -166,3 +166,37 @@ def test_retry_failed_requeues_items_without_success(spark):
     assert {r["link"] for r in hv.unprocessed_links(claimed, log).collect()} == {"https://x.example/3"}
     assert {r["link"] for r in hv.unprocessed_links(claimed, log, retry_failed=True).collect()} == {
         "https://x.example/1", "https://x.example/3"}
+
+
+def test_hints_and_ranges(spark):
+    classes = spark.read.parquet(os.path.join(data_root("0.01"), "classes.parquet"))
+    # made-up searches: hints from plain substrings, and page ranges in both directions
+    searches = spark.createDataFrame([
+        (1, "S", "https://c.example.org/?q=Cyanotypes.&sp=", 1, 3),
+        (2, "S", "https://c.example.org/?q=albumen+print&sp=", 2, 2),
+        (3, "S", "https://c.example.org/?q=albumen_print&sp=", 3, 1),
+        (4, "S", "https://c.example.org/?q=cyanotype&sort=popular&sp=", 1, None),
+    ], SCHEMAS["searches"])
+    hints = {r["search_id"]: r["hint"] for r in hv.search_hints(searches, classes).collect()}
+    assert hints == {1: "CYANOTYPE", 2: None, 3: "ALBUMEN_PRINT", 4: "POP"}
+    frontier, bad = hv.page_frontier(searches)
+    assert sorted((r["search_id"], r["page"]) for r in frontier.collect()) == [(1, 1), (1, 2), (1, 3), (2, 2)]
+    assert [r["search_id"] for r in bad.collect()] == [4]
+
+
+def test_listing_page_links(spark):
+    # a made-up listing page with repeats, case, entities, a relative link, a comment and a script
+    page = ('<a href="https://c.example.org/item/007/">thumbnail</a>'
+            "<A class=t HREF='https://c.example.org/item/007/'>title</A>"
+            '<a href="https://c.example.org/item/8/?a=1&amp;b=2">entity</a>'
+            '<a href="/item/9/">relative</a> <a name="top">no href</a>'
+            '<!-- <a href="https://c.example.org/item/10/">comment</a> -->'
+            "<script>var s = '<a href=\"https://c.example.org/item/11/\">';</script>")
+    site = hv.SiteProfile("ExampleCrawler", "https://c.example.org/item/")
+    frontier = spark.createDataFrame([(1, 1, "https://c.example.org/?p=1", "ExampleCrawler")],
+                                     "search_id long, page int, url string, source string")
+    snaps = spark.createDataFrame([("https://c.example.org/?p=1", dt.datetime(2024, 1, 1), 200, page, None)],
+                                  SCHEMAS["page_snapshots"])
+    links = hv.listing_links(frontier, latest_snapshots(snaps), (site,))
+    assert sorted(r["link"] for r in links.collect()) == ["https://c.example.org/item/007/",
+                                                          "https://c.example.org/item/8/?a=1&b=2"]

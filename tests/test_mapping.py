@@ -56,16 +56,35 @@ def test_normalise_is_idempotent_on_catalogue(spark):
 
 
 CLASSIFIED = [
-    ("Albumen print", "ALBUMEN_PRINT"),
-    ("albumen silver print, printed later", "ALBUMEN_PRINT"),
-    ("Albumen print with inkjet retouching", "REMOVE"),       # reject terms come first
-    ("Salt print", "SALTED_PAPER_PRINT"),
-    ("Platinum", "PLATINOTYPE_PALLADIOTYPE"),
-    ("DOP", "UNDEFINED"),                                      # class names are no aliases of themselves
-    ("collodion printing-out paper print", "UNDEFINED"),       # the hyphenated alias never matches
+    ("Albumen print", "ALBUMEN_PRINT"),                          # case folding
+    ("  albumen   silver print. ", "ALBUMEN_PRINT"),            # strip and collapse
+    ("Albumen silver print, printed ca. 1870", "ALBUMEN_PRINT"),  # the substring rule
+    ("Tintype", "AMBROTYPE_TINTYPE_FERROTYPE"),
+    ("1 ambrotype", "AMBROTYPE_TINTYPE_FERROTYPE"),              # digits are removed
+    ("Carbon", "CARBON_PRINT"),
+    ("Cyanotypes.", "CYANOTYPE"),                                # a listed plural
+    ("\tDaguerreotype\n", "DAGUERREOTYPE"),                     # stripping more than spaces
     ("Gelatin silver print", "DOP"),
+    ("Gelatin silver print on chloro-bromide printing-out paper", "DOP"),
+    ("Platinum print", "PLATINOTYPE_PALLADIOTYPE"),
+    ("Gelatin silver printing-out paper print", "POP"),          # a hyphen becomes a space
     ("POP", "POP"),
+    ("SALTED_PAPER_PRINT", "SALTED_PAPER_PRINT"),                # underscores become spaces
+    ("Salt\u00a0 print", "SALTED_PAPER_PRINT"),                  # a whitespace run collapses
+    ("Chromolithograph", "REMOVE"),                              # a reject term inside a word
+    ("Albumen silver print, printed as inkjet", "REMOVE"),       # rejection comes first
+    ("Collodion printing-out paper print", "UNDEFINED"),         # the hyphenated alias never matches
     ("Ferrotype", "UNDEFINED"),
+    ("Albumen prints", "UNDEFINED"),                             # an unlisted plural
+    ("DOP", "UNDEFINED"),                                        # class names are no aliases of themselves
+    ("PLATINOTYPE_PALLADIOTYPE", "UNDEFINED"),
+    ("AMBROTYPE_TINTYPE_FERROTYPE", "UNDEFINED"),
+    ("dc.format,dc.format", "UNDEFINED"),
+    ("Salt\tprint", "UNDEFINED"),                                # a single tab survives
+    ("Salt\u00a0print", "UNDEFINED"),                            # a single no-break space survives
+    ("Daguerréotype", "UNDEFINED"),                         # an accent splits the word
+    ("", "UNDEFINED"),
+    ("Bromide print", "DOP"),
     (None, "UNDEFINED"),
 ]
 
