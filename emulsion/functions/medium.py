@@ -23,8 +23,7 @@ JAVA_WS = r"\t-\r\x1C-\x1F\x{85}\p{Z}"
 UNDEFINED = "UNDEFINED"
 REMOVE = "REMOVE"
 
-# Above this many rules the classification switches from one inline CASE expression to
-# joins against the rule table, which scales with the rule count.
+# The rule table is configuration: it becomes one CASE chain, so it must stay small.
 INLINE_RULE_LIMIT = 2000
 
 
@@ -66,16 +65,17 @@ def rules_column(normalised: Column, rules: Sequence[tuple[str, str, str]]) -> C
     return F.get(F.transform(F.array(normalised), chain), 0)
 
 
-def collect_rules(rules: DataFrame, limit: int = INLINE_RULE_LIMIT) -> list[tuple[str, str, str]] | None:
-    """The rule table in priority order, or None when it is too large to inline.
+def collect_rules(rules: DataFrame, limit: int = INLINE_RULE_LIMIT) -> list[tuple[str, str, str]]:
+    """The rule table in priority order, as (test, pattern, target).
 
-    The rule table is configuration (tens of rows); the bound keeps a runaway table from
-    being pulled through the Spark driver.
+    The rule table is configuration (tens of rows); reading at most ``limit + 1`` rows keeps
+    a runaway table from being pulled through the Spark driver, and a larger table is an
+    error rather than a silent switch to a slower plan.
     """
     rows = (rules.select("rule_pos", "test", "pattern", "target")
             .orderBy("rule_pos", "test", "pattern", "target").limit(limit + 1).collect())
     if len(rows) > limit:
-        return None
+        raise ValueError(f"the rule table has more than {limit} rules; it is meant to be configuration")
     return [(r["test"], r["pattern"], r["target"]) for r in rows]
 
 
@@ -83,32 +83,15 @@ def classify(df: DataFrame, medium_col: str, rules: DataFrame, out_col: str = "c
              keep_normalised: str | None = None) -> DataFrame:
     """Attach the rule-based class of ``medium_col`` to every row of ``df``.
 
-    Small rule tables become one CASE expression inside whole-stage codegen (no shuffle).
-    Large ones are applied with joins: equality rules by an equi-join on the normalised
-    text, substring rules by a broadcast-free conditional join on the distinct texts.
+    The rules become one CASE expression inside whole-stage code generation: a narrow,
+    shuffle-free step, whatever the size of ``df``.
     """
     norm_col = keep_normalised or "__norm"
     with_norm = df.withColumn(norm_col, normalise_medium(medium_col))
-    inline = collect_rules(rules)
-    if inline is not None:
-        out = with_norm.withColumn(out_col, rules_column(F.col(norm_col), inline))
-    else:
-        out = _classify_by_join(with_norm, norm_col, rules, out_col)
+    out = with_norm.withColumn(out_col, rules_column(F.col(norm_col), collect_rules(rules)))
     return out if keep_normalised else out.drop(norm_col)
 
 
-def _classify_by_join(df: DataFrame, norm_col: str, rules: DataFrame, out_col: str) -> DataFrame:
-    texts = df.select(F.col(norm_col).alias("__t")).where(F.col("__t").isNotNull()).distinct()
-    eq = (texts.join(rules.where(F.col("test") == "equals"), F.col("__t") == F.col("pattern"))
-          .select("__t", "rule_pos", "target"))
-    contains = (texts.join(rules.where(F.col("test") == "contains"), F.instr(F.col("__t"), F.col("pattern")) > 0)
-                .select("__t", "rule_pos", "target"))
-    best = (eq.unionByName(contains).groupBy("__t")
-            .agg(F.min_by("target", F.struct("rule_pos", "target")).alias("__target")))
-    joined = df.join(best, df[norm_col].eqNullSafe(best["__t"]), "left")
-    return joined.withColumn(out_col, F.coalesce(F.col("__target"), F.lit(UNDEFINED))).drop("__t", "__target")
-
-
 def class_names(classes: DataFrame, limit: int = 10000) -> list[tuple[str, int]]:
     """(class, config_pos) of a class table, bounded like the rules."""
     rows = classes.select("class", "config_pos").orderBy("config_pos", "class").limit(limit + 1).collect()
