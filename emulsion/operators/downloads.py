@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emulsion.functions.urls import asset_path, safe_key
+from emulsion.functions.medium import class_names
 from emulsion.operators.mapping import allowed_images
 
 DEFAULT_QUOTA = 250
@@ -44,10 +45,32 @@ def pending_downloads(images: DataFrame, log: DataFrame, retry_failed: bool = Fa
     return records.join(blocking_urls(log, retry_failed), "url", "left_anti").select("source", "id", "url")
 
 
+def classed_images(images: DataFrame, rules: DataFrame, classes: DataFrame,
+                   mediums: DataFrame | None = None, keys: tuple[str, ...] = ("source", "id")) -> DataFrame:
+    """Image rows with a URL and a configured class, with config_pos.
+
+    By default each row is classed by its own medium under the rules.  With a stored
+    ``mediums`` table (as standardisation or reviewed mappings write it) the class comes
+    from that table instead, joined on ``keys``; ``keys=("id",)`` joins on the catalogue ID
+    alone, which lets records of another source lend their class.
+    """
+    with_url = images.where(F.col("url").isNotNull())
+    if mediums is None:
+        return allowed_images(with_url, rules, classes)
+    names = class_names(classes)
+    lookup = F.create_map(*[x for name, pos in names for x in (F.lit(name), F.lit(pos))])
+    stored = mediums.select(*keys, F.col("new_medium").alias("class")).distinct()
+    joined = with_url.join(stored, list(keys)).where(F.col("class").isin([n for n, _ in names]))
+    return joined.select("source", "id", "url", "medium", "class",
+                         F.try_element_at(lookup, F.col("class")).cast("int").alias("config_pos"))
+
+
 def pending_by_class(images: DataFrame, log: DataFrame, rules: DataFrame, classes: DataFrame,
-                     retry_failed: bool = False) -> DataFrame:
-    """Pending records of configured classes, each classed by its own medium."""
-    allowed = allowed_images(images.where(F.col("url").isNotNull()), rules, classes)
+                     retry_failed: bool = False, mediums: DataFrame | None = None,
+                     keys: tuple[str, ...] = ("source", "id")) -> DataFrame:
+    """Pending records of configured classes, each classed by its own medium (or by a
+    stored mediums table, see ``classed_images``)."""
+    allowed = classed_images(images, rules, classes, mediums, keys)
     records = allowed.select("class", "source", "id", "url").distinct()
     return records.join(blocking_urls(log, retry_failed), "url", "left_anti").select("class", "source", "id", "url")
 
@@ -71,9 +94,10 @@ def url_owners(allowed: DataFrame) -> DataFrame:
 
 
 def distinct_assets(images: DataFrame, log: DataFrame, rules: DataFrame, classes: DataFrame,
-                    retry_failed: bool = False) -> DataFrame:
+                    retry_failed: bool = False, mediums: DataFrame | None = None,
+                    keys: tuple[str, ...] = ("source", "id")) -> DataFrame:
     """One owner per pending asset URL among allowed classes, with the sharer count."""
-    allowed = allowed_images(images.where(F.col("url").isNotNull()), rules, classes)
+    allowed = classed_images(images, rules, classes, mediums, keys)
     owners = url_owners(allowed)
     return owners.join(blocking_urls(log, retry_failed), "url", "left_anti")
 
@@ -109,13 +133,14 @@ def asset_paths(allowed: DataFrame) -> DataFrame:
 
 
 def plan_downloads(images: DataFrame, log: DataFrame, rules: DataFrame, classes: DataFrame,
-                   n: int = DEFAULT_QUOTA, retry_failed: bool = False) -> tuple[DataFrame, DataFrame]:
+                   n: int = DEFAULT_QUOTA, retry_failed: bool = False, mediums: DataFrame | None = None,
+                   keys: tuple[str, ...] = ("source", "id")) -> tuple[DataFrame, DataFrame]:
     """The manifest of one run and the rejected owners.
 
     Owners whose source or id holds a path separator are rejected before ranking, so they
     never take a place in the quota.  Returns (manifest, rejected).
     """
-    owners = distinct_assets(images, log, rules, classes, retry_failed)
+    owners = distinct_assets(images, log, rules, classes, retry_failed, mediums, keys)
     ok = safe_key("source") & safe_key("id")
     rejected = owners.where(~ok).select("url", "class", "source", "id", F.lit("path_separator").alias("reason"))
     ranked = download_quota(owners.where(ok), n)

@@ -81,3 +81,19 @@ def test_extensions_and_unsafe_keys(spark, config):
     assert [r["path"] for r in manifest.collect()] == ["CYANOTYPE/S_2.tif"]
     assert [r["source"] for r in rejected.collect()] == ["S/x"]
     assert manifest.where(F.col("rank") != 1).count() == 0
+
+
+def test_classes_from_a_stored_mediums_table(spark, config):
+    rules, classes = config
+    # made-up records: the same id under two sources, one reviewed to another class
+    images = catalogue(spark, [("a", "1", "https://h.example/a1.tif", "Albumen print"),
+                               ("b", "1", "https://h.example/b1.tif", "Chromolithograph")])
+    mediums = spark.createDataFrame([("a", "1", "CYANOTYPE"), ("b", "1", "REMOVE")], SCHEMAS["mediums"])
+    by_key = {(r["class"], r["source"]) for r in
+              dl.pending_by_class(images, log_of(spark, []), rules, classes, mediums=mediums).collect()}
+    assert by_key == {("CYANOTYPE", "a")}
+    by_id = {(r["class"], r["source"]) for r in
+             dl.pending_by_class(images, log_of(spark, []), rules, classes, mediums=mediums, keys=("id",)).collect()}
+    assert by_id == {("CYANOTYPE", "a"), ("CYANOTYPE", "b")}     # an ID-only join lends classes across sources
+    manifest, _ = dl.plan_downloads(images, log_of(spark, []), rules, classes, mediums=mediums)
+    assert [r["path"] for r in manifest.collect()] == ["CYANOTYPE/a_1.tif"]
