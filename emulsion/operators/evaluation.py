@@ -64,18 +64,24 @@ def binary_probabilities(outputs: DataFrame) -> DataFrame:
     return distinct_outputs(outputs, BINARY).select("image_id", binary_probs("probs").alias("probs2"))
 
 
-def _ranked_arrays(outputs: DataFrame) -> DataFrame:
-    """Distinct outputs with their top-k array (k = 3 multiclass, 2 binary over [1 - p, p])."""
+def _ranked_arrays(outputs: DataFrame, rank_binary: bool = True) -> DataFrame:
+    """Distinct outputs with their top-k array (k = 3 multiclass, 2 binary over [1 - p, p]).
+
+    With ``rank_binary`` off, the binary pair keeps class order (Albumen Print first), as a
+    two-entry list is shown unsorted when k equals the number of classes."""
     d = distinct_outputs(outputs).where(F.col("model").isin(MULTICLASS, BINARY))
     arr = F.when(F.col("model") == BINARY, binary_probs("probs")).otherwise(F.col("probs"))
     k = F.when(F.col("model") == BINARY, F.lit(TOP_K[BINARY])).otherwise(F.lit(TOP_K[MULTICLASS]))
     ranked = F.slice(topk(arr, max(TOP_K.values())), 1, k)
+    if not rank_binary:
+        in_order = F.transform(arr, lambda p, i: F.struct(i.cast("int").alias("class_idx"), p.alias("prob")))
+        ranked = F.when(F.col("model") == BINARY, in_order).otherwise(ranked)
     return d.select("image_id", "model", ranked.alias("top"))
 
 
-def topk_classes(outputs: DataFrame) -> DataFrame:
+def topk_classes(outputs: DataFrame, rank_binary: bool = True) -> DataFrame:
     """(image_id, model, rank, class_idx, prob), ranks from 1 by probability, ties to the lower index."""
-    r = _ranked_arrays(outputs).select("image_id", "model", F.posexplode("top").alias("pos", "t"))
+    r = _ranked_arrays(outputs, rank_binary).select("image_id", "model", F.posexplode("top").alias("pos", "t"))
     return r.select("image_id", "model", (F.col("pos") + 1).cast("int").alias("rank"),
                     F.col("t.class_idx").alias("class_idx"), F.col("t.prob").alias("prob"))
 

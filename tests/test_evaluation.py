@@ -92,3 +92,11 @@ def test_topk_and_argmax_trace(spark):
     from emulsion.functions.scores import argmax, topk
     row = df.select(topk("probs", 3).alias("t"), argmax("probs").alias("a")).first()
     assert [t["class_idx"] for t in row["t"]] == [1, 2, 4] and row["a"] == 1
+
+
+def test_binary_pair_in_class_order_on_request(spark):
+    # a made-up binary output
+    outputs = spark.createDataFrame([(1, "binary", [0.75])], SCHEMAS["model_outputs"])
+    ranked = [r["class_idx"] for r in ev.topk_classes(outputs).orderBy("rank").collect()]
+    ordered = [r["class_idx"] for r in ev.topk_classes(outputs, rank_binary=False).orderBy("rank").collect()]
+    assert ranked == [1, 0] and ordered == [0, 1]
