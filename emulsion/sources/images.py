@@ -31,48 +31,59 @@ class DecodeError(ValueError):
 
 
 def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
-    """Undo PNG row filters.  None and Up are array operations; Sub is a running sum per
-    channel (addition modulo 256 is associative); Average and Paeth depend on the byte
-    just decoded, so they run over plain integers one byte at a time."""
+    """Undo PNG row filters.
+
+    Rows using only None, Sub and Up are undone row by row with array operations (Sub is a
+    running sum per channel, since addition modulo 256 is associative).  Average and Paeth
+    read the pixel just decoded to the left, so when any row uses them the image is undone
+    along anti-diagonals instead: every pixel on a diagonal depends only on pixels of
+    earlier diagonals (left, above, above-left), so each diagonal is one array step and an
+    image takes height + width steps rather than one Python step per byte.
+    """
     stride = width * bpp
     if len(raw) < height * (stride + 1):
         raise DecodeError("truncated")
     rows = np.frombuffer(raw, dtype=np.uint8, count=height * (stride + 1)).reshape(height, stride + 1)
+    ftypes = rows[:, 0]
+    if height and int(ftypes.max()) > 4:
+        raise DecodeError("bad_filter")
+    line = rows[:, 1:]
+    if height and int(ftypes.max()) >= 3:
+        return _unfilter_diagonals(line.reshape(height, width, bpp), ftypes).reshape(height, stride)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
     for y in range(height):
-        ftype = int(rows[y, 0])
-        line = rows[y, 1:]
+        ftype = int(ftypes[y])
         if ftype == 0:
-            cur = line.copy()
+            cur = line[y].copy()
         elif ftype == 2:
-            cur = line + prev
-        elif ftype == 1:
-            pixels = line.reshape(width, bpp).astype(np.uint64)
-            cur = (np.cumsum(pixels, axis=0) % 256).astype(np.uint8).reshape(stride)
-        elif ftype in (3, 4):
-            cur = _unfilter_sequential(line.tolist(), prev.tolist(), bpp, ftype)
+            cur = line[y] + prev
         else:
-            raise DecodeError("bad_filter")
+            pixels = line[y].reshape(width, bpp).astype(np.uint64)
+            cur = (np.cumsum(pixels, axis=0) % 256).astype(np.uint8).reshape(stride)
         out[y] = cur
         prev = out[y]
     return out
 
 
-def _unfilter_sequential(line: list[int], prev: list[int], bpp: int, ftype: int) -> np.ndarray:
-    cur = [0] * len(line)
-    for x, v in enumerate(line):
-        a = cur[x - bpp] if x >= bpp else 0
-        b = prev[x]
-        if ftype == 3:
-            pred = (a + b) >> 1
-        else:
-            c = prev[x - bpp] if x >= bpp else 0
-            p = a + b - c
-            pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-            pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-        cur[x] = (v + pred) & 0xFF
-    return np.asarray(cur, dtype=np.uint8)
+def _unfilter_diagonals(filtered: np.ndarray, ftypes: np.ndarray) -> np.ndarray:
+    height, width, _ = filtered.shape
+    data = filtered.astype(np.int32)
+    out = np.zeros(data.shape, dtype=np.int32)
+    for d in range(height + width - 1):
+        ys = np.arange(max(0, d - width + 1), min(height - 1, d) + 1)
+        xs = d - ys
+        has_left, has_up = (xs > 0)[:, None], (ys > 0)[:, None]
+        a = np.where(has_left, out[ys, np.maximum(xs - 1, 0)], 0)
+        b = np.where(has_up, out[np.maximum(ys - 1, 0), xs], 0)
+        c = np.where(has_left & has_up, out[np.maximum(ys - 1, 0), np.maximum(xs - 1, 0)], 0)
+        ft = ftypes[ys].astype(np.int32)[:, None]
+        p = a + b - c
+        pa, pb, pc = np.abs(p - a), np.abs(p - b), np.abs(p - c)
+        paeth = np.where((pa <= pb) & (pa <= pc), a, np.where(pb <= pc, b, c))
+        pred = np.select([ft == 0, ft == 1, ft == 2, ft == 3], [0, a, b, (a + b) >> 1], default=paeth)
+        out[ys, xs] = (data[ys, xs] + pred) & 0xFF
+    return out.astype(np.uint8)
 
 
 def decode_png(data: bytes) -> tuple[int, int, np.ndarray]:

@@ -18,36 +18,38 @@ def _chunk(tag: bytes, body: bytes) -> bytes:
     return struct.pack(">I", len(body)) + tag + body + struct.pack(">I", zlib.crc32(tag + body) & 0xFFFFFFFF)
 
 
-def _filter_rows(pix: np.ndarray, ftype: int) -> bytes:
+def _filter_rows(pix: np.ndarray, ftype) -> bytes:
     h = pix.shape[0]
     rows = pix.reshape(h, -1).astype(np.int32)
     bpp = pix.shape[2]
     out = bytearray()
     prev = np.zeros(rows.shape[1], dtype=np.int32)
     for y in range(h):
+        f = ftype[y % len(ftype)] if isinstance(ftype, (list, tuple)) else ftype
         line = rows[y]
         left = np.concatenate([np.zeros(bpp, dtype=np.int32), line[:-bpp]])
         up_left = np.concatenate([np.zeros(bpp, dtype=np.int32), prev[:-bpp]])
-        if ftype == 0:
+        if f == 0:
             pred = np.zeros_like(line)
-        elif ftype == 1:
+        elif f == 1:
             pred = left
-        elif ftype == 2:
+        elif f == 2:
             pred = prev
-        elif ftype == 3:
+        elif f == 3:
             pred = (left + prev) >> 1
         else:
             p = left + prev - up_left
             pa, pb, pc = np.abs(p - left), np.abs(p - prev), np.abs(p - up_left)
             pred = np.where((pa <= pb) & (pa <= pc), left, np.where(pb <= pc, prev, up_left))
-        out.append(ftype)
+        out.append(f)
         out.extend(((line - pred) & 0xFF).astype(np.uint8).tobytes())
         prev = line
     return bytes(out)
 
 
-def png(pix: np.ndarray, ftype: int = 0) -> bytes:
-    """PNG bytes of an (h, w, c) uint8 array, c in 1 (grey), 2, 3 or 4, every row with ``ftype``."""
+def png(pix: np.ndarray, ftype=0) -> bytes:
+    """PNG bytes of an (h, w, c) uint8 array, c in 1 (grey), 2, 3 or 4; every row filtered with
+    ``ftype``, or with the filter types of a list taken in turn."""
     h, w, c = pix.shape
     color = {1: 0, 2: 4, 3: 2, 4: 6}[c]
     ihdr = struct.pack(">IIBBBBB", w, h, 8, color, 0, 0, 0)

@@ -196,3 +196,14 @@ def test_label_folders(spark, tmp_path):
         f.write_bytes(b"x")
     flat = {(r["label"], r["split"], r["class_idx"]) for r in scan_label_folders(spark, "file://" + str(tmp_path / "flat")).collect()}
     assert flat == {("ALBUMEN_PRINT", None, 0), ("CYANOTYPE", None, 1)}
+
+
+def test_png_rows_with_mixed_filters():
+    from emulsion.sources.images import decode
+    rng = np.random.default_rng(7)
+    # made-up pixels: random noise and a formula, rows cycling through all five filters
+    for pix in (rng.integers(0, 256, size=(37, 53, 3), dtype=np.uint8), formula(40, 31, 4, 3), formula(9, 70, 1, 5)):
+        for order in ([0, 1, 2, 3, 4], [4, 3, 2, 1, 0], [1, 4], [2, 3]):
+            h, w, px = decode(png(pix, order))
+            assert (h, w) == pix.shape[:2]
+            assert px.tobytes() == _rgb(pix).tobytes()
