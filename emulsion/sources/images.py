@@ -30,6 +30,11 @@ class DecodeError(ValueError):
     pass
 
 
+# From this many pixels on, Average and Paeth rows are undone along diagonals (array steps);
+# below it a byte-by-byte pass is faster.
+DIAGONAL_MIN_PIXELS = 128 * 128
+
+
 def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     """Undo PNG row filters.
 
@@ -38,7 +43,8 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     read the pixel just decoded to the left, so when any row uses them the image is undone
     along anti-diagonals instead: every pixel on a diagonal depends only on pixels of
     earlier diagonals (left, above, above-left), so each diagonal is one array step and an
-    image takes height + width steps rather than one Python step per byte.
+    image takes height + width steps rather than one Python step per byte.  Small images
+    keep the byte-by-byte pass, which has less overhead.
     """
     stride = width * bpp
     if len(raw) < height * (stride + 1):
@@ -48,7 +54,7 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
     if height and int(ftypes.max()) > 4:
         raise DecodeError("bad_filter")
     line = rows[:, 1:]
-    if height and int(ftypes.max()) >= 3:
+    if height and int(ftypes.max()) >= 3 and height * width >= DIAGONAL_MIN_PIXELS:
         return _unfilter_diagonals(line.reshape(height, width, bpp), ftypes).reshape(height, stride)
     out = np.zeros((height, stride), dtype=np.uint8)
     prev = np.zeros(stride, dtype=np.uint8)
@@ -58,14 +64,33 @@ def _unfilter(raw: bytes, height: int, width: int, bpp: int) -> np.ndarray:
             cur = line[y].copy()
         elif ftype == 2:
             cur = line[y] + prev
-        else:
+        elif ftype == 1:
             pixels = line[y].reshape(width, bpp).astype(np.uint64)
             cur = (np.cumsum(pixels, axis=0) % 256).astype(np.uint8).reshape(stride)
+        else:
+            cur = _unfilter_row(line[y].tolist(), prev.tolist(), bpp, ftype)
         out[y] = cur
         prev = out[y]
     return out
 
 
+def _unfilter_row(line: list[int], prev: list[int], bpp: int, ftype: int) -> np.ndarray:
+    """One Average or Paeth row, byte by byte (cheaper than array steps for small images)."""
+    cur = [0] * len(line)
+    for x, v in enumerate(line):
+        a = cur[x - bpp] if x >= bpp else 0
+        b = prev[x]
+        if ftype == 3:
+            pred = (a + b) >> 1
+        else:
+            c = prev[x - bpp] if x >= bpp else 0
+            p = a + b - c
+            pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
+            pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
+        cur[x] = (v + pred) & 0xFF
+    return np.asarray(cur, dtype=np.uint8)
+
+
 def _unfilter_diagonals(filtered: np.ndarray, ftypes: np.ndarray) -> np.ndarray:
     height, width, _ = filtered.shape
     data = filtered.astype(np.int32)

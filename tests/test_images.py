@@ -207,3 +207,12 @@ def test_png_rows_with_mixed_filters():
             h, w, px = decode(png(pix, order))
             assert (h, w) == pix.shape[:2]
             assert px.tobytes() == _rgb(pix).tobytes()
+
+
+def test_large_png_takes_the_diagonal_path():
+    from emulsion.sources.images import DIAGONAL_MIN_PIXELS, decode
+    side = int(DIAGONAL_MIN_PIXELS ** 0.5) + 3
+    # made-up noise image large enough for the array-step path
+    pix = np.random.default_rng(11).integers(0, 256, size=(side, side + 5, 3), dtype=np.uint8)
+    for order in ([4], [3, 1, 4, 0, 2]):
+        assert decode(png(pix, order))[2].tobytes() == pix.tobytes()
