@@ -205,3 +205,31 @@ def test_apply_supplied_mapping(spark, rules):
     assert loose["1"] == "UNDEFINED"
     with pytest.raises(Exception, match="no mapping for medium"):
         mapping.apply_mapping(images, stale).collect()
+
+
+def _python_normalise(text):
+    # the rule stated with Python's own Unicode whitespace (re's \s and str.strip)
+    import re
+    spaced = re.sub(r"[^A-Za-z\s]", " ", text)
+    return re.sub(r"\s{2,}", " ", spaced.upper().strip())
+
+
+# made-up characters: ASCII, digits, punctuation, every kind of Unicode whitespace, letters
+# outside ASCII and a zero-width space (not whitespace)
+ALPHABET = list("aBcZ09.,-_/()'") + [
+    " ", "\t", "\n", "\x0b", "\x0c", "\r", "\x1c", "\x1f", "\x85", "\xa0", "\u1680", "\u2000", "\u200a",
+    "\u2028", "\u2029", "\u202f", "\u205f", "\u3000", "\u00e9", "\u00df", "\u03a9", "\u200b"]
+
+
+def test_normalise_matches_the_rule_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(st.text(alphabet=ALPHABET, max_size=12), min_size=50, max_size=200))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "medium string")
+        got = [r["n"] for r in df.select(normalise_medium("medium").alias("n")).collect()]
+        assert got == [_python_normalise(t) for t in texts]
+
+    check()
