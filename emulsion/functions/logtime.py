@@ -23,7 +23,8 @@ def parse_log_time(col: Column | str) -> Column:
     parts = [F.regexp_extract(c, _STRICT, i).cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = parts
     made = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when(c.rlike(_STRICT), made)
+    # a 60th second would roll into the next minute; it is not a time the log can hold
+    return F.when(c.rlike(_STRICT) & (second < 60), made)
 
 
 def parse_log_time_ltz(col: Column | str) -> Column:
@@ -32,7 +33,7 @@ def parse_log_time_ltz(col: Column | str) -> Column:
     parts = [F.regexp_extract(c, _STRICT, i).cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = parts
     made = F.try_make_timestamp(year, month, day, hour, minute, second)
-    return F.when(c.rlike(_STRICT), made)
+    return F.when(c.rlike(_STRICT) & (second < 60), made)
 
 
 def format_log_time(col: Column | str) -> Column:

@@ -8,7 +8,10 @@ from emulsion.operators import ledger
 from emulsion.sources.tables import Tables
 
 _STRICT_SQL = r"regexp_full_match(date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')"
-_T_SQL = f"CASE WHEN {_STRICT_SQL} THEN try_strptime(date, '%d/%m/%Y %H:%M:%S') END"
+# DuckDB reading of the day-first log time: the exact shape, no 60th second, a real date
+LOG_TIME_SQL = (f"CASE WHEN {_STRICT_SQL} AND CAST(substr(date, 18, 2) AS INTEGER) < 60 "
+                "THEN try_strptime(date, '%d/%m/%Y %H:%M:%S') END")
+_T_SQL = LOG_TIME_SQL
 
 
 def log_timestamp(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.plans.catalogue import CLASS_STATS_SQL
+from emulsion.plans.ledger import LOG_TIME_SQL
 from emulsion.session import scratch_path
 from emulsion.sources.tables import Tables, table_path
 from emulsion.streaming import jobs
@@ -42,10 +43,9 @@ def stream_log_activity(spark: SparkSession, root: str) -> DataFrame:
     return jobs.current_state(spark, changes, ["day", "action", "status"]).select("day", "action", "status", "n")
 
 
-STREAM_LOG_ACTIVITY_SQL = r"""SELECT day, action, status, count(*)::BIGINT AS n FROM (
-  SELECT CAST(CASE WHEN regexp_full_match(date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')
-              THEN try_strptime(date, '%d/%m/%Y %H:%M:%S') END AS DATE) AS day, action, status
-  FROM action_log) WHERE day IS NOT NULL GROUP BY ALL"""
+STREAM_LOG_ACTIVITY_SQL = f"""SELECT day, action, status, count(*)::BIGINT AS n FROM (
+  SELECT CAST({LOG_TIME_SQL} AS DATE) AS day, action, status FROM action_log)
+WHERE day IS NOT NULL GROUP BY ALL"""
 
 
 def stream_item_records(spark: SparkSession, root: str) -> DataFrame:
