@@ -97,3 +97,39 @@ def test_classes_from_a_stored_mediums_table(spark, config):
     assert by_id == {("CYANOTYPE", "a"), ("CYANOTYPE", "b")}     # an ID-only join lends classes across sources
     manifest, _ = dl.plan_downloads(images, log_of(spark, []), rules, classes, mediums=mediums)
     assert [r["path"] for r in manifest.collect()] == ["CYANOTYPE/a_1.tif"]
+
+
+def _python_extension(url):
+    import re
+    path = re.split(r"[?#]", url, maxsplit=1)[0]
+    segment = path.rsplit("/", 1)[-1]
+    if "." not in segment:
+        return "bin"
+    m = re.search(r"[A-Za-z0-9]+$", segment.rsplit(".", 1)[1])
+    return m.group(0) if m else "bin"
+
+
+def _python_item_id(url):
+    import re
+    m = re.search(r"/([0-9]+)", url)
+    return m.group(1) if m else None
+
+
+def test_extension_and_id_rules_on_random_urls(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from emulsion.functions.urls import item_id
+
+    # made-up URL-like text: path separators, dots, queries, fragments, digits and letters
+    url_text = st.text(alphabet="ab.TIF09/?#-_:é", max_size=24)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(url_text, min_size=50, max_size=200))
+    def check(urls):
+        df = spark.createDataFrame([(u,) for u in urls], "url string")
+        rows = df.select(asset_extension("url").alias("e"), item_id("url").alias("i")).collect()
+        assert [r["e"] for r in rows] == [_python_extension(u) for u in urls]
+        assert [r["i"] for r in rows] == [_python_item_id(u) for u in urls]
+
+    check()
