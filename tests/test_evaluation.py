@@ -100,3 +100,30 @@ def test_binary_pair_in_class_order_on_request(spark):
     ranked = [r["class_idx"] for r in ev.topk_classes(outputs).orderBy("rank").collect()]
     ordered = [r["class_idx"] for r in ev.topk_classes(outputs, rank_binary=False).orderBy("rank").collect()]
     assert ranked == [1, 0] and ordered == [0, 1]
+
+
+def test_rounding_and_ranking_on_random_scores(spark):
+    import math
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from emulsion.functions.scores import percent, percent_scaled, topk
+
+    # made-up score rows: values from a small set, so ties are common
+    row = st.lists(st.sampled_from([0.0, 0.005, 0.125, 0.123456, 0.33, 0.5, 0.999995, 1.0]), min_size=9, max_size=9)
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(row, min_size=20, max_size=80))
+    def check(rows):
+        df = spark.createDataFrame([(r,) for r in rows], "probs array<double>")
+        out = df.select(topk("probs", 3).alias("t"),
+                        F.transform("probs", lambda p: percent(p)).alias("a"),
+                        F.transform("probs", lambda p: percent_scaled(p)).alias("b")).collect()
+        for probs, got in zip(rows, out):
+            want = sorted(range(9), key=lambda i: (-probs[i], i))[:3]
+            assert [t["class_idx"] for t in got["t"]] == want
+            assert got["a"] == [math.floor(p * 100 * 100 + 0.5) / 100 for p in probs]
+            assert got["b"] == [math.floor(p * 10000 + 0.5) / 100 for p in probs]
+
+    check()
