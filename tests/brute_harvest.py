@@ -61,7 +61,8 @@ def latest(snaps):
     for s in snaps:
         body = s["html"]
         key = (s["fetched_at"], good(s), len(body) if body is not None else -1,
-               hashlib.sha256(body.encode()).hexdigest() if body is not None else "")
+               hashlib.sha256(body.encode()).hexdigest() if body is not None else "",
+               s["http_status"] if s["http_status"] is not None else -1, s["error"] or "")
         if s["url"] not in best or key > best[s["url"]][0]:
             best[s["url"]] = (key, s)
     return {u: v[1] for u, v in best.items()}

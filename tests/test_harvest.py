@@ -200,3 +200,29 @@ def test_listing_page_links(spark):
     links = hv.listing_links(frontier, latest_snapshots(snaps), (site,))
     assert sorted(r["link"] for r in links.collect()) == ["https://c.example.org/item/007/",
                                                           "https://c.example.org/item/8/?a=1&b=2"]
+
+
+def test_latest_fetch_on_random_fetches(spark):
+    from brute_harvest import latest
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # made-up fetches of a few URLs at a few times, good and bad, with short bodies
+    fetch = st.tuples(st.sampled_from(["u1", "u2", "u3"]), st.integers(0, 3),
+                      st.sampled_from([200, 204, 404, 503, None]), st.sampled_from(["", "a", "ab", "ba", None]),
+                      st.sampled_from([None, None, "timeout"]))
+
+    @settings(max_examples=15, deadline=None)
+    @given(st.lists(fetch, min_size=1, max_size=40))
+    def check(rows):
+        base = dt.datetime(2024, 1, 1)
+        data = [(u, base + dt.timedelta(hours=h), s, html, err) for u, h, s, html, err in rows]
+        df = spark.createDataFrame(data, SCHEMAS["page_snapshots"])
+        got = {r["url"]: (r["fetched_at"], r["http_status"], r["html"], r["error"])
+               for r in latest_snapshots(df).collect()}
+        want = {u: (s["fetched_at"], s["http_status"], s["html"], s["error"])
+                for u, s in latest([dict(zip(["url", "fetched_at", "http_status", "html", "error"], d))
+                                    for d in data]).items()}
+        assert got == want
+
+    check()
