@@ -233,3 +233,36 @@ def test_normalise_matches_the_rule_on_random_text(spark):
         assert got == [_python_normalise(t) for t in texts]
 
     check()
+
+
+def test_classification_matches_the_rules_on_random_descriptions(spark, rules):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    table = sorted((r["rule_pos"], r["test"], r["pattern"], r["target"]) for r in rules.collect())
+
+    def python_class(text):
+        if text is None:
+            return "UNDEFINED"
+        norm = _python_normalise(text)
+        for _, test, pattern, target in table:
+            if (test == "contains" and pattern in norm) or (test == "equals" and norm == pattern):
+                return target
+        return "UNDEFINED"
+
+    # made-up descriptions assembled from rule words, separators and stray characters
+    words = st.sampled_from(["albumen", "Albumen", "silver", "print", "prints", "printed", "salt", "Salt",
+                             "inkjet", "carbon", "platinum", "gelatin", "POP", "dop", "tintype", "cyanotype",
+                             "chloride", "printing", "out", "paper", "on", "1870", "é"])
+    seps = st.sampled_from([" ", "  ", ", ", "-", ".", "\t", " "])
+    description = st.one_of(st.none(), st.lists(st.tuples(words, seps), max_size=6).map(
+        lambda parts: "".join(w + s for w, s in parts)))
+
+    @settings(max_examples=4, deadline=None)
+    @given(st.lists(description, min_size=50, max_size=150))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "medium string")
+        got = [r["c"] for r in mapping.classify(df, "medium", rules, "c").collect()]
+        assert got == [python_class(t) for t in texts]
+
+    check()
