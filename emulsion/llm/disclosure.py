@@ -120,15 +120,16 @@ def find_personal_data(docs: DataFrame, terms: DataFrame) -> DataFrame:
     terms outside of them, and the text with all of them replaced by their kind or removed."""
     text = F.coalesce("text", F.lit(""))
     actions = terms.groupBy("term").agg(F.max("action").alias("action"))
+    listed = [F.array_join(F.sort_array(F.collect_set(F.when(F.col("action") == a, F.col("term")))), "|").alias(a) for a in ("hint", "tell")]
     present = stored(docs.select("doc_id", F.explode(F.array_distinct(_terms(text))).alias("term")).join(actions, "term")
-                     .groupBy(F.col("doc_id").alias("holder")).pivot("action", ["hint", "tell"]).agg(F.nullif(F.array_join(F.sort_array(F.collect_set("term")), "|"), F.lit(""))), "terms-present")
+                     .groupBy(F.col("doc_id").alias("holder")).agg(*listed), "terms-present")
     rows = docs.select("doc_id", text.alias("text")).join(present, F.col("doc_id").eqNullSafe(F.col("holder")), "left")
     rows = rows.select("doc_id", "text", "hint", "tell", base_spans(F.col("text")).alias("base"))
     none = F.lit([]).cast(f"array<{SPAN}>")
     extra = []
     for action in ("hint", "tell"):
         pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col(action), F.lit(r")(?!\p{L})"))
-        extra.append(F.when(F.col(action).isNotNull(), _located(F.col("text"), pattern, action)).otherwise(none))
+        extra.append(F.when(F.col(action) != "", _located(F.col("text"), pattern, action)).otherwise(none))
     apart = F.filter(F.concat(*extra), lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     rows = rows.withColumn("spans", _in_order(F.concat("base", apart)))
     return rows.select("doc_id", _cleaned().alias("text"), "base", "spans")
