@@ -167,7 +167,8 @@ class Codec:
             encode = _vocabulary(spec.value).encode
             return pd.Series([encode(t or "") for t in texts], dtype=object)
 
-        return encoded(text)
+        # so marked, a column that is read several times is still encoded once
+        return encoded.asNondeterministic()(text)
 
     def decode(self, ids: Column) -> Column:
         spec = self.spec
