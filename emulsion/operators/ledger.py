@@ -60,16 +60,6 @@ def daily_activity(log: DataFrame) -> DataFrame:
             .groupBy("day", "action", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
-def log_rows(source, action: str, status, url, run_ts) -> list:
-    """Column list for a new log row; ``run_ts`` is written day first."""
-    return [F.lit(source).alias("source") if isinstance(source, str) else source.alias("source"),
-            F.lit(action).alias("action"),
-            (F.lit(status) if isinstance(status, str) else status).alias("status"),
-            url.alias("url"),
-            format_log_time(F.lit(run_ts).cast("timestamp_ntz")).alias("date")]
-
-
-
 def harvest_progress(images: DataFrame, log: DataFrame) -> DataFrame:
     """Per crawler: records held, distinct catalogue IDs, item pages processed or failed
     (an item counts as failed only when none of its attempts succeeded) and listing pages

@@ -193,11 +193,9 @@ def image_key_conflicts(images: DataFrame) -> DataFrame:
 def approx_distinct_mediums(images: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of the distinct normalised descriptions (nulls not counted).
 
-    Raw descriptions repeat heavily, so they are reduced to distinct values first (a
-    map-side hash aggregation) and only those are cleaned; the regexes never run per row.
+    One pass: every task cleans its rows into a sketch, and only the sketches are merged.
     """
-    raw = images.select("medium").where(F.col("medium").isNotNull()).distinct()
-    return raw.select(F.approx_count_distinct(normalise_medium("medium"), rsd).cast("bigint").alias("n_distinct"))
+    return images.select(F.approx_count_distinct(normalise_medium("medium"), rsd).cast("bigint").alias("n_distinct"))
 
 
 def approx_distinct_assets(images: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -208,11 +206,11 @@ def approx_distinct_assets(images: DataFrame, rsd: float = 0.01) -> DataFrame:
 def approx_top_mediums(images: DataFrame, min_share: float = 0.0075) -> DataFrame:
     """Frequent raw descriptions with their counts.
 
-    A description can only hold a share ``min_share`` of all rows if it does so in the
-    count; counting per description is one partially aggregated shuffle, so the counts
-    here are exact, and the cut sits between the 0.5% that must be left out and the 1%
-    that must be kept.
+    A frequent-items sketch tracks 65,536 descriptions, so its counts are off by less than
+    0.01% of all rows.  At most ``1 / min_share`` descriptions can pass the cut.
     """
-    counts = images.where(F.col("medium").isNotNull()).groupBy("medium").agg(F.count(F.lit(1)).alias("n"))
-    total = images.select(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= total * F.lit(min_share)).select("medium", F.col("n").cast("bigint").alias("n"))
+    k = int(1 / min_share) + 1
+    top = images.select(F.expr(f"approx_top_k(medium, {k}, 65536) FILTER (WHERE medium IS NOT NULL)").alias("top"),
+                        F.count(F.lit(1)).alias("total"))
+    return (top.select("total", F.inline("top").alias("medium", "n")).where(F.col("n") >= F.col("total") * min_share)
+            .select("medium", F.col("n").cast("bigint").alias("n")))

@@ -19,6 +19,7 @@ crash between two writes adds nothing twice.
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_asset_rows(plan: DataFrame, fetcher=None, mirror: DataFrame | None = None,
-                     delay_s: float = 0.0) -> DataFrame:
+                     delay_s: float = 1.0) -> DataFrame:
     """Asset fetches for a plan ``(class, source, id, url, path, ...)``: plan columns plus
     ``fetched_at, http_status, body, error, ok``.  Error bodies are failures and keep no
     bytes.  Without a fetcher the plan is answered from ``mirror``, a table of stored
@@ -120,7 +121,11 @@ def save_images(spark: SparkSession, root: str, out_root: str | None = None) ->
 # Harvest
 
 
-def harvest_run(t: Tables, out_root: str, run_ts: str = DEFAULT_RUN_TS, fetcher=None,
+def _now() -> str:
+    return datetime.now().isoformat(" ", "seconds")
+
+
+def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=None,
                 delay_s: float = 1.0, catalogue: DataFrame | None = None) -> DataFrame:
     """One resumable harvest run; returns the log rows it appended.
 
@@ -169,7 +174,7 @@ def harvest_run(t: Tables, out_root: str, run_ts: str = DEFAULT_RUN_TS, fetcher=
     save_table(new, at("images"), "append")
 
     # 5. item log rows, then page log rows
-    rows = hv.run_log_rows(hv.work_list(frontier, links_now, log), latest_now, run_ts)
+    rows = hv.run_log_rows(hv.work_list(frontier, links_now, log), latest_now, run_ts or _now())
     log_path = at("action_log")
     save_table(rows.where(F.col("action") != "page process"), log_path, "append")
     save_table(rows.where(F.col("action") == "page process"), log_path, "append")
@@ -179,16 +184,16 @@ def harvest_run(t: Tables, out_root: str, run_ts: str = DEFAULT_RUN_TS, fetcher=
 def harvest_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Run a harvest over the stored searches and pages into a fresh output folder and
     return the log rows it appended."""
-    return harvest_run(Tables(spark, root), scratch_path(spark, "harvest"))
+    return harvest_run(Tables(spark, root), scratch_path(spark, "harvest"), DEFAULT_RUN_TS)
 
 
 # ----------------------------------------------------------------------------------------
 # Acquisition
 
 
-def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts: str = DEFAULT_RUN_TS,
+def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts: str | None = None,
                 fetcher=None, mirror: DataFrame | None = None, plan: DataFrame | None = None,
-                delay_s: float = 0.0) -> DataFrame:
+                delay_s: float = 1.0) -> DataFrame:
     """One resumable download run; returns the log rows it appended.
 
     Outputs under ``out_root``: ``manifest`` (written before any fetch), the asset files
@@ -214,7 +219,7 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     attempts = fetched.join(written, "path", "left").select(
         F.lit("").alias("source"), F.lit(DOWNLOAD).alias("action"),
         F.when(F.col("stored"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"), "url",
-        F.date_format(F.lit(run_ts).cast("timestamp_ntz"), "dd/MM/yyyy HH:mm:ss").alias("date"))
+        F.date_format(F.lit(run_ts or _now()).cast("timestamp_ntz"), "dd/MM/yyyy HH:mm:ss").alias("date"))
     log_path = os.path.join(out_root, "action_log.parquet")
     save_table(attempts, log_path, "append")
 

@@ -102,4 +102,4 @@ def model_roundtrip(spark: SparkSession, root: str, model_path: str | None = Non
     loaded, index = models.load_model(spark, path)
     scored = models.score(loaded, valid.where(F.col("split") == "VAL"))
     names = index.select(F.col("class_idx").alias("pred_idx"), F.col("class").alias("pred_class"))
-    return scored.join(F.broadcast(names), "pred_idx", "left").select("image_id", "label", "pred_idx", "pred_class")
+    return scored.join(names, "pred_idx", "left").select("image_id", "label", "pred_idx", "pred_class")

@@ -33,6 +33,9 @@ from emulsion.session import ship_package
 
 Fetcher = Callable[[str], tuple]
 
+# Bodies a fetching task holds before it returns them.
+HELD_BYTES = 32 << 20
+
 FETCH_FIELDS = "fetched_at timestamp, http_status int, body binary, error string"
 
 
@@ -46,7 +49,7 @@ def http_fetcher(timeout: float = 30.0, user_agent: str = "emulsion-harvester")
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"http {exc.code}"
         except Exception as exc:
-            return None, None, f"{type(exc).__name__}: {exc}"[:500]
+            return None, None, f"{type(exc).__name__}: {exc}"
     return get
 
 
@@ -72,8 +75,9 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_host, last_at = None, 0.0
+        columns = [*keep, "fetched_at", "http_status", "body", "error"]
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for row in pdf.to_dict("records"):
                 host = row.pop("__host")
                 if host == last_host and delay_s > 0:
@@ -87,15 +91,21 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
                 row.update(fetched_at=pd.Timestamp.now(tz="UTC").tz_localize(None), http_status=status,
                            body=body, error=error)
                 out.append(row)
-            yield pd.DataFrame(out, columns=[*keep, "fetched_at", "http_status", "body", "error"])
+                held += len(body or b"")
+                if held > HELD_BYTES:  # hand large bodies on before the next ones arrive
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
 
     ship_package(urls.sparkSession)
     return ordered.mapInPandas(run, schema)
 
 
 def as_page(fetched: DataFrame) -> DataFrame:
-    """Fetch rows in the page table's shape: the body decoded as UTF-8 text into ``html``."""
-    text = F.when(F.col("body").isNotNull(), F.decode(F.col("body"), "UTF-8"))
+    """Fetch rows in the page table's shape: the body as text in ``html``.  Bytes that are not
+    valid UTF-8 are read as Latin-1, which has a character for every byte."""
+    as_utf8 = F.col("body").cast("string")
+    text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(F.col("body"), "ISO-8859-1"))
     return fetched.withColumn("html", text).drop("body")
 
 
@@ -112,42 +122,25 @@ def replay_fetch(urls: DataFrame, stored: DataFrame, url_col: str = "url") -> Da
 # ----------------------------------------------------------------------------------------
 # Asset bodies
 
-# leading bytes of the image formats the pipeline stores: PNG, TIFF (both byte orders), JPEG
-IMAGE_MAGIC_HEX = ("89504E470D0A1A0A", "49492A00", "4D4D002A", "FFD8FF")
-# closing bytes of a complete file: the PNG end chunk and the JPEG end-of-image marker
-PNG_END_HEX = "0000000049454E44AE426082"
-JPEG_END_HEX = "FFD9"
-
-
-def looks_like_image(body: Column) -> Column:
-    """True when the body starts like a PNG, TIFF or JPEG file (an HTML error page does not)."""
-    head = F.hex(F.substring(body, 1, 8))
-    return F.coalesce(F.greatest(*[head.startswith(m) for m in IMAGE_MAGIC_HEX]), F.lit(False))
+# A body that starts with markup, or whose beginning is nothing but printable ASCII, is a text
+# page (hex digits of the first 200 bytes, after an optional byte order mark).
+TEXT_PAGE = r"^(?:EFBBBF)?(?:(?:0[9AD]|20)*3C|(?:0[9AD]|[2-6][0-9A-F]|7[0-9A-E])+$)"
 
 
-def looks_complete(body: Column) -> Column:
-    """False for a PNG without its end chunk or a JPEG without its end marker (a cut-off
-    transfer).  TIFF has no closing marker and is not judged here."""
-    head = F.hex(F.substring(body, 1, 8))
-    n = F.length(body)
-    tail12 = F.hex(F.substring(body, F.greatest(n - 11, F.lit(1)), 12))
-    tail2 = F.hex(F.substring(body, F.greatest(n - 1, F.lit(1)), 2))
-    return (F.when(head.startswith(IMAGE_MAGIC_HEX[0]), tail12 == PNG_END_HEX)
-            .when(head.startswith(IMAGE_MAGIC_HEX[3]), tail2 == JPEG_END_HEX)
-            .otherwise(F.lit(True)))
+def looks_like_text(body: Column) -> Column:
+    """True when the body is an HTML or text page served instead of a file."""
+    return F.hex(F.substring(body, 1, 200)).rlike(TEXT_PAGE)
 
 
 def asset_outcome(fetched: DataFrame) -> DataFrame:
-    """Mark fetched assets: a 2xx status with a complete image body is a success; anything
-    else is a failure whose body is dropped, so error pages and cut-off transfers are never
-    saved as images."""
+    """Mark fetched assets: a 2xx status with a body that is neither empty nor a text page is
+    a success, whatever its image format; decoding judges the pixels later.  Anything else is
+    a failure whose body is dropped, so error pages are never saved as images."""
     status_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
     body = F.col("body")
-    ok = status_ok & F.col("error").isNull() & body.isNotNull() & looks_like_image(body) & looks_complete(body)
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
               .when(~status_ok, F.lit("status"))
               .when(body.isNull() | (F.length(body) == 0), F.lit("empty"))
-              .when(~looks_like_image(body), F.lit("not_image"))
-              .when(~looks_complete(body), F.lit("truncated")))
-    return (fetched.withColumn("ok", ok).withColumn("error", F.when(~ok, reason))
-            .withColumn("body", F.when(ok, body)))
+              .when(looks_like_text(body), F.lit("not_image")))
+    return (fetched.withColumn("__reason", reason).withColumn("ok", F.col("__reason").isNull())
+            .withColumn("error", F.col("__reason")).withColumn("body", F.when(F.col("ok"), body)).drop("__reason"))

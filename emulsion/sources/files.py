@@ -89,7 +89,7 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
                     try:
                         rec["outcome"] = _write_one(filesystem, f"{base}/{rel}", bytes(data), overwrite)
                     except Exception as exc:
-                        rec.update(outcome="failed", error=f"{type(exc).__name__}: {exc}"[:500])
+                        rec.update(outcome="failed", error=f"{type(exc).__name__}: {exc}")
                 out.append(rec)
             yield pd.DataFrame(out, columns=["path", "bytes", "outcome", "error"])
 
@@ -114,7 +114,7 @@ def copy_files(plan: DataFrame, root: str, source_col: str = "source_path", targ
                         data = inp.read()
                     rec["outcome"] = _write_one(filesystem, f"{base}/{dst}", data, overwrite)
                 except Exception as exc:
-                    rec.update(outcome="failed", error=f"{type(exc).__name__}: {exc}"[:500])
+                    rec.update(outcome="failed", error=f"{type(exc).__name__}: {exc}")
                 out.append(rec)
             yield pd.DataFrame(out, columns=["source_path", "target_path", "outcome", "error"])
 
@@ -131,8 +131,8 @@ def upsert_table(updates: DataFrame, path: str, keys: list[str]) -> int:
 
     The table is append-only: each upsert adds its rows with the next ``version`` number,
     and ``read_upserted`` keeps the newest row per key.  Nothing already written is
-    deleted or rewritten, so an upsert that dies midway leaves the table as it was (the
-    partial version is ignored until its write completes).  Returns the version written.
+    deleted or rewritten; Spark publishes the files of a write when it completes, so an upsert
+    that dies midway leaves the table as it was.  Returns the version written.
     """
     from pyspark.sql import functions as F
 
@@ -144,7 +144,7 @@ def upsert_table(updates: DataFrame, path: str, keys: list[str]) -> int:
         current = spark.read.parquet(path).agg(F.max(VERSION_COL)).first()[0] or 0
     version = int(current) + 1
     updates.select(*updates.columns, F.lit(version).cast("long").alias(VERSION_COL)) \
-        .write.mode("append").partitionBy(VERSION_COL).parquet(path)
+        .write.mode("append").parquet(path)
     return version
 
 

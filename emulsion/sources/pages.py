@@ -58,6 +58,10 @@ class _TagReader(HTMLParser):
         self.wanted = wanted
         self.tags: list[dict] = []
 
+    def parse_marked_section(self, i, report=1):
+        # markup such as <![if x]> or <![foo[x]]> is a comment up to the next > in HTML
+        return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         if tag in self.wanted:
             found: dict[str, str | None] = {}
@@ -72,12 +76,8 @@ def read_tags(html: str | None, wanted: Sequence[str] = DEFAULT_TAGS) -> list[di
     if html is None:
         return None
     reader = _TagReader(frozenset(wanted))
-    try:
-        reader.feed(html)
-        reader.close()
-    except Exception:
-        # a tokenizer failure keeps the tags read so far; the page is still usable
-        pass
+    reader.feed(html)
+    reader.close()
     return reader.tags
 
 

@@ -51,7 +51,7 @@ def _append_changes(out_path: str, prepare: Callable[[DataFrame], DataFrame] | N
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare is not None else batch
         (rows.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-         .write.mode("append").partitionBy(BATCH_COL).parquet(out_path))
+         .write.mode("append").parquet(out_path))
     return write
 
 

@@ -1,19 +1,11 @@
-import os
 import tempfile
 
 import pytest
 
-from sqlcheck import assert_same, duck_rows, spark_rows
+from sqlcheck import data_root
 
 from emulsion.session import build_session, checkpoint_root
 
-__all__ = ["assert_same", "duck_rows", "spark_rows", "data_root"]
-
-
-def data_root(sf: str = "0.01") -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, f"sf{sf}")
-
 
 @pytest.fixture(scope="session")
 def spark():

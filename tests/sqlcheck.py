@@ -50,3 +50,8 @@ def assert_same(df, root: str, sql: str):
     d_sorted = sorted(d_rows, key=_key)
     for a, b in zip(s_sorted, d_sorted):
         assert a == b, (a, b)
+
+
+def data_root(sf: str = "0.01") -> str:
+    """The test tables of one scale."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")

@@ -1,7 +1,7 @@
 """Download planning on a small made-up catalogue and log, with the stored rules and classes."""
 
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from pyspark.sql import functions as F
 
 from emulsion.functions.urls import asset_extension

@@ -1,7 +1,7 @@
 """Prediction reports and evaluation on small hand-made score tables (made up for the tests)."""
 
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from pyspark.sql import functions as F
 
 from emulsion.operators import evaluation as ev

@@ -6,7 +6,7 @@ import os
 
 import pytest
 from brute_harvest import Harvest
-from conftest import assert_same, data_root
+from sqlcheck import assert_same, data_root
 
 from emulsion.operators import harvest as hv
 from emulsion.plans import harvest

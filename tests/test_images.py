@@ -9,7 +9,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from imagefiles import formula, png, tiff
 from pyspark.sql import functions as F
 

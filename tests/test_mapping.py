@@ -7,7 +7,7 @@ stored one.
 import datetime as dt
 
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from pyspark.sql import functions as F
 
 from emulsion.functions.medium import normalise_medium

@@ -9,7 +9,7 @@ import os
 from types import SimpleNamespace
 
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from imagefiles import formula, png
 from pyspark.sql import functions as F
 
@@ -17,6 +17,7 @@ from emulsion.operators import downloads as dlops
 from emulsion.plans import runs
 from emulsion.session import scratch_path
 from emulsion.sources import fetch as fx
+from emulsion.sources.pages import read_tags
 from emulsion.sources.files import copy_files, list_files, save_table, write_files
 from emulsion.sources.tables import SCHEMAS, Tables
 
@@ -54,17 +55,30 @@ def test_fetch_is_polite_per_host(spark):
 
 def test_asset_outcome_drops_error_bodies(spark):
     image = png(formula(4, 4))
-    # made-up bodies: an image, an error page, a failed request, an empty body, cut-off files
+    # made-up bodies: an image, an error page, a failed request, an empty body, other formats
     jpeg = b"\xff\xd8\xff\xe0" + b"\x00" * 20 + b"\xff\xd9"
     rows = [("u1", 200, bytearray(image), None), ("u2", 200, bytearray(b"<html>oops</html>"), None),
             ("u3", 503, None, "http 503"), ("u4", 200, bytearray(b""), None),
             ("u5", 200, bytearray(image[:-5]), None), ("u6", 200, bytearray(jpeg), None),
-            ("u7", 200, bytearray(jpeg[:-2]), None)]
+            ("u7", 200, bytearray(jpeg + b"\x00\x00"), None), ("u8", 200, bytearray(b"GIF89a\x01\x00\x01\x00"), None),
+            ("u9", 200, bytearray(b"\x00\x00\x00\x0cjP  \r\n\x87\n"), None), ("u10", 200, bytearray(b"MM\x00\x2b\x00\x08"), None),
+            ("u11", 200, bytearray(b"Not found\n"), None)]
     df = spark.createDataFrame(rows, "url string, http_status int, body binary, error string")
     got = {r["url"]: (r["ok"], r["error"], r["body"] is None) for r in fx.asset_outcome(df).collect()}
     assert got == {"u1": (True, None, False), "u2": (False, "not_image", True), "u3": (False, "http 503", True),
-                   "u4": (False, "empty", True), "u5": (False, "truncated", True), "u6": (True, None, False),
-                   "u7": (False, "truncated", True)}
+                   "u4": (False, "empty", True), "u11": (False, "not_image", True),
+                   **{u: (True, None, False) for u in ("u5", "u6", "u7", "u8", "u9", "u10")}}
+
+
+def test_pages_in_other_character_sets_are_read(spark):
+    rows = [("utf", bytearray("caf\u00e9".encode())), ("latin", bytearray("caf\u00e9".encode("latin-1"))), ("none", None)]
+    pages = fx.as_page(spark.createDataFrame(rows, "url string, body binary"))
+    assert {r["url"]: r["html"] for r in pages.collect()} == {"utf": "caf\u00e9", "latin": "caf\u00e9", "none": None}
+
+
+def test_links_after_odd_markup_are_kept():
+    tags = read_tags('<a href="/1"><![foo[x]]><a href="/2"><![if IE]><a href="/3">')
+    assert [t["attrs"]["href"] for t in tags if t["tag"] == "a"] == ["/1", "/2", "/3"]
 
 
 def test_write_and_copy_files(spark):

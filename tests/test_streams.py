@@ -3,7 +3,7 @@
 import os
 
 import pytest
-from conftest import data_root
+from sqlcheck import data_root
 from pyspark.sql import functions as F
 
 from emulsion.operators import harvest as hv
