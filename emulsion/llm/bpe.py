@@ -29,7 +29,7 @@ from emulsion.session import ship_package
 # How byte-level vocabularies cut text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # Words and pieces whose encoding a Python worker remembers, besides as many earlier ones.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 NEVER = 1 << 62
 
 
@@ -58,6 +58,20 @@ class Remembered(dict):
         return value
 
 
+class Pairs(dict):
+    """Whether one token can follow another, by both ids in one number."""
+
+    def __init__(self, find):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, pair: int) -> bool:
+        if len(self) >= 4 * REMEMBERED:
+            self.clear()
+        value = self[pair] = self.find(pair >> 32, pair & 0xFFFFFFFF)
+        return value
+
+
 class Vocabulary:
     """Encodes texts to packed ids and back."""
 
@@ -81,7 +95,7 @@ class Vocabulary:
         merges = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
         self.rank = {(ids[a], ids[b]): k for k, (a, b) in enumerate(merges)}
         self.made = {ids[a + b]: (k, ids[a], ids[b]) for k, (a, b) in reversed(list(enumerate(merges)))}
-        self.can_follow = lru_cache(1 << 19)(self._can_follow)
+        self.can_follow = Pairs(self._can_follow)
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The tokens that stood at one end of ``token`` while it grew, each with the rank of
@@ -106,7 +120,7 @@ class Vocabulary:
             if end != done:
                 token, length = match
                 before = end + 1 - length
-                if not before or can_follow(last[before], token):
+                if not before or can_follow[last[before] << 32 | token]:
                     last[end + 1], starts[end + 1], done = token, before, end
         ids, at = [], len(data)
         while at:
