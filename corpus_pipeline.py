@@ -42,9 +42,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``(doc_id, n_tokens, ids, restored)``: the token ids, and whether they decode to the text."""
     codec = bpe.Codec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", F.expr("CAST(length(ids) div 4 AS BIGINT)").alias("n_tokens"), "ids",
-                          (codec.decode(F.col("ids")) == F.col("text")).alias("restored"))
+    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), codec.round_trip(F.col("text")).alias("trip"))
+    return encoded.select("doc_id", F.expr("CAST(length(trip.ids) div 4 AS BIGINT)").alias("n_tokens"), "trip.ids",
+                          (F.col("trip.text") == F.col("text")).alias("restored"))
 
 
 STAGES = [

@@ -195,6 +195,20 @@ class Codec:
         return decoded(ids)
 
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the packed ``ids`` and the ``text`` they decode to.  Both come from one
+        worker, which needs half the memory of two columns that are encoded and decoded apart."""
+        spec = self.spec
+
+        @F.pandas_udf("ids binary, text string")
+        def there_and_back(texts: pd.Series) -> pd.DataFrame:
+            vocabulary = _vocabulary(spec.value)
+            ids = [vocabulary.encode(t or "") for t in texts]
+            return pd.DataFrame({"ids": ids, "text": [vocabulary.decode(i) for i in ids]}, dtype=object)
+
+        return there_and_back.asNondeterministic()(text)
+
+
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     """``(doc_id, n_tokens, ids)`` for every row of ``docs``."""
     codec = Codec(docs.sparkSession, path)

@@ -56,9 +56,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
-    path = _tokenizer("byte_bpe_50k.json")
-    decoded = bpe.decode_documents(bpe.encode_documents(_table(spark, folder, "documents"), path), path)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    trip = bpe.Codec(spark, _tokenizer("byte_bpe_50k.json")).round_trip(F.col("text"))
+    rows = _table(spark, folder, "documents").select("doc_id", trip.alias("trip")).select("doc_id", "trip.*")
+    return rows.select("doc_id", F.expr("CAST(length(ids) div 4 AS BIGINT)").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def _held_out(parts: int, rest: int):
