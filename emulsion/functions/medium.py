@@ -9,8 +9,6 @@ kept as it is.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +21,6 @@ JAVA_WS = r"\t-\r\x1C-\x1F\x{85}\p{Z}"
 UNDEFINED = "UNDEFINED"
 REMOVE = "REMOVE"
 
-# The rule table is configuration: it becomes one CASE chain, so it must stay small.
-INLINE_RULE_LIMIT = 2000
-
 
 def normalise_medium(col: Column | str) -> Column:
     """Clean a raw medium description into the canonical text the rules compare."""
@@ -36,75 +31,47 @@ def normalise_medium(col: Column | str) -> Column:
     return F.regexp_replace(stripped, rf"[{JAVA_WS}]{{2,}}", " ")
 
 
-def rules_column(normalised: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
-    """First matching rule wins; rules are (test, pattern, target) already in priority order.
+def rule_list(rules: DataFrame) -> Column:
+    """The rule table as one array by ``rule_pos``, from a scalar subquery."""
+    return rules.agg(F.sort_array(F.collect_list(F.struct("rule_pos", "test", "pattern", "target")))).scalar()
 
-    ``contains`` is a plain substring test, ``equals`` an exact comparison.  No match and a
-    null text both give UNDEFINED.
 
-    The text is bound once through a lambda (``transform`` over a one-element array), so
-    the rule chain refers to a variable.  Written as a plain CASE over the normalising
-    expression, the optimizer would copy that expression into every branch wherever it
-    pushes a filter on the class below the projection, and each row would run the
-    normalising regular expressions once per rule.
-    """
-    def chain(text: Column) -> Column:
-        expr = None
-        for test, pattern, target in rules:
-            if test == "contains":
-                cond = F.instr(text, F.lit(pattern)) > 0
-            elif test == "equals":
-                cond = text == F.lit(pattern)
-            else:
-                raise ValueError(f"unknown rule test {test!r}")
-            expr = F.when(cond, F.lit(target)) if expr is None else expr.when(cond, F.lit(target))
-        if expr is None:
-            return F.lit(UNDEFINED)
-        return F.when(text.isNull(), F.lit(UNDEFINED)).otherwise(expr.otherwise(F.lit(UNDEFINED)))
-
-    return F.get(F.transform(F.array(normalised), chain), 0)
-
-
-def collect_rules(rules: DataFrame, limit: int = INLINE_RULE_LIMIT) -> list[tuple[str, str, str]]:
-    """The rule table in priority order, as (test, pattern, target).
-
-    The rule table is configuration (tens of rows); reading at most ``limit + 1`` rows keeps
-    a runaway table from being pulled through the Spark driver, and a larger table is an
-    error rather than a silent switch to a slower plan.
+def first_match(normalised: Column, ordered: Column) -> Column:
+    """The target of the first rule of a ``rule_list`` column that matches the cleaned text.
+
+    ``contains`` is a plain substring test, ``equals`` an exact comparison; any other test
+    fails the job.  No match and a null text both give UNDEFINED.
     """
-    rows = (rules.select("rule_pos", "test", "pattern", "target")
-            .orderBy("rule_pos", "test", "pattern", "target").limit(limit + 1).collect())
-    if len(rows) > limit:
-        raise ValueError(f"the rule table has more than {limit} rules; it is meant to be configuration")
-    return [(r["test"], r["pattern"], r["target"]) for r in rows]
+    def matches(rule: Column) -> Column:
+        return (F.when(rule["test"] == "contains", F.instr(normalised, rule["pattern"]) > 0)
+                .when(rule["test"] == "equals", normalised == rule["pattern"])
+                .otherwise(F.raise_error(F.concat(F.lit("unknown rule test "), F.coalesce(rule["test"], F.lit("null"))))
+                           .cast("boolean")))
+
+    return F.coalesce(F.get(F.filter(ordered, matches), 0)["target"], F.lit(UNDEFINED))
 
 
 def classify(df: DataFrame, medium_col: str, rules: DataFrame, out_col: str = "class",
              keep_normalised: str | None = None) -> DataFrame:
-    """Attach the rule-based class of ``medium_col`` to every row of ``df``.
+    """Attach the rule-based class of ``medium_col`` to every row of ``df``, without a shuffle.
 
-    The rules become one CASE expression inside whole-stage code generation: a narrow,
-    shuffle-free step, whatever the size of ``df``.
+    The rules run once per row, so pass distinct descriptions where rows repeat them.
     """
     norm_col = keep_normalised or "__norm"
-    with_norm = df.withColumn(norm_col, normalise_medium(medium_col))
-    out = with_norm.withColumn(out_col, rules_column(F.col(norm_col), collect_rules(rules)))
+    with_norm = df.withColumns({norm_col: normalise_medium(medium_col), "__rules": rule_list(rules)})
+    out = with_norm.withColumn(out_col, first_match(F.col(norm_col), F.col("__rules"))).drop("__rules")
     return out if keep_normalised else out.drop(norm_col)
 
 
-def class_names(classes: DataFrame, limit: int = 10000) -> list[tuple[str, int]]:
-    """(class, config_pos) of a class table, bounded like the rules."""
-    rows = classes.select("class", "config_pos").orderBy("config_pos", "class").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("class table is larger than a configuration table can be")
-    return [(r["class"], r["config_pos"]) for r in rows]
+def class_position(name: Column, classes: DataFrame) -> Column:
+    """The ``config_pos`` of a class name, null when it is not configured."""
+    entries = classes.groupBy("class").agg(F.max("config_pos").cast("int").alias("config_pos"))
+    return F.try_element_at(entries.agg(F.map_from_entries(F.collect_list(F.struct("class", "config_pos")))).scalar(), name)
 
 
-def hint_column(upper_text: Column, classes: Iterable[tuple[str, int]]) -> Column:
-    """The class with the greatest config_pos whose name occurs in ``upper_text``, else null."""
-    ordered = sorted(classes, key=lambda c: -c[1])
-    expr = None
-    for name, _pos in ordered:
-        cond = F.instr(upper_text, F.lit(name)) > 0
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr if expr is not None else F.lit(None).cast("string")
+def class_hints(df: DataFrame, upper_text: Column, classes: DataFrame, out_col: str) -> DataFrame:
+    """``df`` with the class of the greatest ``config_pos`` whose name occurs in ``upper_text``, else null."""
+    entry = F.struct((-F.col("config_pos")).alias("order"), "class")
+    listed = df.withColumns({"__text": upper_text, "__classes": classes.agg(F.sort_array(F.collect_list(entry))).scalar()})
+    named = F.filter("__classes", lambda c: F.instr(F.col("__text"), c["class"]) > 0)
+    return listed.withColumn(out_col, F.get(named, 0)["class"]).drop("__text", "__classes")

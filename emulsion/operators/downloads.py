@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emulsion.functions.urls import asset_path, safe_key
-from emulsion.functions.medium import class_names
 from emulsion.operators.mapping import allowed_images
 
 DEFAULT_QUOTA = 250
@@ -57,12 +56,9 @@ def classed_images(images: DataFrame, rules: DataFrame, classes: DataFrame,
     with_url = images.where(F.col("url").isNotNull())
     if mediums is None:
         return allowed_images(with_url, rules, classes)
-    names = class_names(classes)
-    lookup = F.create_map(*[x for name, pos in names for x in (F.lit(name), F.lit(pos))])
     stored = mediums.select(*keys, F.col("new_medium").alias("class")).distinct()
-    joined = with_url.join(stored, list(keys)).where(F.col("class").isin([n for n, _ in names]))
-    return joined.select("source", "id", "url", "medium", "class",
-                         F.try_element_at(lookup, F.col("class")).cast("int").alias("config_pos"))
+    allowed = stored.join(classes.select("class", F.col("config_pos").cast("int")), "class")
+    return with_url.join(allowed, list(keys)).select(with_url["source"], "id", "url", "medium", "class", "config_pos")
 
 
 def pending_by_class(images: DataFrame, log: DataFrame, rules: DataFrame, classes: DataFrame,

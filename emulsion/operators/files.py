@@ -1,7 +1,6 @@
 """Jobs over the listing of stored image files: folders, labels, backups and upload checks.
 
-Only paths, lengths and content digests travel through joins; file bytes are compared
-only for the pairs whose digests already agree.
+Only paths, lengths and content digests travel through joins.
 """
 
 from __future__ import annotations
@@ -9,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.functions.medium import class_names
+from emulsion.functions.medium import class_position
 
 MIN_UPLOAD_BYTES = 1048576
 UPLOAD_TYPES = ("jpg", "jpeg", "png")
@@ -32,8 +31,19 @@ def screen_inputs(files: DataFrame) -> DataFrame:
 def labelled_files(files: DataFrame) -> DataFrame:
     """IMAGES/BALANCED/SPLIT/LABEL/FILE paths (SPLIT exactly TRAIN or VAL) with split and label."""
     p = _parts()
-    keep = (F.size(p) == 5) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "BALANCED") & F.get(p, 2).isin("TRAIN", "VAL")
-    return files.where(keep).select("path", F.get(p, 2).alias("split"), F.get(p, 3).alias("label"))
+    return files.where(_is_labelled()).select("path", F.get(p, 2).alias("split"), F.get(p, 3).alias("label"), *(
+        [c for c in ("content",) if c in files.columns]))
+
+
+def _is_labelled():
+    p = _parts()
+    return (F.size(p) == 5) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "BALANCED") & F.get(p, 2).isin("TRAIN", "VAL")
+
+
+def with_labels(files: DataFrame) -> DataFrame:
+    """All files with the split and label their path gives, null outside the labelled folders."""
+    p = _parts()
+    return files.withColumns({"split": F.when(_is_labelled(), F.get(p, 2)), "label": F.when(_is_labelled(), F.get(p, 3))})
 
 
 def class_index(files: DataFrame) -> DataFrame:
@@ -46,27 +56,28 @@ def class_index(files: DataFrame) -> DataFrame:
 
 
 def scan_labelled_images(files: DataFrame) -> DataFrame:
-    lab = labelled_files(files)
-    return lab.join(class_index(files), "label").select("path", "split", "label", "class_idx")
+    """Labelled files (with their ``content``, if given) and their class index.
+
+    The index is looked up in the sorted folder names, one array with an entry per class, so
+    no join ever moves file bytes."""
+    names = labelled_files(files.select("path")).agg(F.sort_array(F.collect_set("label"))).scalar()
+    return labelled_files(files).withColumn("class_idx", (F.array_position(names, F.col("label")) - 1).cast("int"))
 
 
 def downloaded_files(files: DataFrame, classes: DataFrame) -> DataFrame:
     """IMAGES/DOWNLOAD/CLASS/NAME paths of configured classes, with class, name and config_pos."""
-    positions = dict(class_names(classes))
-    pos_map = F.create_map(*[x for c, p in positions.items() for x in (F.lit(c), F.lit(p))])
     p = _parts()
-    keep = ((F.size(p) == 4) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "DOWNLOAD")
-            & F.get(p, 2).isin(*positions.keys()))
-    out = files.where(keep).select("path", F.get(p, 2).alias("class"), F.get(p, 3).alias("name"), *(
-        [c for c in ("content", "length") if c in files.columns]))
-    return out.withColumn("config_pos", F.try_element_at(pos_map, F.col("class")).cast("int"))
+    position = class_position(F.get(p, 2), classes)
+    keep = (F.size(p) == 4) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "DOWNLOAD") & position.isNotNull()
+    return files.where(keep).select("path", F.get(p, 2).alias("class"), F.get(p, 3).alias("name"), position.alias("config_pos"), *(
+        [c for c in files.columns if c != "path"]))
 
 
 def backup_files(files: DataFrame) -> DataFrame:
     p = _parts()
     keep = (F.size(p) == 3) & (F.get(p, 0) == "IMAGES") & (F.get(p, 1) == "BACKUP")
     return files.where(keep).select("path", F.get(p, 2).alias("name"), *(
-        [c for c in ("content", "length") if c in files.columns]))
+        [c for c in files.columns if c != "path"]))
 
 
 def backup_plan(files: DataFrame, classes: DataFrame, backup_folder: str = "IMAGES/BACKUP") -> DataFrame:
@@ -81,25 +92,13 @@ def backup_plan(files: DataFrame, classes: DataFrame, backup_folder: str = "IMAG
 def backup_conflicts(files: DataFrame, classes: DataFrame) -> DataFrame:
     """Downloaded files whose name exists in the backup folder, and whether the bytes agree.
 
-    The join carries a SHA-256 digest and the length; bytes are compared exactly only for
-    pairs whose digests match, which makes ``same`` a byte-for-byte answer.
+    Bytes are reduced to a SHA-256 digest and their length where they are read; only these
+    are joined.
     """
-    digest = files.select("path", F.sha2(F.col("content"), 256).alias("digest"), F.length("content").alias("n"))
-    dl = downloaded_files(files.select("path"), classes).join(digest, "path")
-    bk = backup_files(files.select("path")).join(digest, "path")
-    pairs = dl.select(F.col("path").alias("download_path"), "name", F.col("digest").alias("d1"), F.col("n").alias("n1")) \
-        .join(bk.select(F.col("path").alias("backup_path"), "name", F.col("digest").alias("d2"), F.col("n").alias("n2")),
-              "name")
-    candidates = pairs.where((F.col("d1") == F.col("d2")) & (F.col("n1") == F.col("n2")))
-    content = files.select("path", "content")
-    verified = (candidates.select("download_path", "backup_path")
-                .join(content.withColumnRenamed("path", "download_path").withColumnRenamed("content", "c1"),
-                      "download_path")
-                .join(content.withColumnRenamed("path", "backup_path").withColumnRenamed("content", "c2"),
-                      "backup_path")
-                .where(F.col("c1") == F.col("c2")).select("download_path", F.lit(True).alias("verified")))
-    return (pairs.join(verified, "download_path", "left")
-            .select("download_path", "backup_path", F.coalesce("verified", F.lit(False)).alias("same")))
+    marks = files.select("path", F.struct(F.sha2("content", 256), F.length("content")).alias("mark"))
+    ours = downloaded_files(marks, classes).select(F.col("path").alias("download_path"), "name", F.col("mark").alias("ours"))
+    theirs = backup_files(marks).select(F.col("path").alias("backup_path"), "name", F.col("mark").alias("theirs"))
+    return ours.join(theirs, "name").select("download_path", "backup_path", (F.col("ours") == F.col("theirs")).alias("same"))
 
 
 def scan_label_folders(spark, folder: str, splits: tuple[str, ...] = ("TRAIN", "VAL")) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.functions.logtime import format_log_time
-from emulsion.functions.medium import class_names, hint_column
+from emulsion.functions.medium import class_hints
 from emulsion.operators.ledger import FAILURE, IMAGE_PROCESS, PAGE_PROCESS, SUCCESS
+from emulsion.session import ship_package
 from emulsion.sources import pages
 
 
@@ -103,6 +104,15 @@ def item_page_profile(url: Column, profiles: Sequence[SiteProfile]) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
+def read_pages(snapshots: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
+    """Each URL's latest fetch with the ``tags`` of its page (null for a bad fetch) instead of
+    the body: what every step below takes as ``latest``."""
+    ship_package(snapshots.sparkSession)
+    readers = {p.source: p.tag_reader() for p in profiles if p.extractor is not None}
+    tags = pages.page_tags(F.when(pages.good_fetch(), F.col("html")), item_page_profile(F.col("url"), profiles), readers=readers)
+    return pages.latest_fetches(snapshots, tags.alias("tags"))
+
+
 # ----------------------------------------------------------------------------------------
 # Searches
 
@@ -128,7 +138,7 @@ def page_frontier(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def search_hints(searches: DataFrame, classes: DataFrame) -> DataFrame:
     """(search_id, hint): the class with the greatest config_pos named in the upper-cased
     prefix as a plain substring, else null.  Each search has its own hint."""
-    return searches.select("search_id", hint_column(F.upper("prefix"), class_names(classes)).alias("hint"))
+    return class_hints(searches, F.upper("prefix"), classes, "hint").select("search_id", "hint")
 
 
 # ----------------------------------------------------------------------------------------
@@ -139,14 +149,10 @@ def listing_links(frontier: DataFrame, latest: DataFrame,
                   profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """(search_id, page, listing_url, source, link): item links on good latest listing fetches.
 
-    Each distinct listing URL is parsed once, however many searches share it; the hrefs
-    are then matched against the item prefix of each search's own source.  Repeats within
-    a page collapse.
+    The hrefs are matched against the item prefix of each search's own source.  Repeats
+    within a page collapse.
     """
-    urls = frontier.select("url").distinct()
-    listing = latest.where("good").join(urls, "url", "left_semi").select("url", "html")
-    hrefs = (pages.with_tags(listing, wanted=("a",))
-             .select("url", pages.tag_values("tags", "a", "href").alias("hrefs")))
+    hrefs = latest.where("good").select("url", pages.tag_values("tags", "a", "href").alias("hrefs"))
     joined = frontier.join(hrefs, "url")
     prefix = profile_value(profiles, F.col("source"), "item_prefix")
     links = joined.select("search_id", "page", F.col("url").alias("listing_url"), "source",
@@ -194,23 +200,14 @@ def unprocessed_links(claimed: DataFrame, log: DataFrame, retry_failed: bool = F
 
 
 def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
-    """Read item pages in one tag stage.
+    """The record fields of item pages, from their tags.
 
-    ``fetched`` has ``item_url``, ``good`` and ``html`` (null for a missing fetch) plus any
-    columns to carry along; bodies of bad fetches are not parsed.  Returns the same columns
-    without the body, plus ``id``, ``formats``, ``page_medium``, ``asset_url`` and
-    ``has_asset``.  Carrying the caller's columns through the Python stage means each item
-    page is joined and parsed once, with no second join back to the caller's rows.
+    ``fetched`` has ``item_url``, ``good`` and ``tags`` (null for a missing or bad fetch) plus
+    any columns to carry along.  Returns the same columns without the tags, plus ``id``,
+    ``formats``, ``page_medium``, ``asset_url`` and ``has_asset``.
     """
-    cols = [c for c in fetched.columns if c != "html"]
-    body = F.when(F.col("good"), F.col("html"))
-    readers = {p.source: p.tag_reader() for p in profiles if p.extractor is not None}
+    cols = [c for c in fetched.columns if c != "tags"]
     source = item_page_profile(F.col("item_url"), profiles)
-    staged = fetched.withColumn("html", body)
-    if readers:
-        staged = staged.withColumn("__site", source)
-    tagged = pages.with_tags(staged, wanted=("meta", "link"), keep=cols,
-                             readers=readers, reader_col="__site" if readers else None)
     meta_name = profile_value(profiles, source, "meta_name")
     meta_value = profile_value(profiles, source, "meta_value")
     link_type = profile_value(profiles, source, "link_type")
@@ -222,7 +219,7 @@ def parse_items(fetched: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
         F.filter("tags", lambda t: (t["tag"] == "link")
                  & F.coalesce(pages.attr(t, "type") == link_type, F.lit(False))),
         lambda t: pages.attr(t, "href"))
-    parsed = tagged.select(*cols, formats.alias("formats"), asset_links.alias("asset_links"))
+    parsed = fetched.select(*cols, formats.alias("formats"), asset_links.alias("asset_links"))
     return parsed.select(*cols, profile_item_id(F.col("item_url"), source, profiles).alias("id"), "formats",
                          F.array_join(F.coalesce("formats", F.array().cast("array<string>")), ",")
                          .alias("page_medium"),
@@ -235,7 +232,7 @@ def item_details(items: DataFrame, latest: DataFrame, profiles: Sequence[SitePro
     """``items`` (with ``item_url``) joined to each page's latest fetch and read once:
     good flag, id, medium formats and asset URL.  Items without a fetch are dropped, or kept
     with null details when ``keep_unfetched``."""
-    fetched = latest.select(F.col("url").alias("item_url"), "good", "html")
+    fetched = latest.select(F.col("url").alias("item_url"), "good", "tags")
     joined = items.join(fetched, "item_url", "left" if keep_unfetched else "inner")
     return parse_items(joined, profiles)
 
@@ -286,14 +283,13 @@ def page_outcomes(frontier: DataFrame, latest: DataFrame, claimed: DataFrame, lo
                   profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """Per good listing page: links claimed, skipped, succeeded, failed and not yet fetched.
 
-    Links already logged are counted as skipped and their pages are not read."""
+    Links already logged are counted as skipped."""
     listing = listing_pages(frontier, latest).select("search_id", "page")
     done = logged(log, IMAGE_PROCESS).distinct().select(F.col("url").alias("link"), F.lit(True).alias("skipped"))
     links = with_item_urls(claimed, profiles).join(done, "link", "left")
-    fetched = latest.select(F.col("url").alias("item_url"), "good", "html")
-    joined = (links.join(fetched, "item_url", "left")
-              .withColumn("html", F.when(F.col("skipped").isNull(), F.col("html"))))
-    details = parse_items(joined.select("search_id", "page", "link", "item_url", "skipped", "good", "html"), profiles)
+    fetched = latest.select(F.col("url").alias("item_url"), "good", "tags")
+    joined = links.join(fetched, "item_url", "left")
+    details = parse_items(joined.select("search_id", "page", "link", "item_url", "skipped", "good", "tags"), profiles)
     state = details.select("search_id", "page",
                            F.when(F.col("skipped"), F.lit("skipped"))
                            .when(F.col("good").isNull(), F.lit("unfetched"))
@@ -330,9 +326,10 @@ def work_list(frontier: DataFrame, links: DataFrame, log: DataFrame) -> DataFram
 
 
 def run_log_rows(work: DataFrame, latest: DataFrame, run_ts: str,
-                 profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
+                 profiles: Sequence[SiteProfile] = DEFAULT_PROFILES, failed_pages: bool = False) -> DataFrame:
     """The log rows one run appends: an 'image process' row per fetched work-list item and
-    a 'page process' SUCCESS row per work-list listing page with a good fetch."""
+    a 'page process' SUCCESS row per work-list listing page with a good fetch.  With
+    ``failed_pages``, listing pages whose fetch failed get a FAILURE row."""
     date = format_log_time(F.lit(run_ts).cast("timestamp_ntz"))
     items = with_item_urls(work.where(F.col("kind") == "item").withColumnRenamed("url", "link"), profiles)
     item_rows = item_details(items, latest, profiles).select(
@@ -340,8 +337,9 @@ def run_log_rows(work: DataFrame, latest: DataFrame, run_ts: str,
         F.when(item_reason().isNull(), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
         F.col("link").alias("url"), date.alias("date"))
     page_rows = (work.where(F.col("kind") == "listing")
-                 .join(latest.where("good").select("url"), "url", "left_semi")
-                 .select("source", F.lit(PAGE_PROCESS).alias("action"), F.lit(SUCCESS).alias("status"),
+                 .join(latest.where(F.col("good") | F.lit(failed_pages)).select("url", "good"), "url")
+                 .select("source", F.lit(PAGE_PROCESS).alias("action"),
+                         F.when(F.col("good"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"),
                          "url", date.alias("date")))
     return item_rows.unionByName(page_rows)
 
@@ -350,7 +348,7 @@ def site_records(latest: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
     """Records straight from stored item pages by site profile, no searches or hints:
     (page_url, source, id, url, medium) for each good item page with an id and asset link."""
     source = item_page_profile(F.col("url"), profiles)
-    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "html")
+    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "tags")
     details = parse_items(items.where(F.col("source").isNotNull()), profiles)
     return details.where(item_reason().isNull()).select(
         F.col("item_url").alias("page_url"), "source", "id", F.col("asset_url").alias("url"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.operators import sampling
-from emulsion.session import ship_package
+from emulsion.session import scratch_path, ship_package
 from emulsion.sources.images import DecodeError, decode, map_pixels
 
 # ----------------------------------------------------------------------------------------
@@ -227,4 +227,8 @@ def balance_classes(files: DataFrame, seed: int = 1) -> DataFrame:
     labelled = files.where((F.size(parts) == 5) & (F.get(parts, 0) == "IMAGES") & (F.get(parts, 1) == "BALANCED")
                            & (F.get(parts, 2) == "TRAIN"))
     candidates = decodable(labelled).withColumn("label", F.get(F.split("path", "/"), 3))
+    # written once, so that counting and choosing don't decode the files again
+    found = scratch_path(files.sparkSession, "decodable")
+    candidates.write.parquet(found)
+    candidates = files.sparkSession.read.schema(candidates.schema).parquet(found)
     return sampling.balanced_sample(candidates, "path", "label", seed).select("path", "label")

@@ -1,7 +1,6 @@
 """Medium standardisation: from raw catalogue descriptions to the nine process classes.
 
-Rules run once per distinct description wherever the output is per description; per-row
-outputs apply the same CASE expression inline, which is a narrow (shuffle-free) step.
+Rules run once per distinct description; outputs per image row join the result back.
 Counts are aggregated before classification so only the distinct descriptions are
 classified and hot descriptions collapse in the map-side partial aggregation.
 """
@@ -11,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.functions.medium import REMOVE, UNDEFINED, class_names, classify, normalise_medium
+from emulsion.functions.medium import REMOVE, UNDEFINED, class_position, classify, normalise_medium
 
 
 def scan_images(images: DataFrame) -> DataFrame:
@@ -73,28 +72,27 @@ def undefined_mediums(images: DataFrame, rules: DataFrame) -> DataFrame:
             .select("old_medium", "n"))
 
 
-def _class_lookup(classes: DataFrame):
-    names = class_names(classes)
-    lookup = F.create_map(*[x for name, pos in names for x in (F.lit(name), F.lit(pos))])
-    return [n for n, _ in names], lookup
+def with_class(images: DataFrame, rules: DataFrame, out_col: str) -> DataFrame:
+    """Every image row with the class of its description.
 
+    Each distinct description is classified once and joined back; adaptive execution splits
+    a hot description on the image side.
+    """
+    found = classify(distinct_mediums(images), "medium", rules, out_col).withColumnRenamed("medium", "__medium")
+    return images.join(found, F.col("medium").eqNullSafe(F.col("__medium"))).drop("__medium")
 
-def allowed_images(images: DataFrame, rules: DataFrame, classes: DataFrame) -> DataFrame:
-    """Image rows whose rule-based class is a configured class, with its config_pos.
 
-    The class table is configuration; it becomes a literal map so the filter and the
-    position lookup stay inside the scan's codegen stage (no join).
-    """
-    names, lookup = _class_lookup(classes)
-    classified = classify(images, "medium", rules, "class")
-    return (classified.where(F.col("class").isin(names))
-            .withColumn("config_pos", F.try_element_at(lookup, F.col("class")).cast("int"))
+def allowed_images(images: DataFrame, rules: DataFrame, classes: DataFrame) -> DataFrame:
+    """Image rows whose rule-based class is a configured class, with its config_pos."""
+    found = classify(distinct_mediums(images), "medium", rules, "class").withColumnRenamed("medium", "__medium")
+    allowed = found.join(classes.select("class", F.col("config_pos").cast("int")), "class")
+    return (images.join(allowed, F.col("medium").eqNullSafe(F.col("__medium")))
             .select("source", "id", "url", "medium", "class", "config_pos"))
 
 
 def standardise_mediums(images: DataFrame, rules: DataFrame) -> DataFrame:
     """The mediums table: one (source, id, new_medium) per image row, repeats included."""
-    return classify(images, "medium", rules, "new_medium").select("source", "id", "new_medium")
+    return with_class(images, rules, "new_medium").select("source", "id", "new_medium")
 
 
 # ----------------------------------------------------------------------------------------
@@ -110,15 +108,13 @@ def review_decisions(overrides: DataFrame, classes: DataFrame) -> tuple[DataFram
     Returns (applicable: norm, target, review_id; quarantined: review_id, old_medium,
     new_medium, reason).
     """
-    names, _ = _class_lookup(classes)
-    allowed = names + [REMOVE, UNDEFINED]
     reviews = (overrides.where(F.col("old_medium").isNotNull())
                .withColumn("norm", normalise_medium("old_medium")))
     latest = (reviews.groupBy("norm")
               .agg(F.max(F.struct("reviewed_at", "new_medium", "review_id", "old_medium")).alias("w"))
               .select("norm", "w.*"))
     latest = latest.withColumn("target", F.upper(F.trim(F.col("new_medium"))))
-    ok = F.col("target").isin(allowed)
+    ok = F.col("target").isin(REMOVE, UNDEFINED) | class_position(F.col("target"), classes).isNotNull()
     applicable = latest.where(ok).select("norm", "target", "review_id")
     quarantined = (latest.where(F.col("new_medium").isNotNull() & ~ok)
                    .select("review_id", "old_medium", "new_medium", F.lit("unknown_target").alias("reason")))

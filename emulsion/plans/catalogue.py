@@ -180,7 +180,8 @@ def apply_reviewed_mappings(spark: SparkSession, root: str, mediums_path: str |
     path = mediums_path or os.path.join(scratch_path(spark, "reviewed-mediums"), "mediums.parquet")
     merged = mapping.apply_reviewed_mappings(t.images, t.medium_rules, t.medium_overrides, t.classes)
     upsert_table(merged, path, MEDIUM_KEYS)
-    return read_upserted(spark, path, MEDIUM_KEYS).select("source", "id", "medium", "new_medium", "origin")
+    return read_upserted(spark, path, MEDIUM_KEYS,
+                         "source string, id string, medium string, new_medium string, origin string").select("source", "id", "medium", "new_medium", "origin")
 
 
 def quarantined_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.operators import harvest as hv
-from emulsion.sources.pages import latest_snapshots
+from emulsion.sources.pages import latest_fetches, latest_snapshots
 from emulsion.sources.tables import Tables
 
 # run time written into the log rows of a run when the caller gives none
@@ -24,7 +24,7 @@ class _Harvest:
 
     def __init__(self, spark: SparkSession, root: str):
         self.t = Tables(spark, root)
-        self.latest = latest_snapshots(self.t.page_snapshots)
+        self.latest = hv.read_pages(self.t.page_snapshots)
         self.frontier, self.bad_searches = hv.page_frontier(self.t.searches)
 
     def links(self) -> DataFrame:
@@ -76,7 +76,7 @@ def ingest_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantined_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """URLs whose latest fetch is bad, with its status, error and time."""
-    latest = latest_snapshots(Tables(spark, root).page_snapshots)
+    latest = latest_fetches(Tables(spark, root).page_snapshots)
     return latest.where(~F.col("good")).select("url", "http_status", "error", "fetched_at")
 
 
@@ -129,7 +129,7 @@ def unprocessed_urls(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _item_pages(h: _Harvest) -> DataFrame:
-    items = h.latest.where("good").select(F.col("url").alias("item_url"), "good", "html")
+    items = h.latest.where("good").select(F.col("url").alias("item_url"), "good", "tags")
     items = items.where(hv.item_page_profile(F.col("item_url"), hv.DEFAULT_PROFILES).isNotNull())
     return hv.parse_items(items)
 
@@ -185,4 +185,4 @@ def log_outcomes(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -
 
 def site_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Records read from every good stored item page by its site's profile (no hints)."""
-    return hv.site_records(latest_snapshots(Tables(spark, root).page_snapshots))
+    return hv.site_records(hv.read_pages(Tables(spark, root).page_snapshots))

@@ -60,17 +60,14 @@ def pool_features(spark: SparkSession, root: str) -> DataFrame:
 def map_images(spark: SparkSession, root: str, fn=imaging.flip_horizontal) -> DataFrame:
     """Apply a pixel function (by default a horizontal flip) to every labelled image."""
     files = Tables(spark, root).image_files
-    labelled = fileops.labelled_files(files).join(files.select("path", "content"), "path")
-    return imaging.map_images(labelled, fn, "label")
+    return imaging.map_images(fileops.labelled_files(files.select("path", "content")), fn, "label")
 
 
 def extract_features(spark: SparkSession, root: str, backbone=None) -> DataFrame:
     """Pooled backbone features for every decodable stored image, with its split and label
     when it sits in a labelled training folder (null otherwise)."""
     files = Tables(spark, root).image_files
-    labels = fileops.labelled_files(files.select("path"))
-    rows = files.select("path", "content").join(labels, "path", "left")
-    return imaging.extract_features(rows, backbone or imaging.grid_pool_backbone(), ("split", "label"))
+    return imaging.extract_features(fileops.with_labels(files.select("path", "content")), backbone or imaging.grid_pool_backbone(), ("split", "label"))
 
 
 def box_crop(spark: SparkSession, root: str) -> DataFrame:
@@ -157,6 +154,6 @@ FROM dl JOIN bk USING (name) JOIN image_files a ON a.path = dl.path JOIN image_f
 def labelled_pixels(spark: SparkSession, root: str) -> DataFrame:
     """Decoded labelled images with their split and class index (the model input table)."""
     files = Tables(spark, root).image_files
-    lab = fileops.scan_labelled_images(files.select("path")).join(files.select("path", "content"), "path")
+    lab = fileops.scan_labelled_images(files.select("path", "content"))
     out = imaging.map_images(lab.withColumn("meta", F.struct("split", "class_idx")), lambda p: p, "meta")
     return out.select("path", "meta.split", F.col("meta.class_idx").alias("label"), "height", "width", "pixels")

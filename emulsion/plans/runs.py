@@ -1,19 +1,21 @@
 """Jobs with side effects: fetching, writing files, saving tables, and the two resumable runs.
 
-``harvest_catalogue`` and ``acquire_assets`` follow one rule for every step that touches
-the outside world: decide the work from tables, **write the work list first**, fetch, write
-the fetched rows once, and branch only from what was written.  Every intermediate is a
-table under ``out_root`` (a folder on shared storage), which cuts lineage, so an executor
-lost late in a run recomputes one stage rather than the whole run and never refetches a
-page that is already stored.
+The harvest and the download run follow one rule for every step that touches the outside
+world: decide the work from tables, **write the work list first**, fetch, write the fetched
+rows once, and branch only from what was written.
+
+Both work on a catalogue folder on shared storage and extend what earlier runs left there:
+``images``, ``action_log``, the stored fetches and the files.  A run that was stopped anywhere
+is resumed by starting it again on the same folder; what is already fetched is not fetched
+again.  The working tables of each run lie under ``runs``, one partition for each run.
 
 The fetch step takes either a fetcher callable (real HTTP, see ``emulsion.sources.fetch``)
 or a table of stored fetches to replay: page snapshots for the harvest, a mirror of asset
 bodies keyed by URL for downloads.  The replay answers the same questions offline.
 
-Write order in a harvest: records, then item log rows, then page log rows.  Records are
-anti-joined on (source, id, url) with the catalogue before the append, so a rerun after a
-crash between two writes adds nothing twice.
+Write order in a harvest: records, then item log rows, then page log rows.  Records already in
+the catalogue are left out before the append, so a rerun after a crash between two writes
+adds nothing twice.
 """
 
 from __future__ import annotations
@@ -27,13 +29,13 @@ from pyspark.sql import functions as F
 from emulsion.operators import downloads as dlops
 from emulsion.operators import files as fileops
 from emulsion.operators import harvest as hv
-from emulsion.operators.ledger import DOWNLOAD, FAILURE, SUCCESS
+from emulsion.operators.ledger import DOWNLOAD, FAILURE, PAGE_PROCESS, SUCCESS
 from emulsion.plans.harvest import DEFAULT_RUN_TS
 from emulsion.session import scratch_path
 from emulsion.sources import fetch as fx
 from emulsion.sources.files import copy_files, list_files, save_table, write_files
 from emulsion.sources.pages import latest_snapshots
-from emulsion.sources.tables import SCHEMAS, Tables
+from emulsion.sources.tables import SCHEMAS, Tables, read_or_empty
 
 DOWNLOAD_FOLDER = "IMAGES/DOWNLOAD"
 BACKUP_FOLDER = "IMAGES/BACKUP"
@@ -53,22 +55,23 @@ def fetch_page_rows(urls: DataFrame, fetcher=None, stored: DataFrame | None = No
                     delay_s: float = 1.0) -> DataFrame:
     """Page fetches ``(url, fetched_at, http_status, html, error)`` for distinct ``urls``.
 
-    With a fetcher, each host is fetched politely over HTTP.  Without one, the latest
-    stored fetch of each URL is replayed and URLs with none are left out.
+    With a fetcher, each host is fetched politely over HTTP.  Without one, the latest fetch of
+    each URL in ``stored`` is replayed and URLs with none are left out.
     """
     wanted = urls.select("url").distinct()
     if fetcher is not None:
         return fx.as_page(fx.fetch_urls(wanted, fetcher, delay_s=delay_s)).select(*PAGE_COLUMNS)
-    replayed = fx.replay_fetch(wanted, stored.select(*PAGE_COLUMNS))
-    return replayed.where(F.col("fetched_at").isNotNull()).select(*PAGE_COLUMNS)
+    return latest_snapshots(stored.join(wanted, "url", "left_semi")).select(*PAGE_COLUMNS)
 
 
 def fetch_pages(spark: SparkSession, root: str) -> DataFrame:
-    """Fetch every listing page of the valid searches, one host at a time; offline the
-    stored fetches are replayed.  Returns the page table rows of the fetch."""
+    """The listing pages of the valid searches and the item pages they link to, as page table
+    rows; the stored fetches are replayed."""
     t = Tables(spark, root)
     frontier, _ = hv.page_frontier(t.searches)
-    return fetch_page_rows(frontier, stored=latest_snapshots(t.page_snapshots))
+    items = hv.with_item_urls(hv.listing_links(frontier, hv.read_pages(t.page_snapshots)))
+    urls = frontier.select("url").union(items.select("item_url"))
+    return fetch_page_rows(urls, stored=t.page_snapshots)
 
 
 def fetch_asset_rows(plan: DataFrame, fetcher=None, mirror: DataFrame | None = None,
@@ -125,60 +128,81 @@ def _now() -> str:
     return datetime.now().isoformat(" ", "seconds")
 
 
-def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=None,
-                delay_s: float = 1.0, catalogue: DataFrame | None = None) -> DataFrame:
-    """One resumable harvest run; returns the log rows it appended.
+class _Run:
+    """One run over the catalogue folder ``root``: its own tables, and those it extends."""
 
-    Outputs under ``out_root``: ``work_list``, ``page_snapshots`` (this run's fetches),
-    ``images`` (new records) and ``action_log`` (new rows), plus the intermediate tables
-    ``latest_stored``, ``links`` and ``todo``.  ``catalogue`` is the image table records are
-    checked against (default: ``t.images``).
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+        self.part = f"run={datetime.now():%Y%m%d-%H%M%S-%f}"
+
+    def at(self, name: str) -> str:
+        return os.path.join(self.root, f"{name}.parquet")
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as this run's part of the table ``name``, read back."""
+        path = os.path.join(self.at(name), self.part)
+        save_table(df, path, "fail")
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def kept(self, name: str, schema) -> DataFrame:
+        """What all runs have left in the table ``name``."""
+        rows = read_or_empty(self.spark, self.at(name), schema)
+        return rows.drop("run")
+
+    def extended(self, given: DataFrame, name: str) -> DataFrame:
+        return given.unionByName(self.kept(name, SCHEMAS[name]))
 
-    The stored fetches are reduced to one latest fetch per URL once, and listing pages are
-    parsed once per state of the pages; every later step reads those written tables, so a
-    lost executor costs one step and page bodies are not aggregated again.
-    """
-    spark = t.spark
-    log = t.action_log
-    catalogue = catalogue if catalogue is not None else t.images
 
-    def at(name: str) -> str:
-        return os.path.join(out_root, f"{name}.parquet")
+def _newest(pages: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Read pages brought up to date with those of later fetches."""
+    both = pages.unionByName(fetched)
+    value = F.struct(*[c for c in both.columns if c != "url"])
+    return both.groupBy("url").agg(F.max_by(value, F.struct("fetched_at", "good")).alias("p")).select("url", "p.*")
 
-    stored = _written(latest_snapshots(t.page_snapshots).select(*PAGE_COLUMNS), at("latest_stored"), "fail")
+
+def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=None, delay_s: float = 1.0) -> DataFrame:
+    """Harvest what the catalogue folder ``out_root`` and the tables ``t`` don't hold yet;
+    returns the log rows it appended.
+
+    The folder's ``page_snapshots``, ``images`` and ``action_log`` are read together with the
+    tables of ``t`` and extended.  Every attempt gets a log row, failed listing pages included.
+    """
+    run = _Run(t.spark, out_root)
+    log = run.extended(t.action_log, "action_log")
     frontier, _ = hv.page_frontier(t.searches)
     hints = hv.search_hints(t.searches, t.classes)
 
-    # 1. the work list, written before anything is fetched
-    links = hv.listing_links(frontier, latest_snapshots(stored))
-    work = _written(hv.work_list(frontier, links, log), at("work_list"), "fail")
-
-    # 2. listing pages of the work list
-    fetched_path = at("page_snapshots")
-    save_table(fetch_page_rows(work.where(F.col("kind") == "listing"), fetcher, stored, delay_s),
-               fetched_path, "append")
+    def fetch(urls: DataFrame, name: str) -> DataFrame:
+        """The pages at ``urls``, of which those already in the folder are not fetched again."""
+        new = urls.select("url").join(run.kept("page_snapshots", SCHEMAS["page_snapshots"]), "url", "left_anti")
+        rows = fetch_page_rows(new, fetcher, t.page_snapshots, delay_s)
+        path = os.path.join(run.at("page_snapshots"), f"{run.part}-{name}")
+        save_table(rows, path, "fail")
+        return hv.read_pages(t.spark.read.schema(SCHEMAS["page_snapshots"]).parquet(path))
 
-    def pages_now() -> DataFrame:
-        return latest_snapshots(stored.unionByName(spark.read.parquet(fetched_path).select(*PAGE_COLUMNS)))
+    # 1. the work list, written before anything is fetched
+    known = run.write(hv.read_pages(run.extended(t.page_snapshots, "page_snapshots")), "runs/pages")
+    work = run.write(hv.work_list(frontier, hv.listing_links(frontier, known), log), "runs/work_list")
 
-    # 3. item links found on the listing pages, and the items to process
-    links_now = _written(hv.listing_links(frontier, pages_now()), at("links"), "fail")
-    todo = _written(hv.unprocessed_links(hv.claimed_links(links_now), log), at("todo"), "fail")
+    # 2. its listing pages, the item links on them and the items to process
+    known = run.write(_newest(known, fetch(work.where(F.col("kind") == "listing"), "listing")), "runs/listed_pages")
+    links = run.write(hv.listing_links(frontier, known), "runs/links")
+    todo = run.write(hv.unprocessed_links(hv.claimed_links(links), log), "runs/todo")
     items = hv.with_item_urls(todo).select(F.col("item_url").alias("url"))
-    save_table(fetch_page_rows(items, fetcher, stored, delay_s), fetched_path, "append")
-    latest_now = pages_now()
+    known = run.write(_newest(known, fetch(items, "items")), "runs/all_pages")
 
-    # 4. records, skipping (source, id, url) already in the catalogue
-    records = hv.item_records(todo, latest_now, hints).select("source", "id", "url", "medium")
-    new = records.join(catalogue.select("source", "id", "url"), ["source", "id", "url"], "left_anti")
-    save_table(new, at("images"), "append")
+    # 3. records that the catalogue lacks
+    records = hv.item_records(todo, known, hints).select("source", "id", "url", "medium")
+    held = run.extended(t.images, "images").select(*[F.col(c).alias(f"_{c}") for c in ("source", "id", "url")])
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("source", "id", "url")]
+    save_table(run.write(records.join(held, same, "left_anti"), "runs/records"), run.at("images"), "append")
 
-    # 5. item log rows, then page log rows
-    rows = hv.run_log_rows(hv.work_list(frontier, links_now, log), latest_now, run_ts or _now())
-    log_path = at("action_log")
-    save_table(rows.where(F.col("action") != "page process"), log_path, "append")
-    save_table(rows.where(F.col("action") == "page process"), log_path, "append")
-    return spark.read.schema(SCHEMAS["action_log"]).parquet(log_path)
+    # 4. item log rows, then page log rows
+    rows = run.write(hv.run_log_rows(hv.work_list(frontier, links, log), known, run_ts or _now(), failed_pages=True),
+                     "runs/log_rows")
+    save_table(rows.where(F.col("action") != PAGE_PROCESS), run.at("action_log"), "append")
+    save_table(rows.where(F.col("action") == PAGE_PROCESS), run.at("action_log"), "append")
+    return rows
 
 
 def harvest_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -191,58 +215,67 @@ def harvest_catalogue(spark: SparkSession, root: str) -> DataFrame:
 # Acquisition
 
 
+FETCHED = "class string, source string, id string, url string, path string, ok boolean, error string, body binary"
+
+
 def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts: str | None = None,
                 fetcher=None, mirror: DataFrame | None = None, plan: DataFrame | None = None,
                 delay_s: float = 1.0) -> DataFrame:
-    """One resumable download run; returns the log rows it appended.
+    """Download what the catalogue folder ``out_root`` lacks; returns the log rows it appended.
 
-    Outputs under ``out_root``: ``manifest`` (written before any fetch), the asset files
-    under ``files/IMAGES/DOWNLOAD/<class>/`` and backups under ``files/IMAGES/BACKUP/``,
-    ``writes`` and ``backups`` (outcome per file) and ``action_log``.
+    Assets go to ``files/IMAGES/DOWNLOAD/<class>/`` in the folder and are backed up under
+    ``files/IMAGES/BACKUP/``.  The manifest is written before any fetch.  Bodies that a stopped
+    run had fetched but not logged are taken from the folder.
     """
-    spark = t.spark
+    run = _Run(t.spark, out_root)
     if plan is None:
-        plan, _ = dlops.plan_downloads(t.images, t.action_log, t.medium_rules, t.classes, n)
-    manifest = _written(plan, os.path.join(out_root, "manifest.parquet"), "fail")
+        plan, _ = dlops.plan_downloads(t.images, run.extended(t.action_log, "action_log"), t.medium_rules, t.classes, n)
+    manifest = run.write(plan, "runs/manifest")
 
-    fetched = fetch_asset_rows(manifest, fetcher, mirror, delay_s=delay_s)
-    fetched = _written(fetched.select("class", "source", "id", "url", "path", "ok", "error", "body"),
-                       os.path.join(out_root, "fetched.parquet"), "fail")
+    earlier = run.kept("runs/fetched", FETCHED).join(manifest.select("url", "path"), ["url", "path"], "left_semi")
+    missing = manifest.join(earlier.select("url"), "url", "left_anti")
+    fetched = run.write(fetch_asset_rows(missing, fetcher, mirror, delay_s=delay_s)
+                        .select("class", "source", "id", "url", "path", "ok", "error", "body"), "runs/fetched")
+    fetched = fetched.unionByName(earlier.select(*fetched.columns))
 
     files_root = os.path.join(out_root, "files")
     to_write = fetched.where("ok").select(F.concat(F.lit(DOWNLOAD_FOLDER + "/"), F.col("path")).alias("path"),
                                           F.col("body").alias("content"))
-    writes = _written(write_files(to_write, files_root), os.path.join(out_root, "writes.parquet"), "fail")
+    writes = run.write(write_files(to_write, files_root), "runs/writes")
 
-    written = writes.where(F.col("outcome") == "written").select(
-        F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"), F.lit(True).alias("stored"))
-    attempts = fetched.join(written, "path", "left").select(
-        F.lit("").alias("source"), F.lit(DOWNLOAD).alias("action"),
-        F.when(F.col("stored"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"), "url",
-        F.date_format(F.lit(run_ts or _now()).cast("timestamp_ntz"), "dd/MM/yyyy HH:mm:ss").alias("date"))
-    log_path = os.path.join(out_root, "action_log.parquet")
-    save_table(attempts, log_path, "append")
-
-    # back up: existing backup names win, then the first class in config order
+    # back up before logging: existing backup names win, then the first class in config order
     listing = writes.where(F.col("outcome") == "written").select("path")
-    backups = list_files(spark, os.path.join(files_root, BACKUP_FOLDER))
+    backups = list_files(t.spark, os.path.join(files_root, BACKUP_FOLDER))
     existing = backups.select(F.concat(F.lit(BACKUP_FOLDER + "/"), F.element_at(F.split("path", "/"), -1))
                               .alias("path"))
     plan_b = fileops.backup_plan(listing.unionByName(existing), t.classes, BACKUP_FOLDER)
-    _written(copy_files(plan_b, files_root), os.path.join(out_root, "backups.parquet"), "fail")
-    return spark.read.schema(SCHEMAS["action_log"]).parquet(log_path)
+    run.write(copy_files(plan_b, files_root), "runs/backups")
+
+    written = listing.select(F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"), F.lit(True).alias("stored"))
+    attempts = fetched.select("url", "path").join(written, "path", "left").select(
+        F.lit("").alias("source"), F.lit(DOWNLOAD).alias("action"),
+        F.when(F.col("stored"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"), "url",
+        F.date_format(F.lit(run_ts or _now()).cast("timestamp_ntz"), "dd/MM/yyyy HH:mm:ss").alias("date"))
+    rows = run.write(attempts, "runs/download_log")
+    save_table(rows, run.at("action_log"), "append")
+    return rows
 
 
 def download_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
-    """Per planned asset of the download run written under ``out_root``: its class, path
-    and outcome ('written', 'failed' with the reason, or 'not_attempted' when the run had
-    no answer for it), read back from the run's manifest, fetch and write tables."""
-    manifest = spark.read.parquet(os.path.join(out_root, "manifest.parquet"))
-    fetched = spark.read.parquet(os.path.join(out_root, "fetched.parquet")).select("url", "ok", "error")
-    writes = spark.read.parquet(os.path.join(out_root, "writes.parquet")).select(
+    """Per asset of the latest download run in the folder ``out_root``: its class, path and
+    outcome ('written', 'failed' with the reason, or 'not_attempted' when the run had no
+    answer for it)."""
+    def table(name: str) -> DataFrame:
+        return spark.read.parquet(os.path.join(out_root, "runs", f"{name}.parquet"))
+
+    manifest, writes = table("manifest"), table("writes")
+    manifest = manifest.where(F.col("run") == manifest.agg(F.max("run")).scalar()).drop("run")
+    writes = writes.where(F.col("run") == table("manifest").agg(F.max("run")).scalar())
+    fetched = table("fetched").select("url", "path", "ok", "error")
+    writes = writes.select(
         F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"),
         F.col("outcome").alias("write_outcome"), F.col("error").alias("write_error"))
-    rows = manifest.join(fetched, "url", "left").join(writes, "path", "left")
+    rows = manifest.join(fetched, ["url", "path"], "left").join(writes, "path", "left")
     outcome = (F.when(F.col("ok").isNull(), F.lit("not_attempted"))
                .when(F.col("write_outcome") == "written", F.lit("written"))
                .otherwise(F.lit("failed")))

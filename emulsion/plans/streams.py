@@ -30,7 +30,7 @@ def stream_class_counts(spark: SparkSession, root: str) -> DataFrame:
     changes, checkpoint = _folders(spark, "stream-class-counts")
     rules = Tables(spark, root).medium_rules
     jobs.class_counts(spark, table_path(root, "images"), rules, changes, checkpoint).awaitTermination()
-    return jobs.current_state(spark, changes, ["new_medium"]).select("new_medium", "n")
+    return jobs.current_state(spark, changes, ["new_medium"], jobs.CLASS_COUNTS).select("new_medium", "n")
 
 
 STREAM_CLASS_COUNTS_SQL = CLASS_STATS_SQL
@@ -40,7 +40,7 @@ def stream_log_activity(spark: SparkSession, root: str) -> DataFrame:
     """Attempts per (day, action, status), kept current as the log grows, late rows included."""
     changes, checkpoint = _folders(spark, "stream-log-activity")
     jobs.log_activity(spark, table_path(root, "action_log"), changes, checkpoint).awaitTermination()
-    return jobs.current_state(spark, changes, ["day", "action", "status"]).select("day", "action", "status", "n")
+    return jobs.current_state(spark, changes, ["day", "action", "status"], jobs.LOG_ACTIVITY).select("day", "action", "status", "n")
 
 
 STREAM_LOG_ACTIVITY_SQL = f"""SELECT day, action, status, count(*)::BIGINT AS n FROM (
@@ -52,5 +52,5 @@ def stream_item_records(spark: SparkSession, root: str) -> DataFrame:
     """Records from item-page fetches arriving in any order; older late fetches never win."""
     changes, checkpoint = _folders(spark, "stream-item-records")
     jobs.item_records(spark, table_path(root, "page_snapshots"), changes, checkpoint).awaitTermination()
-    state = jobs.current_state(spark, changes, ["page_url"])
+    state = jobs.current_state(spark, changes, ["page_url"], jobs.ITEM_RECORDS)
     return state.where(F.col("is_record")).select("page_url", "source", "id", "url", "medium")

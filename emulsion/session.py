@@ -45,9 +45,9 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
 
     This is ``spark.checkpoint.dir`` (or a checkpoint folder already set on the context).
     On a cluster it must be storage every executor can reach.  Only when neither is set is
-    a folder of our own installed: ``fallback`` when given (tests), else a fresh temporary
-    folder for a ``local`` master (one machine, so its disk is shared by all tasks), else a
-    folder under the SQL warehouse directory, which a cluster keeps on shared storage.
+    a folder of our own installed: ``fallback`` when given, or a fresh temporary folder for a
+    ``local`` master (one machine, so its disk is shared by all tasks).  On a cluster a missing
+    setting is an error: executors would write to disks that no other machine can read.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,11 +57,9 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     if current.isDefined():
         return current.get()
     if fallback is None:
-        if sc.master.startswith("local"):
-            fallback = tempfile.mkdtemp(prefix="emulsion-checkpoints-")
-        else:
-            warehouse = spark.conf.get("spark.sql.warehouse.dir")
-            fallback = warehouse.rstrip("/") + "/emulsion-checkpoints"
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that every machine of the cluster shares")
+        fallback = tempfile.mkdtemp(prefix="emulsion-checkpoints-")
     sc.setCheckpointDir(fallback)
     return sc._jsc.sc().getCheckpointDir().get()
 

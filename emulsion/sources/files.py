@@ -136,23 +136,24 @@ def upsert_table(updates: DataFrame, path: str, keys: list[str]) -> int:
     """
     from pyspark.sql import functions as F
 
-    from emulsion.sources.tables import path_exists
+    from emulsion.sources.tables import read_or_empty
 
     spark = updates.sparkSession
-    current = 0
-    if path_exists(spark, path):
-        current = spark.read.parquet(path).agg(F.max(VERSION_COL)).first()[0] or 0
+    current = read_or_empty(spark, path, f"{VERSION_COL} long").agg(F.max(VERSION_COL)).first()[0] or 0
     version = int(current) + 1
     updates.select(*updates.columns, F.lit(version).cast("long").alias(VERSION_COL)) \
         .write.mode("append").parquet(path)
     return version
 
 
-def read_upserted(spark, path: str, keys: list[str]) -> DataFrame:
-    """The current rows of an upserted table: per key, the row of the newest version."""
+def read_upserted(spark, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
+    """The current rows of an upserted table: per key, the row of the newest version.  With its
+    ``schema``, a table that never got a row reads as empty."""
     from pyspark.sql import functions as F
 
-    table = spark.read.parquet(path)
+    from emulsion.sources.tables import read_or_empty
+
+    table = read_or_empty(spark, path, f"{schema}, {VERSION_COL} long") if schema else spark.read.parquet(path)
     cols = [c for c in table.columns if c != VERSION_COL]
     rest = [c for c in cols if c not in keys]
     newest = table.groupBy(*keys).agg(F.max_by(F.struct(*rest), VERSION_COL).alias("v"))

@@ -1,11 +1,11 @@
 """Stored page fetches: choosing each URL's latest fetch, and reading HTML tags from it.
 
 A page table has one row per fetch: ``(url, fetched_at, http_status, html, error)``.
-Refetches, error bodies and late rows are normal, so every job first reduces the table to
-each URL's latest fetch (one partially aggregated shuffle on ``url``) and only then looks
-inside the HTML.
+Refetches, error bodies and late rows are normal, so every job reduces the table to each
+URL's latest fetch (one partially aggregated shuffle on ``url``).  Tags are read before that,
+where the page is scanned, so that no page body is sorted or shuffled.
 
-Tag reading runs once per page in a ``mapInPandas`` stage with the standard library's
+Tag reading runs once per fetch in a Pandas UDF with the standard library's
 HTML tokenizer (``html.parser``): tag and attribute names are lower-cased, quoted and
 unquoted values are accepted, character references are decoded, and comments and the
 insides of ``script`` and ``style`` hold no tags.  Only the tags a caller asks for leave
@@ -15,15 +15,13 @@ the Python stage, as ``array<struct<tag, attrs map>>`` in document order; everyt
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emulsion.session import ship_package
-
 TAGS_TYPE = "array<struct<tag:string,attrs:map<string,string>>>"
 # the tags the catalogue jobs read: links on listing pages, metadata and asset links on items
 DEFAULT_TAGS = ("a", "meta", "link")
@@ -35,21 +33,25 @@ def good_fetch() -> Column:
         & F.col("html").isNotNull()
 
 
-def latest_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Each URL's latest fetch, with a ``good`` flag.
+def latest_fetches(snapshots: DataFrame, *content: Column) -> DataFrame:
+    """``url, fetched_at, http_status, error, good`` of each URL's latest fetch, and the
+    ``content`` columns, which are computed where the fetch is read.
 
-    The latest fetch has the greatest ``fetched_at``; at equal times a good fetch wins over
-    a bad one, then the longer body, then the greater SHA-256 digest of the body (so exact
-    repeats collapse and the choice never depends on row order).  ``max_by`` is reduced
-    map-side, so a URL fetched many times sends one row per task to the shuffle.
+    At equal times a good fetch wins over a bad one, then the longer body, then the greater
+    SHA-256 digest of the body (so exact repeats collapse and the choice never depends on
+    row order).  Only what ``content`` names of a body crosses the shuffle.
     """
-    rows = snapshots.select("url", "fetched_at", "http_status", "html", "error",
-                            good_fetch().alias("good"))
-    order = F.struct(F.col("fetched_at"), F.col("good"), F.coalesce(F.length("html"), F.lit(-1)),
+    order = F.struct(F.col("fetched_at"), good_fetch().alias("good"), F.coalesce(F.length("html"), F.lit(-1)),
                      F.sha2("html", 256), F.col("http_status"), F.col("error"))
-    value = F.struct("fetched_at", "http_status", "html", "error", "good")
-    return (rows.groupBy("url").agg(F.max_by(value, order).alias("s"))
-            .select("url", "s.fetched_at", "s.http_status", "s.html", "s.error", "s.good"))
+    rows = snapshots.select("url", "fetched_at", "http_status", "error", good_fetch().alias("good"), *content,
+                            order.alias("__order"))
+    value = F.struct(*[c for c in rows.columns if c not in ("url", "__order")])
+    return rows.groupBy("url").agg(F.max_by(value, "__order").alias("s")).select("url", "s.*")
+
+
+def latest_snapshots(snapshots: DataFrame) -> DataFrame:
+    """Each URL's latest fetch with its body, and a ``good`` flag."""
+    return latest_fetches(snapshots, F.col("html")).select("url", "fetched_at", "http_status", "html", "error", "good")
 
 
 class _TagReader(HTMLParser):
@@ -84,38 +86,24 @@ def read_tags(html: str | None, wanted: Sequence[str] = DEFAULT_TAGS) -> list[di
 TagReader = Callable[[str], list]
 
 
-def with_tags(pages: DataFrame, html_col: str = "html", wanted: Sequence[str] = DEFAULT_TAGS,
-              keep: Sequence[str] = ("url",), readers: Mapping[str, TagReader] | None = None,
-              reader_col: str | None = None) -> DataFrame:
-    """``keep`` columns plus ``tags`` (the wanted tags of ``html_col``); the body is dropped.
+def page_tags(html: Column, site: Column, wanted: Sequence[str] = DEFAULT_TAGS,
+              readers: Mapping[str, TagReader] | None = None) -> Column:
+    """The wanted tags of a body column.
 
-    ``readers`` maps values of ``reader_col`` (a site name, say) to a function that reads
-    a body its own way and returns tags in the same shape; other rows use the tokenizer.
-    Select and filter the pages before calling this: the Python stage is opaque to the
-    optimizer, and only the columns passed in cross into Python.
+    ``readers`` maps values of ``site`` to a function that reads a body its own way and
+    returns tags in the same shape; of such a page the tokenizer only reads the links.
     """
-    keep = list(keep)
-    in_types = {f.name: f.dataType.simpleString() for f in pages.schema.fields}
-    schema = ", ".join([f"{c} {in_types[c]}" for c in keep] + [f"tags {TAGS_TYPE}"])
-    wanted = tuple(wanted)
-    readers = dict(readers or {})
-    extra = [reader_col] if readers and reader_col not in keep else []
-
-    def read(html, key):
-        fn = readers.get(key) if readers else None
-        if fn is None or html is None:
-            return read_tags(html, wanted)
-        return fn(html)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = pdf[keep].copy()
-            keys = pdf[reader_col] if readers else [None] * len(pdf)
-            out["tags"] = [read(h, k) for h, k in zip(pdf[html_col], keys)]
-            yield out
-
-    ship_package(pages.sparkSession)
-    return pages.select(*keep, *extra, html_col).mapInPandas(run, schema)
+    readers, wanted = dict(readers or {}), tuple(wanted)
+
+    @F.pandas_udf(TAGS_TYPE)
+    def read(bodies: pd.Series, sites: pd.Series) -> pd.Series:
+        out = []
+        for body, name in zip(bodies, sites):
+            own = readers.get(name) if body is not None else None
+            out.append(read_tags(body, ("a",)) + own(body) if own else read_tags(body, wanted))
+        return pd.Series(out, dtype=object)
+
+    return read(html, site)
 
 
 # ----------------------------------------------------------------------------------------

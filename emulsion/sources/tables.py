@@ -65,7 +65,7 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isFile()
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a Parquet table that may not exist yet; a missing table is an empty typed frame."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -11,30 +11,30 @@ old files and a restarted query resumes from its checkpoint without double count
 * ``log_activity``: attempts per (day, action, status).  Late rows count in their own day;
   there is no watermark, because the state is one row per day and outcome and stays small.
 * ``item_records``: records from page fetches arriving in any order.  Per URL only the
-  fetch with the greatest ``fetched_at`` counts, however late it arrives: a custom
-  stateful operator (``applyInPandasWithState``) keeps each URL's best ordering key (not
-  its body) and passes a fetch on only when it beats that key.
+  fetch with the greatest ``fetched_at`` counts, however late it arrives.  The state keeps
+  the tags of that fetch, never its body.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emulsion.functions.medium import classify
 from emulsion.operators import harvest as hv
 from emulsion.operators.ledger import daily_activity
-from emulsion.session import ship_package
-from emulsion.sources.pages import good_fetch
-from emulsion.sources.tables import SCHEMAS, path_is_file
+from emulsion.sources.tables import SCHEMAS, path_is_file, read_or_empty
 
 BATCH_COL = "__batch"
 
+# Columns of the change tables, for ``current_state``.
+CLASS_COUNTS = "new_medium string, n long"
+LOG_ACTIVITY = "day date, action string, status string, n long"
+ITEM_RECORDS = "page_url string, is_record boolean, source string, id string, url string, medium string"
+
 
 def read_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
     """A Parquet table (a folder of files, or one file) read as a stream of appended files."""
@@ -55,9 +55,10 @@ def _append_changes(out_path: str, prepare: Callable[[DataFrame], DataFrame] | N
     return write
 
 
-def current_state(spark: SparkSession, changes_path: str, keys: Sequence[str]) -> DataFrame:
-    """The newest change per key of a change table (a re-run batch id is counted once)."""
-    changes = spark.read.parquet(changes_path)
+def current_state(spark: SparkSession, changes_path: str, keys: Sequence[str], schema: str) -> DataFrame:
+    """The newest change per key of a change table with the columns of ``schema`` (a re-run
+    batch id is counted once).  A stream that has seen no row gives an empty table."""
+    changes = read_or_empty(spark, changes_path, f"{schema}, {BATCH_COL} long")
     cols = [c for c in changes.columns if c != BATCH_COL]
     value = F.struct(*[c for c in cols if c not in keys])
     latest = changes.groupBy(*keys).agg(F.max_by(value, F.col(BATCH_COL)).alias("v"))
@@ -83,7 +84,7 @@ def _start(stream: DataFrame, changes_path: str, checkpoint: str, output_mode: s
 def class_counts(spark: SparkSession, images_path: str, rules: DataFrame, changes_path: str,
                  checkpoint: str, max_files_per_trigger: int | None = None, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Keep image rows per class current; read with ``current_state(..., ["new_medium"])``."""
+    """Keep image rows per class current; read with ``current_state(..., ["new_medium"], CLASS_COUNTS)``."""
     images = read_stream(spark, images_path, SCHEMAS["images"], max_files_per_trigger)
     counts = (classify(images.select("medium"), "medium", rules, "new_medium")
               .groupBy("new_medium").agg(F.count(F.lit(1)).alias("n")))
@@ -105,37 +106,10 @@ def log_activity(spark: SparkSession, log_path: str, changes_path: str, checkpoi
 # ----------------------------------------------------------------------------------------
 # Item records from page fetches
 
-_LATEST_FIELDS = ("url string, fetched_at timestamp, http_status int, html string, error string, good boolean, "
-                  "fetched_us long, body_len long, digest string")
-_STATE_FIELDS = "fetched_us long, good boolean, body_len long, digest string"
-_KEY = ["fetched_us", "good", "body_len", "digest"]
-
-
-def _newest_fetch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit this URL's fetch only when it beats every fetch seen before it.
-
-    The ordering key (time, good before bad, longer body, body digest) is computed natively
-    before this step, as in ``latest_snapshots``; here it is only compared.
-    """
-    best, best_key = None, None
-    for pdf in batches:
-        keys = list(zip(*(pdf[c].tolist() for c in _KEY)))
-        i = max(range(len(keys)), key=keys.__getitem__)
-        if best_key is None or keys[i] > best_key:
-            best, best_key = pdf.iloc[[i]], keys[i]
-    if best is None:
-        return
-    if state.exists and best_key <= tuple(state.get):
-        return
-    # the state keeps the ordering key only, never the page body
-    state.update(best_key)
-    yield best
-
-
 def _records_of(latest: DataFrame, profiles: Sequence[hv.SiteProfile]) -> DataFrame:
     """Per changed URL: its record fields, null when its newest fetch gives no record."""
     source = hv.item_page_profile(F.col("url"), profiles)
-    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "html")
+    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "good", "tags")
     details = hv.parse_items(items.where(F.col("source").isNotNull()), profiles)
     ok = hv.item_reason().isNull()
     return details.select(F.col("item_url").alias("page_url"), ok.alias("is_record"),
@@ -148,15 +122,8 @@ def item_records(spark: SparkSession, snapshots_path: str, changes_path: str, ch
                  max_files_per_trigger: int | None = None, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
     """Keep one record per item page current from its newest fetch; read with
-    ``current_state(..., ["page_url"])`` and keep ``is_record`` rows."""
-    ship_package(spark)
+    ``current_state(..., ["page_url"], ITEM_RECORDS)`` and keep ``is_record`` rows."""
     snaps = read_stream(spark, snapshots_path, SCHEMAS["page_snapshots"], max_files_per_trigger)
-    rows = snaps.select("url", "fetched_at", "http_status", "html", "error", good_fetch().alias("good"),
-                        F.unix_micros("fetched_at").alias("fetched_us"),
-                        F.coalesce(F.length("html"), F.lit(-1)).cast("long").alias("body_len"),
-                        F.coalesce(F.sha2("html", 256), F.lit("")).alias("digest"))
-    rows = rows.where(hv.item_page_profile(F.col("url"), profiles).isNotNull())
-    newest = rows.groupBy("url").applyInPandasWithState(
-        _newest_fetch, _LATEST_FIELDS, _STATE_FIELDS, "append", GroupStateTimeout.NoTimeout)
-    return _start(newest, changes_path, checkpoint, "append", lambda b: _records_of(b, profiles),
+    items = snaps.where(hv.item_page_profile(F.col("url"), profiles).isNotNull())
+    return _start(hv.read_pages(items, profiles), changes_path, checkpoint, "update", lambda b: _records_of(b, profiles),
                   available_now, processing_time)

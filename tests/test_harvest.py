@@ -108,7 +108,7 @@ def test_item_details_on_made_up_pages(spark):
         (base + "88", ts, 200, "<link type='image/tif' href='ok'>", None),
         (base + "88", later, 503, "busy", None),
     ]
-    latest = latest_snapshots(spark.createDataFrame(snaps, SCHEMAS["page_snapshots"]))
+    latest = hv.read_pages(spark.createDataFrame(snaps, SCHEMAS["page_snapshots"]))
     wanted = latest.select(latest.url.alias("item_url"))
     got = {r["item_url"]: r for r in hv.item_details(wanted, latest).collect()}
     first = got[base + "0012"]
@@ -145,7 +145,7 @@ def test_site_with_its_own_extractor(spark):
         ("https://archive.valley-history.example/record/7", ts, 200,
          "<meta name='dc.format' content='Albumen print'><link type='image/tif' href='https://v.example/7.tif'>", None),
     ], SCHEMAS["page_snapshots"])
-    got = {r["page_url"]: tuple(r)[1:] for r in hv.site_records(latest_snapshots(snaps), profiles).collect()}
+    got = {r["page_url"]: tuple(r)[1:] for r in hv.site_records(hv.read_pages(snaps, profiles), profiles).collect()}
     assert got == {
         "https://hill.example/item/ab12/": ("HillsideCrawler", "ab12", "https://hill.example/m.tif", "Salt print"),
         "https://archive.valley-history.example/record/7": ("ValleyArchiveCrawler", "7", "https://v.example/7.tif",
@@ -197,7 +197,7 @@ def test_listing_page_links(spark):
                                      "search_id long, page int, url string, source string")
     snaps = spark.createDataFrame([("https://c.example.org/?p=1", dt.datetime(2024, 1, 1), 200, page, None)],
                                   SCHEMAS["page_snapshots"])
-    links = hv.listing_links(frontier, latest_snapshots(snaps), (site,))
+    links = hv.listing_links(frontier, hv.read_pages(snaps, (site,)), (site,))
     assert sorted(r["link"] for r in links.collect()) == ["https://c.example.org/item/007/",
                                                           "https://c.example.org/item/8/?a=1&b=2"]
 

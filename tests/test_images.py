@@ -152,7 +152,7 @@ def test_balance_classes_on_catalogue(spark):
 
 
 def test_map_images_keeps_labels(spark, files):
-    lab = fileops.labelled_files(files).join(files.select("path", "content"), "path")
+    lab = fileops.labelled_files(files)
     out = imaging.map_images(lab, imaging.flip_horizontal, "label").collect()
     by_path = {r["path"]: r for r in out}
     pix = _rgb(CASES["IMAGES/BALANCED/TRAIN/A/f0.png"])

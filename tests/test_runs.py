@@ -133,10 +133,32 @@ def test_harvest_rerun_adds_nothing(spark):
     assert log1.count() > 0 and images1.count() > 0
     assert images1.join(t.images, ["source", "id", "url"], "left_semi").count() == 0
     assert log1.groupBy("action", "url").count().where("count > 1").count() == 0
-    t2 = _with(t, action_log=t.action_log.unionByName(log1), images=t.images.unionByName(images1))
-    out2 = scratch_path(spark, "t-harvest")
-    assert runs.harvest_run(t2, out2, run_ts="2025-07-02 10:00:00").count() == 0
-    assert spark.read.parquet(os.path.join(out2, "images.parquet")).count() == 0
+    n = images1.count()
+    assert runs.harvest_run(t, out1, run_ts="2025-07-02 10:00:00").count() == 0
+    assert spark.read.parquet(os.path.join(out1, "images.parquet")).count() == n
+
+
+@pytest.mark.parametrize("stop_at", ["images.parquet", "runs/links.parquet", "action_log.parquet"])
+def test_stopped_harvest_goes_on_in_the_same_folder(spark, monkeypatch, stop_at):
+    t = Tables(spark, data_root("0.001"))
+    whole, broken = scratch_path(spark, "t-harvest"), scratch_path(spark, "t-harvest")
+    runs.harvest_run(t, whole, run_ts="2025-07-01 10:00:00")
+
+    def save_then_stop(df, path, mode="append"):
+        save_table(df, path, mode)
+        if stop_at in path:
+            raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(runs, "save_table", save_then_stop)
+        with pytest.raises(KeyboardInterrupt):
+            runs.harvest_run(t, broken, run_ts="2025-07-01 10:00:00")
+    runs.harvest_run(t, broken, run_ts="2025-07-01 10:00:00")
+    for name in ("images", "action_log", "page_snapshots"):
+        def rows(root):
+            table = spark.read.schema(SCHEMAS[name]).parquet(os.path.join(root, f"{name}.parquet"))
+            return sorted(map(repr, table.select(*SCHEMAS[name].names).collect()))
+        assert rows(broken) == rows(whole), name
 
 
 def test_acquire_writes_logs_backs_up_and_resumes(spark):
@@ -162,6 +184,8 @@ def test_acquire_writes_logs_backs_up_and_resumes(spark):
     outcomes = {r["url"]: (r["outcome"], r["reason"]) for r in runs.download_outcomes(spark, out).collect()}
     assert outcomes == {r["url"]: ("written", None) if r["status"] == "SUCCESS" else ("failed", "not_image")
                         for r in rows}
+    again = runs.acquire_run(t, out, n=5, run_ts="2025-07-02 12:00:00", mirror=mirror)
+    assert again.join(log, "url", "left_semi").count() == 0
     t2 = _with(t, action_log=t.action_log.unionByName(log))
     plan2, _ = dlops.plan_downloads(t2.images, t2.action_log, t2.medium_rules, t2.classes, n=5)
     assert plan2.join(plan, "url", "left_semi").count() == 0

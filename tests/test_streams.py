@@ -37,7 +37,7 @@ def test_class_counts_stream(spark, tables):
     src = split_into_files(tables.images, os.path.join(base, "images"), 5, 3)
     run(jobs.class_counts(spark, src, tables.medium_rules, os.path.join(base, "out"), os.path.join(base, "ck"),
                           max_files_per_trigger=1))
-    got = {r["new_medium"]: r["n"] for r in jobs.current_state(spark, os.path.join(base, "out"), ["new_medium"]).collect()}
+    got = {r["new_medium"]: r["n"] for r in jobs.current_state(spark, os.path.join(base, "out"), ["new_medium"], jobs.CLASS_COUNTS).collect()}
     want = {r["new_medium"]: r["n"] for r in mapping.class_stats(tables.images, tables.medium_rules).collect()}
     assert got == want
 
@@ -47,7 +47,7 @@ def test_log_activity_counts_late_rows(spark, tables):
     src = split_into_files(tables.action_log, os.path.join(base, "log"), 4, 9)
     run(jobs.log_activity(spark, src, os.path.join(base, "out"), os.path.join(base, "ck"), max_files_per_trigger=1))
     got = {(r["day"], r["action"], r["status"]): r["n"]
-           for r in jobs.current_state(spark, os.path.join(base, "out"), ["day", "action", "status"]).collect()}
+           for r in jobs.current_state(spark, os.path.join(base, "out"), ["day", "action", "status"], jobs.LOG_ACTIVITY).collect()}
     want = {(r["day"], r["action"], r["status"]): r["n"] for r in ledger.daily_activity(tables.action_log).collect()}
     assert got == want
 
@@ -57,9 +57,9 @@ def test_item_records_newest_fetch_wins_in_any_order(spark, tables):
     src = split_into_files(tables.page_snapshots, os.path.join(base, "pages"), 6, 5)
     out, ck = os.path.join(base, "out"), os.path.join(base, "ck")
     run(jobs.item_records(spark, src, out, ck, max_files_per_trigger=1))
-    state = jobs.current_state(spark, out, ["page_url"]).where("is_record")
+    state = jobs.current_state(spark, out, ["page_url"], jobs.ITEM_RECORDS).where("is_record")
     got = {tuple(r) for r in state.select("page_url", "source", "id", "url", "medium").collect()}
-    want = {tuple(r) for r in hv.site_records(latest_snapshots(tables.page_snapshots)).collect()}
+    want = {tuple(r) for r in hv.site_records(hv.read_pages(tables.page_snapshots)).collect()}
     assert got == want
 
 
@@ -74,8 +74,8 @@ def test_item_records_restart_resumes_from_checkpoint(spark, tables):
     # older fetches arrive after a restart; they must not replace newer ones
     second.write.mode("append").parquet(folder)
     run(jobs.item_records(spark, folder, out, ck))
-    state = jobs.current_state(spark, out, ["page_url"]).where("is_record")
+    state = jobs.current_state(spark, out, ["page_url"], jobs.ITEM_RECORDS).where("is_record")
     got = {tuple(r) for r in state.select("page_url", "source", "id", "url", "medium").collect()}
-    want = {tuple(r) for r in hv.site_records(latest_snapshots(snaps)).collect()}
+    want = {tuple(r) for r in hv.site_records(hv.read_pages(snaps)).collect()}
     assert got == want
     assert spark.read.schema(SCHEMAS["page_snapshots"]).parquet(folder).count() == snaps.count()
