@@ -36,11 +36,11 @@ def rule_list(rules: DataFrame) -> Column:
     return rules.agg(F.sort_array(F.collect_list(F.struct("rule_pos", "test", "pattern", "target")))).scalar()
 
 
-def first_match(normalised: Column, ordered: Column) -> Column:
-    """The target of the first rule of a ``rule_list`` column that matches the cleaned text.
+def matching_rules(normalised: Column, ordered: Column) -> Column:
+    """The rules of a ``rule_list`` column that match the cleaned text, in their order.
 
     ``contains`` is a plain substring test, ``equals`` an exact comparison; any other test
-    fails the job.  No match and a null text both give UNDEFINED.
+    fails the job.  A null text matches nothing.
     """
     def matches(rule: Column) -> Column:
         return (F.when(rule["test"] == "contains", F.instr(normalised, rule["pattern"]) > 0)
@@ -48,7 +48,12 @@ def first_match(normalised: Column, ordered: Column) -> Column:
                 .otherwise(F.raise_error(F.concat(F.lit("unknown rule test "), F.coalesce(rule["test"], F.lit("null"))))
                            .cast("boolean")))
 
-    return F.coalesce(F.get(F.filter(ordered, matches), 0)["target"], F.lit(UNDEFINED))
+    return F.filter(ordered, matches)
+
+
+def first_match(normalised: Column, ordered: Column) -> Column:
+    """The target of the first matching rule, UNDEFINED when none matches."""
+    return F.coalesce(F.get(matching_rules(normalised, ordered), 0)["target"], F.lit(UNDEFINED))
 
 
 def classify(df: DataFrame, medium_col: str, rules: DataFrame, out_col: str = "class",

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from emulsion.functions.urls import asset_path, safe_key
 from emulsion.operators.mapping import allowed_images
+from emulsion.session import scratch_path
+from emulsion.sources.fetch import asset_fault
 
 DEFAULT_QUOTA = 250
 
@@ -120,6 +122,36 @@ def download_quota(owners: DataFrame, n: int = DEFAULT_QUOTA, buckets: int = QUO
     return head.withColumn("rank", F.row_number().over(outer).cast("int")).where(F.col("rank") <= n)
 
 
+def rank_owners(owners: DataFrame) -> DataFrame:
+    """Every owner with its ``rank`` in its class by (source, id, url).
+
+    One class may hold most owners, so no window covers a whole class.  The owners are written
+    in range partitions; a rank is the place within the partition plus the class's rows in
+    earlier partitions.
+    """
+    order = ["source", "id", "url"]
+    path = scratch_path(owners.sparkSession, "ordered-owners")
+    parts = owners.repartitionByRange("class", *order).withColumn("part", F.spark_partition_id())
+    parts.write.parquet(path)
+    rows = owners.sparkSession.read.schema(parts.schema).parquet(path)
+    before = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy("class", "part").agg(F.count(F.lit(1)).alias("n"))
+    offsets = counts.select("class", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("class", "part").orderBy(*order))
+    return (rows.withColumn("place", place).join(offsets, ["class", "part"])
+            .withColumn("rank", (F.col("before") + F.col("place")).cast("int")).drop("part", "place", "before"))
+
+
+def audit_downloads(log: DataFrame, fetches: DataFrame) -> DataFrame:
+    """URLs logged as downloaded whose stored fetches are all unusable, with the latest fetch
+    and its fault.  Bodies are judged where they are read and never shuffled."""
+    believed = log.where((F.col("action") == "download") & (F.col("status") == "SUCCESS")).select("url")
+    seen = fetches.select("url", "fetched_at", "http_status", "error", asset_fault().alias("reason"))
+    latest = seen.groupBy("url").agg(F.max(F.struct("fetched_at", "http_status", "error", "reason")).alias("f"),
+                                     F.count_if(F.col("reason").isNull()).alias("usable"))
+    return latest.where(F.col("usable") == 0).join(believed, "url", "left_semi").select("url", "f.*")
+
+
 def asset_paths(allowed: DataFrame) -> DataFrame:
     """Relative file path of every distinct allowed (source, id, url, class)."""
     rows = allowed.where(F.col("url").isNotNull()).select("source", "id", "url", "class").distinct()

@@ -166,12 +166,18 @@ def map_images(files: DataFrame, fn: Callable[[np.ndarray], np.ndarray], label_c
     return out.where(F.col("error").isNull()).select("path", label_col, "height", "width", "pixels")
 
 
+def read_features(files: DataFrame, backbone: Callable[[np.ndarray], np.ndarray],
+                  extra_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Pooled backbone ``features`` of every file, or the ``error`` of one that isn't an image."""
+    def step(pix, row):
+        return {"features": np.asarray(backbone(pix), dtype=np.float32).reshape(-1)}
+    return map_pixels(files, step, "features array<float>", extra_cols=extra_cols)
+
+
 def extract_features(files: DataFrame, backbone: Callable[[np.ndarray], np.ndarray],
                      extra_cols: tuple[str, ...] = ()) -> DataFrame:
     """Run a frozen backbone over every decodable image; output pooled feature vectors."""
-    def step(pix, row):
-        return {"features": np.asarray(backbone(pix), dtype=np.float32).reshape(-1)}
-    out = map_pixels(files, step, "features array<float>", extra_cols=extra_cols)
+    out = read_features(files, backbone, extra_cols)
     return out.where(F.col("error").isNull()).select("path", *extra_cols, "features")
 
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emulsion.functions.logtime import format_log_time, parse_log_time, parse_log_time_ltz
+from emulsion.functions.logtime import parse_log_time, parse_log_time_ltz
+from emulsion.functions.urls import item_id
+from emulsion.operators.mapping import with_class
 
 PAGE_PROCESS = "page process"
 IMAGE_PROCESS = "image process"
@@ -60,6 +62,22 @@ def daily_activity(log: DataFrame) -> DataFrame:
             .groupBy("day", "action", "status").agg(F.count(F.lit(1)).alias("n")))
 
 
+def harvest_growth(images: DataFrame, log: DataFrame, rules: DataFrame) -> DataFrame:
+    """Records each run added, per source and class.
+
+    A source's item rows of one calendar day are one run, and an item was added by the first
+    run that logged it as a success.  An item whose records fall in several classes counts
+    once in each."""
+    rows = log.where((F.col("action") == IMAGE_PROCESS) & (F.col("status") == SUCCESS))
+    added = (rows.select("source", item_id("url").alias("id"), F.to_date(parse_log_time("date")).alias("run_date"))
+             .where(F.col("id").isNotNull() & F.col("run_date").isNotNull())
+             .groupBy("source", "id").agg(F.min("run_date").alias("run_date")))
+    held = with_class(images.select("source", "id", "medium").distinct(), rules, "class")
+    held = held.select("source", "id", "class").distinct()
+    return (held.join(added, ["source", "id"]).groupBy("run_date", "source", "class")
+            .agg(F.count(F.lit(1)).alias("records")))
+
+
 def harvest_progress(images: DataFrame, log: DataFrame) -> DataFrame:
     """Per crawler: records held, distinct catalogue IDs, item pages processed or failed
     (an item counts as failed only when none of its attempts succeeded) and listing pages

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.functions.medium import REMOVE, UNDEFINED, class_position, classify, normalise_medium
+from emulsion.functions.medium import (REMOVE, UNDEFINED, class_position, classify, matching_rules, normalise_medium,
+                                       rule_list)
 
 
 def scan_images(images: DataFrame) -> DataFrame:
@@ -72,6 +73,19 @@ def undefined_mediums(images: DataFrame, rules: DataFrame) -> DataFrame:
             .select("old_medium", "n"))
 
 
+def rule_usage(images: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: image rows it matches, image rows it decides as the first match, and the
+    distinct descriptions among those; zeros for a rule that matches nothing."""
+    counted = medium_counts(images).withColumns({"norm": normalise_medium("medium"), "ordered": rule_list(rules)})
+    hits = counted.select("n", F.posexplode(matching_rules(F.col("norm"), F.col("ordered"))).alias("place", "rule"))
+    used = hits.groupBy(F.col("rule.rule_pos").alias("rule_pos")).agg(
+        F.sum("n").alias("matched"), F.sum(F.when(F.col("place") == 0, F.col("n"))).alias("decided"),
+        F.count_if(F.col("place") == 0).alias("mediums"))
+    zero = F.lit(0).cast("bigint")
+    return rules.join(used, "rule_pos", "left").select(
+        "rule_pos", "test", "pattern", "target", *[F.coalesce(c, zero).alias(c) for c in ("matched", "decided", "mediums")])
+
+
 def with_class(images: DataFrame, rules: DataFrame, out_col: str) -> DataFrame:
     """Every image row with the class of its description.
 

@@ -53,11 +53,11 @@ def _vectors(df: DataFrame, size: int = FEATURE_SIZE) -> DataFrame:
 
 
 def fit_multiclass(train: DataFrame, max_iter: int = MAX_PASSES, reg: float = 1e-4,
-                   tol: float = TOLERANCE) -> PipelineModel:
+                   tol: float = TOLERANCE, size: int = FEATURE_SIZE) -> PipelineModel:
     """Softmax regression on (features, class_idx)."""
     lr = LogisticRegression(featuresCol="vec", labelCol="label_idx", family="multinomial",
                             maxIter=max_iter, regParam=reg, tol=tol)
-    data = _vectors(train).withColumn("label_idx", F.col("class_idx").cast("double"))
+    data = _vectors(train, size).withColumn("label_idx", F.col("class_idx").cast("double"))
     return PipelineModel(stages=[Pipeline(stages=[lr]).fit(data).stages[0]])
 
 

@@ -114,6 +114,25 @@ UNDEFINED_MEDIUMS_SQL = f"""WITH m AS ({MAPPED_COUNTS_SQL})
 SELECT old_medium, n FROM m WHERE new_medium = 'UNDEFINED'"""
 
 
+def rule_usage(spark: SparkSession, root: str) -> DataFrame:
+    """How many images and descriptions each labelling rule matches and decides, to find dead
+    and shadowed rules."""
+    t = Tables(spark, root)
+    return mapping.rule_usage(t.images, t.medium_rules)
+
+
+RULE_USAGE_SQL = f"""WITH m AS (
+  SELECT medium, {norm_sql('medium')} AS norm, n FROM (SELECT medium, count(*) AS n FROM images GROUP BY medium)),
+h AS (
+  SELECT r.rule_pos, m.n, row_number() OVER (PARTITION BY m.medium ORDER BY r.rule_pos) AS place
+  FROM m JOIN medium_rules r
+    ON (r.test = 'contains' AND contains(m.norm, r.pattern)) OR (r.test = 'equals' AND m.norm = r.pattern))
+SELECT r.rule_pos, r.test, r.pattern, r.target, coalesce(sum(h.n), 0)::BIGINT AS matched,
+       coalesce(sum(h.n) FILTER (WHERE place = 1), 0)::BIGINT AS decided,
+       count(*) FILTER (WHERE place = 1)::BIGINT AS mediums
+FROM medium_rules r LEFT JOIN h ON r.rule_pos = h.rule_pos GROUP BY ALL"""
+
+
 def allowed_images(spark: SparkSession, root: str) -> DataFrame:
     """Image rows whose class is one of the configured processes, with config_pos."""
     t = Tables(spark, root)

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emulsion.functions.urls import asset_path as path_of
+from emulsion.functions.urls import safe_key
 from emulsion.operators import downloads
 from emulsion.operators.downloads import DEFAULT_QUOTA
 from emulsion.operators.mapping import allowed_images
+from emulsion.plans import catalogue
 from emulsion.plans.sql_parts import classified_cte
+from emulsion.plans.runs import acquire_run, acquired_files, extended_log
+from emulsion.session import scratch_path
+from emulsion.sources.fetch import stored_assets
 from emulsion.sources.tables import Tables
 
 
@@ -152,3 +158,79 @@ RETRY_QUEUE_SQL = """WITH f AS (
   SELECT url FROM action_log WHERE action = 'download' AND url IS NOT NULL
   GROUP BY url HAVING count(*) FILTER (WHERE status = 'SUCCESS') = 0)
 SELECT DISTINCT i.source, i.id, i.url, true AS retry FROM images i JOIN f ON i.url = f.url"""
+
+
+def audit_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Downloads logged as successful although no usable file was ever served."""
+    t = Tables(spark, root)
+    return downloads.audit_downloads(t.action_log, t.asset_fetches)
+
+
+# the letters of "<!doctype html" or "<html" in hex, in either case, after white space
+_HTML_SQL = ("regexp_matches(hex(body), "
+             "'^(0[9A-D]|20)*3C(21[46]4[46]F[46]3[57]4[57]9[57]0[46]520)?[46]8[57]4[46]D[46]C')")
+_FAULT_SQL = f"""CASE WHEN error IS NOT NULL THEN 'error'
+  WHEN http_status IS NULL OR http_status NOT BETWEEN 200 AND 299 THEN 'status'
+  WHEN body IS NULL OR octet_length(body) = 0 THEN 'empty' WHEN {_HTML_SQL} THEN 'html' END"""
+
+AUDIT_DOWNLOADS_SQL = f"""WITH f AS (
+  SELECT url, fetched_at, http_status, error, {_FAULT_SQL} AS reason,
+         row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM asset_fetches)
+SELECT url, fetched_at, http_status, error, reason FROM f
+WHERE rn = 1 AND url NOT IN (SELECT url FROM f WHERE reason IS NULL)
+  AND url IN (SELECT url FROM action_log WHERE action = 'download' AND status = 'SUCCESS')"""
+
+
+def plan_reviewed_downloads(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The manifest of all pending assets, classed by the reviewed mediums table, so that
+    reviewers' decisions reach the downloads.  The mediums table and the manifest are written
+    under ``out_root``; a run with quota n takes ranks 1 to n of each class."""
+    t = Tables(spark, root)
+    out = out_root or scratch_path(spark, "reviewed-downloads")
+    mediums = catalogue.apply_reviewed_mappings(spark, root, f"{out}/mediums.parquet")
+    images = t.images.where(safe_key("source") & safe_key("id"))
+    owners = downloads.distinct_assets(images, t.action_log, t.medium_rules, t.classes, mediums=mediums,
+                                       keys=tuple(catalogue.MEDIUM_KEYS))
+    manifest = downloads.rank_owners(owners).select("class", "rank", "source", "id", "url",
+                                                    path_of("class", "source", "id", "url").alias("path"))
+    manifest.write.mode("overwrite").parquet(f"{out}/manifest.parquet")
+    return spark.read.schema(manifest.schema).parquet(f"{out}/manifest.parquet")
+
+
+_SAFE_SQL = "NOT (contains(source, '/') OR contains(source, '\\') OR contains(id, '/') OR contains(id, '\\'))"
+_PATH_SQL = f"class || '/' || source || '_' || id || '.' || ({_ext_sql('url')})"
+
+PLAN_REVIEWED_DOWNLOADS_SQL = f"""WITH a AS ({catalogue.APPLY_REVIEWED_MAPPINGS_SQL}),
+c AS (
+  SELECT i.source, i.id, i.url, c.class, c.config_pos
+  FROM images i JOIN a ON i.source = a.source AND i.id = a.id AND i.medium = a.medium JOIN classes c ON c.class = a.new_medium
+  WHERE i.url IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM action_log l WHERE l.action = 'download' AND l.url = i.url)),
+o AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY config_pos, source, id) AS rn FROM c WHERE {_SAFE_SQL})
+SELECT class, (row_number() OVER (PARTITION BY class ORDER BY source, id, url))::INTEGER AS rank, source, id, url,
+       {_PATH_SQL} AS path
+FROM o WHERE rn = 1"""
+
+
+def resume_downloads(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Carry on a download run: save every pending asset that the stored fetches answer, in
+    whatever format it was served, and log each one.  Run again on the same ``out_root``, it
+    finds nothing to do."""
+    t = Tables(spark, root)
+    out = out_root or scratch_path(spark, "downloads")
+    images = t.images.where(safe_key("source") & safe_key("id"))
+    owners = downloads.distinct_assets(images, extended_log(t, out), t.medium_rules, t.classes)
+    plan = (owners.join(t.asset_fetches.select("url"), "url", "left_semi")
+            .select("class", "source", "id", "url", path_of("class", "source", "id", "url").alias("path")))
+    log = acquire_run(t, out, plan=plan, mirror=stored_assets(t.asset_fetches))
+    return acquired_files(spark, out, log)
+
+
+RESUME_DOWNLOADS_SQL = f"""WITH {_ALLOWED_PENDING},
+o AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY config_pos, source, id) AS rn FROM pbc WHERE {_SAFE_SQL}),
+f AS (SELECT url, fetched_at, body, {_FAULT_SQL} IS NULL AS good FROM asset_fetches),
+b AS (SELECT url, bool_or(good) AS ok, arg_max(body, fetched_at) FILTER (WHERE good) AS body FROM f GROUP BY url)
+SELECT o.url, class, source, id, CASE WHEN ok THEN 'SUCCESS' ELSE 'FAILURE' END AS status,
+       CASE WHEN ok THEN {_PATH_SQL.replace('url', 'o.url')} END AS path,
+       CASE WHEN ok THEN octet_length(body)::BIGINT END AS length, CASE WHEN ok THEN sha256(body) END AS sha256
+FROM o JOIN b ON o.url = b.url WHERE rn = 1"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emulsion.operators import ledger
+from emulsion.plans.sql_parts import classified_cte
 from emulsion.sources.tables import Tables
 
 _STRICT_SQL = r"regexp_full_match(date, '\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2}')"
@@ -74,3 +75,18 @@ SELECT coalesce(h.source, l.source) AS source, coalesce(h.records, 0)::BIGINT AS
        coalesce(h.distinct_ids, 0)::BIGINT AS distinct_ids, coalesce(l.items_ok, 0)::BIGINT AS items_ok,
        coalesce(l.items_failed, 0)::BIGINT AS items_failed, coalesce(l.pages_done, 0)::BIGINT AS pages_done
 FROM h FULL JOIN l ON h.source = l.source"""
+
+
+def harvest_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Records each harvest run added, per source and class: which runs still bring new images."""
+    t = Tables(spark, root)
+    return ledger.harvest_growth(t.images, t.action_log, t.medium_rules)
+
+
+HARVEST_GROWTH_SQL = f"""WITH {classified_cte('images', 'medium')},
+a AS (SELECT source, nullif(regexp_extract(url, '/([0-9]+)', 1), '') AS id, CAST({_T_SQL} AS DATE) AS day
+      FROM action_log WHERE action = 'image process' AND status = 'SUCCESS'),
+f AS (SELECT source, id, min(day) AS run_date FROM a WHERE id IS NOT NULL AND day IS NOT NULL GROUP BY source, id)
+SELECT f.run_date, i.source, k.class, count(DISTINCT i.id)::BIGINT AS records
+FROM images i JOIN classified k ON i.medium IS NOT DISTINCT FROM k.medium
+JOIN f ON i.source = f.source AND i.id = f.id GROUP BY ALL"""

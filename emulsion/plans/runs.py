@@ -34,7 +34,7 @@ from emulsion.plans.harvest import DEFAULT_RUN_TS
 from emulsion.session import scratch_path
 from emulsion.sources import fetch as fx
 from emulsion.sources.files import copy_files, list_files, save_table, write_files
-from emulsion.sources.pages import latest_snapshots
+from emulsion.sources.pages import decoded_pages, latest_snapshots
 from emulsion.sources.tables import SCHEMAS, Tables, read_or_empty
 
 DOWNLOAD_FOLDER = "IMAGES/DOWNLOAD"
@@ -88,9 +88,12 @@ def fetch_asset_rows(plan: DataFrame, fetcher=None, mirror: DataFrame | None = N
     return fx.asset_outcome(fetched)
 
 
-def fetch_assets(plan: DataFrame, fetcher=None, mirror: DataFrame | None = None) -> DataFrame:
-    """Fetch the bytes of each planned asset, recording failures instead of error bodies."""
-    fetched = fetch_asset_rows(plan, fetcher, mirror)
+def fetch_assets(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch the bytes of each planned asset, recording failures instead of error bodies; the
+    stored fetches are replayed."""
+    t = Tables(spark, root)
+    plan, _ = dlops.plan_downloads(t.images, t.action_log, t.medium_rules, t.classes)
+    fetched = fetch_asset_rows(plan, mirror=fx.stored_assets(t.asset_fetches))
     return fetched.select("class", "source", "id", "url", "path", "http_status", "ok", "error",
                           F.length("body").cast("long").alias("bytes"))
 
@@ -192,7 +195,7 @@ def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=Non
     known = run.write(_newest(known, fetch(items, "items")), "runs/all_pages")
 
     # 3. records that the catalogue lacks
-    records = hv.item_records(todo, known, hints).select("source", "id", "url", "medium")
+    records = hv.item_records(todo, known, hints).groupBy("source", "id", "url").agg(F.min_by("medium", "link").alias("medium"))
     held = run.extended(t.images, "images").select(*[F.col(c).alias(f"_{c}") for c in ("source", "id", "url")])
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("source", "id", "url")]
     save_table(run.write(records.join(held, same, "left_anti"), "runs/records"), run.at("images"), "append")
@@ -211,11 +214,39 @@ def harvest_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return harvest_run(Tables(spark, root), scratch_path(spark, "harvest"), DEFAULT_RUN_TS)
 
 
+def continue_harvest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Carry on a stopped harvest from its images, log and stored pages until no stored page is
+    left to process; returns the images table it ends with.  New rows go to ``out_root``."""
+    t = Tables(spark, root)
+    out = out_root or scratch_path(spark, "harvest")
+    harvest_run(t, out)
+    return _Run(spark, out).extended(t.images, "images")
+
+
+def import_raw_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Read raw page responses as text by their character set and append them to the page store
+    ``store``, skipping fetches it already holds; returns the store's rows of these responses."""
+    responses = Tables(spark, root).page_responses
+    path = store or os.path.join(scratch_path(spark, "pages"), "page_snapshots.parquet")
+    fetch = ["url", "fetched_at"]
+    held = read_or_empty(spark, path, SCHEMAS["page_snapshots"]).select(*fetch)
+    new = responses.join(held, fetch, "left_anti").dropDuplicates(fetch)
+    save_table(decoded_pages(new).select(*PAGE_COLUMNS), path, "append")
+    pages = spark.read.schema(SCHEMAS["page_snapshots"]).parquet(path)
+    return pages.join(responses.select(*fetch), fetch, "left_semi").select("url", "fetched_at", "http_status", "html", "error")
+
+
 # ----------------------------------------------------------------------------------------
 # Acquisition
 
 
-FETCHED = "class string, source string, id string, url string, path string, ok boolean, error string, body binary"
+FETCHED = ("class string, source string, id string, url string, path string, ok boolean, error string, body binary, "
+           "length long, sha256 string")
+
+
+def extended_log(t: Tables, out_root: str) -> DataFrame:
+    """The action log of ``t`` with the rows that runs in the folder ``out_root`` appended."""
+    return _Run(t.spark, out_root).extended(t.action_log, "action_log")
 
 
 def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts: str | None = None,
@@ -235,7 +266,9 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     earlier = run.kept("runs/fetched", FETCHED).join(manifest.select("url", "path"), ["url", "path"], "left_semi")
     missing = manifest.join(earlier.select("url"), "url", "left_anti")
     fetched = run.write(fetch_asset_rows(missing, fetcher, mirror, delay_s=delay_s)
-                        .select("class", "source", "id", "url", "path", "ok", "error", "body"), "runs/fetched")
+                        .select("class", "source", "id", "url", "path", "ok", "error", "body",
+                                F.length("body").cast("long").alias("length"), F.sha2("body", 256).alias("sha256")),
+                        "runs/fetched")
     fetched = fetched.unionByName(earlier.select(*fetched.columns))
 
     files_root = os.path.join(out_root, "files")
@@ -261,7 +294,31 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     return rows
 
 
-def download_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
+def acquire_assets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Run a download over the stored fetches: files, backups and log; returns the log rows."""
+    t = Tables(spark, root)
+    return acquire_run(t, out_root or scratch_path(spark, "acquire"), run_ts=DEFAULT_RUN_TS,
+                       mirror=fx.stored_assets(t.asset_fetches))
+
+
+def acquired_files(spark: SparkSession, out_root: str, log: DataFrame) -> DataFrame:
+    """Per URL of the ``log`` rows one run appended: its owner and status, and the path, length
+    and digest of the saved file."""
+    fetched = read_or_empty(spark, os.path.join(out_root, "runs", "fetched.parquet"), f"{FETCHED}, run string")
+    newest = fetched.groupBy("url").agg(F.max_by(F.struct("class", "source", "id", "path", "length", "sha256"), "run").alias("f"))
+    rows = log.select("url", "status").join(newest, "url")
+    saved = [F.when(F.col("status") == SUCCESS, F.col(f"f.{c}")).alias(c) for c in ("path", "length", "sha256")]
+    return rows.select("url", "f.class", "f.source", "f.id", "status", *saved)
+
+
+def download_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Run a download over the stored fetches and report each planned asset's outcome."""
+    out = scratch_path(spark, "acquire")
+    acquire_assets(spark, root, out)
+    return run_outcomes(spark, out)
+
+
+def run_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
     """Per asset of the latest download run in the folder ``out_root``: its class, path and
     outcome ('written', 'failed' with the reason, or 'not_attempted' when the run had no
     answer for it)."""

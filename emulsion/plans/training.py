@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emulsion.operators import models, sampling
+from emulsion.functions.scores import percent, topk
+from emulsion.operators import files as fileops
+from emulsion.operators import imaging, models, sampling
 from emulsion.operators.evaluation import class_table
 from emulsion.session import scratch_path
+from emulsion.sources.files import save_table
 from emulsion.sources.tables import Tables
 
 SPLIT_SEED = 1
@@ -103,3 +106,39 @@ def model_roundtrip(spark: SparkSession, root: str, model_path: str | None = Non
     scored = models.score(loaded, valid.where(F.col("split") == "VAL"))
     names = index.select(F.col("class_idx").alias("pred_idx"), F.col("class").alias("pred_class"))
     return scored.join(names, "pred_idx", "left").select("image_id", "label", "pred_idx", "pred_class")
+
+
+PHOTO_CLASSES = "path string, rank int, class_name string, prob double, percent double"
+
+
+def identify_photos(spark: SparkSession, root: str, out_root: str | None = None, backbone=None) -> DataFrame:
+    """The three most probable classes of every stored image outside the training folders, by a
+    model fitted on the labelled images in them.
+
+    Each file is decoded once.  Under ``out_root`` stay the ``features``, the files that are no
+    images (``undecodable``) and the model with its class index.  Without training images there
+    are no rows.
+    """
+    t = Tables(spark, root)
+    out = out_root or scratch_path(spark, "photos")
+    files = fileops.with_labels(t.image_files.select("path", "content"))
+    read = imaging.read_features(files, backbone or imaging.grid_pool_backbone(), ("split", "label"))
+    save_table(read, f"{out}/features.parquet", "fail")
+    read = spark.read.schema(read.schema).parquet(f"{out}/features.parquet")
+    save_table(read.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")),
+               f"{out}/undecodable.parquet", "fail")
+
+    classes = t.classes.select(F.col("class").alias("label"), "class_idx")
+    images = read.where(F.col("error").isNull()).join(classes, "label", "left")
+    teaches = F.coalesce(F.col("split") == "TRAIN", F.lit(False)) & F.col("class_idx").isNotNull()
+    train = images.where(teaches)
+    first = train.select(F.size("features")).first()
+    if first is None:
+        return spark.createDataFrame([], PHOTO_CLASSES)
+    model = models.fit_multiclass(train, size=first[0])
+    models.save_model(model, t.classes, f"{out}/model")
+    scored = models.score(model, images.where(~teaches).select("path", "features"), len(class_table(t.classes)))
+    top = scored.select("path", F.posexplode(topk("probs", 3)).alias("place", "t"))
+    top = top.select("path", (F.col("place") + 1).cast("int").alias("rank"), "t.class_idx", "t.prob")
+    return (top.join(t.classes.select("class_idx", "class_name"), "class_idx")
+            .select("path", "rank", "class_name", "prob", percent("prob").alias("percent")))

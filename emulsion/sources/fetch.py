@@ -122,25 +122,34 @@ def replay_fetch(urls: DataFrame, stored: DataFrame, url_col: str = "url") -> Da
 # ----------------------------------------------------------------------------------------
 # Asset bodies
 
-# A body that starts with markup, or whose beginning is nothing but printable ASCII, is a text
-# page (hex digits of the first 200 bytes, after an optional byte order mark).
-TEXT_PAGE = r"^(?:EFBBBF)?(?:(?:0[9AD]|20)*3C|(?:0[9AD]|[2-6][0-9A-F]|7[0-9A-E])+$)"
+WHITE_SPACE = " \t\n\v\f\r"
 
 
-def looks_like_text(body: Column) -> Column:
-    """True when the body is an HTML or text page served instead of a file."""
-    return F.hex(F.substring(body, 1, 200)).rlike(TEXT_PAGE)
+def is_html(body: Column) -> Column:
+    """True when the body, after white space, starts as an HTML page."""
+    return F.substring(F.ltrim(body.cast("string"), F.lit(WHITE_SPACE)), 1, 14).rlike("(?i)^<(!doctype )?html")
 
 
-def asset_outcome(fetched: DataFrame) -> DataFrame:
-    """Mark fetched assets: a 2xx status with a body that is neither empty nor a text page is
-    a success, whatever its image format; decoding judges the pixels later.  Anything else is
-    a failure whose body is dropped, so error pages are never saved as images."""
+def asset_fault() -> Column:
+    """What keeps a fetched asset (``http_status``, ``error``, ``body``) from being saved:
+    'error', 'status', 'empty' or 'html'; null when it is usable, whatever its format."""
     status_ok = F.coalesce(F.col("http_status").between(200, 299), F.lit(False))
-    body = F.col("body")
-    reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-              .when(~status_ok, F.lit("status"))
-              .when(body.isNull() | (F.length(body) == 0), F.lit("empty"))
-              .when(looks_like_text(body), F.lit("not_image")))
-    return (fetched.withColumn("__reason", reason).withColumn("ok", F.col("__reason").isNull())
-            .withColumn("error", F.col("__reason")).withColumn("body", F.when(F.col("ok"), body)).drop("__reason"))
+    return (F.when(F.col("error").isNotNull(), F.lit("error"))
+            .when(~status_ok, F.lit("status"))
+            .when(F.col("body").isNull() | (F.length("body") == 0), F.lit("empty"))
+            .when(is_html(F.col("body")), F.lit("html")))
+
+
+def stored_assets(fetches: DataFrame) -> DataFrame:
+    """One stored fetch for each URL: its latest usable one, or its latest when none is."""
+    order = F.struct(asset_fault().isNull(), F.col("fetched_at"))
+    best = F.max_by(F.struct("fetched_at", "http_status", "body", "error"), order)
+    return fetches.groupBy("url").agg(best.alias("f")).select("url", "f.*")
+
+
+def asset_outcome(fetched: DataFrame) -> DataFrame:
+    """Fetched assets with ``ok``.  Those with a fault keep its text or name in ``error`` and lose
+    their body, so error pages are never saved as images; decoding judges the pixels later."""
+    rows = fetched.withColumn("__fault", asset_fault()).withColumn("ok", F.col("__fault").isNull())
+    reason = F.when(F.col("__fault") == "error", F.col("error")).otherwise(F.col("__fault"))
+    return rows.withColumns({"error": reason, "body": F.when(F.col("ok"), F.col("body"))}).drop("__fault")

@@ -15,6 +15,7 @@ the Python stage, as ``array<struct<tag, attrs map>>`` in document order; everyt
 
 from __future__ import annotations
 
+import codecs
 from collections.abc import Callable, Mapping, Sequence
 from html.parser import HTMLParser
 
@@ -22,6 +23,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emulsion.session import ship_package
+
 TAGS_TYPE = "array<struct<tag:string,attrs:map<string,string>>>"
 # the tags the catalogue jobs read: links on listing pages, metadata and asset links on items
 DEFAULT_TAGS = ("a", "meta", "link")
@@ -54,6 +57,41 @@ def latest_snapshots(snapshots: DataFrame) -> DataFrame:
     return latest_fetches(snapshots, F.col("html")).select("url", "fetched_at", "http_status", "html", "error", "good")
 
 
+# codecs of Python itself that are no character sets of the web
+PYTHON_CODECS = {"idna", "mbcs", "oem", "punycode", "raw_unicode_escape", "undefined", "unicode_escape"}
+
+
+def known_charset(name: str) -> str:
+    """``name`` when it names a character set, else UTF-8."""
+    try:
+        found = codecs.lookup(name)
+        b"".decode(name)
+        return "utf-8" if found.name.replace("-", "_") in PYTHON_CODECS else name
+    except (LookupError, ValueError):
+        return "utf-8"
+
+
+def decoded_pages(responses: DataFrame) -> DataFrame:
+    """Raw responses (``content_type``, ``body``) with the body as text in ``html``.
+
+    The charset parameter of the header decides; without one it is ISO-8859-1, and an unknown
+    name counts as UTF-8.  Invalid bytes become U+FFFD.
+    """
+    parameter = r"(?i)(?:^|;)\s*charset\s*=([^;]*)"
+    header = F.coalesce("content_type", F.lit(""))
+    named = F.lower(F.regexp_replace(F.regexp_extract(header, parameter, 1), r"[\s\"']", ""))
+
+    @F.pandas_udf("string")
+    def read(bodies: pd.Series, charsets: pd.Series) -> pd.Series:
+        known = {name: known_charset(name) for name in charsets.unique()}
+        texts = [None if b is None else bytes(b).decode(known[c], "replace") for b, c in zip(bodies, charsets)]
+        return pd.Series(texts, dtype=object)
+
+    ship_package(responses.sparkSession)
+    charset = F.when(header.rlike(parameter), named).otherwise(F.lit("iso-8859-1"))
+    return responses.withColumn("html", read("body", charset)).drop("body", "content_type")
+
+
 class _TagReader(HTMLParser):
     def __init__(self, wanted: frozenset[str]):
         super().__init__(convert_charrefs=True)

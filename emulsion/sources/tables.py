@@ -24,6 +24,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "medium_rules": _schema(("rule_pos", I), ("test", S), ("pattern", S), ("target", S)),
     "searches": _schema(("search_id", L), ("source", S), ("prefix", S), ("first_page", I), ("last_page", I)),
     "page_snapshots": _schema(("url", S), ("fetched_at", TS), ("http_status", I), ("html", S), ("error", S)),
+    # fetches of master images, and raw responses of pages in any character set
+    "asset_fetches": _schema(("url", S), ("fetched_at", TS), ("http_status", I), ("body", T.BinaryType()), ("error", S)),
+    "page_responses": _schema(("url", S), ("fetched_at", TS), ("http_status", I), ("content_type", S),
+                              ("body", T.BinaryType()), ("error", S)),
     "images": _schema(("source", S), ("id", S), ("url", S), ("medium", S)),
     "action_log": _schema(("source", S), ("action", S), ("status", S), ("url", S), ("date", S)),
     "medium_overrides": _schema(("review_id", L), ("old_medium", S), ("new_medium", S),

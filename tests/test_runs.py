@@ -5,7 +5,9 @@ tables of invented URLs and bodies.
 """
 
 import datetime as dt
+import hashlib
 import os
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +16,7 @@ from imagefiles import formula, png
 from pyspark.sql import functions as F
 
 from emulsion.operators import downloads as dlops
-from emulsion.plans import runs
+from emulsion.plans import downloads, harvest, runs
 from emulsion.session import scratch_path
 from emulsion.sources import fetch as fx
 from emulsion.sources.pages import read_tags
@@ -65,9 +67,9 @@ def test_asset_outcome_drops_error_bodies(spark):
             ("u11", 200, bytearray(b"Not found\n"), None)]
     df = spark.createDataFrame(rows, "url string, http_status int, body binary, error string")
     got = {r["url"]: (r["ok"], r["error"], r["body"] is None) for r in fx.asset_outcome(df).collect()}
-    assert got == {"u1": (True, None, False), "u2": (False, "not_image", True), "u3": (False, "http 503", True),
-                   "u4": (False, "empty", True), "u11": (False, "not_image", True),
-                   **{u: (True, None, False) for u in ("u5", "u6", "u7", "u8", "u9", "u10")}}
+    assert got == {"u1": (True, None, False), "u2": (False, "html", True), "u3": (False, "http 503", True),
+                   "u4": (False, "empty", True),
+                   **{u: (True, None, False) for u in ("u5", "u6", "u7", "u8", "u9", "u10", "u11")}}
 
 
 def test_pages_in_other_character_sets_are_read(spark):
@@ -181,8 +183,8 @@ def test_acquire_writes_logs_backs_up_and_resumes(spark):
         assert os.path.exists(path) == (r["rank"] % 2 == 1)
     backups = os.listdir(os.path.join(out, "files", "IMAGES", "BACKUP"))
     assert len(backups) == sum(1 for r in rows if r["status"] == "SUCCESS")
-    outcomes = {r["url"]: (r["outcome"], r["reason"]) for r in runs.download_outcomes(spark, out).collect()}
-    assert outcomes == {r["url"]: ("written", None) if r["status"] == "SUCCESS" else ("failed", "not_image")
+    outcomes = {r["url"]: (r["outcome"], r["reason"]) for r in runs.run_outcomes(spark, out).collect()}
+    assert outcomes == {r["url"]: ("written", None) if r["status"] == "SUCCESS" else ("failed", "html")
                         for r in rows}
     again = runs.acquire_run(t, out, n=5, run_ts="2025-07-02 12:00:00", mirror=mirror)
     assert again.join(log, "url", "left_semi").count() == 0
@@ -191,6 +193,48 @@ def test_acquire_writes_logs_backs_up_and_resumes(spark):
     assert plan2.join(plan, "url", "left_semi").count() == 0
 
 
+def test_continued_harvest_adds_each_new_record_once(spark):
+    root, out = data_root("0.01"), scratch_path(spark, "t-harvest")
+    key = ["source", "id", "url"]
+    given = [tuple(r) for r in Tables(spark, root).images.collect()]
+    held = {r[:3] for r in given}
+    new = {}
+    for r in sorted(harvest.item_records(spark, root).collect(), key=lambda r: r["link"]):
+        new.setdefault(tuple(r[c] for c in key), r["medium"])
+    want = Counter(given + [(*k, m) for k, m in new.items() if k not in held])
+    for _ in range(2):
+        assert Counter(tuple(r) for r in runs.continue_harvest(spark, root, out).collect()) == want
+
+
+def test_resumed_downloads_save_every_format_and_end(spark):
+    root, out = data_root("0.01"), scratch_path(spark, "t-downloads")
+    rows = downloads.resume_downloads(spark, root, out).collect()
+    assert {r["status"] for r in rows} == {"SUCCESS", "FAILURE"}
+    for r in rows:
+        if r["status"] == "SUCCESS":
+            with open(os.path.join(out, "files", "IMAGES", "DOWNLOAD", r["path"]), "rb") as f:
+                assert hashlib.sha256(f.read()).hexdigest() == r["sha256"]
+    assert downloads.resume_downloads(spark, root, out).count() == 0
+
+
+def test_raw_pages_are_read_by_their_character_set(spark, tmp_path):
+    # made-up responses: (content type, body, expected text)
+    cases = [("text/html; Charset=\"Shift_JIS\"", "\u5199\u771f".encode("shift_jis"), "\u5199\u771f"),
+             ("text/html", "caf\u00e9".encode("latin-1"), "caf\u00e9"), (None, b"\xe9", "\u00e9"),
+             ("text/html; charset=x-archive", "caf\u00e9".encode(), "caf\u00e9"),
+             ("text/html; charset=unicode_escape", b"\\u00e9", "\\u00e9"),
+             ("text/html; charset= 'UTF-8' ; v=1", b"a\xe9\r\n&amp;", "a\ufffd\r\n&amp;"), ("text/html; charset=utf-8", b"", ""),
+             (None, None, None)]
+    at = dt.datetime(2025, 1, 1)
+    rows = [(f"u{i}", at, 200, c, None if b is None else bytearray(b), None) for i, (c, b, _) in enumerate(cases)]
+    spark.createDataFrame(rows + rows[:2], SCHEMAS["page_responses"]).write.parquet(str(tmp_path / "page_responses.parquet"))
+    store = str(tmp_path / "store.parquet")
+    for _ in range(2):
+        got = {r["url"]: r["html"] for r in runs.import_raw_pages(spark, str(tmp_path), store).collect()}
+        assert got == {f"u{i}": text for i, (_, _, text) in enumerate(cases)}
+        assert spark.read.parquet(store).count() == len(cases)
+
+
 def test_file_uris_name_the_same_local_folder(spark):
     root = scratch_path(spark, "t-uri")
     df = spark.createDataFrame([("A/x.bin", bytearray(b"uri"))], "path string, content binary")

@@ -1,9 +1,12 @@
 """Training-set preparation and linear models on frozen features."""
 
+import datetime as dt
 import math
 import os
 
+import numpy as np
 import pytest
+from imagefiles import png
 from sqlcheck import data_root
 from pyspark.sql import functions as F
 
@@ -81,6 +84,28 @@ def test_models_reach_accuracy_and_round_trip(spark, model_dir):
     assert {r["image_id"]: r["pred_idx"] for r in again.collect()} == first
 
 
+def test_photos_are_identified_from_their_pixels(spark, tmp_path):
+    # made-up images: dark albumen prints and bright cyanotypes
+    def image(shade):
+        return bytearray(png(np.full((20, 24, 3), shade, dtype=np.uint8)))
+    at = dt.datetime(2025, 1, 1)
+    shades = {"ALBUMEN_PRINT": (10, 25, 40, 55), "CYANOTYPE": (200, 215, 230, 245)}
+    files = [(f"IMAGES/BALANCED/{split}/{label}/{shade}.png", image(shade + (split == "VAL")))
+             for label, group in shades.items() for shade in group for split in ("TRAIN", "VAL")]
+    files += [("IMAGES/DOWNLOAD/DOP/page.png", bytearray(b"<html>"))]
+    rows = [(path, at, len(content), content) for path, content in files]
+    spark.createDataFrame(rows, SCHEMAS["image_files"]).write.parquet(str(tmp_path / "image_files.parquet"))
+    Tables(spark, data_root("0.001")).classes.write.parquet(str(tmp_path / "classes.parquet"))
+    got = training.identify_photos(spark, str(tmp_path), str(tmp_path / "out")).collect()
+    assert len(got) == 3 * 8 and {r["rank"] for r in got} == {1, 2, 3}
+    names = {r["class"]: r["class_name"] for r in Tables(spark, str(tmp_path)).classes.collect()}
+    assert all(r["class_name"] == names[r["path"].split("/")[3]] for r in got if r["rank"] == 1)
+    bad = spark.read.parquet(str(tmp_path / "out" / "undecodable.parquet")).collect()
+    assert [r["path"] for r in bad] == ["IMAGES/DOWNLOAD/DOP/page.png"]
+    spark.createDataFrame([], SCHEMAS["image_files"]).write.mode("overwrite").parquet(str(tmp_path / "image_files.parquet"))
+    assert training.identify_photos(spark, str(tmp_path), str(tmp_path / "none")).collect() == []
+
+
 def test_scores_are_distributions(spark):
     out = training.score_images(spark, data_root("0.01"))
     bad = out.where((F.size("probs") != 9) | ~F.forall("probs", lambda p: p >= 0)
