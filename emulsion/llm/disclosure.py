@@ -7,8 +7,9 @@ bits it takes to name the entity, this is the term's disclosure: 0 for a term th
 nothing about it and 1 for one that occurs nowhere else.  Terms above one threshold are
 generalised, terms above a higher one removed, wherever they stand.
 
-A term needs several different surroundings, none of them in the majority, so that a copied
-passage doesn't turn its rare words into hints.  Null texts count as empty.
+A term needs several different settings, the terms before and after it, near the entity.  The
+same setting in many texts counts as often as in the text that has it most, so that copies
+neither turn the rare words of a passage into hints nor hide them.  Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -91,25 +92,48 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0))
 
 
+def _in_setting(terms: str) -> Column:
+    """Each term with the terms before and after it."""
+    edge = F.array(F.lit(""))
+    rows = F.arrays_zip(F.col(terms).alias("term"), F.concat(edge, terms).alias("before"), F.concat(F.expr(f"slice({terms}, 2, size({terms}))"), edge).alias("after"))
+    return F.slice(rows, 1, F.size(terms))
+
+
+def _around(reach: int) -> tuple[Column, Column]:
+    """The terms up to ``reach`` characters before and after the span ``s``, without cut words."""
+    before = F.expr("substring(text, greatest(s.start - {0}, 0) + 1, least(s.start, {0}))".format(reach))
+    after = F.expr(f"substring(text, s.end + 1, {reach})")
+    return _terms(F.regexp_replace(before, r"^\p{L}+", "")), _terms(F.regexp_replace(after, r"\p{L}+$", ""))
+
+
+def _places(rows: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, settings, places)``: places in one setting count as in the ``text_id`` with most of them."""
+    setting = F.xxhash64("at.before", "at.after").alias("setting")
+    return (rows.groupBy("text_id", *keys, setting).agg(F.count(F.lit(1)).alias("n"))
+            .groupBy(*keys, "setting").agg(F.max("n").alias("n"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("places")))
+
+
 def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: float = 0.9, tell: float = 0.97) -> DataFrame:
     """``(term, entity, disclosure, action)``: the terms that reveal an entity too well, with
     action ``hint`` (generalise) or ``tell`` (remove).  ``reach`` is the distance in characters
-    that counts as near, ``least`` the number of different surroundings a term needs."""
-    text = F.coalesce("text", F.lit(""))
-    spots = docs.select(text.alias("text"), F.explode(base_spans(text)).alias("s"))
-    before = F.expr("substring(text, greatest(s.start - {0}, 0) + 1, least(s.start, {0}))".format(reach))
-    after = F.expr(f"substring(text, s.end + 1, {reach})")
-    near = F.concat(_terms(F.regexp_replace(before, r"^\p{L}+", "")), _terms(F.regexp_replace(after, r"\p{L}+$", "")))
-    spots = stored(spots.select(F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity"), near.alias("near")), "entity-surroundings")
-    entities = spots.groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
-    beside = spots.select("entity", "near", F.posexplode("near").alias("i", "term")).select(
-        "entity", "term", F.xxhash64(F.get("near", F.col("i") - 1), F.get("near", F.col("i") + 1)).alias("setting"))
-    close = (beside.groupBy("entity", "term", "setting").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("close"), F.max("n").alias("top"), F.count(F.lit(1)).alias("settings"))
-             .where((F.col("settings") >= least) & (2 * F.col("top") <= F.col("close"))))
-    everywhere = stored(docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total")), "term-counts")
-    size = everywhere.agg(F.sum("total")).first()[0] or 0
-    rated = close.join(everywhere, "term").join(entities, "entity").withColumn(
+    that counts as near, ``least`` the number of different settings a term needs there."""
+    texts = docs.select(F.monotonically_increasing_id().alias("text_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # terms at the rim of the reach have their neighbours beyond it
+    (before, after), (wide_before, wide_after) = _around(reach), _around(2 * reach)
+    spots = texts.select("text_id", "text", F.explode(base_spans(F.col("text"))).alias("s")).select(
+        "text_id", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("entity"), F.size(before).alias("n_before"), F.size(after).alias("n_after"),
+        wide_before.alias("before"), F.concat(wide_before, wide_after).alias("terms"))
+    near = F.slice(_in_setting("terms"), F.size("before") - F.col("n_before") + 1, F.col("n_before") + F.col("n_after"))
+    spots = stored(spots.select("text_id", "entity", near.alias("near")), "entity-surroundings")
+    entities = spots.select("entity", F.xxhash64("near.term").alias("near")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
+    beside = spots.select("text_id", "entity", F.explode("near").alias("at")).withColumn("term", F.col("at.term"))
+    close = stored(_places(beside, "entity", "term").where(F.col("settings") >= least).withColumnRenamed("places", "close"), "terms-beside")
+
+    words = texts.select("text_id", _terms(F.col("text")).alias("terms")).select("text_id", F.explode(_in_setting("terms")).alias("at"))
+    size = words.agg(F.approx_count_distinct(F.xxhash64("at.term", "at.before", "at.after"))).first()[0]
+    everywhere = _places(words.withColumn("term", F.col("at.term")).join(close.select("term").distinct(), "term"), "term")
+    rated = close.join(everywhere.select("term", F.col("places").alias("total")), "term").join(entities, "entity").withColumn(
         "disclosure", 1 - F.log(F.least(F.col("close") / F.col("total"), F.lit(1.0))) / F.log(F.col("seen") / (F.col("seen") + size)))
     action = F.when(F.col("disclosure") >= tell, "tell").otherwise("hint")
     return stored(rated.where(F.col("disclosure") >= hint).select("term", "entity", "disclosure", action.alias("action")), "disclosing-terms")

@@ -94,6 +94,24 @@ def test_a_revealing_nickname_is_hidden(spark, odd_documents):
     assert odd.count() == 11 and odd.where("size(spans) > 0").count() == 0
 
 
+def test_copies_neither_add_nor_remove_a_revealing_term(spark):
+    """Invented offices: one passage is repeated, in equal texts and quoted in different ones."""
+    places = ["north", "south", "east", "west", "inner", "outer", "upper", "lower"]
+    passage = "the {0} office of Zorblax {0}ern branch in the quiet old town by the river side where many people live and work is at zb@example.org today"
+    rows = [passage.format(p) for p in places] + ["the office is at the branch today " * 5] * 60
+    # stands near the address in three settings and elsewhere in many
+    rows += [f"{p} Quandle {p}ish zb@example.org" for p in places[:3]] + [f"{a} Quandle {b}" for a in places for b in places]
+
+    def found(texts):
+        terms = disclosure.disclosing_terms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), reach=160)
+        return {r["term"] for r in terms.collect()}
+
+    assert found(rows) == {"zorblax"}
+    for copied in (rows[0], rows[68]):
+        assert found(rows + [copied] * 300) == {"zorblax"}
+        assert found(rows + [copied + " ." * i for i in range(1, 300)]) == {"zorblax"}
+
+
 def test_mix_reaches_targets(spark, odd_documents, no_documents):
     rng = random.Random(1)
     rows = [(i, "w " * rng.randrange(1, 200), "hot" if i % 3 else f"s{i % 5}") for i in range(3000)]
