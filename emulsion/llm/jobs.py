@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.llm import (bpe, disclosure, exact_dedup, language, near_dedup, perspectives, quality_svm, quality_trees, source_mix,
-                          token_counts)
+                          token_counts, vector_forest)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -98,3 +98,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     count = [disclosure.count_kind("base", kind).alias(f"n_{kind}") for kind in disclosure.KINDS]
     return found.select("doc_id", *count, F.sha2(disclosure.span_list("base"), 256).alias("base_sha256"),
                         disclosure.span_list("spans").alias("spans"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings of one label that point nearly the same way."""
+    return vector_forest.near_vectors(_table(spark, folder, "embeddings"))
