@@ -30,7 +30,6 @@ from emulsion.operators import downloads as dlops
 from emulsion.operators import files as fileops
 from emulsion.operators import harvest as hv
 from emulsion.operators.ledger import DOWNLOAD, FAILURE, PAGE_PROCESS, SUCCESS
-from emulsion.plans.harvest import DEFAULT_RUN_TS
 from emulsion.session import scratch_path
 from emulsion.sources import fetch as fx
 from emulsion.sources.files import copy_files, list_files, save_table, write_files
@@ -39,6 +38,8 @@ from emulsion.sources.tables import SCHEMAS, Tables, read_or_empty
 
 DOWNLOAD_FOLDER = "IMAGES/DOWNLOAD"
 BACKUP_FOLDER = "IMAGES/BACKUP"
+# Assets whose planned path another URL's file already has, each in a folder named for its URL.
+FURTHER_FOLDER = "IMAGES/FURTHER"
 PAGE_COLUMNS = ["url", "fetched_at", "http_status", "html", "error"]
 
 
@@ -211,7 +212,7 @@ def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=Non
 def harvest_catalogue(spark: SparkSession, root: str) -> DataFrame:
     """Run a harvest over the stored searches and pages into a fresh output folder and
     return the log rows it appended."""
-    return harvest_run(Tables(spark, root), scratch_path(spark, "harvest"), DEFAULT_RUN_TS)
+    return harvest_run(Tables(spark, root), scratch_path(spark, "harvest"))
 
 
 def continue_harvest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
@@ -240,6 +241,7 @@ def import_raw_pages(spark: SparkSession, root: str, store: str | None = None) -
 # Acquisition
 
 
+WRITES = "path string, bytes long, outcome string, error string, url string, planned string"
 FETCHED = ("class string, source string, id string, url string, path string, ok boolean, error string, body binary, "
            "length long, sha256 string")
 
@@ -249,13 +251,28 @@ def extended_log(t: Tables, out_root: str) -> DataFrame:
     return _Run(t.spark, out_root).extended(t.action_log, "action_log")
 
 
+def placed_files(fetched: DataFrame, writes: DataFrame) -> DataFrame:
+    """Where each fetched asset ``(url, path, body)`` is saved: ``(url, planned, path, content)``.
+
+    Several URLs of one catalogue item plan the same path.  It belongs to the URL whose file is there
+    from an earlier run (``writes``), else to the smallest one; the others keep theirs in a folder of
+    their own, so no file replaces another."""
+    claims = writes.where("outcome = 'written'").select("url", "planned", "path", F.lit(0).alias("turn")).unionByName(
+        fetched.select("url", F.col("path").alias("planned"), F.concat(F.lit(DOWNLOAD_FOLDER + "/"), "path").alias("path"), F.lit(1).alias("turn")))
+    claims = claims.where(F.col("path") == F.concat(F.lit(DOWNLOAD_FOLDER + "/"), "planned"))
+    owners = claims.groupBy("planned").agg(F.min_by("url", F.struct("turn", "url")).alias("owner"))
+    folder = F.when(F.col("url") == F.col("owner"), F.lit(DOWNLOAD_FOLDER)).otherwise(F.concat(F.lit(FURTHER_FOLDER + "/"), F.sha2("url", 256)))
+    return fetched.withColumnRenamed("path", "planned").join(owners, "planned").select(
+        "url", "planned", F.concat_ws("/", folder, "planned").alias("path"), F.col("body").alias("content"))
+
+
 def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts: str | None = None,
                 fetcher=None, mirror: DataFrame | None = None, plan: DataFrame | None = None,
                 delay_s: float = 1.0) -> DataFrame:
     """Download what the catalogue folder ``out_root`` lacks; returns the log rows it appended.
 
     Assets go to ``files/IMAGES/DOWNLOAD/<class>/`` in the folder and are backed up under
-    ``files/IMAGES/BACKUP/``.  The manifest is written before any fetch.  Bodies that a stopped
+    ``files/IMAGES/BACKUP/``; see ``placed_files`` for URLs that plan the same file.  The manifest is written before any fetch.  Bodies that a stopped
     run had fetched but not logged are taken from the folder.
     """
     run = _Run(t.spark, out_root)
@@ -272,20 +289,19 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     fetched = fetched.unionByName(earlier.select(*fetched.columns))
 
     files_root = os.path.join(out_root, "files")
-    to_write = fetched.where("ok").select(F.concat(F.lit(DOWNLOAD_FOLDER + "/"), F.col("path")).alias("path"),
-                                          F.col("body").alias("content"))
-    writes = run.write(write_files(to_write, files_root), "runs/writes")
+    to_write = placed_files(fetched.where("ok"), run.kept("runs/writes", WRITES))
+    writes = run.write(write_files(to_write, files_root, keep=("url", "planned")), "runs/writes")
 
     # back up before logging: existing backup names win, then the first class in config order
-    listing = writes.where(F.col("outcome") == "written").select("path")
+    listing = writes.where((F.col("outcome") == "written") & F.col("path").startswith(DOWNLOAD_FOLDER)).select("path")
     backups = list_files(t.spark, os.path.join(files_root, BACKUP_FOLDER))
     existing = backups.select(F.concat(F.lit(BACKUP_FOLDER + "/"), F.element_at(F.split("path", "/"), -1))
                               .alias("path"))
     plan_b = fileops.backup_plan(listing.unionByName(existing), t.classes, BACKUP_FOLDER)
     run.write(copy_files(plan_b, files_root), "runs/backups")
 
-    written = listing.select(F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"), F.lit(True).alias("stored"))
-    attempts = fetched.select("url", "path").join(written, "path", "left").select(
+    written = writes.where(F.col("outcome") == "written").select("url", F.lit(True).alias("stored"))
+    attempts = fetched.select("url").join(written, "url", "left").select(
         F.lit("").alias("source"), F.lit(DOWNLOAD).alias("action"),
         F.when(F.col("stored"), F.lit(SUCCESS)).otherwise(F.lit(FAILURE)).alias("status"), "url",
         F.date_format(F.lit(run_ts or _now()).cast("timestamp_ntz"), "dd/MM/yyyy HH:mm:ss").alias("date"))
@@ -294,10 +310,10 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     return rows
 
 
-def acquire_assets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+def acquire_assets(spark: SparkSession, root: str, out_root: str | None = None, run_ts: str | None = None) -> DataFrame:
     """Run a download over the stored fetches: files, backups and log; returns the log rows."""
     t = Tables(spark, root)
-    return acquire_run(t, out_root or scratch_path(spark, "acquire"), run_ts=DEFAULT_RUN_TS,
+    return acquire_run(t, out_root or scratch_path(spark, "acquire"), run_ts=run_ts,
                        mirror=fx.stored_assets(t.asset_fetches))
 
 
@@ -329,10 +345,8 @@ def run_outcomes(spark: SparkSession, out_root: str) -> DataFrame:
     manifest = manifest.where(F.col("run") == manifest.agg(F.max("run")).scalar()).drop("run")
     writes = writes.where(F.col("run") == table("manifest").agg(F.max("run")).scalar())
     fetched = table("fetched").select("url", "path", "ok", "error")
-    writes = writes.select(
-        F.expr(f"substr(path, {len(DOWNLOAD_FOLDER) + 2})").alias("path"),
-        F.col("outcome").alias("write_outcome"), F.col("error").alias("write_error"))
-    rows = manifest.join(fetched, ["url", "path"], "left").join(writes, "path", "left")
+    writes = writes.select("url", F.col("outcome").alias("write_outcome"), F.col("error").alias("write_error"))
+    rows = manifest.join(fetched, ["url", "path"], "left").join(writes, "url", "left")
     outcome = (F.when(F.col("ok").isNull(), F.lit("not_attempted"))
                .when(F.col("write_outcome") == "written", F.lit("written"))
                .otherwise(F.lit("failed")))

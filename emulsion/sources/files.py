@@ -68,10 +68,10 @@ def _write_one(filesystem, target: str, data: bytes, overwrite: bool) -> str:
 
 
 def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: str = "content",
-                overwrite: bool = True) -> DataFrame:
+                overwrite: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Write each row's bytes to ``root/<path>`` on the executors.
 
-    Returns ``(path, bytes, outcome, error)`` per row: outcome 'written', 'exists' (when
+    Returns ``(path, bytes, outcome, error)`` per row, and the columns ``keep``: outcome 'written', 'exists' (when
     ``overwrite`` is off and the file is there), 'rejected' for a path that would leave
     ``root`` or has an empty segment, or 'failed' with the error text.
     """
@@ -80,8 +80,8 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
         base = base.rstrip("/")
         for pdf in batches:
             out = []
-            for rel, data in zip(pdf[path_col], pdf[content_col]):
-                rec = {"path": rel, "bytes": None if data is None else len(data), "outcome": None, "error": None}
+            for rel, data, *kept in zip(pdf[path_col], pdf[content_col], *[pdf[c] for c in keep]):
+                rec = {"path": rel, "bytes": None if data is None else len(data), "outcome": None, "error": None, **dict(zip(keep, kept))}
                 parts = [] if rel is None else rel.split("/")
                 if not parts or any(p in ("", ".", "..") for p in parts) or "\\" in rel or data is None:
                     rec["outcome"] = "rejected"
@@ -91,11 +91,12 @@ def write_files(df: DataFrame, root: str, path_col: str = "path", content_col: s
                     except Exception as exc:
                         rec.update(outcome="failed", error=f"{type(exc).__name__}: {exc}")
                 out.append(rec)
-            yield pd.DataFrame(out, columns=["path", "bytes", "outcome", "error"])
+            yield pd.DataFrame(out, columns=["path", "bytes", "outcome", "error", *keep])
 
     ship_package(df.sparkSession)
-    return df.select(path_col, content_col).mapInPandas(
-        run, "path string, bytes long, outcome string, error string")
+    types = dict(df.dtypes)
+    return df.select(path_col, content_col, *keep).mapInPandas(
+        run, ", ".join(["path string, bytes long, outcome string, error string", *[f"{c} {types[c]}" for c in keep]]))
 
 
 def copy_files(plan: DataFrame, root: str, source_col: str = "source_path", target_col: str = "target_path",

@@ -241,3 +241,26 @@ def test_file_uris_name_the_same_local_folder(spark):
     for form in (root, "file:" + root, "file://" + root):
         assert write_files(df, form).first()["outcome"] == "written"
     assert open(os.path.join(root, "A/x.bin"), "rb").read() == b"uri"
+
+
+def test_assets_of_one_item_keep_their_own_files(spark):
+    """Invented records: one catalogue item under three URLs, which all plan the same file."""
+    urls = [f"https://a.example/{name}.tif" for name in "abc"]
+    bodies = {u: f"body of {u}".encode() for u in urls}
+    mirror = spark.createDataFrame([(u, dt.datetime(2024, 1, 1), 200, b, None) for u, b in bodies.items()],
+                                   "url string, fetched_at timestamp, http_status int, body binary, error string")
+    t, out = Tables(spark, data_root("0.001")), scratch_path(spark, "clash")
+
+    def run(part):
+        plan = spark.createDataFrame([("POP", 1, "s", "7", u, "POP/s_7.tif") for u in part],
+                                     "class string, rank int, source string, id string, url string, path string")
+        return runs.acquire_run(t, out, plan=plan, mirror=mirror).collect()
+
+    log = run(urls[1:]) + run(urls[:1])
+    assert sorted((r["url"], r["status"]) for r in log) == [(u, "SUCCESS") for u in urls]
+    saved = {r["url"]: r["path"] for r in spark.read.parquet(f"{out}/runs/writes.parquet").collect()}
+    assert saved[urls[1]] == "IMAGES/DOWNLOAD/POP/s_7.tif"
+    for url in urls:
+        with open(f"{out.removeprefix('file:')}/files/{saved[url]}", "rb") as fh:
+            assert fh.read() == bodies[url]
+    assert runs.run_outcomes(spark, out).where("outcome = 'written'").count() == 1
