@@ -13,7 +13,8 @@ that only documents that are still in different components; every link is confir
 full sets.  Links are followed to connected components.
 
 A null text or one without words has an empty set and is linked with nothing.  A text of
-fewer words than a run is one run.  Rows that repeat a ``doc_id`` belong to one document.
+fewer words than a run is one run.  Ids may be numbers or text.  Rows that repeat a ``doc_id`` are
+judged by their own texts; a row without an id is linked with nothing.
 """
 
 from __future__ import annotations
@@ -73,29 +74,33 @@ def bands(members: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def _digest(members: np.ndarray) -> bytes | None:
+    """What names a set: equal sets have equal digests."""
+    return hashlib.blake2b(members.tobytes(), digest_size=16).digest() if len(members) else None
+
+
 def _sketched(docs: DataFrame, words: int) -> DataFrame:
-    @F.pandas_udf("n_shingles bigint, set_id binary, bands array<bigint>")
+    @F.pandas_udf("n_shingles bigint, node binary, bands array<bigint>")
     def sketches(texts: pd.Series) -> pd.DataFrame:
         out = []
         for text in texts:
             members = shingles(text, words)
-            if len(members):
-                out.append((len(members), hashlib.blake2b(members.tobytes(), digest_size=16).digest(), bands(members)))
-            else:
-                out.append((0, None, None))
-        return pd.DataFrame(out, columns=["n_shingles", "set_id", "bands"])
+            out.append((len(members), _digest(members), bands(members) if len(members) else None))
+        return pd.DataFrame(out, columns=["n_shingles", "node", "bands"])
 
-    return docs.select("doc_id", sketches("text").alias("s")).select("doc_id", "s.*")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketches("text").alias("s")).select("doc_id", "text_key", "s.*")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``(node, set)`` for each id in ``nodes``."""
-    @F.pandas_udf("binary")
-    def members(texts: pd.Series) -> pd.Series:
-        return pd.Series([shingles(t, words).tobytes() for t in texts], dtype=object)
+    """``(node, set)`` for each of ``nodes (node, first_id)``, read from a text with that id."""
+    @F.pandas_udf("digest binary, set binary")
+    def members(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingles(t, words) for t in texts]
+        return pd.DataFrame({"digest": [_digest(s) for s in sets], "set": [s.tobytes() for s in sets]})
 
-    texts = docs.select("doc_id", "text").join(nodes, F.col("doc_id") == F.col("node"))
-    return stored(texts.select("node", members("text").alias("set")).dropDuplicates(["node"]), "shingle-sets")
+    texts = docs.select("doc_id", "text").join(nodes, F.col("doc_id") == F.col("first_id"))
+    found = texts.select("node", members("text").alias("s")).where("node = s.digest")  # the id may have other texts too
+    return stored(found.select("node", "s.set").dropDuplicates(["node"]), "shingle-sets")
 
 
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -136,11 +141,13 @@ def _bridges(components: np.ndarray, sets: list[np.ndarray], percent: int) -> li
     return found
 
 
-def _cross_links(placed: DataFrame, sets: DataFrame, percent: int, cell: int = 1000) -> DataFrame:
-    """Links inside band groups that still hold several components.  A group is cut into
-    blocks of about ``cell`` documents, and each pair of blocks is compared in a task of its own."""
-    groups = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.ceil(F.count(F.lit(1)) / cell).alias("blocks")).where("low <> high")
+def _cross_links(placed: DataFrame, sets: DataFrame, percent: int, cell: int = 1000, cell_bytes: int = 1 << 26) -> DataFrame:
+    """Links inside band groups that still hold several components.  A group is cut into blocks of
+    about ``cell`` documents, or fewer when their sets take more than ``cell_bytes``, and each pair
+    of blocks is compared in a task of its own."""
+    sized = placed.join(sets.select("node", F.length("set").alias("bytes")), "node")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / cell), F.ceil(F.sum("bytes") / cell_bytes))
+    groups = sized.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), blocks.alias("blocks")).where("low <> high")
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     other = F.explode(F.expr("sequence(0L, blocks - 1)"))
     cells = (placed.join(groups.select("band", "blocks"), "band")
@@ -173,21 +180,20 @@ def components(links: DataFrame) -> DataFrame:
             return labels
 
 
-def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row: documents whose sets share at
-    least ``percent`` of their union are linked, and the smallest id of a component stays."""
+def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``(doc_id, text_key, n_shingles, component_id, kept)`` for every row."""
     ship_package(docs.sparkSession)
     sketched = stored(_sketched(docs, words), "sketches")
-    nodes = stored(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.any_value("bands").alias("bands")), "distinct-sets")
+    nodes = stored(sketched.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("first_id"), F.any_value("bands").alias("bands")), "distinct-sets")
     banded = nodes.select("node", F.explode("bands").alias("band"))
     met = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = stored(banded.join(met, "band"), "band-members")
     # who meets many others is near the middle of its group, and most of the group is near it
     central = stored(members.groupBy("node").agg(F.sum("size").alias("weight")), "centrality")
-    sets = _full_sets(docs, central.select("node"), words)
+    sets = _full_sets(docs, nodes.select("node", "first_id").join(central, "node", "left_semi"), words)
     middle = members.join(central, "node").groupBy("band").agg(
-        F.max_by("node", F.struct("weight", -F.col("node"))).alias("middle"))
+        F.min_by("node", F.struct(-F.col("weight"), "node")).alias("middle"))
     stars = (members.join(middle, "band").where("node <> middle")
              .select(F.least("node", "middle").alias("a"), F.greatest("node", "middle").alias("b")).distinct())
     links = stored(_similar_pairs(stars, sets, percent), "links")
@@ -197,15 +203,24 @@ def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
                     .select("band", "node", F.coalesce("component", "node").alias("component")), "placed")
     more = stored(_cross_links(placed, sets, percent), "links")
     final = components(links.union(more))
-    named = nodes.select("set_id", "node").join(final, F.col("node") == F.col("id"), "left").select(
-        "set_id", F.coalesce("component", "node").alias("component"))
-    component = F.coalesce("component", "doc_id")
-    return sketched.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+    named = stored(nodes.select("node", "first_id").join(final, F.col("node") == F.col("id"), "left").select(
+        "node", "first_id", F.coalesce("component", "node").alias("component")), "placed-sets")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
+    return sketched.join(named.join(smallest, "component").select("node", "smallest"), "node", "left").select(
+        "doc_id", "text_key", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
+
+
+def near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id, kept)`` for every row: documents whose sets share at
+    least ``percent`` of their union are linked, and the smallest id of a component stays."""
+    return _placed(docs, words, percent).drop("text_key")
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each component, all columns as they were."""
-    gone = near_copies(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct()
-    rows = docs.select(whole_row(docs).alias("row"))
-    return rows.join(gone, F.col("row.doc_id") == F.col("gone"), "left_anti").select("row.*")
+    """``docs`` with one document of each component, all columns as they were.  Of rows that share
+    an id, only those go whose own text is a copy of another document."""
+    gone = _placed(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("gone"), F.col("text_key").alias("gone_text")).distinct()
+    rows = docs.select(whole_row(docs).alias("row"), F.xxhash64("text").alias("text_key"))
+    same = (F.col("row.doc_id") == F.col("gone")) & (F.col("text_key") == F.col("gone_text"))
+    return rows.join(gone, same, "left_anti").select("row.*")

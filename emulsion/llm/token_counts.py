@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +27,32 @@ from emulsion.llm.bpe import PIECES
 from emulsion.session import ship_package
 
 
+# Runs of blanks from this length on are encoded apart: the library's pattern fails on a million.
+LONG_BLANKS = 100_000
+
+
 class _Counter:
     def __init__(self, ranks: bytes):
         tokens = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
-        self.encode = tiktoken.Encoding("ranks", pat_str=PIECES.pattern, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
+
+        def encoder(pattern: str):
+            return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=tokens, special_tokens={}).encode_ordinary
+
+        self.encode_text, self.encode_piece = encoder(PIECES.pattern), encoder(r"(?s:.+)")
         self.width = np.zeros(max(tokens.values()) + 1, np.int64)
         for token, i in tokens.items():
             self.width[i] = len(token)
 
+    def encode(self, text: str) -> list[int]:
+        """Token ids.  A run of blanks is a piece of its own, but for its last blank when a word
+        follows, so cutting there changes no token."""
+        out, done = [], 0
+        for run in regex.finditer(rf"\p{{White_Space}}{{{LONG_BLANKS},}}", text):
+            end = run.end() - (run.end() < len(text))
+            out += self.encode_text(text[done: run.start()]) + self.encode_piece(text[run.start(): end])
+            done = end
+        return out + self.encode_text(text[done:]) if done else self.encode_text(text)
+
     def count(self, text: str, lengths: np.ndarray, rule: str) -> np.ndarray:
         """Tokens of each section."""
         if not len(lengths):

@@ -98,5 +98,16 @@ def test_cross_links_compare_all_blocks(spark):
     placed = spark.createDataFrame([(1, i, i) for i in range(40)], "band long, node long, component long")
     table = spark.createDataFrame(sets, "node long, set binary")
     near_dedup.ship_package(spark)
-    labels = [{r["id"]: r["component"] for r in near_dedup.components(near_dedup._cross_links(placed, table, 80, cell)).collect()} for cell in (4, 1000)]
-    assert labels[0] == labels[1] and re.match("0", str(min(labels[0].values())))
+    labels = [{r["id"]: r["component"] for r in near_dedup.components(near_dedup._cross_links(placed, table, 80, *cell)).collect()}
+              for cell in ((4,), (1000,), (1000, 2000))]
+    assert labels[0] == labels[1] == labels[2] and re.match("0", str(min(labels[0].values())))
+
+
+def test_rows_that_share_an_id_are_judged_by_their_texts(spark):
+    """Invented texts: only the copy goes, not the other text with its id."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [("a", text), ("b", text + " more"), ("b", "a text of its own that nobody else has"), ("c", "something else again")]
+    for repeat in (1, 3):
+        docs = spark.createDataFrame(rows * repeat, "doc_id string, text string")
+        kept = near_dedup.drop_near_copies(docs).collect()
+        assert sorted(map(tuple, kept)) == sorted((rows[:1] + rows[2:]) * repeat)

@@ -45,6 +45,37 @@ def test_line_tokens_add_up(odd_documents, rule):
     assert totals == whole
 
 
+def test_line_tokens_equal_the_library_on_each_token(spark, no_documents):
+    """Every token of the library is given to the line its first or last character is in."""
+    library, rng = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), random.Random(3)
+    texts = ["".join(rng.choice(["a", " the", "\n", "\n\n", " ", "é", "🎉", "\t", "x1"]) for _ in range(rng.randrange(60))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    path = tokenizer("byte_bpe_50k.tiktoken")
+    for rule, side in (("first", 0), ("last", 1)):
+        got = {(r["doc_id"], r["line"]): (r["n_chars"], r["n_tokens"]) for r in token_counts.count_line_tokens(docs, path, rule).collect()}
+        for i, text in enumerate(texts):
+            lines = text.splitlines(keepends=True) if text else [""]
+            lines += [""] if text.endswith("\n") else []
+            counts = [0] * len(lines)
+            for start, end in library.encode(text, add_special_tokens=False).offsets:
+                if text[start:end].isascii():  # of a token inside a character the library only names the character
+                    counts[text.count("\n", 0, (start, end - 1)[side])] += 1
+            if text.isascii():
+                assert [got[i, k] for k in range(len(lines))] == [(len(line), n) for line, n in zip(lines, counts)], text
+    assert token_counts.count_line_tokens(no_documents, path).count() == 0
+
+
+def test_long_runs_of_blanks_keep_their_tokens(monkeypatch):
+    with open(tokenizer("byte_bpe_50k.tiktoken"), "rb") as fh:
+        counter = token_counts._Counter(fh.read())
+    rng = random.Random(9)
+    texts = ["".join(rng.choice([" ", "\n", "\xa0", "\x1c", "a", "b!"]) * rng.randrange(1, 9) for _ in range(12)) for _ in range(500)]
+    plain = [counter.encode_text(t) for t in texts]
+    assert len(counter.encode("x" + " " * 2_000_000 + "x\n")) > 2
+    monkeypatch.setattr(token_counts, "LONG_BLANKS", 3)
+    assert [counter.encode(t) for t in texts] == plain
+
+
 def test_a_crossing_token_follows_the_rule(spark):
     path = tokenizer("byte_bpe_50k.tiktoken")
     rows = spark.createDataFrame([(1, "é the", " cat")], "id long, a string, b string")
