@@ -4,8 +4,12 @@ speaks as the assistant while the others are named users.
 Speakers in ``narrators`` (the system prompt) take no perspective and keep their own header
 in all of them.  A missing speaker is called ``unknown`` and a missing text is empty.  Rows
 that repeat a turn, speaker and text count once; different lines of one turn follow each other by
-speaker and text, and lines without a turn come last.  A dialogue of up to ``part_turns``
-turns is one row; longer ones go on in further parts, so no task holds a whole endless chat.
+speaker and text.  Lines without a turn are all kept, repeats included, and come last, in parts of
+their own numbered from ``LATE`` on.  A line
+without a ``conv_id`` belongs to no other line: each is a dialogue of its own, with a ``part`` of its own.
+
+Lines are numbered over all tasks and cut by that number, so a dialogue of up to ``part_turns``
+lines is one row and longer ones go on in further parts: no task holds a whole endless chat.
 """
 
 from __future__ import annotations
@@ -13,21 +17,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emulsion.llm.frames import numbered
+
+LATE = 1 << 62
+
 
 def render_perspectives(turns: DataFrame, narrators: tuple[str, ...] = ("system",), part_turns: int = 500) -> DataFrame:
     """``(conv_id, perspective, part, text, n_messages, masks)`` for each participant.
 
     ``masks`` are the ``[start, end)`` character spans of ``text`` to train on: what the
     participant says, with the closing mark of each message."""
+    # a first letter keeps lines without a turn, and a missing id, apart from all others
+    chat = F.coalesce(F.concat(F.when(F.col("turn").isNull(), "-").otherwise("="), F.col("conv_id").cast("string")), F.lit(""))
     lines = turns.select(
-        "conv_id", F.col("turn").isNull().alias("late"), "turn",
+        "conv_id", chat.alias("chat"), F.col("turn").isNull().alias("late"), "turn",
         F.coalesce(F.col("role"), F.lit("unknown")).alias("speaker"), F.coalesce("text", F.lit("")).alias("said"))
-    part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit((1 << 63) - 1))
-    parts = lines.groupBy("conv_id", part.alias("part")).agg(
-        F.array_sort(F.collect_set(F.struct("late", "turn", "speaker", "said"))).alias("lines"))
-    people = (lines.where(~F.col("speaker").isin(*narrators)).select(F.col("conv_id").alias("conv"), F.col("speaker").alias("perspective"))
-              .distinct())
-    seen = parts.join(people, F.col("conv_id").eqNullSafe(F.col("conv")))
+    placed = F.col("conv_id").isNotNull() & ~F.col("late")
+    lines = numbered(lines.where(placed).distinct().unionByName(lines.where(~placed)), "chat", ["turn", "speaker", "said"], "chat-lines")
+    alone = F.col("conv_id").isNull()
+    part = F.when(alone, F.col("i")).otherwise(F.floor(F.col("i") / part_turns) + F.when(F.col("late"), LATE).otherwise(0))
+    lines = lines.withColumn("part", part)
+    parts = lines.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list(F.struct("i", "speaker", "said"))).alias("lines"))
+    own = F.when(alone, F.col("part")).alias("own")
+    people = lines.where(~F.col("speaker").isin(*narrators)).select(F.col("conv_id").alias("conv"), own, F.col("speaker").alias("perspective")).distinct()
+    same = F.col("conv_id").eqNullSafe(F.col("conv")) & F.when(alone, F.col("part")).eqNullSafe(F.col("own"))
+    seen = parts.join(people, same)
 
     own = F.lit("<|im_start|>assistant\n")
 

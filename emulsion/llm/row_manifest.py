@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emulsion.llm.frames import stored
+from emulsion.llm.frames import numbered, stored
 
 FANOUT = 3
 SLOTS = [f"slot{k}" for k in range(FANOUT)]
@@ -35,24 +35,12 @@ def row_digest(columns: list[Column]) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(v).cast("string"), F.lit(":"), v), F.lit("-")) for v in values]), 256)
 
 
-def _numbered(leaves: DataFrame) -> DataFrame:
-    """Add to ``leaves (grp, key, digest, ...)`` the place ``i`` in their group and the group's
-    ``size``.  Rows are sorted over all tasks, and a group that spans several continues its numbers."""
-    order = ["grp", "key", "digest"]
-    part = F.shiftright("at", 33)  # the number that Spark gives a row starts with its partition
-    rows = stored(leaves.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("at", F.monotonically_increasing_id()), "manifest-leaves")
-    runs = rows.groupBy("grp", part.alias("part")).agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n"))
-    before = F.expr("coalesce(sum(n) OVER (PARTITION BY grp ORDER BY part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
-    runs = runs.select("grp", "part", (before - F.col("first")).alias("shift"), F.expr("sum(n) OVER (PARTITION BY grp)").alias("size"))
-    return rows.withColumn("part", part).join(runs, ["grp", "part"]).withColumn("i", F.col("at") + F.col("shift")).drop("at", "part", "shift")
-
-
 class _Forest:
     """One tree for each group of ``leaves (grp, key, digest, ...)``."""
 
     def __init__(self, leaves: DataFrame):
         item = F.struct(*[F.col(c) for c in leaves.columns if c != "grp"])
-        nodes = stored(_numbered(leaves).select("grp", "i", "size", "digest", item.alias("item")), "manifest-level")
+        nodes = stored(numbered(leaves, "grp", ["key", "digest"], "manifest-leaves").select("grp", "i", "size", "digest", item.alias("item")), "manifest-level")
         most = nodes.agg(F.max("size")).first()[0] or 0
         self.levels = [nodes]
         while most > 1:

@@ -177,3 +177,39 @@ def test_every_participant_gets_a_perspective(spark):
     assert {k[1] for k in rows if k[0] == 1} == {"ann", "bob", "unknown"} and not any(k[0] == 2 for k in rows)
     assert sum(r["n_messages"] for k, r in rows.items() if k[:2] == (3, "ann")) == 1200
     assert sum(len(r["masks"]) for k, r in rows.items() if k[:2] == (3, "ann")) == 600
+
+
+def plain_perspectives(turns, size):
+    """Each dialogue as text, by reading its lines one after another."""
+    chats, out = {}, []
+    for n, (conv, turn, role, text) in enumerate(turns):
+        line = (turn is None, turn or 0, role or "unknown", text or "")
+        chat = chats.setdefault((conv, n if conv is None else None), [])
+        if turn is None or conv is None or line not in chat:
+            chat.append(line)
+    for (conv, _), chat in chats.items():
+        chat.sort()
+        for who in {line[2] for line in chat} - {"system"}:
+            timed = [line for line in chat if not line[0]]
+            late = [line for line in chat if line[0]]
+            for part in [p[first: first + size] for p in (timed, late) for first in range(0, len(p), size)]:
+                text, masks = "", []
+                for _, _, speaker, said in part:
+                    text += "<|im_start|>" + ("assistant" if speaker == who else speaker if speaker == "system" else f"user name={speaker}") + "\n"
+                    masks += [(len(text), len(text) + len(said) + 10)] if speaker == who else []
+                    text += said + "<|im_end|>\n"
+                out.append((str(conv), who, text, masks))
+    return sorted(out)
+
+
+def test_perspectives_equal_a_plain_reading(spark):
+    """Made-up chat turns: repeated rows, equal lines without a turn or conversation, one turn for many lines."""
+    rng = random.Random(6)
+    turns = [(rng.choice([1, 2, 3, None]), rng.choice([None, *range(9)]), rng.choice(["ann", "bob", "system", None]), rng.choice(["ok", "Hello", "é", None]))
+             for _ in range(400)] + [(7, 0, "ann", str(i)) for i in range(300)] + [(None, None, "bob", "Hello")] * 2 + [(1, None, "bob", "ok")] * 2
+    schema = "conv_id long, turn long, role string, text string, part int, chat string"
+    table = spark.createDataFrame([(*t, 1, "x") for t in turns], schema)
+    got = [(str(r["conv_id"]), r["perspective"], r["text"], [(m["start"], m["end"]) for m in r["masks"]])
+           for r in perspectives.render_perspectives(table, part_turns=40).collect()]
+    assert sorted(got) == plain_perspectives(turns, 40)
+    assert perspectives.render_perspectives(table.limit(0)).count() == 0
