@@ -7,7 +7,9 @@ bits it takes to name the entity, this is the term's disclosure: 0 for a term th
 nothing about it and 1 for one that occurs nowhere else.  Terms above one threshold are
 generalised, terms above a higher one removed, wherever they stand.
 
-A term needs several different settings, the terms before and after it, near the entity.  The
+A term needs several different settings, the terms before and after it, near the entity.  An entity
+that has fewer is revealed by terms that are in all of them and nowhere else, since such a word
+gives away a rare address as surely as a name.  The
 same setting in many texts counts as often as in the text that has it most, so that copies
 neither turn the rare words of a passage into hints nor hide them.  Null texts count as empty.
 """
@@ -20,12 +22,13 @@ from pyspark.sql import functions as F
 from emulsion.llm.frames import stored
 
 KINDS = ("email", "ip", "card", "phone")
-# Each pattern finds the leftmost, longest matches.  Possessive repeats and the look behind
-# keep it from trying again inside a run of characters that has failed as a whole.
+# Each pattern finds the leftmost, longest matches.  Possessive repeats and the looks behind
+# keep it from trying again inside a run of characters that has failed as a whole.  Runs of digits
+# that are too short or too long for a card are passed over.
 PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"(?<![0-9])(?<![0-9][\x20-])[0-9](?:[\x20-]?[0-9]){11,18}+(?![\x20-]?[0-9])",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
@@ -34,19 +37,35 @@ TERM = r"\p{L}{3,}"
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
+# Matches whose places are added up together; a text with many has its list built from such blocks.
+BLOCK = 256
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def _located(text: Column, pattern: Column, kind: str) -> Column:
     """All matches with their places in characters: what lies between the matches, and the
     matches themselves, add up to the offsets."""
-    empty = F.struct(F.lit(0).alias("at"), F.lit([]).cast(f"array<{SPAN}>").alias("spans"))
-    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
-
     def place(acc, step):
         start = acc["at"] + F.length(step["gap"])
         end = start + F.length(F.coalesce(step["match"], F.lit("")))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), step["match"].alias("value"))
         return F.struct(end.alias("at"), F.when(step["match"].isNull(), acc["spans"]).otherwise(F.concat(acc["spans"], F.array(span))).alias("spans"))
 
-    return F.aggregate(steps, empty, place)["spans"]
+    def all_places(steps):
+        def add(acc, k):
+            begun = F.struct(acc["at"].alias("at"), F.lit([]).cast(f"array<{SPAN}>").alias("spans"))
+            block = F.aggregate(F.slice(steps, k * BLOCK + 1, BLOCK), begun, place)
+            return _bound(block, lambda b: F.struct(b["at"].alias("at"), F.concat(acc["blocks"], F.array(b["spans"])).alias("blocks")))
+
+        start = F.struct(F.lit(0).alias("at"), F.lit([]).cast(f"array<array<{SPAN}>>").alias("blocks"))
+        return F.flatten(F.aggregate(F.sequence(F.lit(0), F.floor(F.size(steps) / BLOCK).cast("int")), start, add)["blocks"])
+
+    steps = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"))
+    return _bound(steps, all_places)
 
 
 def _checked(kind: str):
@@ -128,13 +147,15 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: flo
     spots = stored(spots.select("text_id", "entity", near.alias("near")), "entity-surroundings")
     entities = spots.select("entity", F.xxhash64("near.term").alias("near")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
     beside = spots.select("text_id", "entity", F.explode("near").alias("at")).withColumn("term", F.col("at.term"))
-    close = stored(_places(beside, "entity", "term").where(F.col("settings") >= least).withColumnRenamed("places", "close"), "terms-beside")
+    enough = F.col("settings") >= F.least(F.lit(least), "seen")
+    close = stored(_places(beside, "entity", "term").join(entities, "entity").where(enough).withColumnRenamed("places", "close"), "terms-beside")
 
     words = texts.select("text_id", _terms(F.col("text")).alias("terms")).select("text_id", F.explode(_in_setting("terms")).alias("at"))
     size = words.agg(F.approx_count_distinct(F.xxhash64("at.term", "at.before", "at.after"))).first()[0]
     everywhere = _places(words.withColumn("term", F.col("at.term")).join(close.select("term").distinct(), "term"), "term")
-    rated = close.join(everywhere.select("term", F.col("places").alias("total")), "term").join(entities, "entity").withColumn(
+    rated = close.join(everywhere.select("term", F.col("places").alias("total")), "term").withColumn(
         "disclosure", 1 - F.log(F.least(F.col("close") / F.col("total"), F.lit(1.0))) / F.log(F.col("seen") / (F.col("seen") + size)))
+    rated = rated.where((F.col("settings") >= least) | (F.col("close") >= F.col("total")))
     action = F.when(F.col("disclosure") >= tell, "tell").otherwise("hint")
     return stored(rated.where(F.col("disclosure") >= hint).select("term", "entity", "disclosure", action.alias("action")), "disclosing-terms")
 

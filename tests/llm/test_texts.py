@@ -125,6 +125,34 @@ def test_a_revealing_nickname_is_hidden(spark, odd_documents):
     assert odd.count() == 11 and odd.where("size(spans) > 0").count() == 0
 
 
+def test_revealing_terms_of_a_corpus_stand_beside_their_entity(spark, root):
+    """Counted in plain Python: a third or more of a term's places are beside the entity it reveals,
+    and they are hidden there."""
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    terms = disclosure.disclosing_terms(docs)
+    found = {r["doc_id"]: r for r in disclosure.find_personal_data(docs, terms).collect()}
+    rows = terms.collect()
+    assert len(rows) > 20
+    for row in rows:
+        word, value = re.compile(rf"(?<![^\W\d_]){row['term']}(?![^\W\d_])", re.I), row["entity"].split(":", 1)[1]
+        places = {(text[m.start() - 40: m.end() + 40], i, m.start()) for i, text in texts.items() for m in word.finditer(text)}
+        near = [(i, at) for _, i, at in places if value in texts[i][max(0, at - 90 - len(value)): at + 90 + len(value) + len(row["term"])].lower()]
+        assert 3 * len(near) >= len({p[0] for p in places}) > 0, row
+        for i, at in near:
+            assert any(s["start"] <= at < s["end"] for s in found[i]["spans"]), row
+
+
+def test_lists_of_numbers_are_read_in_linear_time(spark):
+    """Made-up numbers: a run that is no card, and a list of many cards and addresses."""
+    rng = random.Random(8)
+    run = " ".join(str(rng.randrange(10 ** 6)) for _ in range(150_000))
+    listed = ", ".join(f"4111 1111 1111 1111 10.0.0.{rng.randrange(256)}" for _ in range(25_000))
+    rows = spark.createDataFrame([(run,), (listed,)], "text string")
+    counts = [r[0] for r in rows.select(disclosure.base_spans(F.col("text")).alias("base")).select(F.size("base")).collect()]
+    assert counts == [0, 25_000]  # a card's last digits and the address after it are one run of digits
+
+
 def test_copies_neither_add_nor_remove_a_revealing_term(spark):
     """Invented offices: one passage is repeated, in equal texts and quoted in different ones."""
     places = ["north", "south", "east", "west", "inner", "outer", "upper", "lower"]
