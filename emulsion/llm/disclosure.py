@@ -126,11 +126,12 @@ def _around(reach: int) -> tuple[Column, Column]:
 
 
 def _places(rows: DataFrame, *keys: str) -> DataFrame:
-    """``(*keys, settings, places)``: places in one setting count as in the ``text_id`` with most of them."""
+    """``(*keys, settings, places, in_all)``: in ``places``, those in one setting count as in the ``text_id``
+    with most of them, and in ``in_all`` each counts."""
     setting = F.xxhash64("at.before", "at.after").alias("setting")
     return (rows.groupBy("text_id", *keys, setting).agg(F.count(F.lit(1)).alias("n"))
-            .groupBy(*keys, "setting").agg(F.max("n").alias("n"))
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("places")))
+            .groupBy(*keys, "setting").agg(F.max("n").alias("n"), F.sum("n").alias("copies"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("settings"), F.sum("n").alias("places"), F.sum("copies").alias("in_all")))
 
 
 def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: float = 0.9, tell: float = 0.97) -> DataFrame:
@@ -153,9 +154,9 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: flo
     words = texts.select("text_id", _terms(F.col("text")).alias("terms")).select("text_id", F.explode(_in_setting("terms")).alias("at"))
     size = words.agg(F.approx_count_distinct(F.xxhash64("at.term", "at.before", "at.after"))).first()[0]
     everywhere = _places(words.withColumn("term", F.col("at.term")).join(close.select("term").distinct(), "term"), "term")
-    rated = close.join(everywhere.select("term", F.col("places").alias("total")), "term").withColumn(
+    rated = close.join(everywhere.select("term", F.col("places").alias("total"), F.col("in_all").alias("total_in_all")), "term").withColumn(
         "disclosure", 1 - F.log(F.least(F.col("close") / F.col("total"), F.lit(1.0))) / F.log(F.col("seen") / (F.col("seen") + size)))
-    rated = rated.where((F.col("settings") >= least) | (F.col("close") >= F.col("total")))
+    rated = rated.where((F.col("settings") >= least) | (F.col("in_all") >= F.col("total_in_all")))
     action = F.when(F.col("disclosure") >= tell, "tell").otherwise("hint")
     return stored(rated.where(F.col("disclosure") >= hint).select("term", "entity", "disclosure", action.alias("action")), "disclosing-terms")
 

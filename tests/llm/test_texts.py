@@ -136,9 +136,9 @@ def test_revealing_terms_of_a_corpus_stand_beside_their_entity(spark, root):
     assert len(rows) > 20
     for row in rows:
         word, value = re.compile(rf"(?<![^\W\d_]){row['term']}(?![^\W\d_])", re.I), row["entity"].split(":", 1)[1]
-        places = {(text[m.start() - 40: m.end() + 40], i, m.start()) for i, text in texts.items() for m in word.finditer(text)}
-        near = [(i, at) for _, i, at in places if value in texts[i][max(0, at - 90 - len(value)): at + 90 + len(value) + len(row["term"])].lower()]
-        assert 3 * len(near) >= len({p[0] for p in places}) > 0, row
+        places = [(i, m.start()) for i, text in texts.items() for m in word.finditer(text)]
+        near = [(i, at) for i, at in places if value in texts[i][max(0, at - 90 - len(value)): at + 90 + len(value) + len(row["term"])].lower()]
+        assert 3 * len(near) >= len(places) > 0, row
         for i, at in near:
             assert any(s["start"] <= at < s["end"] for s in found[i]["spans"]), row
 
