@@ -7,7 +7,7 @@ image_id once and then aggregates per (model, split) or per class.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emulsion.functions.scores import argmax, binary_probs, clipped_log_loss, percent, percent_scaled, topk
@@ -21,17 +21,10 @@ BINARY_NAMES = ("Albumen Print", "Salted Paper Print")
 TOP_K = {MULTICLASS: 3, BINARY: 2}
 
 
-def class_table(classes: DataFrame, limit: int = 10000) -> list[tuple[str, int, str]]:
-    """(class, class_idx, class_name) of the configuration table, bounded in size."""
-    rows = classes.select("class", "class_idx", "class_name").orderBy("class_idx").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError("class table is larger than a configuration table can be")
-    return [(r["class"], r["class_idx"], r["class_name"]) for r in rows]
-
-
-def _idx_map(classes: DataFrame):
-    table = class_table(classes)
-    return F.create_map(*[x for c, i, _ in table for x in (F.lit(c), F.lit(i))]), table
+def class_lookup(classes: DataFrame, key: str, value: str) -> Column:
+    """A map from one column of the class table to another, from a scalar subquery."""
+    entries = classes.groupBy(key).agg(F.max(value).alias(value))
+    return entries.agg(F.map_from_entries(F.collect_list(F.struct(key, value)))).scalar()
 
 
 def class_dictionary(classes: DataFrame) -> DataFrame:
@@ -92,8 +85,7 @@ def topk_percent(outputs: DataFrame) -> DataFrame:
 
 def named_predictions(outputs: DataFrame, classes: DataFrame) -> DataFrame:
     """Top-k rows with display names and two-decimal percentages."""
-    _, table = _idx_map(classes)
-    names = F.create_map(*[x for _, i, n in table for x in (F.lit(i), F.lit(n))])
+    names = class_lookup(classes, "class_idx", "class_name")
     binary_names = F.create_map(F.lit(0), F.lit(BINARY_NAMES[0]), F.lit(1), F.lit(BINARY_NAMES[1]))
     t = topk_classes(outputs)
     name = F.when(F.col("model") == BINARY, F.try_element_at(binary_names, F.col("class_idx"))) \
@@ -130,10 +122,8 @@ def labelled_outputs(outputs: DataFrame, features: DataFrame, classes: DataFrame
     Adds true_idx (the label's class_idx), pred_idx (argmax, multiclass rows), p (binary
     rows) and split.
     """
-    idx_map, table = _idx_map(classes)
-    names = [c for c, _, _ in table]
-    labels = (features.select("image_id", "split", "label").where(F.col("label").isin(names))
-              .withColumn("true_idx", F.try_element_at(idx_map, F.col("label")).cast("int")))
+    index = F.try_element_at(class_lookup(classes, "class", "class_idx"), F.col("label"))
+    labels = features.select("image_id", "split", "label", index.cast("int").alias("true_idx")).where(F.col("true_idx").isNotNull())
     d = distinct_outputs(outputs).where(F.col("model").isin(MULTICLASS, BINARY))
     j = d.join(labels, "image_id")
     return j.select("image_id", "model", "split", "label", "true_idx", "probs",
@@ -166,10 +156,9 @@ def log_loss(outputs: DataFrame, features: DataFrame, classes: DataFrame) -> Dat
 
 
 def _class_grid(classes: DataFrame) -> DataFrame:
-    """Every (true_idx, pred_idx) pair of class indices, from the bounded class table."""
-    idxs = [i for _, i, _ in class_table(classes)]
-    return (classes.select(F.col("class_idx").alias("true_idx"))
-            .select("true_idx", F.explode(F.array(*[F.lit(i) for i in idxs])).alias("pred_idx")))
+    """Every (true_idx, pred_idx) pair of class indices, which is the size of the result."""
+    indices = classes.agg(F.collect_set("class_idx")).scalar()
+    return classes.select(F.col("class_idx").alias("true_idx"), F.explode(indices).alias("pred_idx"))
 
 
 def confusion_matrix(outputs: DataFrame, features: DataFrame, classes: DataFrame) -> DataFrame:

@@ -197,7 +197,10 @@ def box_crop(boxes: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     def step(pix, row):
         h, w = pix.shape[:2]
-        y0, x0, bh, bw = int(row.y0), int(row.x0), int(row.box_height), int(row.box_width)
+        box = [row.y0, row.x0, row.box_height, row.box_width]
+        if any(v is None or v != v for v in box):  # a null coordinate
+            return {"ok": False}
+        y0, x0, bh, bw = map(int, box)
         if y0 < 0 or x0 < 0 or bh <= 0 or bw <= 0 or y0 + bh > h or x0 + bw > w:
             return {"ok": False, "height": bh, "width": bw, "pixels": None}
         return {"ok": True, "height": bh, "width": bw, "pixels": pix[y0:y0 + bh, x0:x0 + bw].tobytes()}

@@ -68,8 +68,11 @@ def class_stats_ranked(images: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def undefined_mediums(images: DataFrame, rules: DataFrame) -> DataFrame:
-    """Distinct descriptions that no rule matches, with their row counts."""
-    return (mapped_counts(images, rules).where(F.col("new_medium") == UNDEFINED)
+    """Distinct descriptions that no rule matches, with their row counts.
+
+    The filter asks for the count too: on the class alone, Spark would move it below the
+    grouping and run the rules on every image row."""
+    return (mapped_counts(images, rules).where(F.when(F.col("n") > 0, F.col("new_medium")) == UNDEFINED)
             .select("old_medium", "n"))
 
 

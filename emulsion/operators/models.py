@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emulsion.operators.evaluation import BINARY_NEGATIVE, BINARY_POSITIVE, class_table
+from emulsion.operators.evaluation import BINARY_NEGATIVE, BINARY_POSITIVE, class_lookup
 
 FEATURE_SIZE = 32
 MAX_PASSES = 150
@@ -26,18 +26,15 @@ TOLERANCE = 1e-4
 def validate_features(features: DataFrame, classes: DataFrame, size: int = FEATURE_SIZE
                       ) -> tuple[DataFrame, DataFrame]:
     """(valid rows with class_idx, quarantined rows with the first failing check)."""
-    table = class_table(classes)
-    idx = F.create_map(*[x for c, i, _ in table for x in (F.lit(c), F.lit(i))])
-    names = [c for c, _, _ in table]
+    index = F.try_element_at(class_lookup(classes, "class", "class_idx"), F.col("label")).cast("int")
     finite = F.forall("features", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     reason = (F.when(F.col("features").isNull(), F.lit("null"))
               .when(F.size("features") != size, F.lit("length"))
               .when(~finite, F.lit("not_finite"))
-              .when(F.col("label").isNull() | ~F.col("label").isin(names), F.lit("label")))
-    checked = features.withColumn("reason", reason)
+              .when(F.col("class_idx").isNull(), F.lit("label")))
+    checked = features.withColumn("class_idx", index).withColumn("reason", reason)
     valid = (checked.where(F.col("reason").isNull())
-             .select("image_id", "split", "label", F.try_element_at(idx, F.col("label")).cast("int").alias("class_idx"),
-                     "features"))
+             .select("image_id", "split", "label", "class_idx", "features"))
     bad = checked.where(F.col("reason").isNotNull()).select("image_id", "reason")
     return valid, bad
 

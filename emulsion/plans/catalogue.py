@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emulsion.operators import mapping
+from emulsion.operators import aliases, mapping
 from emulsion.plans.sql_parts import classified_cte, norm_sql
 from emulsion.session import scratch_path
 from emulsion.sources.files import read_upserted, save_table, upsert_table
@@ -280,3 +280,25 @@ REVIEW_COVERAGE_SQL = f"""WITH a AS ({APPLY_REVIEWED_MAPPINGS_SQL})
 SELECT new_medium, count(*)::BIGINT AS n, count(*) FILTER (WHERE origin = 'review')::BIGINT AS from_review,
        count(*) FILTER (WHERE origin = 'review') / count(*) AS review_share
 FROM a GROUP BY new_medium"""
+
+
+def suggest_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """For each description that no rule or reviewer has decided, the most similar decided one
+    and its class."""
+    t = Tables(spark, root)
+    return aliases.suggest_aliases(t.images, t.medium_rules, t.medium_overrides, t.classes)
+
+
+SUGGEST_ALIASES_SQL = f"""WITH {classified_cte('images', 'medium')}, {_REVIEWS_CTE},
+undecided AS (SELECT k.norm AS medium, count(*) AS n
+  FROM images i JOIN classified k ON i.medium IS NOT DISTINCT FROM k.medium LEFT JOIN rv_ok o ON k.norm = o.norm
+  WHERE o.target IS NULL AND k.class = 'UNDEFINED' AND length(k.norm) >= 3 GROUP BY k.norm),
+given AS (SELECT norm AS alias, target, 0 AS turn, 0 AS place FROM rv_ok
+  UNION ALL SELECT {norm_sql('pattern')}, target, 1, rule_pos FROM medium_rules WHERE test = 'equals'),
+decided AS (SELECT alias, arg_min(target, (turn, place)) AS target FROM given WHERE length(alias) >= 3
+  GROUP BY alias HAVING arg_min(target, (turn, place)) <> 'UNDEFINED'),
+a AS (SELECT *, list_distinct(list_transform(range(1, length(medium) - 1), lambda i: substring(medium, i, 3))) AS g FROM undecided),
+b AS (SELECT *, list_distinct(list_transform(range(1, length(alias) - 1), lambda i: substring(alias, i, 3))) AS h FROM decided),
+pairs AS (SELECT medium, n, alias, target, len(list_intersect(g, h)) AS shared, len(g) + len(h) - len(list_intersect(g, h)) AS every FROM a, b),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY medium ORDER BY shared / every DESC, alias) AS rn FROM pairs WHERE 5 * shared >= 2 * every)
+SELECT medium, n, alias, target, shared / every AS similarity FROM ranked WHERE rn = 1"""

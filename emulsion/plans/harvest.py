@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.operators import harvest as hv
+from emulsion.operators import layouts
 from emulsion.sources.pages import latest_fetches, latest_snapshots
 from emulsion.sources.tables import Tables
 
@@ -186,3 +187,10 @@ def log_outcomes(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -
 def site_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Records read from every good stored item page by its site's profile (no hints)."""
     return hv.site_records(hv.read_pages(Tables(spark, root).page_snapshots))
+
+
+def learn_site_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Where each site's item pages keep the asset URL and the medium, learnt from the pages
+    whose records the catalogue already holds."""
+    t = Tables(spark, root)
+    return layouts.learn_layouts(t.page_snapshots, t.action_log, t.images)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.operators import files as fileops
-from emulsion.operators import imaging
+from emulsion.operators import imaging, likeness
 from emulsion.sources.tables import Tables
 
 # Crop sides for the stored test-scale images (16 to 64 pixels a side); the models'
@@ -157,3 +157,10 @@ def labelled_pixels(spark: SparkSession, root: str) -> DataFrame:
     lab = fileops.scan_labelled_images(files.select("path", "content"))
     out = imaging.map_images(lab.withColumn("meta", F.struct("split", "class_idx")), lambda p: p, "meta")
     return out.select("path", "meta.split", F.col("meta.class_idx").alias("label"), "height", "width", "pixels")
+
+
+def repeated_photos(spark: SparkSession, root: str) -> DataFrame:
+    """Downloaded photographs that are alike to one with a smaller path, resized or brighter copies too."""
+    t = Tables(spark, root)
+    files = fileops.downloaded_files(t.image_files.select("path", "content"), t.classes)
+    return likeness.repeated_photos(likeness.photo_marks(files))

@@ -17,7 +17,7 @@ from emulsion.plans.catalogue import CLASS_STATS_SQL
 from emulsion.plans.ledger import LOG_TIME_SQL
 from emulsion.session import scratch_path
 from emulsion.sources.tables import Tables, table_path
-from emulsion.streaming import jobs
+from emulsion.streaming import crawl, jobs
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -54,3 +54,13 @@ def stream_item_records(spark: SparkSession, root: str) -> DataFrame:
     jobs.item_records(spark, table_path(root, "page_snapshots"), changes, checkpoint).awaitTermination()
     state = jobs.current_state(spark, changes, ["page_url"], jobs.ITEM_RECORDS)
     return state.where(F.col("is_record")).select("page_url", "source", "id", "url", "medium")
+
+
+def stream_harvest(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Crawl the pages of searches as they arrive, answered from the stored fetches in their order;
+    returns one row for each answered request.  A crawl stopped in the folder ``store`` goes on there."""
+    t, base = Tables(spark, root), store or scratch_path(spark, "stream-harvest")
+    site = crawl.StoredSite(t.page_snapshots, os.path.join(base, "site.parquet"))
+    crawl.harvest(spark, table_path(root, "searches"), t.action_log, site, os.path.join(base, "page_store.parquet"),
+                  os.path.join(base, "checkpoint")).awaitTermination()
+    return crawl.page_store(spark, os.path.join(base, "page_store.parquet")).select("url", "attempt", "host", "good", "requested_at")

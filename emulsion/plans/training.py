@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from emulsion.functions.scores import percent, topk
 from emulsion.operators import files as fileops
 from emulsion.operators import imaging, models, sampling
-from emulsion.operators.evaluation import class_table
 from emulsion.session import scratch_path
 from emulsion.sources.files import save_table
 from emulsion.sources.tables import Tables
@@ -92,7 +91,7 @@ def train_binary(spark: SparkSession, root: str, model_path: str | None = None)
 def score_images(spark: SparkSession, root: str) -> DataFrame:
     """Class probabilities for every valid image from a multiclass model fitted on TRAIN rows."""
     t, valid = _valid(spark, root)
-    n_classes = len(class_table(t.classes))
+    n_classes = t.classes.count()
     model = models.fit_multiclass(valid.where(F.col("split") == "TRAIN"))
     return models.score(model, valid, n_classes).select("image_id", "probs")
 
@@ -137,7 +136,7 @@ def identify_photos(spark: SparkSession, root: str, out_root: str | None = None,
         return spark.createDataFrame([], PHOTO_CLASSES)
     model = models.fit_multiclass(train, size=first[0])
     models.save_model(model, t.classes, f"{out}/model")
-    scored = models.score(model, images.where(~teaches).select("path", "features"), len(class_table(t.classes)))
+    scored = models.score(model, images.where(~teaches).select("path", "features"), t.classes.count())
     top = scored.select("path", F.posexplode(topk("probs", 3)).alias("place", "t"))
     top = top.select("path", (F.col("place") + 1).cast("int").alias("rank"), "t.class_idx", "t.prob")
     return (top.join(t.classes.select("class_idx", "class_name"), "class_idx")

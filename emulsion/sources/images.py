@@ -2,7 +2,7 @@
 
 Spark's ``image`` source reads files, not a binary column, so the stored files are decoded
 by a small NumPy routine run with ``mapInPandas``: PNG (8-bit grey, grey+alpha, RGB or
-RGBA, not interlaced) and uncompressed baseline TIFF (8-bit RGB, either byte order).
+RGBA, interlaced or not) and uncompressed baseline TIFF (8-bit RGB, either byte order).
 Greyscale is repeated into three channels and alpha is dropped.  Anything else, including
 empty, truncated or HTML bodies saved under an image name, is reported with a reason
 instead of a picture.
@@ -26,6 +26,10 @@ PNG_MAGIC = b"\x89PNG\r\n\x1a\n"
 PNG_CHANNELS = {0: 1, 2: 3, 4: 2, 6: 4}
 
 
+# First row and column, and the steps to the next ones, of each pass of an interlaced PNG.
+PNG_PASSES = [(0, 0, 8, 8), (0, 4, 8, 8), (4, 0, 8, 4), (0, 2, 4, 4), (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1)]
+
+
 class DecodeError(ValueError):
     pass
 
@@ -132,14 +136,21 @@ def decode_png(data: bytes) -> tuple[int, int, np.ndarray]:
         pos += 12 + length
     if width is None or not ended:
         raise DecodeError("truncated")
-    if depth != 8 or ctype not in PNG_CHANNELS or interlace != 0:
+    if depth != 8 or ctype not in PNG_CHANNELS or interlace not in (0, 1):
         raise DecodeError("unsupported_png")
     try:
         raw = zlib.decompress(b"".join(idat))
     except zlib.error as exc:
         raise DecodeError("corrupt") from exc
     bpp = PNG_CHANNELS[ctype]
-    pix = _unfilter(raw, height, width, bpp).reshape(height, width, bpp)
+    if not interlace:
+        return height, width, _to_rgb(_unfilter(raw, height, width, bpp).reshape(height, width, bpp))
+    pix, at = np.zeros((height, width, bpp), np.uint8), 0
+    for top, left, down, across in PNG_PASSES:
+        part = pix[top::down, left::across]
+        if part.size:
+            part[:] = _unfilter(raw[at:], *part.shape[:2], bpp).reshape(part.shape)
+            at += part.shape[0] * (part.shape[1] * bpp + 1)
     return height, width, _to_rgb(pix)
 
 

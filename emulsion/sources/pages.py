@@ -93,7 +93,7 @@ def decoded_pages(responses: DataFrame) -> DataFrame:
 
 
 class _TagReader(HTMLParser):
-    def __init__(self, wanted: frozenset[str]):
+    def __init__(self, wanted: frozenset[str] | None):
         super().__init__(convert_charrefs=True)
         self.wanted = wanted
         self.tags: list[dict] = []
@@ -103,7 +103,7 @@ class _TagReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def handle_starttag(self, tag, attrs):
-        if tag in self.wanted:
+        if self.wanted is None or tag in self.wanted:
             found: dict[str, str | None] = {}
             for key, value in attrs:
                 # the first of repeated attributes counts, as in the HTML standard
@@ -111,11 +111,11 @@ class _TagReader(HTMLParser):
             self.tags.append({"tag": tag, "attrs": found})
 
 
-def read_tags(html: str | None, wanted: Sequence[str] = DEFAULT_TAGS) -> list[dict] | None:
-    """The wanted start tags of one page in document order, or None for a missing body."""
+def read_tags(html: str | None, wanted: Sequence[str] | None = DEFAULT_TAGS) -> list[dict] | None:
+    """The wanted start tags (all for None) of one page in document order, or None for a missing body."""
     if html is None:
         return None
-    reader = _TagReader(frozenset(wanted))
+    reader = _TagReader(None if wanted is None else frozenset(wanted))
     reader.feed(html)
     reader.close()
     return reader.tags

@@ -47,14 +47,17 @@ def _filter_rows(pix: np.ndarray, ftype) -> bytes:
     return bytes(out)
 
 
-def png(pix: np.ndarray, ftype=0) -> bytes:
+def png(pix: np.ndarray, ftype=0, interlaced: bool = False) -> bytes:
     """PNG bytes of an (h, w, c) uint8 array, c in 1 (grey), 2, 3 or 4; every row filtered with
     ``ftype``, or with the filter types of a list taken in turn."""
     h, w, c = pix.shape
     color = {1: 0, 2: 4, 3: 2, 4: 6}[c]
-    ihdr = struct.pack(">IIBBBBB", w, h, 8, color, 0, 0, 0)
+    ihdr = struct.pack(">IIBBBBB", w, h, 8, color, 0, 0, int(interlaced))
+    # the seven passes: every eighth pixel first, then those halfway between
+    parts = [pix[0::8, 0::8], pix[0::8, 4::8], pix[4::8, 0::4], pix[0::4, 2::4], pix[2::4, 0::2], pix[0::2, 1::2], pix[1::2]] if interlaced else [pix]
+    rows = b"".join(_filter_rows(p, ftype) for p in parts if p.size)
     return (b"\x89PNG\r\n\x1a\n" + _chunk(b"IHDR", ihdr)
-            + _chunk(b"IDAT", zlib.compress(_filter_rows(pix, ftype))) + _chunk(b"IEND", b""))
+            + _chunk(b"IDAT", zlib.compress(rows)) + _chunk(b"IEND", b""))
 
 
 def tiff(pix: np.ndarray, big_endian: bool = False) -> bytes:

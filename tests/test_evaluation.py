@@ -127,3 +127,12 @@ def test_rounding_and_ranking_on_random_scores(spark):
             assert got["b"] == [math.floor(p * 10000 + 0.5) / 100 for p in probs]
 
     check()
+
+
+def test_many_classes(spark):
+    n = 12_000
+    classes = spark.range(n).selectExpr("'C' || id AS class", "int(id) AS config_pos", "int(id) AS class_idx", "'Class ' || id AS class_name")
+    features = spark.createDataFrame([(i, "VAL", f"C{n - i}", [0.0] * 32) for i in range(4)], SCHEMAS["features"])  # C12000 is no class
+    outputs = spark.createDataFrame([(i, "multiclass", [0.0] * (n - 1) + [1.0]) for i in range(4)], SCHEMAS["model_outputs"])
+    assert [tuple(r) for r in ev.accuracy(outputs, features, classes).collect()] == [("multiclass", "VAL", 3, pytest.approx(1 / 3))]
+    assert {r["class_name"] for r in ev.named_predictions(outputs, classes).where("rank = 1").collect()} == {f"Class {n - 1}"}

@@ -216,3 +216,22 @@ def test_large_png_takes_the_diagonal_path():
     pix = np.random.default_rng(11).integers(0, 256, size=(side, side + 5, 3), dtype=np.uint8)
     for order in ([4], [3, 1, 4, 0, 2]):
         assert decode(png(pix, order))[2].tobytes() == pix.tobytes()
+
+
+@pytest.mark.parametrize("size", [(1, 1), (3, 5), (8, 8), (21, 13)])
+def test_interlaced_png(size):
+    from emulsion.sources.images import decode
+
+    for channels in (1, 3, 4):
+        pix = formula(*size, channels)
+        h, w, got = decode(png(pix, [0, 1, 2, 3, 4], interlaced=True))
+        assert (h, w) == size and (got == (pix[:, :, :3] if channels > 1 else pix.repeat(3, 2))).all()
+
+
+def test_a_box_with_a_null_coordinate_is_set_aside(spark):
+    files = spark.createDataFrame([("a", png(formula(20, 20))), ("b", png(formula(20, 20)))], "path string, content binary")
+    at = dt.datetime(2025, 1, 1)
+    boxes = spark.createDataFrame([("a", None, 1, 4, 4, at), ("b", 2, 1, 4, 4, at)], SCHEMAS["crop_boxes"])
+    good, bad = imaging.box_crop(boxes, files)
+    assert [r["path"] for r in good.collect()] == ["b"]
+    assert [tuple(r) for r in bad.collect()] == [("a", "invalid_box")]
