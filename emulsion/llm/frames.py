@@ -42,12 +42,12 @@ def stratified_sample(rows: DataFrame, stratum: str, key: str, size: int, seed:
 
 def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
     """``rows``, written as a table, with the place ``i`` of each in its group, from 0 by ``order``, and the
-    group's ``size``.  Rows are sorted over all tasks, and a group that spans several continues its
+    group's number of rows ``of``.  Rows are sorted over all tasks, and a group that spans several continues its
     numbers, so no task holds a whole group.  ``group`` must not be null."""
     part = F.shiftright("_at", 33)  # the number that Spark gives a row starts with its partition
     sort = [group, *order]
     rows = stored(rows.repartitionByRange(*sort).sortWithinPartitions(*sort).withColumn("_at", F.monotonically_increasing_id()), name)
     runs = rows.groupBy(group, part.alias("_part")).agg(F.min("_at").alias("first"), F.count(F.lit(1)).alias("n"))
     before = F.expr(f"coalesce(sum(n) OVER (PARTITION BY {group} ORDER BY _part ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)")
-    runs = runs.select(group, "_part", (before - F.col("first")).alias("_shift"), F.expr(f"sum(n) OVER (PARTITION BY {group})").alias("size"))
+    runs = runs.select(group, "_part", (before - F.col("first")).alias("_shift"), F.expr(f"sum(n) OVER (PARTITION BY {group})").alias("of"))
     return rows.withColumn("_part", part).join(runs, [group, "_part"]).withColumn("i", F.col("_at") + F.col("_shift")).drop("_at", "_part", "_shift")

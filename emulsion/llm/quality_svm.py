@@ -16,10 +16,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.llm.frames import stratified_sample
+from emulsion.llm.frames import stored, stratified_sample, unit_hash
 from emulsion.llm.words import mix, word_bounds, word_hashes
 from emulsion.session import ship_package
 
@@ -105,9 +105,12 @@ def fit_classifier(texts: list[np.ndarray], labels: np.ndarray, cost: float = 1.
     return Classifier(weight * ratio, ratio, intercept, slope=3.0)
 
 
-def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = 3000) -> Classifier | None:
+def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = 3000, most: int = 40_000_000) -> Classifier | None:
     """A classifier fitted on about ``sample`` documents of each ``quality`` (0 or 1) in
-    ``labels``; ``None`` when one kind is missing."""
+    ``labels``; ``None`` when one kind is missing.
+
+    The fit holds 12 bytes for each n-gram of a sampled text, and texts are left out of the sample once those of
+    their quality have half of ``most`` n-grams.  The first text of each quality always stays."""
     ship_package(docs.sparkSession)
     chosen = stratified_sample(labels.where("quality IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").alias("labelled"), "quality"),
                                "quality", "labelled", sample)
@@ -117,7 +120,10 @@ def learn_classifier(docs: DataFrame, labels: DataFrame, sample: int = 3000) ->
     def found(texts: pd.Series) -> pd.Series:
         return pd.Series([ngrams(t).astype(np.int32) for t in texts], dtype=object)
 
-    got = marked.select("doc_id", found("text").alias("ngrams"), "quality").toPandas().sort_values("doc_id")
+    read = stored(marked.select("doc_id", found("text").alias("ngrams"), "quality"), "sampled-ngrams")
+    turn = Window.partitionBy("quality").orderBy(unit_hash("doc_id", seed=1), "doc_id")
+    before = F.sum(F.size("ngrams")).over(turn) - F.size("ngrams")
+    got = read.withColumn("before", before).where((F.col("before") == 0) | (F.col("before") + F.size("ngrams") <= most // 2)).drop("before").toPandas().sort_values("doc_id")
     if got["quality"].nunique() < 2:
         return None
     return fit_classifier(list(got["ngrams"]), got["quality"].to_numpy())

@@ -40,7 +40,7 @@ class _Forest:
 
     def __init__(self, leaves: DataFrame):
         item = F.struct(*[F.col(c) for c in leaves.columns if c != "grp"])
-        nodes = stored(numbered(leaves, "grp", ["key", "digest"], "manifest-leaves").select("grp", "i", "size", "digest", item.alias("item")), "manifest-level")
+        nodes = stored(numbered(leaves, "grp", ["key", "digest"], "manifest-leaves").select("grp", "i", F.col("of").alias("size"), "digest", item.alias("item")), "manifest-level")
         most = nodes.agg(F.max("size")).first()[0] or 0
         self.levels = [nodes]
         while most > 1:

@@ -8,7 +8,8 @@ document of its target.  Meetings run in small blocks in parallel, longest docum
 so that short ones settle the rest; the one unfinished document of each block goes on to the
 next level of a reduction tree.
 
-A null source is a source of its own.  Documents without words have no share in the mix and
+A null source is a source of its own.  Rows that repeat a ``doc_id``, or have none, are told apart by
+a number, so they spread over the blocks like all others.  Documents without words have no share in the mix and
 get the whole part of their copies.
 """
 
@@ -17,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emulsion.llm.frames import WORD, stored, unit_hash, whole_row
+from emulsion.llm.frames import WORD, numbered, stored, unit_hash, whole_row
 
 BLOCK = 200
 
@@ -116,10 +117,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: f
 
     placed = with_target(sizes)
     units = placed.where("size > 0 AND part > 1e-9").select(
-        "source", "doc_id", "size", (F.col("size") * F.col("part")).alias("mass"))
+        "source", F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("grp"), "doc_id", "size", (F.col("size") * F.col("part")).alias("mass"))
+    units = numbered(units, "grp", ["doc_id", "size"], "fractions").select("source", F.struct("doc_id", "i").alias("doc_id"), "size", "mass")
     even = placed.where("NOT (size > 0 AND part > 1e-9)").withColumn("up", F.lit(0))
     columns = ["doc_id", "source", "size", "source_size", "target", (F.col("whole") + F.col("up")).alias("copies")]
-    return even.select(*columns).unionByName(with_target(_round(stored(units, "fractions"), seed)).select(*columns))
+    rounded = _round(stored(units, "numbered-fractions"), seed).withColumn("doc_id", F.col("doc_id.doc_id"))
+    return even.select(*columns).unionByName(with_target(rounded).select(*columns))
 
 
 def take_mix(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:

@@ -17,6 +17,22 @@ def test_quality_is_learnt(spark, root):
     assert ruled.where("kept = (quality = 1)").count() >= 0.95 * ruled.count()
 
 
+def test_rules_hold_on_texts_they_were_not_fitted_on(spark, root):
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.col("doc_id") % 3 == 1
+    ruled = quality_trees.apply_rules(docs, quality_trees.learn_quality(docs, labels.where(~held))).join(labels.where(held), "doc_id").where("NOT base_failed")
+    assert ruled.where("kept = (quality = 1)").count() >= 0.9 * ruled.count() > 50
+
+
+def test_a_small_budget_leaves_a_smaller_sample(spark, root):
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    held = F.col("doc_id") % 3 == 1
+    classifier = quality_svm.learn_classifier(docs, labels.where(~held), most=200_000)
+    scored = docs.select("doc_id", quality_svm.quality_score(spark, classifier).alias("s")).join(labels.where(held), "doc_id")
+    assert scored.where("(s >= 0.5) = (quality = 1)").count() >= 0.9 * scored.count()
+    assert quality_svm.learn_classifier(docs, labels, most=2) is not None
+
+
 def test_languages_are_learnt(spark, root):
     docs = spark.read.parquet(f"{root}/documents.parquet").where("lang IS NOT NULL")
     found = jobs.document_languages(spark, root).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

@@ -186,6 +186,19 @@ def test_mix_reaches_targets(spark, odd_documents, no_documents):
     assert source_mix.mix_sources(no_documents, source_mix.cyclic_weights(no_documents)).count() == 0
 
 
+def test_rows_without_an_id_spread_over_the_blocks(spark):
+    """A third of the rows has no id and another third shares one; no meeting holds more than a few blocks' rows."""
+    rng = random.Random(2)
+    rows = [((None, 7, i)[i % 3], rng.randrange(1, 50), 20.0) for i in range(30_000)]
+    docs = spark.createDataFrame([(i, "w " * n, "a") for i, n, _ in rows] + [(5, "w " * 100_000, "b")], "doc_id long, text string, source string")
+    mixes = [source_mix.mix_sources(d, source_mix.cyclic_weights(d)).where("source = 'a'") for d in (docs, docs.repartition(5))]
+    found = [sorted(((r["doc_id"] or -1, r["size"], r["copies"]) for r in m.collect())) for m in mixes]
+    assert found[0] == found[1] and len(found[0]) == 30_000
+    assert abs(sum(size * copies for _, size, copies in found[0]) - mixes[0].first()["target"]) <= 50
+    units = docs.where("source = 'a'").selectExpr("source", "struct(doc_id, monotonically_increasing_id() AS i) AS doc_id", "50L AS size", "20D AS mass")
+    assert source_mix._round(units, 1).groupBy("up").count().count() == 2
+
+
 def test_water_filling(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), (None, 100)], "source string, size long")
     weights = spark.createDataFrame([("a", 5.0), ("b", 2.0), (None, 1.0)], "source string, weight double")
