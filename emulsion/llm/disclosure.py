@@ -148,17 +148,23 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: flo
     spots = stored(spots.select("text_id", "entity", near.alias("near")), "entity-surroundings")
     entities = spots.select("entity", F.xxhash64("near.term").alias("near")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
     beside = spots.select("text_id", "entity", F.explode("near").alias("at")).withColumn("term", F.col("at.term"))
-    enough = F.col("settings") >= F.least(F.lit(least), "seen")
-    close = stored(_places(beside, "entity", "term").join(entities, "entity").where(enough).withColumnRenamed("places", "close"), "terms-beside")
+    close = stored(_places(beside, "entity", "term").join(entities, "entity").withColumnRenamed("places", "close"), "terms-beside")
+    firm = close.where(F.col("settings") >= least)
+    words = texts.select("text_id", _terms(F.col("text")).alias("terms"))
 
-    words = texts.select("text_id", _terms(F.col("text")).alias("terms")).select("text_id", F.explode(_in_setting("terms")).alias("at"))
+    # what stands in all the few settings of a rare entity: only its places are counted, not their settings
+    rare = close.where((F.col("settings") < least) & (F.col("settings") >= F.col("seen")))
+    counts = words.select(F.explode("terms").alias("term")).join(rare.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    only = rare.join(counts, "term").where(F.col("in_all") >= F.col("total")).select("term", "entity", F.lit(1.0).alias("disclosure"))
+
+    words = words.select("text_id", F.explode(_in_setting("terms")).alias("at"))
     size = words.agg(F.approx_count_distinct(F.xxhash64("at.term", "at.before", "at.after"))).first()[0]
-    everywhere = _places(words.withColumn("term", F.col("at.term")).join(close.select("term").distinct(), "term"), "term")
-    rated = close.join(everywhere.select("term", F.col("places").alias("total"), F.col("in_all").alias("total_in_all")), "term").withColumn(
-        "disclosure", 1 - F.log(F.least(F.col("close") / F.col("total"), F.lit(1.0))) / F.log(F.col("seen") / (F.col("seen") + size)))
-    rated = rated.where((F.col("settings") >= least) | (F.col("in_all") >= F.col("total_in_all")))
+    everywhere = _places(words.withColumn("term", F.col("at.term")).join(firm.select("term").distinct(), "term"), "term")
+    rated = firm.join(everywhere.select("term", F.col("places").alias("total")), "term").select(
+        "term", "entity", (1 - F.log(F.least(F.col("close") / F.col("total"), F.lit(1.0))) / F.log(F.col("seen") / (F.col("seen") + size))).alias("disclosure"))
     action = F.when(F.col("disclosure") >= tell, "tell").otherwise("hint")
-    return stored(rated.where(F.col("disclosure") >= hint).select("term", "entity", "disclosure", action.alias("action")), "disclosing-terms")
+    found = rated.unionByName(only).where(F.col("disclosure") >= hint)
+    return stored(found.select("term", "entity", "disclosure", action.alias("action")), "disclosing-terms")
 
 
 def find_personal_data(docs: DataFrame, terms: DataFrame) -> DataFrame:

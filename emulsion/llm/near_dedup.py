@@ -99,6 +99,7 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
         return pd.DataFrame({"digest": [_digest(s) for s in sets], "set": [s.tobytes() for s in sets]})
 
     texts = docs.select("doc_id", "text").join(nodes, F.col("doc_id") == F.col("first_id"))
+    members = members.asNondeterministic()  # else Spark reads each text once for the filter and once for the set
     found = texts.select("node", members("text").alias("s")).where("node = s.digest")  # the id may have other texts too
     return stored(found.select("node", "s.set").dropDuplicates(["node"]), "shingle-sets")
 
