@@ -149,12 +149,12 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: flo
     entities = spots.select("entity", F.xxhash64("near.term").alias("near")).distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("seen"))
     beside = spots.select("text_id", "entity", F.explode("near").alias("at")).withColumn("term", F.col("at.term"))
     close = stored(_places(beside, "entity", "term").join(entities, "entity").withColumnRenamed("places", "close"), "terms-beside")
-    firm = close.where(F.col("settings") >= least)
+    firm = stored(close.where(F.col("settings") >= least), "terms-often-beside")  # few, so Spark sees that it can broadcast them
     words = texts.select("text_id", _terms(F.col("text")).alias("terms"))
 
     # what stands in all the few settings of a rare entity: only its places are counted, not their settings
     rare = close.where((F.col("settings") < least) & (F.col("settings") >= F.col("seen")))
-    counts = words.select(F.explode("terms").alias("term")).join(rare.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    counts = words.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     only = rare.join(counts, "term").where(F.col("in_all") >= F.col("total")).select("term", "entity", F.lit(1.0).alias("disclosure"))
 
     words = words.select("text_id", F.explode(_in_setting("terms")).alias("at"))
