@@ -34,6 +34,8 @@ PATTERNS = {
 SIGNS = {"email": "@", "ip": ".", "phone": "+"}
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 TERM = r"\p{L}{3,}"
+# Up to so many terms, some 100 MB, are sent to every executor.
+SENT_TERMS = 2_000_000
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -154,7 +156,10 @@ def disclosing_terms(docs: DataFrame, reach: int = 80, least: int = 3, hint: flo
 
     # what stands in all the few settings of a rare entity: only its places are counted, not their settings
     rare = close.where((F.col("settings") < least) & (F.col("settings") >= F.col("seen")))
-    counts = words.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    asked, spelled = stored(rare.select("term").distinct(), "terms-of-rare-entities"), words.select(F.explode("terms").alias("term"))
+    if asked.count() <= SENT_TERMS:  # else all words are counted, which shuffles the vocabulary of each task
+        spelled = spelled.join(F.broadcast(asked), "term", "left_semi")
+    counts = spelled.groupBy("term").agg(F.count(F.lit(1)).alias("total"))
     only = rare.join(counts, "term").where(F.col("in_all") >= F.col("total")).select("term", "entity", F.lit(1.0).alias("disclosure"))
 
     words = words.select("text_id", F.explode(_in_setting("terms")).alias("at"))
