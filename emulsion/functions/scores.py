@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The least probability that a log loss counts, so that one sure mistake stays finite.
+LOSS_FLOOR = 1e-7
+
+
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
@@ -44,6 +48,6 @@ def percent_scaled(prob: Column | str) -> Column:
     return F.floor(_c(prob) * 10000 + 0.5) / 100
 
 
-def clipped_log_loss(q: Column | str, eps: float = 1e-7) -> Column:
+def clipped_log_loss(q: Column | str, eps: float = LOSS_FLOOR) -> Column:
     """-ln(max(q, eps)): cross-entropy of the probability given to the truth."""
     return -F.log(F.greatest(_c(q), F.lit(eps)))

@@ -122,24 +122,28 @@ def download_quota(owners: DataFrame, n: int = DEFAULT_QUOTA, buckets: int = QUO
     return head.withColumn("rank", F.row_number().over(outer).cast("int")).where(F.col("rank") <= n)
 
 
-def rank_owners(owners: DataFrame) -> DataFrame:
-    """Every owner with its ``rank`` in its class by (source, id, url).
+def ranked_rows(rows: DataFrame, group: str, order: list[str]) -> DataFrame:
+    """``rows`` with the ``rank`` of each in its ``group`` by ``order``.
 
-    One class may hold most owners, so no window covers a whole class.  The owners are written
-    in range partitions; a rank is the place within the partition plus the class's rows in
+    One group may hold most rows, so no window covers a whole group.  The rows are written
+    in range partitions; a rank is the place within the partition plus the group's rows in
     earlier partitions.
     """
-    order = ["source", "id", "url"]
-    path = scratch_path(owners.sparkSession, "ordered-owners")
-    parts = owners.repartitionByRange("class", *order).withColumn("part", F.spark_partition_id())
+    path = scratch_path(rows.sparkSession, "ordered-rows")
+    parts = rows.repartitionByRange(group, *order).withColumn("part", F.spark_partition_id())
     parts.write.parquet(path)
-    rows = owners.sparkSession.read.schema(parts.schema).parquet(path)
-    before = Window.partitionBy("class").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    counts = rows.groupBy("class", "part").agg(F.count(F.lit(1)).alias("n"))
-    offsets = counts.select("class", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    place = F.row_number().over(Window.partitionBy("class", "part").orderBy(*order))
-    return (rows.withColumn("place", place).join(offsets, ["class", "part"])
-            .withColumn("rank", (F.col("before") + F.col("place")).cast("int")).drop("part", "place", "before"))
+    rows = rows.sparkSession.read.schema(parts.schema).parquet(path)
+    before = Window.partitionBy(group).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = rows.groupBy(group, "part").agg(F.count(F.lit(1)).alias("n"))
+    offsets = counts.select(group, "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy(group, "part").orderBy(*order))
+    return (rows.withColumn("place", place).join(offsets, [group, "part"])
+            .withColumn("rank", F.col("before") + F.col("place")).drop("part", "place", "before"))
+
+
+def rank_owners(owners: DataFrame) -> DataFrame:
+    """Every owner with its ``rank`` in its class by (source, id, url)."""
+    return ranked_rows(owners, "class", ["source", "id", "url"]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def audit_downloads(log: DataFrame, fetches: DataFrame) -> DataFrame:

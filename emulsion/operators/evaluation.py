@@ -136,20 +136,21 @@ def _correct() -> F.Column:
     return F.when(F.col("model") == MULTICLASS, F.col("pred_idx") == F.col("true_idx")).otherwise(binary_ok)
 
 
-def _scored(outputs, features, classes) -> DataFrame:
+def scored_outputs(outputs: DataFrame, features: DataFrame, classes: DataFrame) -> DataFrame:
+    """The labelled outputs that count for accuracy: a binary model is only judged on its two classes."""
     rows = labelled_outputs(outputs, features, classes)
     keep = (F.col("model") == MULTICLASS) | F.col("label").isin(BINARY_NEGATIVE, BINARY_POSITIVE)
     return rows.where(keep)
 
 
 def accuracy(outputs: DataFrame, features: DataFrame, classes: DataFrame) -> DataFrame:
-    rows = _scored(outputs, features, classes)
+    rows = scored_outputs(outputs, features, classes)
     return (rows.groupBy("model", "split")
             .agg(F.count(F.lit(1)).alias("n"), F.avg(_correct().cast("double")).alias("accuracy")))
 
 
 def log_loss(outputs: DataFrame, features: DataFrame, classes: DataFrame) -> DataFrame:
-    rows = _scored(outputs, features, classes)
+    rows = scored_outputs(outputs, features, classes)
     q = F.when(F.col("model") == MULTICLASS, F.try_element_at(F.col("probs"), F.col("true_idx") + 1)) \
         .otherwise(F.when(F.col("label") == BINARY_POSITIVE, F.col("p")).otherwise(1 - F.col("p")))
     return rows.groupBy("model").agg(F.count(F.lit(1)).alias("n"), F.avg(clipped_log_loss(q)).alias("loss"))

@@ -270,6 +270,14 @@ def item_records(unprocessed: DataFrame, latest: DataFrame, hints: DataFrame,
                             F.coalesce(F.col("hint"), F.col("page_medium")).alias("medium"))
 
 
+def new_records(records: DataFrame, images: DataFrame) -> DataFrame:
+    """The ``images`` rows that ``records`` add: one for each (source, id, url) not there yet."""
+    keys = ("source", "id", "url")
+    one = records.groupBy(*keys).agg(F.min_by("medium", "link").alias("medium"))
+    held = images.select(*[F.col(c).alias(f"_{c}") for c in keys])
+    return one.join(held, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in keys], "left_anti")
+
+
 def effective_mediums(claimed: DataFrame, latest: DataFrame, hints: DataFrame,
                       profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
     """Per claimed link with a good item fetch: hint, the page's medium text and the result."""
@@ -353,3 +361,28 @@ def site_records(latest: DataFrame, profiles: Sequence[SiteProfile] = DEFAULT_PR
     return details.where(item_reason().isNull()).select(
         F.col("item_url").alias("page_url"), "source", "id", F.col("asset_url").alias("url"),
         F.col("page_medium").alias("medium"))
+
+
+def changed_records(latest: DataFrame, images: DataFrame, classes: DataFrame,
+                    profiles: Sequence[SiteProfile] = DEFAULT_PROFILES) -> DataFrame:
+    """Harvested items whose page now shows an asset URL or a medium that none of their ``images`` rows has.
+
+    Of several pages of one item the one fetched last counts, then the smallest page URL.  A medium
+    counts as unchanged when the page gives none, or when a row of the item holds a class name, which
+    a search's hint put there.
+    """
+    source = item_page_profile(F.col("url"), profiles)
+    items = latest.select(F.col("url").alias("item_url"), source.alias("source"), "fetched_at", "good", "tags")
+    found = parse_items(items.where(F.col("source").isNotNull()), profiles).where(item_reason().isNull())
+    newest = F.struct((-F.unix_micros("fetched_at")).alias("age"), "item_url", "asset_url", "page_medium")
+    shown = found.groupBy("source", "id").agg(F.min(newest).alias("p")).select("source", "id", "p.asset_url", "p.page_medium")
+
+    names = classes.select(F.col("class").alias("medium"), F.lit(True).alias("hinted")).distinct()
+    held = images.select("source", "id", "url", "medium").distinct().join(names, "medium", "left")
+    seen = shown.join(held, ["source", "id"]).groupBy("source", "id", "asset_url", "page_medium").agg(
+        F.coalesce(F.bool_or(F.col("url") == F.col("asset_url")), F.lit(False)).alias("url_held"),
+        F.coalesce(F.bool_or((F.col("medium") == F.col("page_medium")) | F.col("hinted")), F.lit(False)).alias("medium_held"))
+    news = seen.select("source", "id", F.col("asset_url").alias("url"), F.col("page_medium").alias("medium"),
+                       (F.col("asset_url").isNotNull() & ~F.col("url_held")).alias("url_changed"),
+                       ((F.col("page_medium") != "") & ~F.col("medium_held")).alias("medium_changed"))
+    return news.where(F.col("url_changed") | F.col("medium_changed"))

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from emulsion.functions.urls import asset_path as path_of
 from emulsion.functions.urls import safe_key
-from emulsion.operators import downloads
+from emulsion.operators import downloads, quotas
 from emulsion.operators.downloads import DEFAULT_QUOTA
 from emulsion.operators.mapping import allowed_images
 from emulsion.plans import catalogue
 from emulsion.plans.sql_parts import classified_cte
-from emulsion.plans.runs import acquire_run, acquired_files, extended_log
+from emulsion.plans.runs import Run, acquire_run, acquired_files, extended_log
 from emulsion.session import scratch_path
 from emulsion.sources.fetch import stored_assets
 from emulsion.sources.tables import Tables
@@ -101,6 +101,13 @@ SELECT source, id, url, class, class || '/' || source || '_' || id || '.' || ({_
 FROM a"""
 
 
+def fill_quotas(spark: SparkSession, root: str, n: int = DEFAULT_QUOTA) -> DataFrame:
+    """At most n new downloads per class, with assets that several classes could use shared out so
+    that most places are filled."""
+    t = Tables(spark, root)
+    return quotas.fill_quotas(downloads.pending_by_class(t.images, t.action_log, t.medium_rules, t.classes), n)
+
+
 def next_download(spark: SparkSession, root: str) -> DataFrame:
     """The single next pending image the one-at-a-time downloader would take."""
     t = Tables(spark, root)
@@ -133,11 +140,14 @@ SELECT c.class, coalesce(s.attempts, 0)::BIGINT AS attempts, coalesce(s.successe
 FROM classes c LEFT JOIN s ON c.class = s.class"""
 
 
-def plan_downloads(spark: SparkSession, root: str, n: int = DEFAULT_QUOTA) -> DataFrame:
-    """The download manifest for one run: owners within the quota, with file paths."""
+def plan_downloads(spark: SparkSession, root: str, n: int = DEFAULT_QUOTA, out_root: str | None = None) -> DataFrame:
+    """The download manifest for one run: owners within the quota, with file paths.  It is written under
+    ``out_root`` for the fetching step, beside the owners ``rejected`` for a path separator."""
     t = Tables(spark, root)
-    manifest, _ = downloads.plan_downloads(t.images, t.action_log, t.medium_rules, t.classes, n)
-    return manifest
+    run = Run(spark, out_root or scratch_path(spark, "planned-downloads"))
+    manifest, rejected = downloads.plan_downloads(t.images, run.extended(t.action_log, "action_log"), t.medium_rules, t.classes, n)
+    run.write(rejected, "runs/rejected")
+    return run.write(manifest, "runs/manifest")
 
 
 PLAN_DOWNLOADS_SQL = f"""WITH {_QUOTA}

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from emulsion.operators import calibration
 from emulsion.operators import evaluation as ev
+from emulsion.session import scratch_path
+from emulsion.sources.files import save_table
 from emulsion.sources.tables import Tables
 
 
@@ -172,3 +176,27 @@ m AS (SELECT image_id, label, max(correct::INTEGER) AS m FROM s WHERE model = 'm
 SELECT b.label, count(*)::BIGINT AS n, sum(b)::BIGINT AS binary_correct, sum(m)::BIGINT AS multiclass_correct,
        sum(b * m)::BIGINT AS both_correct
 FROM b JOIN m USING (image_id, label) GROUP BY b.label"""
+
+
+def calibrate_probabilities(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The models' probabilities, corrected on the validation images so that the percentages shown match how
+    often they are right.
+
+    Under ``out_root`` stay the ``corrections`` of each model and its ``reliability``: stated against true shares by split, as given
+    and as corrected.
+    """
+    t = Tables(spark, root)
+    out = out_root or scratch_path(spark, "calibration")
+    outputs = ev.distinct_outputs(t.model_outputs)
+    save_table(calibration.labelled_probabilities(outputs, t.features, t.classes), f"{out}/labelled.parquet", "fail")
+    labelled = spark.read.parquet(f"{out}/labelled.parquet")
+    fixes = calibration.fit_corrections(labelled.where(F.col("split") == "VAL"))
+    rows = [(m, sharpness, doubt) for m, (sharpness, doubt) in sorted(fixes.items())]
+    save_table(spark.createDataFrame(rows, "model string, sharpness double, doubt double"), f"{out}/corrections.parquet", "fail")
+
+    result = calibration.corrected(outputs, fixes)
+    report = calibration.reliability(labelled).withColumn("probabilities", F.lit("given")).unionByName(
+        calibration.reliability(calibration.labelled_probabilities(result, t.features, t.classes))
+        .withColumn("probabilities", F.lit("corrected")))
+    save_table(report, f"{out}/reliability.parquet", "fail")
+    return result

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from emulsion.operators import harvest as hv
 from emulsion.operators import layouts
+from emulsion.operators.ledger import PAGE_PROCESS
+from emulsion.plans.runs import Run
+from emulsion.session import scratch_path
+from emulsion.sources.files import save_table
 from emulsion.sources.pages import latest_fetches, latest_snapshots
 from emulsion.sources.tables import Tables
 
@@ -21,10 +25,13 @@ DEFAULT_RUN_TS = "2025-07-01 00:00:00"
 
 
 class _Harvest:
-    """The shared intermediate frames of one harvest over one table folder."""
+    """The shared intermediate frames of one harvest over one table folder, and over what earlier runs
+    left in the folder of ``run``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, run: Run | None = None):
         self.t = Tables(spark, root)
+        self.run = run
+        self.log = run.extended(self.t.action_log, "action_log") if run else self.t.action_log
         self.latest = hv.read_pages(self.t.page_snapshots)
         self.frontier, self.bad_searches = hv.page_frontier(self.t.searches)
 
@@ -35,11 +42,20 @@ class _Harvest:
         return hv.claimed_links(self.links())
 
     def unprocessed(self) -> DataFrame:
-        return hv.unprocessed_links(self.claimed(), self.t.action_log)
+        return hv.unprocessed_links(self.claimed(), self.log)
 
     def hints(self) -> DataFrame:
         return hv.search_hints(self.t.searches, self.t.classes)
 
+    def work_list(self) -> DataFrame:
+        return hv.work_list(self.frontier, self.links(), self.log)
+
+    def add_records(self) -> DataFrame:
+        """Write the run's records and append those that are new to its ``images`` table."""
+        records = self.run.write(hv.item_records(self.unprocessed(), self.latest, self.hints()), "runs/item_records")
+        save_table(hv.new_records(records, self.run.extended(self.t.images, "images")), self.run.at("images"), "append")
+        return records
+
 
 def page_frontier(spark: SparkSession, root: str) -> DataFrame:
     """One listing-page URL per page number of each valid search, both ends inclusive."""
@@ -153,10 +169,10 @@ def effective_medium(spark: SparkSession, root: str) -> DataFrame:
     return hv.effective_mediums(h.claimed(), h.latest, h.hints())
 
 
-def item_records(spark: SparkSession, root: str) -> DataFrame:
-    """New image records from stored item pages not yet processed."""
-    h = _Harvest(spark, root)
-    return hv.item_records(h.unprocessed(), h.latest, h.hints())
+def item_records(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """New image records from stored item pages not yet processed.  Those that the catalogue lacks are
+    appended to the ``images`` table under ``out_root``."""
+    return _Harvest(spark, root, Run(spark, out_root or scratch_path(spark, "item-records"))).add_records()
 
 
 def item_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -171,17 +187,24 @@ def page_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return hv.page_outcomes(h.frontier, h.latest, h.claimed(), h.t.action_log)
 
 
-def resume_harvest(spark: SparkSession, root: str) -> DataFrame:
-    """The work list a stopped harvest resumes with: unlogged listing pages and item links."""
-    h = _Harvest(spark, root)
-    return hv.work_list(h.frontier, h.links(), h.t.action_log)
+def resume_harvest(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """The work list a stopped harvest resumes with: unlogged listing pages and item links.  It is written
+    under ``out_root``, where the fetching step reads it."""
+    h = _Harvest(spark, root, Run(spark, out_root or scratch_path(spark, "resumed-harvest")))
+    return h.run.write(h.work_list(), "runs/work_list")
 
 
-def log_outcomes(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS) -> DataFrame:
-    """The action-log rows a run over the work list appends."""
-    h = _Harvest(spark, root)
-    work = hv.work_list(h.frontier, h.links(), h.t.action_log)
-    return hv.run_log_rows(work, h.latest, run_ts)
+def log_outcomes(spark: SparkSession, root: str, run_ts: str = DEFAULT_RUN_TS, out_root: str | None = None) -> DataFrame:
+    """The action-log rows of a run over the work list.  They are appended to the ``action_log`` under
+    ``out_root`` once the run's records are in ``images`` there, item rows before page rows, so a
+    run stopped in between is taken up again."""
+    h = _Harvest(spark, root, Run(spark, out_root or scratch_path(spark, "logged-harvest")))
+    h.latest = h.run.write(h.latest, "runs/pages")
+    rows = h.run.write(hv.run_log_rows(h.work_list(), h.latest, run_ts), "runs/log_rows")
+    h.add_records()
+    for page_rows in (False, True):
+        save_table(rows.where((F.col("action") == PAGE_PROCESS) == F.lit(page_rows)), h.run.at("action_log"), "append")
+    return rows
 
 
 def site_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -194,3 +217,9 @@ def learn_site_profiles(spark: SparkSession, root: str) -> DataFrame:
     whose records the catalogue already holds."""
     t = Tables(spark, root)
     return layouts.learn_layouts(t.page_snapshots, t.action_log, t.images)
+
+
+def changed_records(spark: SparkSession, root: str) -> DataFrame:
+    """Harvested items whose page has been corrected or digitised since, which later harvests skip."""
+    h = _Harvest(spark, root)
+    return hv.changed_records(h.latest, h.t.images, h.t.classes)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from emulsion.operators import files as fileops
 from emulsion.operators import imaging, likeness
+from emulsion.plans.runs import Run
+from emulsion.session import scratch_path
+from emulsion.sources.files import write_files
 from emulsion.sources.tables import Tables
 
 # Crop sides for the stored test-scale images (16 to 64 pixels a side); the models'
@@ -121,10 +124,15 @@ def scan_labelled_images(spark: SparkSession, root: str) -> DataFrame:
 SCAN_LABELLED_IMAGES_SQL = f"WITH {_LABELLED_SQL} SELECT path, split, label, class_idx FROM lab JOIN idx USING (label)"
 
 
-def backup_assets(spark: SparkSession, root: str) -> DataFrame:
-    """Downloaded files to copy into the flat backup folder, skipping names already there."""
+def backup_assets(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Downloaded files to copy into the flat backup folder, skipping names already there.  The copies are
+    written under ``out_root``, where no file is replaced; the outcome of each stays in ``runs/backups``."""
     t = Tables(spark, root)
-    return fileops.backup_plan(t.image_files.select("path"), t.classes)
+    run = Run(spark, out_root or scratch_path(spark, "backup"))
+    plan = run.write(fileops.backup_plan(t.image_files.select("path"), t.classes), "runs/backup_plan")
+    chosen = plan.select(F.col("source_path").alias("path"), "target_path").join(t.image_files.select("path", "content"), "path")
+    run.write(write_files(chosen, f"{run.root}/files", path_col="target_path", overwrite=False), "runs/backups")
+    return plan
 
 
 _DL_SQL = """dl AS (SELECT i.path, split_part(i.path, '/', 3) AS class, split_part(i.path, '/', 4) AS name, c.config_pos

@@ -132,7 +132,7 @@ def _now() -> str:
     return datetime.now().isoformat(" ", "seconds")
 
 
-class _Run:
+class Run:
     """One run over the catalogue folder ``root``: its own tables, and those it extends."""
 
     def __init__(self, spark: SparkSession, root: str):
@@ -171,7 +171,7 @@ def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=Non
     The folder's ``page_snapshots``, ``images`` and ``action_log`` are read together with the
     tables of ``t`` and extended.  Every attempt gets a log row, failed listing pages included.
     """
-    run = _Run(t.spark, out_root)
+    run = Run(t.spark, out_root)
     log = run.extended(t.action_log, "action_log")
     frontier, _ = hv.page_frontier(t.searches)
     hints = hv.search_hints(t.searches, t.classes)
@@ -196,10 +196,8 @@ def harvest_run(t: Tables, out_root: str, run_ts: str | None = None, fetcher=Non
     known = run.write(_newest(known, fetch(items, "items")), "runs/all_pages")
 
     # 3. records that the catalogue lacks
-    records = hv.item_records(todo, known, hints).groupBy("source", "id", "url").agg(F.min_by("medium", "link").alias("medium"))
-    held = run.extended(t.images, "images").select(*[F.col(c).alias(f"_{c}") for c in ("source", "id", "url")])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("source", "id", "url")]
-    save_table(run.write(records.join(held, same, "left_anti"), "runs/records"), run.at("images"), "append")
+    records = hv.item_records(todo, known, hints)
+    save_table(run.write(hv.new_records(records, run.extended(t.images, "images")), "runs/records"), run.at("images"), "append")
 
     # 4. item log rows, then page log rows
     rows = run.write(hv.run_log_rows(hv.work_list(frontier, links, log), known, run_ts or _now(), failed_pages=True),
@@ -221,7 +219,7 @@ def continue_harvest(spark: SparkSession, root: str, out_root: str | None = None
     t = Tables(spark, root)
     out = out_root or scratch_path(spark, "harvest")
     harvest_run(t, out)
-    return _Run(spark, out).extended(t.images, "images")
+    return Run(spark, out).extended(t.images, "images")
 
 
 def import_raw_pages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
@@ -248,7 +246,7 @@ FETCHED = ("class string, source string, id string, url string, path string, ok
 
 def extended_log(t: Tables, out_root: str) -> DataFrame:
     """The action log of ``t`` with the rows that runs in the folder ``out_root`` appended."""
-    return _Run(t.spark, out_root).extended(t.action_log, "action_log")
+    return Run(t.spark, out_root).extended(t.action_log, "action_log")
 
 
 def placed_files(fetched: DataFrame, writes: DataFrame) -> DataFrame:
@@ -275,7 +273,7 @@ def acquire_run(t: Tables, out_root: str, n: int = dlops.DEFAULT_QUOTA, run_ts:
     ``files/IMAGES/BACKUP/``; see ``placed_files`` for URLs that plan the same file.  The manifest is written before any fetch.  Bodies that a stopped
     run had fetched but not logged are taken from the folder.
     """
-    run = _Run(t.spark, out_root)
+    run = Run(t.spark, out_root)
     if plan is None:
         plan, _ = dlops.plan_downloads(t.images, run.extended(t.action_log, "action_log"), t.medium_rules, t.classes, n)
     manifest = run.write(plan, "runs/manifest")

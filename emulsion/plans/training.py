@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emulsion.functions.scores import percent, topk
 from emulsion.operators import files as fileops
-from emulsion.operators import imaging, models, sampling
+from emulsion.operators import imaging, learning, models, sampling
 from emulsion.session import scratch_path
 from emulsion.sources.files import save_table
 from emulsion.sources.tables import Tables
@@ -107,6 +107,25 @@ def model_roundtrip(spark: SparkSession, root: str, model_path: str | None = Non
     return scored.join(names, "pred_idx", "left").select("image_id", "label", "pred_idx", "pred_class")
 
 
+def training_history(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Train the multiclass layer in passes until it stops improving and return its learning curve.
+
+    Under ``out_root`` stay the rows it learnt from and the ``model`` with its class index.  Without training rows there is no
+    curve and no model.
+    """
+    t, valid = _valid(spark, root)
+    out = out_root or scratch_path(spark, "trained-layer")
+    used = valid.where(F.col("split").isin("TRAIN", "VAL"))
+    used = used.select((F.col("split") == "TRAIN").alias("trains"), "class_idx", "features", F.xxhash64("image_id").alias("place"))
+    save_table(used.repartition("place").sortWithinPartitions("place"), f"{out}/rows.parquet", "fail")
+    rows = spark.read.schema(used.schema).parquet(f"{out}/rows.parquet")
+    n_classes = t.classes.agg(F.max("class_idx") + 1).first()[0] or 0
+    weights, curve = learning.train_layer(rows, n_classes, models.FEATURE_SIZE)
+    if curve:
+        models.save_model(learning.as_model(spark, weights), t.classes, f"{out}/model")
+    return spark.createDataFrame(curve, learning.HISTORY)
+
+
 PHOTO_CLASSES = "path string, rank int, class_name string, prob double, percent double"
 
 

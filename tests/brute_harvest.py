@@ -236,3 +236,21 @@ class Harvest:
                 src = next(v for k, v in sources.items() if u.startswith(k))
                 out.add((u, src, d["id"], d["asset"], d["medium"]))
         return out
+
+    def changed_records(self, images):
+        pages = {}
+        for page, source, number, url, medium in self.site_records():
+            key = (-self.latest[page]["fetched_at"].timestamp(), page)
+            if (source, number) not in pages or key < pages[source, number][0]:
+                pages[source, number] = (key, url, medium)
+        held = {}
+        for r in images:
+            held.setdefault((r["source"], r["id"]), []).append((r["url"], r["medium"]))
+        names = {c["class"] for c in self.classes}
+        out = set()
+        for item, (_, url, medium) in pages.items():
+            urls, mediums = {u for u, _ in held.get(item, [])}, {m for _, m in held.get(item, [])}
+            news = (url not in urls, medium != "" and medium not in mediums and not mediums & names)
+            if item in held and any(news):
+                out.add((*item, url, medium, *news))
+        return out

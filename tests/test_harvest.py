@@ -5,13 +5,13 @@ import datetime as dt
 import os
 
 import pytest
-from brute_harvest import Harvest
+from brute_harvest import Harvest, load
 from sqlcheck import assert_same, data_root
 
 from emulsion.operators import harvest as hv
 from emulsion.plans import harvest
 from emulsion.sources.pages import latest_snapshots, read_tags
-from emulsion.sources.tables import SCHEMAS
+from emulsion.sources.tables import SCHEMAS, Tables
 
 
 def odd_root():
@@ -226,3 +226,27 @@ def test_latest_fetch_on_random_fetches(spark):
         assert got == want
 
     check()
+
+
+@pytest.mark.parametrize("where", ["sf0.01", "odd"])
+def test_changed_records_match_plain_reading(spark, where):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], where)
+    want = Harvest(root).changed_records(load(root, "images"))
+    assert rows(harvest.changed_records(spark, root)) == want and (want or where == "odd")
+
+
+def test_records_and_log_rows_are_appended_once(spark, tmp_path):
+    root, out = data_root("0.01"), str(tmp_path / "run")
+    log = harvest.log_outcomes(spark, root, out_root=out)
+    kept = spark.read.parquet(f"{out}/action_log.parquet")
+    assert rows(kept.select(log.columns)) == rows(log)
+    added = spark.read.parquet(f"{out}/images.parquet").collect()
+    held = {(r["source"], r["id"], r["url"]) for r in Tables(spark, root).images.collect()}
+    want = {(r[1], r[2], r[3]) for r in Harvest(root).item_records()} - held
+    assert {(r["source"], r["id"], r["url"]) for r in added} == want and len(added) == len(want)
+    # what is logged is no longer on the work list, and a second run adds nothing
+    again = harvest.resume_harvest(spark, root, out)
+    assert not rows(again.select("url")) & {(r["url"],) for r in log.collect()}
+    assert rows(spark.read.parquet(f"{out}/runs/work_list.parquet").select(again.columns)) == rows(again)
+    assert harvest.log_outcomes(spark, root, out_root=out).count() == 0
+    assert spark.read.parquet(f"{out}/images.parquet").count() == len(added)

@@ -111,3 +111,34 @@ def test_scores_are_distributions(spark):
     bad = out.where((F.size("probs") != 9) | ~F.forall("probs", lambda p: p >= 0)
                     | (F.abs(F.aggregate("probs", F.lit(0.0), lambda a, p: a + p) - 1) > 1e-9))
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("sf", ["0.001", "0.01"])
+def test_training_stops_when_it_no_longer_improves(spark, tmp_path, sf):
+    root, out = data_root(sf), str(tmp_path / "out")
+    curve = training.training_history(spark, root, out).collect()
+    assert [r["pass"] for r in curve] == list(range(1, len(curve) + 1))
+    best, stale = math.inf, 0
+    for r in curve:
+        assert stale < 10
+        best, stale = (r["loss"], 0) if r["loss"] < best - 0.01 else (best, stale + 1)
+    assert stale == 10 or len(curve) == 150
+    assert curve[-1]["val_accuracy"] >= 0.9
+    # the saved model is the one the last pass left
+    t = Tables(spark, root)
+    model, index = models.load_model(spark, f"{out}/model")
+    valid, _ = models.validate_features(t.features, t.classes)
+    scored = models.score(model, valid.where("split = 'VAL'"))
+    right = scored.agg(F.avg((F.col("pred_idx") == F.col("class_idx")).cast("double"))).first()[0]
+    assert right == pytest.approx(curve[-1]["val_accuracy"]) and index.count() == t.classes.count()
+
+
+def test_training_without_rows(spark, tmp_path):
+    # made-up tables: one folder has no training rows, the other no validation rows
+    t = Tables(spark, data_root("0.001"))
+    for split in ("VAL", "TRAIN"):
+        folder = tmp_path / split
+        t.classes.write.parquet(str(folder / "classes.parquet"))
+        t.features.where(F.col("split") == split).write.parquet(str(folder / "features.parquet"))
+        curve = training.training_history(spark, str(folder)).collect()
+        assert bool(curve) == (split == "TRAIN") and all(r["val_loss"] is None for r in curve)
