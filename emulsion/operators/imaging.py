@@ -11,12 +11,13 @@ import hashlib
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.operators import sampling
 from emulsion.session import scratch_path, ship_package
-from emulsion.sources.images import DecodeError, decode, map_pixels
+from emulsion.sources.images import DecodeError, decode, encode_png, map_pixels
 
 # ----------------------------------------------------------------------------------------
 # NumPy steps (array in, array out)
@@ -213,6 +214,15 @@ def box_crop(boxes: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad.unionByName(orphans)
 
 
+def as_png(height: Column, width: Column, pixels: Column) -> Column:
+    """RGB pixels as the bytes of a PNG file."""
+    @F.pandas_udf("binary")
+    def encode(heights: pd.Series, widths: pd.Series, bodies: pd.Series) -> pd.Series:
+        return pd.Series([encode_png(int(h), int(w), bytes(p)) for h, w, p in zip(heights, widths, bodies)], dtype=object)
+
+    return encode(height, width, pixels)
+
+
 def decodable(files: DataFrame) -> DataFrame:
     """Paths whose content decodes (no pixels are carried out of the Python stage)."""
     def run(batches):

@@ -59,3 +59,15 @@ def balanced_sample(df: DataFrame, key: str, label: str, seed: int, bits: int =
     pos = hash_positions(df, key, seed, group_cols=(label,), bits=bits)
     m = df.groupBy(label).count().select(F.min("count")).scalar()
     return pos.where(F.col("pos") < m).drop("pos", "group_n")
+
+
+def balanced_split(df: DataFrame, key: str, label: str, seed: int, share: float) -> DataFrame:
+    """As many rows of every label as the rarest one has, of all of which exactly round(share * n) are
+    ``held_out``, spread evenly over the labels.  ``df`` is read twice, so it should be a written table."""
+    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    least = min(counts.values(), default=0)
+    each, over = divmod(round(share * least * len(counts)), max(len(counts), 1))
+    quotas = [(name, each + (i < over)) for i, name in enumerate(sorted(counts))]
+    quotas = df.sparkSession.createDataFrame(quotas, f"{label} string, quota long")
+    rows = hash_positions(df, key, seed, group_cols=(label,)).where(F.col("pos") < least).join(quotas, label)
+    return rows.withColumn("held_out", F.col("pos") < F.col("quota")).drop("pos", "group_n", "quota")

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emulsion.operators import files as fileops
-from emulsion.operators import imaging, likeness
+from emulsion.operators import imaging, likeness, sampling
 from emulsion.plans.runs import Run
 from emulsion.session import scratch_path
-from emulsion.sources.files import write_files
-from emulsion.sources.tables import Tables
+from emulsion.sources.files import publish_folder, write_files
+from emulsion.sources.tables import Tables, path_exists
 
 # Crop sides for the stored test-scale images (16 to 64 pixels a side); the models'
 # full-scale settings are 400-pixel crops of 1000-pixel squares.
 CROP_SIDE = 16
 RESIZE_SIDE = 32
 SEED = 1
+LABELLED_FOLDER = "IMAGES/BALANCED"
 
 
 def decode_images(spark: SparkSession, root: str) -> DataFrame:
@@ -172,3 +173,39 @@ def repeated_photos(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     files = fileops.downloaded_files(t.image_files.select("path", "content"), t.classes)
     return likeness.repeated_photos(likeness.photo_marks(files))
+
+
+def build_training_set(spark: SparkSession, root: str, out_root: str | None = None, seed: int = SEED,
+                       val_share: float = 0.2) -> DataFrame:
+    """Balanced training and validation folders of the regions people marked on downloaded photographs.
+
+    A photograph alike to another one is used once, so none is in both folders.  The crops are written to
+    a folder of this run under ``out_root``, which takes the place of ``files/IMAGES/BALANCED`` only when every file is
+    there; the former folder moves to ``former``.  Boxes that can't be used stay in ``runs/rejected_boxes``.
+    """
+    t = Tables(spark, root)
+    run = Run(spark, out_root or scratch_path(spark, "training-set"))
+    good, bad = imaging.box_crop(t.crop_boxes, t.image_files)
+    run.write(bad, "runs/rejected_boxes")
+    crops = run.write(fileops.downloaded_files(good, t.classes), "runs/crops")
+
+    photos = likeness.photo_marks(t.image_files.select("path", "content").join(crops.select("path"), "path", "left_semi"))
+    repeated = likeness.repeated_photos(photos).select("path")
+    usable = run.write(crops.select("path", F.col("class").alias("label"), "name").join(repeated, "path", "left_anti"), "runs/usable")
+    split = F.when(F.col("held_out"), F.lit("VAL")).otherwise(F.lit("TRAIN"))
+    # classes share names, so the class is part of the new one
+    file = F.concat_ws("/", F.lit(LABELLED_FOLDER), "split", "label", F.concat_ws(".", "name", "label", F.lit("png")))
+    chosen = run.write(sampling.balanced_split(usable, "path", "label", seed, val_share).withColumn("split", split)
+                       .select("path", "label", "split", file.alias("file")), "runs/chosen")
+
+    staged = f"{run.root}/staged/{run.part}"
+    content = imaging.as_png(F.col("height"), F.col("width"), F.col("pixels"))
+    marked = chosen.join(crops, "path").select("file", content.alias("content"))
+    writes = run.write(write_files(marked, staged, path_col="file"), "runs/training_files")
+    failed = writes.where(F.col("outcome") != "written").first()
+    if failed is not None:
+        raise OSError(f"cannot write {failed['path']}: {failed['error']}")
+    if path_exists(spark, f"{staged}/{LABELLED_FOLDER}"):  # there is none without a usable photograph
+        publish_folder(spark, f"{staged}/{LABELLED_FOLDER}", f"{run.root}/files/{LABELLED_FOLDER}",
+                       f"{run.root}/former/{run.part}/{LABELLED_FOLDER}")
+    return chosen.join(crops.select("path", "height", "width"), "path").select("path", "label", "split", "height", "width", "file")

@@ -7,7 +7,8 @@ holding a third of all URLs is one long task by design (requests to one site are
 concurrent).  Turn speculative execution off for these jobs: a speculative copy of a task
 would request its URLs again.
 
-A fetcher is any picklable callable ``url -> (http_status, body bytes, error)``.
+A fetcher is any picklable callable ``url -> (http_status, body bytes, error)``, with the content type
+header as a fourth value if it has one.
 ``http_fetcher`` is the standard-library one.  Failures never raise: a network error gives a
 null status and an error text, and a non-2xx status keeps its status and an error text.
 
@@ -30,22 +31,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.session import ship_package
+from emulsion.sources.pages import CHARSET, decoded_pages
 
 Fetcher = Callable[[str], tuple]
 
 # Bodies a fetching task holds before it returns them.
 HELD_BYTES = 32 << 20
 
-FETCH_FIELDS = "fetched_at timestamp, http_status int, body binary, error string"
+FETCH_FIELDS = "fetched_at timestamp, http_status int, body binary, error string, content_type string"
 
 
 def http_fetcher(timeout: float = 30.0, user_agent: str = "emulsion-harvester") -> Fetcher:
-    """A GET with the standard library; (status, body, error), never raising."""
+    """A GET with the standard library; (status, body, error, content type), never raising."""
     def get(url: str) -> tuple:
         req = urllib.request.Request(url, headers={"User-Agent": user_agent})
         try:
             with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read(), None
+                return resp.status, resp.read(), None, resp.headers.get("Content-Type")
         except urllib.error.HTTPError as exc:
             return exc.code, None, f"http {exc.code}"
         except Exception as exc:
@@ -60,7 +62,7 @@ def host_of(url: Column) -> Column:
 
 def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s: float = 1.0,
                partitions: int | None = None) -> DataFrame:
-    """Every column of ``urls`` plus ``fetched_at, http_status, body, error``.
+    """Every column of ``urls`` plus ``fetched_at, http_status, body, error, content_type``.
 
     Rows are hash-partitioned by host and sorted by (host, url) inside each task; the task
     waits ``delay_s`` seconds between two requests to the same host.  ``partitions`` bounds
@@ -75,7 +77,7 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last_host, last_at = None, 0.0
-        columns = [*keep, "fetched_at", "http_status", "body", "error"]
+        columns = [*keep, "fetched_at", "http_status", "body", "error", "content_type"]
         for pdf in batches:
             out, held = [], 0
             for row in pdf.to_dict("records"):
@@ -84,12 +86,12 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
                     wait = delay_s - (time.monotonic() - last_at)
                     if wait > 0:
                         time.sleep(wait)
-                status, body, error = fetcher(row[url_col])
+                status, body, error, *header = fetcher(row[url_col])
                 last_host, last_at = host, time.monotonic()
                 if status is not None and not 200 <= int(status) <= 299 and error is None:
                     error = f"http {status}"
                 row.update(fetched_at=pd.Timestamp.now(tz="UTC").tz_localize(None), http_status=status,
-                           body=body, error=error)
+                           body=body, error=error, content_type=header[0] if header else None)
                 out.append(row)
                 held += len(body or b"")
                 if held > HELD_BYTES:  # hand large bodies on before the next ones arrive
@@ -102,11 +104,17 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher, url_col: str = "url", delay_s:
 
 
 def as_page(fetched: DataFrame) -> DataFrame:
-    """Fetch rows in the page table's shape: the body as text in ``html``.  Bytes that are not
-    valid UTF-8 are read as Latin-1, which has a character for every byte."""
+    """Fetch rows in the page table's shape: the body as text in ``html``.
+
+    The character set that the header declares decides.  Without one, bytes that are not valid UTF-8 are
+    read as Latin-1, which has a character for every byte."""
+    if "content_type" not in fetched.columns:
+        fetched = fetched.withColumn("content_type", F.lit(None).cast("string"))
     as_utf8 = F.col("body").cast("string")
-    text = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(F.col("body"), "ISO-8859-1"))
-    return fetched.withColumn("html", text).drop("body")
+    guess = F.when(F.is_valid_utf8(as_utf8), as_utf8).otherwise(F.decode(F.col("body"), "ISO-8859-1"))
+    declared = F.coalesce(F.col("content_type").rlike(CHARSET), F.lit(False))
+    pages = decoded_pages(fetched.withColumn("guess", F.when(~declared, guess)))
+    return pages.withColumn("html", F.coalesce("guess", "html")).drop("guess")
 
 
 def replay_fetch(urls: DataFrame, stored: DataFrame, url_col: str = "url") -> DataFrame:

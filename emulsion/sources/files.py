@@ -124,6 +124,29 @@ def copy_files(plan: DataFrame, root: str, source_col: str = "source_path", targ
         run, "source_path string, target_path string, outcome string, error string")
 
 
+def publish_folder(spark, staged: str, target: str, former: str) -> None:
+    """Put the finished folder ``staged`` in the place of ``target``; what was there moves to ``former``.
+
+    Nothing is deleted, and the old folder comes back if the new one can't take its place."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    new, place, old = path(staged), path(target), path(former)
+    fs = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    replaces = fs.exists(place)
+    fs.mkdirs(place.getParent())
+    if replaces:
+        fs.mkdirs(old.getParent())
+        if not fs.rename(place, old):
+            raise OSError(f"cannot move {target} to {former}")
+    moved = False
+    try:
+        moved = fs.rename(new, place)
+    finally:
+        if replaces and not moved:
+            fs.rename(old, place)
+    if not moved:
+        raise OSError(f"cannot move {staged} to {target}")
+
+
 VERSION_COL = "version"
 
 

@@ -163,6 +163,17 @@ def _to_rgb(pix: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(pix[:, :, :3])
 
 
+def encode_png(height: int, width: int, pixels: bytes) -> bytes:
+    """Row-major RGB bytes as a PNG file, without loss."""
+    def chunk(kind: bytes, body: bytes) -> bytes:
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    # every row starts with the number of its filter; 0 is none
+    rows = np.insert(np.frombuffer(pixels, np.uint8).reshape(height, width * 3), 0, 0, axis=1)
+    header = struct.pack(">IIBBBBB", width, height, 8, 2, 0, 0, 0)
+    return b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + chunk(b"IDAT", zlib.compress(rows.tobytes())) + chunk(b"IEND", b"")
+
+
 def decode_tiff(data: bytes) -> tuple[int, int, np.ndarray]:
     if len(data) < 8:
         raise DecodeError("truncated")

@@ -71,15 +71,18 @@ def known_charset(name: str) -> str:
         return "utf-8"
 
 
+# the charset parameter of a content type header
+CHARSET = r"(?i)(?:^|;)\s*charset\s*=([^;]*)"
+
+
 def decoded_pages(responses: DataFrame) -> DataFrame:
     """Raw responses (``content_type``, ``body``) with the body as text in ``html``.
 
     The charset parameter of the header decides; without one it is ISO-8859-1, and an unknown
     name counts as UTF-8.  Invalid bytes become U+FFFD.
     """
-    parameter = r"(?i)(?:^|;)\s*charset\s*=([^;]*)"
     header = F.coalesce("content_type", F.lit(""))
-    named = F.lower(F.regexp_replace(F.regexp_extract(header, parameter, 1), r"[\s\"']", ""))
+    named = F.lower(F.regexp_replace(F.regexp_extract(header, CHARSET, 1), r"[\s\"']", ""))
 
     @F.pandas_udf("string")
     def read(bodies: pd.Series, charsets: pd.Series) -> pd.Series:
@@ -88,7 +91,7 @@ def decoded_pages(responses: DataFrame) -> DataFrame:
         return pd.Series(texts, dtype=object)
 
     ship_package(responses.sparkSession)
-    charset = F.when(header.rlike(parameter), named).otherwise(F.lit("iso-8859-1"))
+    charset = F.when(header.rlike(CHARSET), named).otherwise(F.lit("iso-8859-1"))
     return responses.withColumn("html", read("body", charset)).drop("body", "content_type")
 
 

@@ -264,3 +264,20 @@ def test_assets_of_one_item_keep_their_own_files(spark):
         with open(f"{out.removeprefix('file:')}/files/{saved[url]}", "rb") as fh:
             assert fh.read() == bodies[url]
     assert runs.run_outcomes(spark, out).where("outcome = 'written'").count() == 1
+
+
+def test_live_pages_are_read_in_the_declared_character_set(spark):
+    # made-up answers of one word: declared, wrongly cased and unknown character sets, and no header
+    word = "épreuve"
+    answers = {"a": (word.encode("utf-16-le"), "text/html; charset=utf-16-le"), "b": (word.encode("cp1252"), 'text/html; Charset="Windows-1252"'),
+               "c": (word.encode(), "text/html"), "d": (word.encode("latin-1"), "text/html"), "e": (word.encode(), "text/html; charset=nonsense")}
+
+    def fetcher(url):
+        if url[-1] not in answers:
+            return 200, word.encode(), None
+        body, header = answers[url[-1]]
+        return 200, body, None, header
+
+    urls = spark.createDataFrame([(f"https://one.example/{x}",) for x in "abcdef"], "url string")
+    pages = fx.as_page(fx.fetch_urls(urls, fetcher, delay_s=0)).collect()
+    assert {r["url"][-1]: r["html"] for r in pages} == dict.fromkeys("abcdef", word)
