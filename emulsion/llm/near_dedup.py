@@ -143,7 +143,8 @@ def _bridges(components: np.ndarray, sets: list[np.ndarray], percent: int) -> li
 
 
 def _cross_links(placed: DataFrame, sets: DataFrame, percent: int, cell: int = 1000, cell_bytes: int = 1 << 26) -> DataFrame:
-    """Links inside band groups that still hold several components.  A group is cut into blocks of
+    """Links ``(a, b)`` between components whose documents meet in a band group.  A component counts as one,
+    however many of its documents have links and in however many groups.  A group is cut into blocks of
     about ``cell`` documents, or fewer when their sets take more than ``cell_bytes``, and each pair
     of blocks is compared in a task of its own."""
     sized = placed.join(sets.select("node", F.length("set").alias("bytes")), "node")
@@ -156,29 +157,35 @@ def _cross_links(placed: DataFrame, sets: DataFrame, percent: int, cell: int = 1
              .select("band", "node", "component", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y")))
 
     def compared(group: pd.DataFrame) -> pd.DataFrame:
-        found = _bridges(group["component"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["set"]], percent)
-        ids = group["node"].to_numpy()
+        ids = group["component"].to_numpy()
+        found = _bridges(ids, [np.frombuffer(s, np.uint64) for s in group["set"]], percent)
         return pd.DataFrame({"a": [ids[i] for i, _ in found], "b": [ids[j] for _, j in found]}, dtype=ids.dtype)
 
-    kind = placed.schema["node"].dataType.simpleString()
-    return cells.join(sets, "node").groupBy("band", "x", "y").applyInPandas(compared, f"a {kind}, b {kind}").distinct()
+    kind = placed.schema["component"].dataType.simpleString()
+    links = cells.join(sets, "node").groupBy("band", "x", "y").applyInPandas(compared, f"a {kind}, b {kind}")
+    return links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``(id, component)`` for every id in ``links (a, b)``: the smallest id reachable.  Each round
-    takes the smallest label among the neighbours and then that label's own label, so long
-    chains close in few rounds."""
-    both = stored(links.select("a", "b").union(links.select("b", "a")), "links-both-ways")
-    labels = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")), "labels")
-    while True:
-        heard = (both.join(labels.select(F.col("id").alias("b"), "component"), "b")
-                 .groupBy(F.col("a").alias("id")).agg(F.min("component").alias("heard")))
-        near = labels.join(heard, "id").select("id", F.col("component").alias("before"), F.least("component", "heard").alias("now"))
-        jump = labels.select(F.col("id").alias("now"), F.col("component").alias("next"))
-        moved = stored(near.join(jump, "now").select("id", "before", F.least("now", "next").alias("component")), "labels")
-        labels = moved.select("id", "component")
-        if moved.where("before <> component").isEmpty():
-            return labels
+    """``(id, component)`` for every id in ``links (a, b)``: the smallest id reachable.  Each id points to its
+    smallest neighbour, and what points to the same id in the end becomes one.  Only links between the
+    ids that are left go into the next round, so most links are followed once."""
+    found = []
+    while not found or not links.isEmpty():
+        both = links.select("a", "b").union(links.select("b", "a"))
+        tops = stored(both.groupBy(F.col("a").alias("id")).agg(F.least(F.col("id"), F.min("b")).alias("component")), "labels")
+        moved = True
+        while moved:  # each step doubles how far the pointers reach
+            above = tops.select(F.col("id").alias("before"), "component")
+            steps = stored(tops.withColumnRenamed("component", "before").join(above, "before").select("id", "before", "component"), "labels")
+            tops, moved = steps.select("id", "component"), not steps.where("before <> component").isEmpty()
+        found.append(tops)
+        ends = links.join(tops.toDF("a", "x"), "a").join(tops.toDF("b", "y"), "b").where("x <> y")
+        links = stored(ends.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+    labels = found[0]
+    for tops in found[1:]:
+        labels = labels.join(tops.toDF("component", "top"), "component", "left").select("id", F.coalesce("top", "component").alias("component"))
+    return stored(labels, "components") if len(found) > 1 else labels
 
 
 def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -203,9 +210,10 @@ def _placed(docs: DataFrame, words: int, percent: int) -> DataFrame:
     placed = stored(members.join(first.withColumnRenamed("id", "node"), "node", "left")
                     .select("band", "node", F.coalesce("component", "node").alias("component")), "placed")
     more = stored(_cross_links(placed, sets, percent), "links")
-    final = components(links.union(more))
-    named = stored(nodes.select("node", "first_id").join(final, F.col("node") == F.col("id"), "left").select(
-        "node", "first_id", F.coalesce("component", "node").alias("component")), "placed-sets")
+    final = components(more).select(F.col("id").alias("component"), F.col("component").alias("joined"))
+    known = nodes.select("node", "first_id").join(first.withColumnRenamed("id", "node"), "node", "left")
+    named = stored(known.withColumn("component", F.coalesce("component", "node")).join(final, "component", "left").select(
+        "node", "first_id", F.coalesce("joined", "component").alias("component")), "placed-sets")
     smallest = named.groupBy("component").agg(F.min("first_id").alias("smallest"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("smallest", "doc_id"))
     return sketched.join(named.join(smallest, "component").select("node", "smallest"), "node", "left").select(

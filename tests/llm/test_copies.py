@@ -92,6 +92,17 @@ def test_components_of_a_long_chain(spark):
     assert labels == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
 
 
+def test_links_of_a_large_cluster_are_followed_once(spark, monkeypatch):
+    """Later rounds see only links between what is still apart, not those within a cluster again."""
+    written, plain = [], near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda df, name: written.append((name, plain(df, name))) or written[-1][1])
+    rng = random.Random(3)
+    pairs = [(i, rng.randrange(i)) for i in range(1, 400)] + [(rng.randrange(400), rng.randrange(400)) for _ in range(2000)] + [(900, 900)]
+    found = near_dedup.components(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r["id"]: r["component"] for r in found} == {**{i: 0 for i in range(400)}, 900: 900}
+    assert sum(df.count() for name, df in written if name.startswith("links")) < len(pairs) / 10
+
+
 def test_cross_links_compare_all_blocks(spark):
     """Groups cut into small blocks give the same components as one block."""
     sets = [(i, near_dedup.shingles(" ".join(f"t{k}" for k in range(i % 7 * 40, i % 7 * 40 + 30 + i // 7)), 2).tobytes()) for i in range(40)]
