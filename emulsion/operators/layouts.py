@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,9 +46,8 @@ def example_pages(snapshots: DataFrame, log: DataFrame, images: DataFrame, profi
             link = F.when(F.col("url").startswith(p.base_url + p.item_prefix), F.substr("url", F.lit(len(p.base_url) + 1))).otherwise(link)
     done = log.where((F.col("action") == IMAGE_PROCESS) & (F.col("status") == SUCCESS)).select(F.col("url").alias("link"), "source").distinct()
 
-    @F.pandas_udf("array<struct<tag:string,attribute:string,value:string,read:string,text:string,tags:bigint>>")
-    def places(bodies: pd.Series) -> pd.Series:
-        return pd.Series([[dict(zip([*PLACE, "text", "tags"], p)) for p in page_places(b)] for b in bodies], dtype=object)
+    # few pages at a time, since the places of a page take many times its memory
+    places = F.udf(page_places, "array<struct<tag:string,attribute:string,value:string,read:string,text:string,tags:bigint>>", useArrow=False)
 
     ship_package(snapshots.sparkSession)
     logged = snapshots.withColumn("link", link).join(done.select("link"), "link", "left_semi")

@@ -5,7 +5,7 @@ Refetches, error bodies and late rows are normal, so every job reduces the table
 URL's latest fetch (one partially aggregated shuffle on ``url``).  Tags are read before that,
 where the page is scanned, so that no page body is sorted or shuffled.
 
-Tag reading runs once per fetch in a Pandas UDF with the standard library's
+Tag reading runs once per fetch in a Python UDF, which holds few pages at a time, with the standard library's
 HTML tokenizer (``html.parser``): tag and attribute names are lower-cased, quoted and
 unquoted values are accepted, character references are decoded, and comments and the
 insides of ``script`` and ``style`` hold no tags.  Only the tags a caller asks for leave
@@ -136,15 +136,12 @@ def page_tags(html: Column, site: Column, wanted: Sequence[str] = DEFAULT_TAGS,
     """
     readers, wanted = dict(readers or {}), tuple(wanted)
 
-    @F.pandas_udf(TAGS_TYPE)
-    def read(bodies: pd.Series, sites: pd.Series) -> pd.Series:
-        out = []
-        for body, name in zip(bodies, sites):
-            own = readers.get(name) if body is not None else None
-            out.append(read_tags(body, ("a",)) + own(body) if own else read_tags(body, wanted))
-        return pd.Series(out, dtype=object)
+    def read(body: str | None, name: str | None) -> list[dict] | None:
+        own = readers.get(name) if body is not None else None
+        return read_tags(body, ("a",)) + own(body) if own else read_tags(body, wanted)
 
-    return read(html, site)
+    # tags take many times the memory of their page, so they aren't gathered in Arrow batches of thousands of pages
+    return F.udf(read, TAGS_TYPE, useArrow=False)(html, site)
 
 
 # ----------------------------------------------------------------------------------------

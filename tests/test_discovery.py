@@ -129,3 +129,10 @@ def test_resized_and_brighter_copies_are_found(spark):
     table = spark.createDataFrame(files, "path string, content binary")
     found = {r["path"]: (r["copy_of"], r["differing"]) for r in likeness.repeated_photos(likeness.photo_marks(table)).collect()}
     assert found == {f"b{k}": (f"a{k}", 0) for k in range(6)}
+
+
+def test_tags_are_not_gathered_over_thousands_of_pages(spark):
+    """Tags take many times the memory of their page, and an Arrow batch holds up to 10,000 pages."""
+    snapshots = spark.createDataFrame([], SCHEMAS["page_snapshots"])
+    plan = harvest.read_pages(snapshots).select("tags")._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
