@@ -1,20 +1,23 @@
 """Suggesting classes for descriptions that neither a rule nor a reviewer has decided.
 
 Every undecided description is compared with the decided ones by the three-character runs that
-both have.  The join is prefix filtered: runs are ordered from rare to common, and two texts as
-similar as asked must share one of their first few, so most pairs never meet.
+both have.  Both sides are cut into blocks, and each pair of blocks meets in a task of its own, where an
+index tells which texts have a run.  Only texts move between tasks, never pairs of them.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emulsion.functions.medium import UNDEFINED, normalise_medium
 from emulsion.operators import mapping
-from emulsion.session import scratch_path
+from emulsion.session import scratch_path, ship_package
 
 GRAM = 3
+BLOCK = 4096  # texts of a side that one task compares
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
@@ -42,37 +45,59 @@ def undecided_texts(images: DataFrame, rules: DataFrame, overrides: DataFrame, c
     return counted.where(undecided).groupBy(normalise_medium("old_medium").alias("text")).agg(F.sum("n").alias("n"))
 
 
-def _with_runs(texts: DataFrame) -> DataFrame:
-    """Add the distinct ``runs`` of each text; shorter texts have none and go."""
-    letters = F.regexp_extract_all(F.col("text"), F.lit("(?s)."), F.lit(0))
-    shifted = [F.slice(letters, F.lit(k + 1), F.length("text") - (GRAM - 1)).alias(f"c{k}") for k in range(GRAM)]
-    runs = F.array_distinct(F.transform(F.arrays_zip(*shifted), lambda c: F.concat(*[c[f"c{k}"] for k in range(GRAM)])))
-    return texts.where(F.length("text") >= GRAM).withColumn("runs", runs)
+def text_runs(text: str) -> np.ndarray:
+    """The distinct runs of a text, each as one number; a shorter text has none."""
+    letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    runs = np.zeros(max(0, len(letters) - GRAM + 1), np.int64)
+    for k in range(GRAM):
+        runs = runs << 21 | letters[k: k + len(runs)]  # a character is less than 2 ** 21
+    return np.unique(runs)
+
+
+def _compared(left: pd.DataFrame, right: pd.DataFrame, percent: int, best: bool) -> pd.DataFrame:
+    """``(text, other, similarity)`` of two blocks: all pairs similar enough, or the first of the most similar for each text."""
+    others = sorted(right["text"])  # so that ties go to the smaller text
+    runs = [text_runs(o) for o in others]
+    sizes = np.array([len(r) for r in runs], np.int64)
+    known, place = np.unique(np.concatenate([*runs, np.zeros(0, np.int64)]), return_inverse=True)
+    having = np.repeat(np.arange(len(others)), sizes)[np.argsort(place, kind="stable")]
+    ends = np.bincount(place, minlength=len(known)).cumsum()
+    index = np.split(having, ends[:-1]) if len(known) else []
+    found = []
+    for text in left["text"]:
+        own = text_runs(text)
+        at = np.flatnonzero(np.isin(known, own, assume_unique=True))
+        if not len(at):
+            continue
+        shared = np.bincount(np.concatenate([index[k] for k in at]), minlength=len(others))
+        every = len(own) + sizes - shared
+        near = np.flatnonzero((shared > 0) & (100 * shared >= percent * every))
+        if best and len(near):
+            near = near[[np.argmax(shared[near] / every[near])]]
+        found += [(text, others[k], shared[k] / every[k]) for k in near]
+    return pd.DataFrame(found, columns=["text", "other", "similarity"])
+
+
+def similar_texts(left: DataFrame, right: DataFrame, percent: int, best: bool = False) -> DataFrame:
+    """``(text, other, similarity)`` for every ``text`` of ``left`` and ``other`` of ``right`` that share at
+    least ``percent`` of their runs.  With ``best``, each text only has the most similar one of every block of
+    ``right``.  Texts are distinct on each side."""
+    ship_package(left.sparkSession)
+    left, right = (side.select("text").where(F.length("text") >= GRAM) for side in (left, right))
+    rows, columns = (max(1, -(-side.count() // BLOCK)) for side in (left, right))
 
+    def block(n: int):
+        return F.pmod(F.xxhash64("text"), F.lit(n))
 
-def similar_texts(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """``(text, other, similarity)`` for every ``text`` of ``left`` and ``other`` of ``right`` that share at
-    least ``percent`` of their runs.  Texts are distinct on each side."""
-    # written, so that no pair of texts is cut into runs again
-    left, right = (_written(_with_runs(side.select("text")), "text-runs") for side in (left, right))
-    common = left.select(F.explode("runs").alias("run")).unionAll(right.select(F.explode("runs").alias("run"))).groupBy("run").agg(F.count(F.lit(1)).alias("n"))
-
-    def first_runs(rows: DataFrame, name: str) -> DataFrame:
-        # a text of s runs shares ceil(s * percent / 100) of them at least, so one is among the first of the rest and one
-        keep = (F.size("order") - F.ceil(F.size("order") * percent / 100) + 1).cast("int")
-        ordered = rows.select("text", F.explode("runs").alias("run")).join(common, "run").groupBy("text").agg(
-            F.sort_array(F.collect_list(F.struct("n", "run"))).alias("order"))
-        return ordered.select(F.col("text").alias(name), F.size("order").alias(f"{name}_size"), F.posexplode(F.slice("order", F.lit(1), keep)).alias(f"{name}_at", "o")).select(
-            name, f"{name}_size", f"{name}_at", F.col("o.run").alias("run"))
-
-    # at the first run two texts share, what follows in both must still be enough
-    enough = F.expr(f"(100 + {percent}) * least(a_size - a_at, b_size - b_at) >= {percent} * (a_size + b_size)")
-    met = first_runs(left, "a").join(first_runs(right, "b"), "run").where(enough).select("a", "b").distinct()
-    pairs = met.join(left.toDF("a", "a_runs"), "a").join(right.toDF("b", "b_runs"), "b")
-    shared = F.size(F.array_intersect("a_runs", "b_runs"))
-    rated = pairs.select("a", "b", shared.alias("shared"), (F.size("a_runs") + F.size("b_runs") - shared).alias("all"))
-    return rated.where(F.col("shared") * 100 >= F.col("all") * percent).select(
-        F.col("a").alias("text"), F.col("b").alias("other"), (F.col("shared") / F.col("all")).alias("similarity"))
+    def every(n: int):
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
+
+    def compare(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return _compared(a, b, percent, best)
+
+    left = left.select("text", block(rows).alias("x"), every(columns).alias("y"))
+    right = right.select("text", block(columns).alias("y"), every(rows).alias("x"))
+    return left.groupBy("x", "y").cogroup(right.groupBy("x", "y")).applyInPandas(compare, "text string, other string, similarity double")
 
 
 def suggest_aliases(images: DataFrame, rules: DataFrame, overrides: DataFrame, classes: DataFrame, percent: int = 40) -> DataFrame:
@@ -81,6 +106,6 @@ def suggest_aliases(images: DataFrame, rules: DataFrame, overrides: DataFrame, c
     # both sides are used several times, so the rules and the cleaning run once and are written
     open_ = _written(undecided_texts(images, rules, overrides, classes), "undecided-texts")
     decided = _written(decided_texts(rules, overrides, classes), "decided-texts")
-    pairs = similar_texts(open_, decided, percent).join(decided.withColumnRenamed("text", "other"), "other")
+    pairs = similar_texts(open_, decided, percent, best=True).join(decided.withColumnRenamed("text", "other"), "other")
     best = pairs.groupBy("text").agg(F.min_by(F.struct("other", "target", "similarity"), F.struct(-F.col("similarity"), "other")).alias("b"))
     return best.join(open_, "text").select(F.col("text").alias("medium"), "n", F.col("b.other").alias("alias"), "b.target", "b.similarity")

@@ -84,6 +84,21 @@ def test_similar_texts_equal_all_pairs(spark):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def test_each_block_gives_one_alias_for_a_text(spark, monkeypatch):
+    """The best of every block, so the number of rows doesn't grow with the number of similar pairs."""
+    monkeypatch.setattr(aliases, "BLOCK", 50)
+    left, right = ([f"ALBUMEN PRINT {side} {i}" for i in range(n)] for side, n in (("A", 60), ("B", 120)))
+    tables = [spark.createDataFrame([(x,) for x in t], "text string") for t in (left, right)]
+    pairs = aliases.similar_texts(*tables, 40).collect()
+    best = aliases.similar_texts(*tables, 40, best=True).collect()
+    assert len(pairs) > 2000 and len(best) <= 3 * len(left)
+
+    def first(rows):
+        return {text: min((-r["similarity"], r["other"]) for r in rows if r["text"] == text) for text in left}
+
+    assert first(best) == first(pairs)
+
+
 def plain_repeats(photos, most=3):
     out = set()
     for path, marks in photos.items():
